@@ -1,5 +1,7 @@
 """Join keys built from several fields: tax-lot numbers and street addresses."""
 
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,6 +57,7 @@ def house_number(text: Column) -> Column:
 def tidy_street(street: Column) -> Column:
     """A street in lower case, without periods or spare blanks, its type abbreviated."""
     tidy = F.trim(F.regexp_replace(F.replace(F.lower(street), F.lit(".")), " +", " "))
-    for street_type, abbreviation in STREET_TYPES.items():
-        tidy = F.regexp_replace(tidy, rf"(?<![^ ]){street_type}\z", abbreviation)
-    return tidy
+    last_word = F.substring_index(tidy, " ", -1)
+    abbreviations = F.create_map(*map(F.lit, chain(*STREET_TYPES.items())))
+    other_words = F.left(tidy, F.length(tidy) - F.length(last_word))
+    return F.concat(other_words, F.nvl(F.try_element_at(abbreviations, last_word), last_word))

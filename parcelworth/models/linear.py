@@ -35,18 +35,17 @@ def fit_log_linear(
     names = [f"term_{position}" for position in range(len(terms))]
     values = [value.cast("double") for value in (price, *terms.values())]
     rows = materialize(rows.select(*values).toDF("price", *names).dropna())
-    row_count, mean_price, means, covariances = rows.agg(
+    row_count, mean_price, varies, means, covariances = rows.agg(
         F.count("*"),
         F.avg("price"),
+        F.array(*(F.min(name) < F.max(name) for name in names)),
         F.array(*map(F.avg, names)),
         F.array(*(F.covar_pop(first, second) for first in names for second in names)),
     ).first()
-    if row_count <= len(terms):
+    if not all(varies):
         return None
     covariances = np.reshape(covariances, (len(names), len(names)))
     spreads = np.sqrt(covariances.diagonal())
-    if not spreads.all():
-        return None
     if np.linalg.eigvalsh(covariances / np.outer(spreads, spreads))[0] < _COLLINEAR:
         return None
 

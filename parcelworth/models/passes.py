@@ -5,6 +5,7 @@ leaf, merged and searched where they land. Only one split per leaf is collected.
 bounded by the size of the trees, however many rows there are and however they fall into leaves.
 """
 
+import gc
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -180,6 +181,7 @@ class TrainingRows:
 def _sum_histograms(
     batches: Iterator[pa.RecordBatch], steps: dict[int, Step], offsets: np.ndarray, searchers: int
 ) -> Iterator[pa.RecordBatch]:
+    _spare_garbage_collection()
     tallies = {model: _Tally(step, offsets[-1]) for model, step in steps.items()}
     for block in _blocks(batches):
         positions = block.bins + offsets[:-1, None]
@@ -189,6 +191,15 @@ def _sum_histograms(
         yield pa.RecordBatch.from_pylist(list(tally.parts(model, searchers)), _HISTOGRAM)
 
 
+def _spare_garbage_collection() -> None:
+    """Spark collects a worker's garbage after every task. Keep the loaded libraries out of that.
+
+    Walking them takes about as long as a whole short task.
+    """
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 class _Tally:
     """One task's sums for one model."""
 

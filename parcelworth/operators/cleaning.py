@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelworth.functions.parsing import is_unreadable
-from parcelworth.operators.columns import column, require_columns
+from parcelworth.operators.columns import column, compute_once, require_columns
 from parcelworth.operators.ranking import exact_quantiles
 
 
@@ -47,13 +47,14 @@ def parse_or_reject(
     Null stays null. Rejected rows keep their text, and `reason` names the first column at fault.
     """
     require_columns(rows, parsers)
-    parsed = {name: parse(column(name)) for name, parse in parsers.items()}
-    reason = F.coalesce(
-        *(
-            F.when(is_unreadable(column(name), value), f"unreadable {name}")
-            for name, value in parsed.items()
-        )
-    )
-    accepted = rows.where(reason.isNull()).withColumns(parsed)
-    rejected = rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    return accepted, rejected
+    parsed = {name: f"_parsed_{position}" for position, name in enumerate(parsers)}
+    rows = compute_once(rows, {parsed[name]: read(column(name)) for name, read in parsers.items()})
+    faults = [
+        F.when(is_unreadable(column(name), F.col(value)), f"unreadable {name}")
+        for name, value in parsed.items()
+    ]
+    reason = F.coalesce(*faults)
+    values = {name: F.col(value) for name, value in parsed.items()}
+    accepted = rows.where(reason.isNull()).withColumns(values)
+    rejected = rows.where(reason.isNotNull()).withColumn("reason", reason)
+    return accepted.drop(*parsed.values()), rejected.drop(*parsed.values())

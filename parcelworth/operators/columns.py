@@ -54,6 +54,20 @@ def rename_columns(rows: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
     return rows.toDF(*(new_names.get(name, name) for name in rows.columns))
 
 
+def compute_once(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Like `withColumns`, for costly values that later steps filter or join on.
+
+    Spark pushes such filters down by pasting in each value's whole expression wherever it is used.
+    It cannot push them through a generator, so these values come out of one that gives one row.
+    """
+    temporary = {name: f"_computed_{position}" for position, name in enumerate(values)}
+    computed = F.struct(*(value.alias(temporary[name]) for name, value in values.items()))
+    names = dict.fromkeys([*rows.columns, *values])
+    return rows.select("*", F.inline(F.array(computed))).selectExpr(
+        *(f"{quoted(temporary.get(name, name))} AS {quoted(name)}" for name in names)
+    )
+
+
 def plain_name(name: str) -> str:
     """A publisher's column name, stripped, in lower case and with underscores for blanks."""
     return re.sub(r"\s+", "_", name.strip()).lower()

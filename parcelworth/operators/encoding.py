@@ -3,6 +3,8 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -136,9 +138,15 @@ class CategoryEncoder:
 
     def set_labels(self, keep: Sequence[str] = ()) -> Column:
         """For a row of `feature_table`, the sorted labels of its indicators that are 1."""
-        indicators = self.indicators(keep)
-        return _sorted_list([F.when(column(each.name) == 1, each.label) for each in indicators])
+        labels = []
+        for _, of_source in groupby(self.indicators(keep), attrgetter("source")):
+            flags, names = zip(*((column(each.name), each.label) for each in of_source))
+            position = F.array_position(F.array(*flags), 1).cast("int")
+            labels.append(F.get(F.lit(list(names)), position - 1))
+        return _sorted_list(labels)
 
 
 def _sorted_list(texts: Sequence[Column]) -> Column:
-    return F.sort_array(F.array_compact(F.array(*texts).cast("array<string>")))
+    """The texts that are not null. `array_compact` would take the whole step out of compiled code."""
+    blank = F.lit("")
+    return F.sort_array(F.array_remove(F.array(blank, *(F.nvl(text, blank) for text in texts)), ""))

@@ -1,13 +1,15 @@
-"""Joins on one key that stay balanced when a single key holds a large share of the rows."""
+"""Equi-joins that stay balanced when a single key holds a large share of the rows."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelworth.operators.columns import (
     column,
     distinct_names,
+    quoted,
     rename_columns,
     require_columns,
 )
@@ -18,28 +20,40 @@ SALTED_KEYS = 100
 _KEYS_TRACKED = 4_000
 
 
-def join_on(rows: DataFrame, *partners: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join `rows` to each partner in turn on the column `on`, which all of them have.
+def join_on(
+    rows: DataFrame,
+    *partners: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    few_matches: bool = False,
+) -> DataFrame:
+    """Join `rows` to each partner in turn on the columns `on`, which all of them have.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`. Null keys never match, and repeated keys
     multiply rows. A partner's column whose name is taken, even in another case, gets `_right`.
 
-    Partners that Spark will broadcast need no care. Otherwise each table's hot keys are found
-    first: their rows are split over many tasks, and their matches are copied to those tasks. All
-    tables then meet in one shuffle.
+    Tables that Spark will broadcast need no care. Otherwise an extra pass finds each table's hot
+    keys. Their rows are split over many tasks, their matches are copied to those tasks, and all
+    tables meet in one shuffle. `few_matches` spares that pass for partners known to have few rows
+    per key; the result is the same either way.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Unsupported kind of join: {how}")
-    tables = [rows, *partners]
+    tables, keys, salts = [rows, *partners], [on] if isinstance(on, str) else list(on), []
     for table in tables:
-        require_columns(table, [on], "a table to join")
-    salts = []
-    if not all(_fits_broadcast(partner) for partner in partners):
-        tables, salts = _salt_hot_keys(tables, on, how)
-
-    joined, keys = tables[0], [on, *salts]
+        require_columns(table, keys, "a table to join")
+    if _needs_shuffle(rows, partners, how):
+        # A null key can be hot like any other, but matters only in rows kept without a match.
+        has_key = " AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)
+        tables = [rows.where(has_key) if how == "inner" else rows]
+        tables += [partner.where(has_key) for partner in partners]
+        # Splitting a partner copies `rows`, which only an inner join does not notice.
+        to_split = tables if how == "inner" and not few_matches else tables[:1]
+        tables, salts = _salt(tables, keys, [hot_keys(table, keys) for table in to_split])
+
+    joined = tables[0]
     for partner in tables[1:]:
-        joined = joined.join(_without_clashes(partner, joined, keys), keys, how)
+        joined = joined.join(_without_clashes(partner, joined, keys + salts), keys + salts, how)
     return joined.drop(*salts) if salts else joined
 
 
@@ -54,35 +68,34 @@ def with_match_count(rows: DataFrame, partner: DataFrame, on: str, count_name: s
     return counted.fillna(0, [count_name])
 
 
-def hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
-    """Over how many tasks to split each key that would overfill one, by the key's hash.
+def without_match(rows: DataFrame, partner: DataFrame, on: str) -> DataFrame:
+    """The rows whose key is null or does not occur in the partner."""
+    return join_on(rows, partner.select(column(on)).distinct(), on=on, how="left_anti")
+
 
-    One pass with a frequent-items sketch finds them, without shuffling the keys.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Into how many pieces to split each key that would overfill a task, by the key's hash.
+
+    A frequent-items sketch finds them in one pass, without shuffling the keys.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = F.call_function(
-        "approx_top_k", F.xxhash64(key), F.lit(SALTED_KEYS), F.lit(_KEYS_TRACKED)
-    )
+    frequent = F.expr(f"approx_top_k({_hash_of(keys)}, {SALTED_KEYS}, {_KEYS_TRACKED})")
     total, top = rows.agg(F.count("*"), frequent).first()
     # Pieces of a quarter of a task's fair share stay small even where several meet in one task.
-    fair_share = max(total / tasks, 4)
-    return {item: math.ceil(4 * count / fair_share) for item, count in top if count > fair_share / 2}
-
+    piece = max(total / tasks / 4, 1)
+    return {key_hash: math.ceil(count / piece) for key_hash, count in top if count > 2 * piece}
 
-def _salt_hot_keys(tables: list[DataFrame], on: str, how: str) -> tuple[list[DataFrame], list[str]]:
-    key = column(on)
-    # Rows that the join keeps without a match must not be copied, so only that side is split.
-    # There, the null key can be hot like any other.
-    kept = 0 if how == "inner" else 1
-    tables = [*tables[:kept], *(table.where(key.isNotNull()) for table in tables[kept:])]
-    hot_by_table = [hot_keys(table, key) for table in tables[: kept or None]]
 
+def _salt(
+    tables: list[DataFrame], keys: list[str], hot_by_table: list[dict[int, int]]
+) -> tuple[list[DataFrame], list[str]]:
+    """Add one more key column for each table that has hot keys."""
     salts = []
     for owner, hot in enumerate(hot_by_table):
         if not hot:
             continue
         entries = ", ".join(f"{key_hash}L, {pieces}" for key_hash, pieces in hot.items())
-        pieces = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(key)), F.lit(1))
+        pieces = F.expr(f"coalesce(try_element_at(map({entries}), {_hash_of(keys)}), 1)")
         # The partition number separates even identical rows, and a retried task gets the same one.
         own_piece = F.spark_partition_id() % pieces
         every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
@@ -94,6 +107,17 @@ def _salt_hot_keys(tables: list[DataFrame], on: str, how: str) -> tuple[list[Dat
     return tables, salts
 
 
+def _hash_of(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, keys))})"
+
+
+def _needs_shuffle(rows: DataFrame, partners: Sequence[DataFrame], how: str) -> bool:
+    large_partners = sum(not _fits_broadcast(partner) for partner in partners)
+    if large_partners == 1 and how == "inner":
+        return not _fits_broadcast(rows)
+    return large_partners > 0
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()

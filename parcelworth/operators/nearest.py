@@ -1,76 +1,77 @@
 """Exact nearest neighbours on a plane, at a cost that does not grow with the density of points.
 
-Targets are counted in square cells of ever halved size. A cell around a site that holds enough
-targets bounds how far the site has to look, which is its `reach`. Crowded cells within reach are
-opened into smaller ones, which tightens the reach, until only sparse cells are left. Only their
-targets are paired with the site.
+Targets are counted in square cells whose side halves from level to level. A cell around a site that
+holds enough targets bounds how far the site has to look, which is its `reach`. Crowded cells within
+reach are opened into smaller ones, which tightens the reach, until only sparse cells are left. Only
+their targets are paired with the site.
 """
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelworth.operators.columns import rename_columns
 from parcelworth.operators.joins import join_on
 from parcelworth.operators.ranking import top_per_group
 from parcelworth.operators.unions import stack
 from parcelworth.sources.storage import materialize
 
-_FINEST_LEVEL = 24
-_CROWDED = 256
-
+SITE = ["x", "y", "group"]
 
-def location(group: Column | str, x: Column | str, y: Column | str) -> Column:
-    """A finite point on the plane. Only locations of the same `group` can be neighbours."""
-    return F.named_struct(F.lit("group"), group, F.lit("x"), x, F.lit("y"), y)
+_CELL = ["cell_x", "cell_y", "level", "group"]
+_FINEST_LEVEL = 24
 
 
 def nearest_targets(
-    sites: DataFrame, targets: DataFrame, tie_break: str, count: int, radius: float
+    sites: DataFrame,
+    targets: DataFrame,
+    tie_break: str,
+    count: int,
+    radius: float,
+    crowded_above: int = 256,
 ) -> DataFrame:
-    """For each distinct `site`, the `count` nearest rows of `targets` within `radius`.
+    """For each distinct site, the `count` nearest targets of its group within `radius`.
 
-    `sites.site` and `targets.target` are made by `location`. The result has `site`, the targets'
-    columns, their `distance` and their `place`. Equal distances go to the smaller `tie_break`.
+    Both inputs have a finite `x` and `y` and a `group`. The result has those of the site, the
+    targets' other columns and their `distance`. Equal distances go to the smaller `tie_break`.
     """
     grid = _Grid(2.0 ** math.ceil(math.log2(radius)))
     # Of many targets on one spot, only the first few can ever be among the nearest.
-    targets = materialize(top_per_group(targets, ["target"], [tie_break], count).drop("place"))
-    filled = materialize(_filled_cells(targets, grid, count))
-    finest = filled.agg(F.max("cell.level")).first()[0] or 0
-
-    own_cells = sites.select("site").distinct().withColumn("cell", grid.cells_of("site", finest))
-    to_search = (
-        join_on(own_cells, filled, on="cell", how="left")
-        .groupBy("site")
+    targets = materialize(top_per_group(targets, SITE, [tie_break], count).drop("place"))
+    filled = materialize(_filled_cells(grid.in_own_cells(targets, _FINEST_LEVEL), count))
+    finest = filled.agg(F.max("level")).first()[0] or 0
+
+    own_cells = grid.in_own_cells(sites.select(*SITE).distinct(), finest)
+    reaches = (
+        join_on(own_cells, filled, on=_CELL, how="left")
+        .groupBy(*SITE)
         .agg(F.least(F.min(_farthest_target()), F.lit(float(radius))).alias("reach"))
-        .withColumn("cell", grid.cells_within_reach(finest))
     )
-    sparse_cells = []
+    to_search, sparse_cells = grid.in_cells_within_reach(materialize(reaches), finest), []
+    crowded = (F.col("targets") > crowded_above) & (F.col("level") < _FINEST_LEVEL)
     while True:
         in_reach = materialize(_drop_out_of_reach(to_search, filled))
-        crowded = (F.col("targets") > _CROWDED) & (F.col("cell.level") < _FINEST_LEVEL)
         sparse_cells.append(in_reach.where(~crowded).drop("targets"))
         if in_reach.where(crowded).isEmpty():
             break
-        to_search = in_reach.where(crowded).select("site", "reach", grid.quarters().alias("cell"))
+        to_search = grid.in_quarters(in_reach.where(crowded).drop("targets"))
 
-    placed = targets.withColumn("cell", grid.cells_of("target", finest + 1))
-    gaps = (F.col(f"site.{axis}") - F.col(f"target.{axis}") for axis in "xy")
+    placed = rename_columns(grid.in_own_cells(targets, finest + 1), {"x": "to_x", "y": "to_y"})
     candidates = (
-        join_on(stack(sparse_cells), placed, on="cell")
-        .withColumn("distance", _length(*gaps))
+        join_on(stack(sparse_cells), placed, on=_CELL)
+        .withColumn("distance", _length(F.col("x") - F.col("to_x"), F.col("y") - F.col("to_y")))
         .where(F.col("distance") <= F.col("reach"))
-        .drop("cell", "reach")
+        .select(*targets.columns, "distance")
     )
-    return top_per_group(candidates, ["site"], ["distance", tie_break], count)
+    return top_per_group(candidates, SITE, ["distance", tie_break], count).drop("place")
 
 
-def _filled_cells(targets: DataFrame, grid: "_Grid", count: int) -> DataFrame:
+def _filled_cells(placed: DataFrame, count: int) -> DataFrame:
     """The cells with at least `count` targets, and the box that just contains those."""
     return (
-        targets.select("target.x", "target.y", grid.cells_of("target", _FINEST_LEVEL).alias("cell"))
-        .groupBy("cell")
+        placed.groupBy(*_CELL)
         .agg(
             F.count("*").alias("targets"),
             *(F.min(axis).alias(f"min_{axis}") for axis in "xy"),
@@ -81,12 +82,12 @@ def _filled_cells(targets: DataFrame, grid: "_Grid", count: int) -> DataFrame:
 
 
 def _drop_out_of_reach(to_search: DataFrame, filled: DataFrame) -> DataFrame:
-    enough_within = F.min(_farthest_target()).over(Window.partitionBy("site"))
+    enough_within = F.min(_farthest_target()).over(Window.partitionBy(*SITE))
     return (
-        join_on(to_search, filled, on="cell", how="left")
+        join_on(to_search, filled, on=_CELL, how="left")
         .withColumn("reach", F.least("reach", enough_within))
         .where(_nearest_target() <= F.col("reach"))
-        .select("site", "reach", "cell", F.coalesce("targets", F.lit(0)).alias("targets"))
+        .select("x", "y", "reach", *_CELL, F.zeroifnull("targets").alias("targets"))
     )
 
 
@@ -101,63 +102,50 @@ def _farthest_target() -> Column:
 
 
 def _offsets_from_box(axis: str) -> tuple[Column, Column]:
-    position = F.col(f"site.{axis}")
-    return F.col(f"min_{axis}") - position, position - F.col(f"max_{axis}")
+    return F.col(f"min_{axis}") - F.col(axis), F.col(axis) - F.col(f"max_{axis}")
 
 
 def _length(dx: Column, dy: Column) -> Column:
     return F.sqrt(dx * dx + dy * dy)
 
 
+@dataclass(frozen=True)
 class _Grid:
-    """Cells whose side is `widest` at level 0 and halves with each level.
+    """Cells whose side is `widest` at level 0. It is a power of two, so that cells nest exactly.
 
-    Each method gives one row per cell. Sides are powers of two, so that cells nest exactly.
+    Each method repeats its rows, once per cell.
     """
 
-    def __init__(self, widest: float):
-        self.widest = widest
+    widest: float
 
-    def cells_of(self, point: str, finest: int) -> Column:
-        """The cells that contain a location, at every level down to `finest`."""
+    def in_own_cells(self, points: DataFrame, finest: int) -> DataFrame:
+        """The cells that contain a point, at every level down to `finest`."""
+        by_level = points.withColumn("level", _each(F.lit(0), F.lit(finest)))
+        return by_level.withColumns({f"cell_{axis}": self._index(F.col(axis)) for axis in "xy"})
 
-        def at_level(level: Column) -> Column:
-            column, row = (self._index(F.col(f"{point}.{axis}"), level) for axis in "xy")
-            return _cell(F.col(f"{point}.group"), level, column, row)
-
-        return F.explode(F.transform(F.sequence(F.lit(0), F.lit(finest)), at_level))
-
-    def cells_within_reach(self, finest: int) -> Column:
+    def in_cells_within_reach(self, sites: DataFrame, finest: int) -> DataFrame:
         """About three by three cells that cover everything within a site's reach."""
         # The margin makes up for rounding in distances.
         reach = F.col("reach") * (1 + 1e-9)
         fitting = F.floor(F.log2(F.try_divide(F.lit(self.widest), reach)))
         level = F.greatest(F.least(fitting, F.lit(finest)), F.lit(0)).cast("int")
-        columns, rows = (
-            F.sequence(self._index(centre - reach, level), self._index(centre + reach, level))
-            for centre in (F.col("site.x"), F.col("site.y"))
-        )
-        return _all_cells(level, columns, rows)
-
-    def quarters(self) -> Column:
-        """The four cells of the next level that make up `cell`."""
-        columns, rows = (
-            F.array(2 * index, 2 * index + 1) for index in (F.col("cell.column"), F.col("cell.row"))
-        )
-        return _all_cells(F.col("cell.level") + 1, columns, rows)
-
-    def _index(self, coordinate: Column, level: Column) -> Column:
+        cells = sites.withColumn("level", level)
+        for axis in "xy":
+            span = self._index(F.col(axis) - reach), self._index(F.col(axis) + reach)
+            cells = cells.withColumn(f"cell_{axis}", _each(*span))
+        return cells
+
+    def in_quarters(self, cells: DataFrame) -> DataFrame:
+        """The four cells of the next level that make up a cell."""
+        for name in ("cell_x", "cell_y"):
+            cells = cells.withColumn(name, _each(2 * F.col(name), 2 * F.col(name) + 1))
+        return cells.withColumn("level", F.col("level") + 1)
+
+    def _index(self, coordinate: Column) -> Column:
         # Absurd coordinates share the outermost cells instead of overflowing.
         widths = F.greatest(F.least(coordinate / self.widest, F.lit(2.0**30)), F.lit(-(2.0**30)))
-        return F.floor(widths * F.pow(F.lit(2), level))
-
-
-def _cell(group: Column, level: Column, column: Column, row: Column) -> Column:
-    return F.struct(group.alias("group"), level.alias("level"), column.alias("column"), row.alias("row"))
-
+        return F.floor(widths * F.expr("shiftleft(1L, level)"))
 
-def _all_cells(level: Column, columns: Column, rows: Column) -> Column:
-    def in_column(column: Column) -> Column:
-        return F.transform(rows, lambda row: _cell(F.col("site.group"), level, column, row))
 
-    return F.explode(F.flatten(F.transform(columns, in_column)))
+def _each(first: Column, last: Column) -> Column:
+    return F.explode(F.sequence(first, last))

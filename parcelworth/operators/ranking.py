@@ -21,28 +21,32 @@ def running_totals(
     `rows` has one row per group and value of `order_by`, so no single value can be hot.
     """
     # Range boundaries come from a sample. Materializing fixes them for both uses below.
-    ranged = materialize(
-        rows.repartitionByRange(*groups, order_by).withColumn(
-            "_range", F.struct(*groups, F.spark_partition_id().alias("_number"))
-        )
-    )
-    group = Window.partitionBy(F.lit(0), *(f"_range.{name}" for name in groups))
-    earlier_ranges = _earlier(group.orderBy("_range._number"))
+    by_range = rows.repartitionByRange(*groups, order_by)
+    ranged = materialize(by_range.withColumn("_range", F.spark_partition_id()))
+    # Inside a struct, a null group equals itself.
+    piece = F.struct("_range", *groups).alias("_piece")
+
+    # These windows see one row per range, however large the group.
+    group = Window.partitionBy(*groups)
+    earlier_ranges = _earlier(group.orderBy("_range"))
     offsets = (
-        ranged.groupBy("_range")
+        ranged.groupBy("_range", *groups)
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .select(
-            "_range",
+            piece,
             *(_sum_over(name, earlier_ranges).alias(f"{name}_before") for name in amounts),
             *(_sum_over(name, group).alias(f"{name}_total") for name in amounts),
         )
     )
-    earlier_rows = _earlier(Window.partitionBy("_range").orderBy(order_by))
-    before = {
-        f"{name}_before": F.col(f"{name}_before") + _sum_over(name, earlier_rows)
-        for name in amounts
-    }
-    return ranged.join(offsets, "_range").withColumns(before).drop("_range")
+    earlier_rows = _earlier(Window.partitionBy("_range", *groups).orderBy(order_by))
+    within = {f"_{name}_within": _sum_over(name, earlier_rows) for name in amounts}
+    before = {f"{name}_before": F.expr(f"{name}_before + _{name}_within") for name in amounts}
+    return (
+        ranged.withColumns({**within, "_piece": piece})
+        .join(offsets, "_piece")
+        .withColumns(before)
+        .drop("_piece", "_range", *within)
+    )
 
 
 def _earlier(window):
@@ -61,13 +65,10 @@ def exact_quantiles(
     Quantile q of n values lies at position q * (n - 1) of the ascending list, interpolated
     linearly between neighbours. Nulls are left out. Without `groups` there is always one row.
     """
-    counts = (
-        rows.select(*groups, value.cast("double").alias("_value"))
-        .where(F.col("_value").isNotNull())
-        .groupBy(*groups, "_value")
-        .agg(F.count("*").alias("_rows"))
-    )
-    ranked = running_totals(counts, groups, "_value", ["_rows"])
+    keys = [*groups] or [F.lit(0).alias("_everything")]
+    values = rows.select(*keys, value.cast("double").alias("_value")).where("_value IS NOT NULL")
+    counts = values.groupBy(*values.columns).agg(F.count("*").alias("_rows"))
+    ranked = running_totals(counts, values.columns[:-1], "_value", ["_rows"])
     return ranked.groupBy(*groups).agg(
         *(_quantile(fraction).alias(name) for name, fraction in fractions.items())
     )

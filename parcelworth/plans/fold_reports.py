@@ -4,11 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworth.operators.folds import NINE_MONTHS, RollingFolds, latest_date
+from parcelworth.plans.preparation import all_common_sales
 from parcelworth.regions import dc, fairfax, wake
 from parcelworth.sources.extracts import Extracts
 from parcelworth.sources.storage import materialize
 
 
+def sale_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's earliest and latest prepared sale, and how many rows have no date.
+
+    All folds are counted back from the latest date, so a stale extract or one date mistyped into
+    the future shows here first.
+    """
+    date = F.col("sale_date")
+    return (
+        all_common_sales(Extracts(spark, data_dir))
+        .groupBy("region")
+        .agg(
+            F.min(date).alias("first_date"),
+            F.max(date).alias("last_date"),
+            F.count(date).alias("dated_rows"),
+            F.count_if(date.isNull()).alias("undated_rows"),
+        )
+    )
+
+
 def rolling_folds(spark: SparkSession, data_dir: str, folds: RollingFolds = NINE_MONTHS) -> DataFrame:
     """Which prepared Wake sales each fold trains on and tests, with the fold's bounds."""
     sales = materialize(wake.prepare(Extracts(spark, data_dir)).sales.select(*wake.KEY, "sale_date"))

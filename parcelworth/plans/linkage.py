@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworth.functions.keys import house_number, join_parts, tidy_street
-from parcelworth.operators.joins import count_by_key, join_on, with_match_count
+from parcelworth.operators.cleaning import MARKET_BAND
+from parcelworth.operators.columns import compute_once
+from parcelworth.operators.joins import count_by_key, join_on, with_match_count, without_match
 from parcelworth.operators.ranking import top_per_group
 from parcelworth.operators.spelling import one_edit_pairs
 from parcelworth.operators.unions import stack
-from parcelworth.operators.cleaning import MARKET_BAND
 from parcelworth.regions import dc, fairfax, nyc, nys
 from parcelworth.session import run_together
 from parcelworth.sources.extracts import Extracts
@@ -32,6 +33,8 @@ PARCEL_KEYS = {
     "wake_address_points": "pin_num",
 }
 
+_ADDRESS = ["number", "street", "county"]
+
 
 def lot_lookup(
     spark: SparkSession, data_dir: str, borough: int = 5, block: int = 5742, lot: int = 1008
@@ -47,17 +50,17 @@ def lot_lookup(
 def unmatched_lot_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residential city sales that match no tax lot, and so never reach the model."""
     extracts = Extracts(spark, data_dir)
-    sales = nyc.residential_sales(nyc.read_workbooks(extracts))
-    return join_on(sales, nyc.read_lots(extracts).distinct(), on="bbl", how="left_anti").select(
-        "file_path", "row_no", "borough", "block", "lot", "bbl", "sale_price", "sale_date"
-    )
+    columns = ["file_path", "row_no", "borough", "block", "lot", "bbl", "sale_price", "sale_date"]
+    sales = nyc.read_residential_sales(extracts, columns)
+    return without_match(sales, nyc.read_lots(extracts), "bbl").select(*columns)
 
 
 def lot_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each borough that has unmatched sales: all its residential sales, and the unmatched."""
     extracts = Extracts(spark, data_dir)
+    sales = nyc.read_residential_sales(extracts, ["file_path", "borough", "bbl"])
     return (
-        nyc.lot_coverage(nyc.read_workbooks(extracts), nyc.read_lots(extracts))
+        nyc.lot_coverage(sales, nyc.read_lots(extracts))
         .where(F.col("borough").isNotNull() & (F.col("unmatched_count") > 0))
         .drop("file_count")
         .orderBy("borough")
@@ -104,7 +107,7 @@ def condo_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def address_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per county, how many state sales the exact address match misses, finds once or multiplies."""
     extracts = Extracts(spark, data_dir)
-    sales = nys.keyed_sales(nys.read_files(extracts))
+    sales = materialize(nys.keyed_sales(nys.read_files(extracts)).select("county_name", "joinkey"))
     has_key, points = F.col("joinkey").isNotNull(), F.col("points")
     return (
         with_match_count(sales, nys.read_points(extracts), "joinkey", "points")
@@ -129,37 +132,33 @@ def tolerant_address_match(spark: SparkSession, data_dir: str) -> DataFrame:
     its first point beforehand, so no sale is ever compared with all points of its street.
     """
     extracts = Extracts(spark, data_dir)
+    sale, place = ["file_path", "row_no"], ["point_id", "latitude", "longitude"]
     points = nys.read_points(extracts)
     sales = nys.keyed_sales(nys.read_files(extracts))
-    lost = join_on(sales, points.select("joinkey").distinct(), on="joinkey", how="left_anti")
-    sale_address = F.col("county_name"), house_number(F.col("street_nbr")), F.col("street_name")
-    lost = materialize(_tidy_addresses(lost, *sale_address, keep=["file_path", "row_no"]))
+    sales = materialize(sales.select(*sale, "joinkey", "county_name", "street_nbr", "street_name"))
+    lost = without_match(sales, points, "joinkey")
+    number = house_number(F.col("street_nbr"))
+    lost = materialize(_tidied(lost, sale, F.col("county_name"), number, F.col("street_name")))
 
     name, street_type = F.col("streetname"), F.col("posttype")
     street = F.coalesce(join_parts(name, street_type, separator=" "), name)
-    place = ["point_id", "latitude", "longitude"]
-    points = _tidy_addresses(points, F.col("countyname"), F.col("addressnumber"), street, keep=place)
-    points = materialize(top_per_group(points, ["county", "number", "street"], ["point_id"], 1))
-
-    spelling = F.struct("county", "street").alias("spelling")
-    similar = one_edit_pairs(lost, points, "county", "street").select(spelling, "known_text", "edits")
-    respelled = join_on(lost.select("*", spelling), similar, on="spelling")
-    address = F.struct("county", "number", "street").alias("address")
-    candidates = join_on(
-        respelled.withColumn("street", F.col("known_text")).select("*", address),
-        points.select(address, *place),
-        on="address",
-    )
-    best = top_per_group(candidates, ["file_path", "row_no"], ["edits", "point_id"], 1)
-    return best.select("file_path", "row_no", "point_id", "edits", "latitude", "longitude")
+    points = _tidied(points, place, F.col("countyname"), F.col("addressnumber"), street)
+    points = materialize(top_per_group(points, _ADDRESS, ["point_id"], 1).drop("place"))
+
+    spellings = one_edit_pairs(lost, points, "county", "street")
+    respelled = join_on(lost, spellings, on=["county", "street"], few_matches=True)
+    respelled = materialize(respelled.withColumn("street", F.col("known_text")))
+    candidates = join_on(respelled, points, on=_ADDRESS, few_matches=True)
+    best = top_per_group(candidates, sale, ["edits", "point_id"], 1)
+    return best.select(*sale, "point_id", "edits", "latitude", "longitude")
 
 
-def _tidy_addresses(
-    rows: DataFrame, county: Column, number: Column, street: Column, keep: list[str]
+def _tidied(
+    rows: DataFrame, keep: list[str], county: Column, number: Column, street: Column
 ) -> DataFrame:
     address = {"county": F.lower(county), "number": number, "street": tidy_street(street)}
-    tidy = rows.withColumns(address).select(*keep, *address)
-    return tidy.dropna(subset=["county", "number"]).where(F.col("street") != "")
+    tidy = compute_once(rows, address).select(*keep, *address)
+    return tidy.dropna(subset=_ADDRESS).where(F.col("street") != "")
 
 
 def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from parcelworth.models.repeat_sales import yearly_price_index
 from parcelworth.operators.cleaning import MARKET_BAND, PriceBand, percentile_band
 from parcelworth.operators.folds import latest_date
 from parcelworth.operators.joins import join_on
-from parcelworth.operators.nearest import location, nearest_targets
+from parcelworth.operators.nearest import SITE, nearest_targets
 from parcelworth.operators.ranking import exact_quantiles, top_per_group
 from parcelworth.plans.preparation import all_common_sales
 from parcelworth.regions import fairfax, nyc
@@ -24,7 +24,7 @@ def price_band_percentile(
 ) -> DataFrame:
     """The city's matched residential sales priced strictly between two quantiles of such prices."""
     extracts = Extracts(spark, data_dir)
-    sales = nyc.residential_sales(nyc.read_workbooks(extracts))
+    sales = nyc.read_residential_sales(extracts, [*nyc.IDENTIFIERS, "sale_price"])
     matched = join_on(sales, nyc.read_lots(extracts), on="bbl")
     price = plain_decimal(F.col("sale_price")).alias("sale_price")
     priced = materialize(matched.select(*nyc.IDENTIFIERS, price))
@@ -118,19 +118,18 @@ def comparable_sales(
     x, y = F.col("x"), F.col("y")
     on_the_map = is_finite(x) & is_finite(y) & ((x != 0) | (y != 0))
     located = sales.where(on_the_map & F.col("rmbed").isNotNull())
-    spot = location("rmbed", x, y)
+    located = located.withColumnRenamed("rmbed", "group")
 
     recent = located.where(F.col("saledt") >= F.add_months(latest_date(sales, "saledt"), -months))
     newest_first = [F.desc("saledt"), F.desc("sale_id"), "point_id", "dwelling_id"]
-    offers = top_per_group(recent, ["parid"], newest_first, 1).select(
-        spot.alias("target"),
-        *(F.col(name).alias(f"comp_{name}") for name in ("parid", "sale_id", "saledt", "price")),
-    )
-    homes = located.select("point_id", "dwelling_id", "parid", spot.alias("site")).distinct()
-    # One more than needed, since one of a site's nearest may be the home's own parcel.
-    nearest = nearest_targets(homes, offers, "comp_sale_id", count + 1, radius).drop("place")
-    others = join_on(homes, nearest, on="site").where(F.col("parid") != F.col("comp_parid"))
+    offered = [F.col(name).alias(f"comp_{name}") for name in ("parid", "sale_id", "saledt", "price")]
+    offers = top_per_group(recent, ["parid"], newest_first, 1).select(*SITE, *offered)
+
     home = ["point_id", "dwelling_id"]
+    homes = materialize(located.select(*home, "parid", *SITE).distinct())
+    # One more than needed, since one of a site's nearest may be the home's own parcel.
+    nearest = nearest_targets(homes, offers, "comp_sale_id", count + 1, radius)
+    others = join_on(homes, nearest, on=SITE, few_matches=True).where("parid <> comp_parid")
     return top_per_group(others, home, ["distance", "comp_sale_id"], count).select(
         *home, "place", "comp_sale_id", "comp_saledt", "comp_price", "distance"
     )

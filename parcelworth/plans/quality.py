@@ -45,8 +45,7 @@ def validate_sale_extracts(
     def quarantine(name: str, columns: tuple[str, str, str]) -> DataFrame:
         rows = extracts.raw(name)
         require_columns(rows, ["objectid", *columns], name)
-        faulty = rows.withColumn("problems", _problems(*map(F.col, columns)))
-        stored = write_table(faulty.where(F.size("problems") > 0), f"{folder}/{name}")
+        stored = write_table(_faulty_rows(rows, *map(F.col, columns)), f"{folder}/{name}")
         return stored.select(
             F.lit(name).alias("source_table"), F.col("objectid").cast("bigint"), F.inline("problems")
         )
@@ -55,7 +54,7 @@ def validate_sale_extracts(
     return stack(run_together(spark, *checks))
 
 
-def _problems(parcel: Column, date: Column, price: Column) -> Column:
+def _faulty_rows(rows: DataFrame, parcel: Column, date: Column, price: Column) -> DataFrame:
     nothing = F.lit(None).cast("string")
     checks = {
         "no_parcel": (parcel.isNull() | (parcel == ""), nothing),
@@ -68,7 +67,8 @@ def _problems(parcel: Column, date: Column, price: Column) -> Column:
         F.when(applies, F.struct(F.lit(problem).alias("problem"), text.alias("raw_value")))
         for problem, (applies, text) in checks.items()
     ]
-    return F.array_compact(F.array(*found))
+    faulty = rows.where(F.coalesce(*found).isNotNull())
+    return faulty.withColumn("problems", F.array_compact(F.array(*found)))
 
 
 def preparation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

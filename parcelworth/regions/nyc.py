@@ -1,5 +1,7 @@
 """New York City: sales in Excel workbooks, linked to tax lots by borough, block and lot."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from parcelworth.functions.keys import lot_key
 from parcelworth.functions.parsing import contains_any, dash_timestamp_date, plain_decimal
 from parcelworth.functions.values import zero_to_null
 from parcelworth.operators.cleaning import MARKET_BAND, PriceBand, parse_or_reject
-from parcelworth.operators.columns import select_columns
+from parcelworth.operators.columns import compute_once, select_columns
 from parcelworth.operators.features import FeatureSpec
 from parcelworth.operators.joins import join_on, with_match_count
 from parcelworth.operators.unions import stack
@@ -65,16 +67,18 @@ def read_lots(extracts: Extracts, *columns: str) -> DataFrame:
 
 def residential_sales(decoded: DataFrame) -> DataFrame:
     """The workbooks' sales of homes at any price, as text, with their lot key `bbl`."""
-    return (
-        named_rows(decoded, COLUMNS)
-        .where(contains_any(F.col("tax_class"), RESIDENTIAL_TAX_CLASSES))
-        .withColumn("bbl", lot_key(F.col("borough"), F.col("block"), F.col("lot")))
-    )
+    sales = named_rows(decoded, COLUMNS)
+    homes = sales.where(contains_any(F.col("tax_class"), RESIDENTIAL_TAX_CLASSES))
+    return compute_once(homes, {"bbl": lot_key(F.col("borough"), F.col("block"), F.col("lot"))})
+
+
+def read_residential_sales(extracts: Extracts, columns: Sequence[str]) -> DataFrame:
+    """Some columns of `residential_sales`, stored so that the workbooks are decoded only once."""
+    return materialize(select_columns(residential_sales(read_workbooks(extracts)), columns))
 
 
-def lot_coverage(decoded: DataFrame, lots: DataFrame) -> DataFrame:
-    """Per borough: its residential sales, those without a tax lot, and the files they came from."""
-    sales = residential_sales(decoded).select("borough", "file_path", "bbl")
+def lot_coverage(sales: DataFrame, lots: DataFrame) -> DataFrame:
+    """Per borough: its sales, those without a tax lot, and the files they came from."""
     return (
         with_match_count(sales, lots, "bbl", "lots")
         .groupBy("borough")

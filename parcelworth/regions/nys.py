@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from parcelworth.functions.keys import address_key
 from parcelworth.functions.parsing import iso_date, plain_decimal
 from parcelworth.operators.cleaning import MARKET_BAND, PriceBand, parse_or_reject
-from parcelworth.operators.columns import column, require_columns, select_columns
+from parcelworth.operators.columns import (
+    column,
+    compute_once,
+    rename_columns,
+    require_columns,
+    select_columns,
+)
 from parcelworth.operators.features import FeatureSpec
 from parcelworth.operators.joins import join_on
 from parcelworth.regions.base import REJECTED_ROWS, SKIPPED_FILES, Prepared, Region
@@ -45,14 +51,14 @@ def read_files(extracts: Extracts) -> DataFrame:
 def keyed_sales(decoded: DataFrame) -> DataFrame:
     """The usable files' records as text, with their address as `joinkey`."""
     key = address_key(*map(F.col, ("county_name", "street_nbr", "street_name")))
-    return named_records(decoded, HEADER).withColumn("joinkey", key)
+    return compute_once(named_records(decoded, HEADER), {"joinkey": key})
 
 
 def read_points(extracts: Extracts) -> DataFrame:
     """The address points, with their address as `joinkey`."""
     key = address_key(*map(F.col, ("countyname", "addressnumber", "streetname", "posttype")))
     points = extracts.table("nys_address_points")
-    return points.withColumnRenamed("objectid", "point_id").withColumn("joinkey", key)
+    return rename_columns(points, {"objectid": "point_id"}).withColumn("joinkey", key)
 
 
 def geocode(sales: DataFrame, points: DataFrame, keep_unmatched: bool = False) -> DataFrame:

@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     # in chained joins and in shuffles too wide for exact block sizes.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Training runs many short Python tasks, each of which would wait on a TCP acknowledgement.
+    "spark.python.unix.domain.socket.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

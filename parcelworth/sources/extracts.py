@@ -5,7 +5,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelworth.operators.columns import distinct_names, plain_name, select_columns
+from parcelworth.operators.columns import (
+    distinct_names,
+    plain_name,
+    require_columns,
+    select_columns,
+)
 from parcelworth.sources.csv_tables import cast_columns, read_csv
 from parcelworth.sources.files import Delivery, spread
 from parcelworth.sources.schemas import EXTRACT_COLUMNS
@@ -44,8 +49,9 @@ class Extracts:
         """An extract's declared columns, or some of them, typed. Names any that are missing."""
         declared = EXTRACT_COLUMNS[name]
         rows = select_columns(self.raw(name), columns or list(declared), source=name)
-        mistyped = {column: declared[column] for column, type_ in rows.dtypes
-                    if type_ != declared[column]}
+        mistyped = {
+            column: declared[column] for column, type_ in rows.dtypes if type_ != declared[column]
+        }
         return cast_columns(rows, mistyped) if mistyped else rows
 
     def files(self, delivery: Delivery) -> DataFrame:
@@ -58,11 +64,16 @@ class Extracts:
         self, name: str, columns: Sequence[str] | None = None, files_per_batch: int | None = None
     ) -> DataFrame:
         """The rows of a Parquet extract as its files arrive, read with the declared schema."""
-        schema = self.table(name, columns).schema
-        parent, _, leaf = self._locate(name).rpartition("/")
-        if not leaf.endswith(".parquet"):
-            raise ValueError(f"Only Parquet extracts can be read as a stream, not {leaf}.")
+        path = self._locate(name)
+        if path is None or not path.endswith(".parquet"):
+            raise FileNotFoundError(f"A stream of {name} needs {self.folder}/{name}.parquet.")
+        declared = EXTRACT_COLUMNS[name]
+        schema = ", ".join(f"{column} {declared[column]}" for column in columns or declared)
+        # A declared column that the files lack would be read as null. The folder may start empty.
+        if not self.spark.read.schema(schema).parquet(path).isEmpty():
+            require_columns(self.raw(name), columns or declared, name)
         # A stream's path must be a folder or a glob. As a glob, it may be a single file as well.
+        parent, _, leaf = path.rpartition("/")
         return self._stream_reader(files_per_batch).schema(schema).parquet(f"{parent}/{{{leaf}}}")
 
     def file_stream(self, delivery: Delivery, files_per_batch: int | None = None) -> DataFrame:

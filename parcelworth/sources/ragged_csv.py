@@ -86,6 +86,6 @@ def file_copies(files: DataFrame) -> DataFrame:
     """Per file, `copy_of` names the first path with the same bytes, unless that is its own."""
     digests = materialize(files.select("file_path", F.sha2("file_bytes", 256).alias("digest")))
     originals = digests.groupBy("digest").agg(F.min("file_path").alias("original"))
-    return join_on(digests, originals, on="digest").select(
+    return join_on(digests, originals, on="digest", few_matches=True).select(
         "file_path", F.nullif("original", "file_path").alias("copy_of")
     )

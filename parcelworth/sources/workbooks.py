@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from parcelworth.operators.columns import MissingColumnsError, distinct_names, plain_name
+from parcelworth.operators.columns import (
+    MissingColumnsError,
+    column,
+    compute_once,
+    distinct_names,
+    plain_name,
+)
 from parcelworth.sources.files import DECODED_BATCH_ROWS, OK
 from parcelworth.sources.sheet_cells import DAMAGE, first_sheet_rows
 
@@ -113,8 +119,9 @@ def named_rows(decoded: DataFrame, columns: Mapping[str, str], *more: Column) ->
 
     Of equal names in one header the leftmost counts. A column that a file lacks is null.
     """
-    values = [_cell_under(F.lit(header)).alias(name) for header, name in columns.items()]
-    return decoded.where(_below_header()).select("file_path", "row_no", *values, *more)
+    values = {name: _cell_under(F.lit(header)) for header, name in columns.items()}
+    rows = compute_once(decoded.where(_below_header()), values)
+    return rows.select("file_path", "row_no", *map(column, values), *more)
 
 
 def stack_all_columns(

@@ -54,7 +54,8 @@ def stream_workbook_coverage(
 
     def count(files: DataFrame, batch_no: int) -> None:
         with cached(nyc.decode(spread(files))) as decoded:
-            append_batch(nyc.lot_coverage(decoded, lots), f"{folder}/batches", batch_no)
+            coverage = nyc.lot_coverage(nyc.residential_sales(decoded), lots)
+            append_batch(coverage, f"{folder}/batches", batch_no)
             report(skipped_files(decoded), batch_path(f"{folder}/{SKIPPED_FILES}", batch_no))
         batches = read_table(spark, f"{folder}/batches", COVERAGE_SCHEMA)
         sums = [F.sum(name).alias(name) for name in batches.columns if name != "borough"]
