@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelworth.functions.values import relative_error
 from parcelworth.models.binning import Binning, find_cuts
-from parcelworth.models.model import ValuationModel, predict_by_key
+from parcelworth.models.model import ValuationModel, broadcast_groups, predict_by_key
 from parcelworth.models.settings import FULL_SIZE, BoostingSettings
 from parcelworth.models.training import Fit, train_models
 from parcelworth.operators.columns import column, drop_columns, quoted
@@ -23,6 +23,7 @@ from parcelworth.operators.folds import (
     RollingFolds,
     latest_date,
 )
+from parcelworth.operators.unions import stack
 from parcelworth.session import run_together
 from parcelworth.sources.storage import materialize
 from parcelworth.sources.tables import small_table
@@ -108,13 +109,14 @@ class Backtest:
 
     def errors(self) -> DataFrame:
         """Each fold's test rows with `fold`, that fold's `predictions` and their `error`."""
-        data = self.data
-        return (
-            data.folds.test_rows(data.sales, data.spec.date, data.latest)
-            .where(F.col("fold").isin(*self.models))
-            .withColumn("predictions", predict_by_key(self.models, F.col("fold")))
-            .withColumn("error", relative_error(column(data.spec.price), F.col("predictions")))
-        )
+        data, fold = self.data, F.col("fold")
+        tested = data.folds.test_rows(data.sales, data.spec.date, data.latest)
+        scored = [
+            tested.where(fold.isin(*models)).withColumn("predictions", predict_by_key(models, fold))
+            for models in broadcast_groups(self.models)
+        ]
+        error = relative_error(column(data.spec.price), F.col("predictions"))
+        return stack(scored).withColumn("error", error)
 
     def dated_for_nowcast(self, rows: DataFrame) -> DataFrame:
         """The rows with the latest sale date as `nowcast_date`; none without a newest model."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,9 @@ from parcelworth.models.settings import BoostingSettings
 from parcelworth.models.trees import add_trees, is_leaf
 from parcelworth.operators.features import FeatureSpec
 
+# Room for the largest full-size model: 10,000 trees of 2,047 nodes at 28 bytes each.
+BROADCAST_BYTES = 600 * 10**6
+
 
 @dataclass
 class ValuationModel:
@@ -78,6 +82,13 @@ class ValuationModel:
         return predict_by_key({0: self}, F.lit(0), as_of)
 
 
+def broadcast_groups(models: Mapping[int, ValuationModel]) -> list[dict[int, ValuationModel]]:
+    """The models in at least one group, each small enough for a task to hold all its trees."""
+    sizes = [sum(tree.nbytes for tree in model.scoring_trees) for model in models.values()]
+    per_group = max(1, BROADCAST_BYTES // max(sizes, default=1))
+    return [dict(group) for group in batched(models.items(), per_group)] or [{}]
+
+
 def predict_by_key(
     models: Mapping[int, ValuationModel], key: Column, as_of: Column | None = None
 ) -> Column:

@@ -96,9 +96,14 @@ class CategoryEncoder:
         if not levels:
             return cls(spec, levels)
         kept = count_levels(rows, spec).where(~F.col("dropped"))
-        by_frequency = [F.desc("row_count"), "level_value"]
-        for level in top_per_group(kept, ["column_name"], by_frequency, max_levels + 1).collect():
-            if level.place <= max_levels:
+        if pool_rare:
+            by_frequency = [F.desc("row_count"), "level_value"]
+            frequent = top_per_group(kept, ["column_name"], by_frequency, max_levels + 1)
+            candidates = sorted(frequent.collect(), key=attrgetter("place"))
+        else:
+            candidates = kept.take(len(levels) * max_levels + 1)
+        for level in candidates:
+            if len(levels[level.column_name]) < max_levels:
                 levels[level.column_name].append(level.level_value)
             elif pool_rare:
                 log.warning("Pooling all but %d levels of %s.", max_levels, level.column_name)

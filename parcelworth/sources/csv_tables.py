@@ -16,18 +16,24 @@ def read_csv(
     *,
     encoding: str = "utf-8",
     multiline: bool = True,
+    line_end: str | None = None,
 ) -> DataFrame:
     """Read a file, folder or glob as text, choosing `columns` by header name.
 
     Surplus fields are dropped, and missing or empty ones are null. Files whose headers disagree
     fail the read instead of being aligned by position. Spark cannot split a file whose fields may
     hold line breaks, so pass `multiline=False` for very large files known to have none.
+
+    Line ends are detected file by file, and in a CRLF file a CRLF inside a field then reads as LF.
+    Name the `line_end` of all files to keep it.
     """
     rows = spark.read.csv(
         path,
         header=True,
         escape='"',
+        charToEscapeQuoteEscaping='"',
         encoding=encoding,
+        lineSep=line_end,
         multiLine=multiline,
         enforceSchema=False,
         mode="PERMISSIVE",

@@ -25,13 +25,13 @@ class Extracts:
 
     `paths` names extracts that lie elsewhere, such as downloads under the publisher's file name.
     Delivered files come from the table `sale_files` if there is one, and else from subfolders.
-    `multiline_csv` is passed on to `read_csv`.
+    `csv_options` are passed on to `read_csv`.
     """
 
     spark: SparkSession
     folder: str
     paths: Mapping[str, str] = field(default_factory=dict)
-    multiline_csv: bool = True
+    csv_options: Mapping[str, str | bool] = field(default_factory=dict)
 
     def raw(self, name: str) -> DataFrame:
         """All of an extract's columns as stored, named in lower case with underscores."""
@@ -41,7 +41,7 @@ class Extracts:
         if path.endswith(".parquet"):
             rows = self.spark.read.parquet(path)
         else:
-            rows = read_csv(self.spark, path, multiline=self.multiline_csv)
+            rows = read_csv(self.spark, path, **self.csv_options)
         names = distinct_names(map(plain_name, rows.columns))
         return rows if names == rows.columns else rows.toDF(*names)
 
@@ -54,11 +54,17 @@ class Extracts:
         }
         return cast_columns(rows, mistyped) if mistyped else rows
 
+    @property
+    def has_loose_files(self) -> bool:
+        """Whether deliveries lie in subfolders, and not in a table."""
+        return self._locate(FILE_TABLE) is None
+
     def files(self, delivery: Delivery) -> DataFrame:
         """The `file_path` and `file_bytes` of each file of a delivery."""
-        if self._locate(FILE_TABLE):
+        if not self.has_loose_files:
             return spread(delivery.among(self.table(FILE_TABLE)))
-        return delivery.read(self.spark, self.folder)
+        filled = spread(delivery.load(self.spark.read, self.folder))
+        return filled.unionByName(delivery.empty_files(self.spark, self.folder))
 
     def table_stream(
         self, name: str, columns: Sequence[str] | None = None, files_per_batch: int | None = None
@@ -77,8 +83,8 @@ class Extracts:
         return self._stream_reader(files_per_batch).schema(schema).parquet(f"{parent}/{{{leaf}}}")
 
     def file_stream(self, delivery: Delivery, files_per_batch: int | None = None) -> DataFrame:
-        """The files of a delivery as they arrive."""
-        if self._locate(FILE_TABLE):
+        """The files of a delivery as they arrive, except for loose ones of no bytes."""
+        if not self.has_loose_files:
             return delivery.among(self.table_stream(FILE_TABLE, files_per_batch=files_per_batch))
         return delivery.load(self._stream_reader(files_per_batch), self.folder)
 

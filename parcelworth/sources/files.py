@@ -41,13 +41,13 @@ class Delivery:
             .select(self._relative(F.col("path")), F.col("content").alias("file_bytes"))
         )
 
-    def read(self, spark: SparkSession, root: str) -> DataFrame:
-        """All files under `root`. Spark lists empty files but never scans them, so add those."""
+    def empty_files(self, spark: SparkSession, root: str) -> DataFrame:
+        """The files of no bytes under `root`, which Spark lists but never scans."""
         scanned = self.load(spark.read, root)
         paths = pa.array([unquote(uri) for uri in scanned.inputFiles()], pa.string())
         listed = spark.createDataFrame(pa.table({"path": paths}))
         empty = listed.select(self._relative(F.col("path"))).join(scanned, "file_path", "left_anti")
-        return spread(scanned).unionByName(empty.withColumn("file_bytes", F.lit(b"")))
+        return empty.withColumn("file_bytes", F.lit(b""))
 
     def _relative(self, path: Column) -> Column:
         name = F.substring_index(path, "/", -1)

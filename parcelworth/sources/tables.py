@@ -56,7 +56,9 @@ def merge_new_rows(rows: DataFrame, path: str, key: Sequence[str], partition_by:
     its files, finds those keys present and adds just the rest.
     """
     rows = materialize(rows)
-    stored_keys = touched_partitions(rows, path, partition_by).select(*key)
+    # New rows mostly have ids beyond all stored ones, so that Parquet skips nearly every file.
+    in_range = F.col(key[0]).between(*rows.agg(F.min(key[0]), F.max(key[0])).first())
+    stored_keys = touched_partitions(rows, path, partition_by).where(in_range).select(*key)
     added = materialize(rows.join(stored_keys, list(key), "left_anti").select(*rows.columns))
     _writer(added, partition_by).mode("append").parquet(path)
     return added

@@ -1,12 +1,14 @@
 """Streams over the files that the city and the state deliver. Every file counts once."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworth.regions import nyc, nys
 from parcelworth.regions.base import SKIPPED_FILES, report
 from parcelworth.sources.extracts import Extracts
-from parcelworth.sources.files import skipped_files, spread
+from parcelworth.sources.files import Delivery, skipped_files, spread
 from parcelworth.sources.storage import cached, output_folder
 from parcelworth.sources.tables import read_table, write_table
 from parcelworth.streaming.runner import CATCH_UP, Pace, append_batch, batch_path, run_stream
@@ -17,6 +19,9 @@ GEOCODED_SCHEMA = (
 )
 COVERAGE_SCHEMA = "borough string, sale_count bigint, unmatched_count bigint, file_count bigint"
 
+# Loose files of no bytes come in no batch. They are named under this number.
+NO_BATCH = -1
+
 
 def stream_state_file_geocoding(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
@@ -29,15 +34,12 @@ def stream_state_file_geocoding(
     extracts, folder = Extracts(spark, data_dir), output_folder(spark, output_dir, "geocoding")
     points = nys.read_points(extracts)
 
-    def geocode(files: DataFrame, batch_no: int) -> None:
-        with cached(nys.decode(spread(files))) as decoded:
-            sales = nys.keyed_sales(decoded).select(
-                "file_path", "row_no", "joinkey", "sale_date", "sale_price"
-            )
-            append_batch(nys.geocode(sales, points, keep_unmatched=True), f"{folder}/sales", batch_no)
-            report(skipped_files(decoded), batch_path(f"{folder}/{SKIPPED_FILES}", batch_no))
+    def geocode(decoded: DataFrame, batch_no: int) -> None:
+        columns = ["file_path", "row_no", "joinkey", "sale_date", "sale_price"]
+        located = nys.geocode(nys.keyed_sales(decoded).select(columns), points, keep_unmatched=True)
+        append_batch(located, f"{folder}/sales", batch_no)
 
-    run_stream(extracts.file_stream(nys.SALE_FILES, pace.files_per_batch), geocode, folder, pace)
+    _follow_delivery(extracts, nys.SALE_FILES, nys.decode, geocode, folder, pace)
     return read_table(spark, f"{folder}/sales", GEOCODED_SCHEMA)
 
 
@@ -52,14 +54,35 @@ def stream_workbook_coverage(
     extracts, folder = Extracts(spark, data_dir), output_folder(spark, output_dir, "lot_coverage")
     lots = nyc.read_lots(extracts)
 
-    def count(files: DataFrame, batch_no: int) -> None:
-        with cached(nyc.decode(spread(files))) as decoded:
-            coverage = nyc.lot_coverage(nyc.residential_sales(decoded), lots)
-            append_batch(coverage, f"{folder}/batches", batch_no)
-            report(skipped_files(decoded), batch_path(f"{folder}/{SKIPPED_FILES}", batch_no))
+    def count(decoded: DataFrame, batch_no: int) -> None:
+        coverage = nyc.lot_coverage(nyc.residential_sales(decoded), lots)
+        append_batch(coverage, f"{folder}/batches", batch_no)
         batches = read_table(spark, f"{folder}/batches", COVERAGE_SCHEMA)
         sums = [F.sum(name).alias(name) for name in batches.columns if name != "borough"]
         write_table(batches.groupBy("borough").agg(*sums), f"{folder}/boroughs")
 
-    run_stream(extracts.file_stream(nyc.WORKBOOKS, pace.files_per_batch), count, folder, pace)
+    _follow_delivery(extracts, nyc.WORKBOOKS, nyc.decode, count, folder, pace)
     return read_table(spark, f"{folder}/boroughs", COVERAGE_SCHEMA)
+
+
+def _follow_delivery(
+    extracts: Extracts,
+    delivery: Delivery,
+    decode: Callable[[DataFrame], DataFrame],
+    handle_rows: Callable[[DataFrame, int], None],
+    folder: str,
+    pace: Pace,
+) -> None:
+    """Decode each batch of files once, hand on its rows, and name the files that are unusable."""
+
+    def name_skipped(decoded: DataFrame, batch_no: int) -> None:
+        report(skipped_files(decoded), batch_path(f"{folder}/{SKIPPED_FILES}", batch_no))
+
+    def handle_files(files: DataFrame, batch_no: int) -> None:
+        with cached(decode(spread(files))) as decoded:
+            handle_rows(decoded, batch_no)
+            name_skipped(decoded, batch_no)
+        if extracts.has_loose_files:
+            name_skipped(decode(delivery.empty_files(extracts.spark, extracts.folder)), NO_BATCH)
+
+    run_stream(extracts.file_stream(delivery, pace.files_per_batch), handle_files, folder, pace)

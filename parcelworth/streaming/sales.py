@@ -15,7 +15,7 @@ from parcelworth.plans.backtests import run_region
 from parcelworth.regions import fairfax
 from parcelworth.regions.base import REJECTED_ROWS, report
 from parcelworth.sources.extracts import Extracts
-from parcelworth.sources.storage import exists, materialize, output_folder, publish_bytes, read_bytes
+from parcelworth.sources.storage import cached, exists, output_folder, publish_bytes, read_bytes
 from parcelworth.sources.tables import (
     read_table,
     replace_partitions,
@@ -81,12 +81,13 @@ def stream_latest_sale_upsert(
     def upsert(batch: DataFrame, batch_no: int) -> None:
         # The merged buckets are staged in full before the table changes. A batch that comes again
         # finds them there and only copies them again, so it is never counted twice.
-        if not (exists(spark, f"{staged}/_SUCCESS") and exists(spark, batch_path(staged, batch_no))):
-            changes = materialize(latest_per_parcel(batch))
-            merged = latest_per_parcel(touched_partitions(changes, table, "bucket").unionByName(changes))
-            write_table(merged.withColumn("batch", F.lit(batch_no)), staged, "batch")
-        merged = read_table(spark, batch_path(staged, batch_no), sales.schema)
-        replace_partitions(merged, table, "bucket")
+        own_copy = batch_path(staged, batch_no)
+        if not (exists(spark, own_copy) and exists(spark, f"{staged}/_SUCCESS")):
+            with cached(batch) as changes:
+                touched = touched_partitions(changes, table, "bucket")
+                merged = latest_per_parcel(touched.unionByName(changes))
+                write_table(merged.withColumn("batch", F.lit(batch_no)), staged, "batch")
+        replace_partitions(read_table(spark, own_copy, sales.schema), table, "bucket")
 
     run_stream(sales, upsert, folder, pace)
     return read_table(spark, table, sales.schema).drop("bucket")
