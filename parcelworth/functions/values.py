@@ -31,6 +31,11 @@ def exact_amount(dollars: Column) -> Column:
     return dollars.cast("decimal(28,10)")
 
 
+def sum_if(condition: Column, amount: Column) -> Column:
+    """The sum of the amount over the rows that meet the condition, and 0 if none does."""
+    return F.sum(F.when(condition, amount).otherwise(0))
+
+
 def epoch_days(day: Column) -> Column:
     """Days since 1970-01-01, which is how models see a date."""
     return F.unix_date(day).cast("double")

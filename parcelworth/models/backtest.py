@@ -77,7 +77,8 @@ def fold_sales(
     its own training rows: all start with that sale, and none can split on a level it lacks.
     """
     spec.check(sales)
-    sales = materialize(sales)
+    # Every later step reads these rows, so it pays to even out their partitions once.
+    sales = materialize(sales.hint("rebalance"))
     latest = latest_date(sales, spec.date)
     training = sales.where(folds.sets(NEWEST_FOLD, column(spec.date), latest)[TRAIN])
     level_rows, level_spec = sales, spec
@@ -97,7 +98,8 @@ def fold_sales(
             "Fold %d has a %s set of %d rows, dated %s to %s",
             *dataset,
         )
-    return FoldedSales(sales, spec, folds, latest, set_sizes, encoder, Binning(cuts, encoder.levels))
+    binning = Binning(cuts, encoder.levels)
+    return FoldedSales(sales, spec, folds, latest, set_sizes, encoder, binning)
 
 
 @dataclass(frozen=True)

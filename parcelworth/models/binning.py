@@ -41,7 +41,8 @@ class Binning:
         bins = np.empty((len(columns), len(columns[0])), np.uint16)
         for position, cuts in enumerate(self.cuts.values()):
             values = columns[position].to_numpy(zero_copy_only=False)
-            bins[position] = np.where(np.isnan(values), 0, np.searchsorted(cuts, values, "right") + 1)
+            cuts_passed = np.searchsorted(cuts, values, "right")
+            bins[position] = np.where(np.isnan(values), 0, cuts_passed + 1)
         for position, levels in enumerate(self.levels.values(), len(self.cuts)):
             known = pa.array(levels, columns[position].type)
             bins[position] = pc.index_in(columns[position], known).fill_null(-1).to_numpy() + 1

@@ -40,19 +40,10 @@ def boost_exactly(rows: DataFrame, spec: FeatureSpec, settings: BoostingSettings
 def boost_without_bins(rows: DataFrame, spec: FeatureSpec, settings: BoostingSettings) -> DataFrame:
     """As `boost_exactly`, for predictors with any number of distinct values."""
     rows, unit = _start_at_mean(rows, spec, settings)
-    values = spec.numeric_values()
-    preference = [F.desc("gain"), F.array_position(F.lit(list(values)), F.col("predictor"))]
     for _ in range(settings.max_rounds):
         rows = _at_root(rows, spec, settings, unit)
         for _ in range(settings.max_depth):
-            splits = top_per_group(_best_splits(rows, spec, settings, unit), ["node"], preference, 1)
-            goes_right = {
-                split.node: F.coalesce(
-                    values[split.predictor] >= split.threshold, F.lit(not split.missing_left)
-                )
-                for split in splits.collect()
-            }
-            rows = rows.withColumn("node", 2 * F.col("node") + _by_node(goes_right, False).cast("int"))
+            rows = _one_level_down(rows, spec, _best_splits(rows, spec, settings, unit))
         step = -settings.learning_rate * F.sum("gradient") / (F.sum("hessian") + settings.l2 / unit)
         factors = _by_node(dict(rows.groupBy("node").agg(F.exp(step)).collect()), 1.0)
         rows = rows.withColumn("predictions", F.col("predictions") * factors)
@@ -60,7 +51,18 @@ def boost_without_bins(rows: DataFrame, spec: FeatureSpec, settings: BoostingSet
     return rows
 
 
-def _by_node(values: dict, otherwise) -> Column:
+def _one_level_down(rows: DataFrame, spec: FeatureSpec, splits: DataFrame) -> DataFrame:
+    """Move the rows of node n to 2n or 2n + 1 by its best split. Without one, all go to 2n."""
+    values = spec.numeric_values()
+    preference = [F.desc("gain"), F.array_position(F.lit(list(values)), F.col("predictor"))]
+    goes_right = {
+        split.node: F.nvl(values[split.predictor] >= split.threshold, F.lit(not split.missing_left))
+        for split in top_per_group(splits, ["node"], preference, 1).collect()
+    }
+    return rows.withColumn("node", 2 * F.col("node") + _by_node(goes_right, False).cast("int"))
+
+
+def _by_node(values: dict[int, Column | float], otherwise: bool | float) -> Column:
     choices = [F.when(F.col("node") == node, value) for node, value in values.items()]
     return F.coalesce(*choices, F.lit(otherwise))
 

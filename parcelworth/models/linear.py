@@ -50,7 +50,8 @@ def fit_log_linear(
         return None
 
     # On terms of mean 0 and spread 1, the equations are well conditioned and step sizes comparable.
-    scaled = [(F.col(name) - mean) / float(spread) for name, mean, spread in zip(names, means, spreads)]
+    scales = zip(names, means, spreads.tolist())
+    scaled = [(F.col(name) - mean) / spread for name, mean, spread in scales]
     standard = rows.select("price", F.array(F.lit(1.0), *scaled).alias("terms"))
     weights = _minimise(standard, np.array([np.log(mean_price)] + [0.0] * len(names)), power)
     slopes = weights[1:] / spreads
@@ -78,7 +79,8 @@ def _loss_and_derivatives(
 ) -> tuple[float, np.ndarray, np.ndarray]:
     positions = range(len(weights))
     margin = sum(F.col("terms")[position] * float(weights[position]) for position in positions)
-    price_term, model_term = F.col("price") * F.exp((1 - power) * margin), F.exp((2 - power) * margin)
+    price_term = F.col("price") * F.exp((1 - power) * margin)
+    model_term = F.exp((2 - power) * margin)
     per_row = rows.select(
         "terms",
         (price_term / (power - 1) + model_term / (2 - power)).alias("loss"),

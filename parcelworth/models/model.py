@@ -48,7 +48,8 @@ class ValuationModel:
 
     @property
     def is_finished(self) -> bool:
-        return self.rounds >= min(self.settings.max_rounds, self.best_round + self.settings.patience)
+        out_of_patience = self.rounds - self.best_round >= self.settings.patience
+        return out_of_patience or self.rounds >= self.settings.max_rounds
 
     @property
     def scoring_trees(self) -> list[np.ndarray]:

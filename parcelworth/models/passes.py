@@ -9,11 +9,12 @@ import gc
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from parcelworth.models.binning import Binning
@@ -150,8 +151,8 @@ class TrainingRows:
             )
             .collect()
         )
-        found.sort(key=lambda part: part.first_leaf)
-        return {model: _findings([part for part in found if part.model == model]) for model in steps}
+        by_model = groupby(sorted(found, key=itemgetter(*_LEAF_RANGE)), itemgetter("model"))
+        return {model: _findings(list(parts)) for model, parts in by_model}
 
     def store_margins(self, new_trees: dict[int, Sequence[np.ndarray]]) -> None:
         """Add trees to the margins and write the rows to shared storage.
@@ -265,6 +266,7 @@ def _search_histograms(
     yield pa.RecordBatch.from_pylist(found, _FOUND)
 
 
-def _findings(parts: list) -> Findings:
+def _findings(parts: Sequence[Row]) -> Findings:
+    """Put together a model's ranges of leaves. The errors travel with the first range."""
     splits = np.frombuffer(b"".join(part.splits for part in parts), SPLIT)
     return Findings(splits, parts[0].train_error, parts[0].eval_error)

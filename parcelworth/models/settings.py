@@ -21,8 +21,9 @@ class BoostingSettings:
         min_child_weight: Least sum of hessians on either side of a split.
         max_bins: A numeric predictor with more distinct values is cut at this many quantiles.
         max_levels: A categorical's levels beyond this many most frequent ones are pooled.
-        pipelined: Grow several trees at staggered depths, so that each pass over the rows
-            finishes a tree. Otherwise each tree takes `max_depth` passes. See `training`.
+        pipelines: With 0, trees grow strictly one after the other, at `max_depth` passes over the
+            rows each. A pipeline grows trees at staggered depths and finishes one per pass.
+            Several pipelines overlap their passes in time. Each costs a little accuracy.
         use_best_round: Score with the trees up to the best evaluation error instead of all.
     """
 
@@ -36,7 +37,7 @@ class BoostingSettings:
     min_child_weight: float = 1.0
     max_bins: int = 256
     max_levels: int = 999
-    pipelined: bool = True
+    pipelines: int = 1
     use_best_round: bool = False
 
     def __post_init__(self):
@@ -50,6 +51,7 @@ class BoostingSettings:
             "l2 and min_child_weight cannot be negative": min(self.l2, self.min_child_weight) >= 0,
             f"max_bins must be from 2 to {MOST_BINS}": 2 <= self.max_bins <= MOST_BINS,
             f"max_levels must be from 1 to {MOST_BINS}": 1 <= self.max_levels <= MOST_BINS,
+            "pipelines must be from 0 to 1 / rate": 0 <= self.pipelines * self.learning_rate <= 1,
         }
         if broken := [rule for rule, holds in rules.items() if not holds]:
             raise ValueError("; ".join(broken))

@@ -4,20 +4,23 @@ Trees grow level by level from gradient histograms, as in Chen and Guestrin (201
 pass over the rows, and passes are what is expensive on Spark. Three things keep them few:
 
 * All models over the same rows, such as the folds of a backtest, share their passes.
-* With `pipelined` settings, every pass starts one tree, deepens those under way and finishes the
-  oldest. A tree's upper splits are thus chosen a few trees early, while its last splits and all
-  its leaf values use the current gradients. This divides the passes by the tree depth.
-* At small learning rates a few such pipelines take turns, so that their passes overlap in time.
-  Their order is fixed, so the result does not depend on which pass happens to end first.
+* In a pipeline, every pass starts one tree, deepens those under way and finishes the oldest. A
+  tree's upper splits are thus chosen a few trees early, while its last splits and all its leaf
+  values use the current gradients. This divides the passes by the tree depth.
+* Several pipelines can take turns, so that short passes overlap in time. Each then misses the
+  trees that the others are just finishing. Their order is fixed, so the result does not depend on
+  which pass happens to end first.
 """
 
 import hashlib
 import logging
 import math
-from collections.abc import Hashable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import closing
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched, cycle
 
 import numpy as np
@@ -32,7 +35,7 @@ from parcelworth.models.model import ValuationModel
 from parcelworth.models.passes import EVALUATES, TRAINS, Findings, Step, TrainingRows
 from parcelworth.models.settings import BoostingSettings
 from parcelworth.models.splits import gradient_unit
-from parcelworth.operators.columns import column
+from parcelworth.operators.columns import column, quoted
 from parcelworth.operators.features import FeatureSpec
 
 log = logging.getLogger(__name__)
@@ -44,10 +47,6 @@ SAVE_PERIOD = 100
 # Histogram cells of 16 bytes that one task may hold. More models than fit wait for their turn.
 _HISTOGRAM_CELLS = 2**24
 
-# Overlapping passes miss each other's trees. Together those stay within this share of a full step.
-_OVERLAPPING_RATE = 0.05
-_MOST_PIPELINES = 4
-
 _HIGHEST_PRICE = 1e15
 
 
@@ -64,10 +63,10 @@ class Fit:
     evaluate: Column | None = None
     folder: str | None = None
 
-    @property
+    @cached_property
     def role(self) -> Column:
-        role = F.when(self.train, TRAINS).otherwise(0)
-        return role if self.evaluate is None else role + F.when(self.evaluate, EVALUATES).otherwise(0)
+        evaluates = 0 if self.evaluate is None else F.when(self.evaluate, EVALUATES).otherwise(0)
+        return F.when(self.train, TRAINS).otherwise(0) + evaluates
 
 
 def train_models[Key: Hashable](
@@ -83,8 +82,7 @@ def train_models[Key: Hashable](
         if totals.train_rows
     }
     waiting = [booster for booster in boosters.values() if not booster.model.is_finished]
-    cells = 2 ** max(fit.settings.max_depth for fit in fits.values()) * int(binning.offsets[-1])
-    for group in batched(waiting, max(1, _HISTOGRAM_CELLS // cells)):
+    for group in _groups(waiting, int(binning.offsets[-1])):
         training_rows = TrainingRows(
             rows,
             spec,
@@ -98,26 +96,31 @@ def train_models[Key: Hashable](
     return {key: booster.model for key, booster in boosters.items()}
 
 
-def _totals(rows: DataFrame, spec: FeatureSpec, fits) -> Sequence[Row]:
+def _groups(boosters: Sequence["_Booster"], bin_count: int) -> Iterator[Sequence["_Booster"]]:
+    """Models that can share passes: they keep the same pace, and their histograms fit a task."""
+    by_pace = defaultdict(list)
+    for booster in boosters:
+        by_pace[max(1, booster.fit.settings.pipelines)].append(booster)
+    for alike in by_pace.values():
+        cells = bin_count * 2 ** max(booster.fit.settings.max_depth for booster in alike)
+        yield from batched(alike, max(1, _HISTOGRAM_CELLS // cells))
+
+
+def _totals(rows: DataFrame, spec: FeatureSpec, fits: Iterable[Fit]) -> Sequence[Row]:
     """Per fit, in one pass: its row counts, its sum of prices and a checksum of its rows."""
-    values = [column(name) for name in (spec.price, *spec.predictors)]
     # Hashing skips nulls. Without their positions, values could swap columns unnoticed.
-    positions = [F.lit(position) for position in range(len(values))]
-    marked = rows.select(
-        column(spec.price).cast("double").alias("price"),
-        F.xxhash64(*(part for pair in zip(positions, values) for part in pair)).alias("checksum"),
-        F.array(*(fit.role for fit in fits)).alias("roles"),
-    )
-    price = F.col("price")
+    values = [f"{at}, {quoted(name)}" for at, name in enumerate((spec.price, *spec.predictors))]
+    price = column(spec.price).cast("double")
     usable_price = F.when((price > 0) & (price < _HIGHEST_PRICE), price)
-    by_roles = marked.groupBy("roles").agg(
+    # Rows fall into few combinations of roles, which are summed first and then shared out.
+    by_roles = rows.groupBy(F.array(*(fit.role for fit in fits)).alias("roles")).agg(
         F.count("*").alias("rows"),
         F.count_if(usable_price.isNull()).alias("unusable"),
         F.sum(exact_amount(usable_price)).alias("prices"),
-        F.sum(F.col("checksum").cast("decimal(20,0)")).alias("checksum"),
+        F.expr(f"sum(CAST(hash({', '.join(values)}) AS DECIMAL)) AS checksum"),
     )
     totals = (
-        by_roles.select("*", F.posexplode("roles").alias("fit", "role"))
+        by_roles.selectExpr("*", "posexplode(roles) AS (fit, role)")
         .groupBy("fit")
         .agg(
             F.expr(f"sum(IF(role & {TRAINS} > 0, rows, 0)) AS train_rows"),
@@ -129,7 +132,7 @@ def _totals(rows: DataFrame, spec: FeatureSpec, fits) -> Sequence[Row]:
         .collect()
     )
     if unusable := max((fit.unusable for fit in totals), default=0):
-        raise ValueError(f"{unusable} rows lack a positive, finite {spec.price}. Apply a price band.")
+        raise ValueError(f"{unusable} rows lack a positive, finite {spec.price}.")
     return sorted(totals)
 
 
@@ -148,7 +151,7 @@ def _starting_model(
 
 def _boost(spark: SparkSession, rows: TrainingRows, boosters: Sequence["_Booster"]) -> None:
     """Run passes until every model is finished."""
-    pipelines = min(_pipeline_count(booster.fit.settings) for booster in boosters)
+    pipelines = max(1, boosters[0].fit.settings.pipelines)
     run_pass = inheritable_thread_target(spark)(rows.run_pass)
     running: dict[int, Future] = {}
     with ThreadPoolExecutor(pipelines) as pool:
@@ -166,12 +169,6 @@ def _boost(spark: SparkSession, rows: TrainingRows, boosters: Sequence["_Booster
             running[pipeline] = pool.submit(run_pass, steps)
 
 
-def _pipeline_count(settings: BoostingSettings) -> int:
-    if not settings.pipelined:
-        return 1
-    return max(1, min(_MOST_PIPELINES, math.floor(_OVERLAPPING_RATE / settings.learning_rate)))
-
-
 class _Booster:
     """One model in training.
 
@@ -193,7 +190,7 @@ class _Booster:
 
     def next_step(self, pipeline: int) -> Step:
         settings, growing = self.fit.settings, self.growing.setdefault(pipeline, [])
-        if self.started < settings.max_rounds and (settings.pipelined or not growing):
+        if self.started < settings.max_rounds and (settings.pipelines or not growing):
             growing.append((trees.new_tree(), 0))
             self.started += 1
         return Step(list(self.new_trees), [tree for tree, _ in growing], self.unit, settings)

@@ -33,7 +33,9 @@ class PriceBand:
 MARKET_BAND = PriceBand()
 
 
-def percentile_band(rows: DataFrame, price: str, low: float = 0.05, high: float = 0.95) -> PriceBand:
+def percentile_band(
+    rows: DataFrame, price: str, low: float = 0.05, high: float = 0.95
+) -> PriceBand:
     """The band between two exact quantiles of the rows' own prices. Without prices it is empty."""
     bounds = exact_quantiles(rows, [], column(price), {"low": low, "high": high}).first()
     return PriceBand(bounds.low or 0.0, bounds.high or 0.0)

@@ -61,7 +61,8 @@ def look_up_levels(rows: DataFrame, levels: DataFrame, categoricals: Sequence[st
         indicators.append(F.when(~F.col(flag), label))
         unseen.append(F.when(F.col(flag).isNull(), name))
     return rows.select(
-        *original, _sorted_list(indicators).alias("indicators"),
+        *original,
+        _sorted_list(indicators).alias("indicators"),
         _sorted_list(unseen).alias("unseen_columns"),
     )
 
@@ -75,6 +76,10 @@ class Indicator:
     label: str
     name: str
 
+    def flag(self) -> Column:
+        has_level = column(self.source).cast("string").eqNullSafe(self.level)
+        return has_level.cast("tinyint").alias(self.name)
+
 
 @dataclass(frozen=True)
 class CategoryEncoder:
@@ -127,18 +132,14 @@ class CategoryEncoder:
         """
         spec = self.spec
         spec.check(rows)
-        dates = [column(spec.date), epoch_days(column(spec.date)).alias("sale_day")]
-        values = spec.category_values()
+        converted = [spec.price, spec.date, *spec.numerics]
         return rows.select(
-            *(column(name) for name in keep if name not in (spec.price, spec.date, *spec.numerics)),
+            *(column(name) for name in keep if name not in converted),
             column(spec.price).cast("double"),
-            *dates,
+            column(spec.date),
+            epoch_days(column(spec.date)).alias("sale_day"),
             *(column(name).cast("double") for name in spec.numerics),
-            *(
-                values[indicator.source].eqNullSafe(indicator.level).cast("tinyint")
-                .alias(indicator.name)
-                for indicator in self.indicators(keep)
-            ),
+            *(indicator.flag() for indicator in self.indicators(keep)),
         )
 
     def set_labels(self, keep: Sequence[str] = ()) -> Column:
@@ -152,6 +153,6 @@ class CategoryEncoder:
 
 
 def _sorted_list(texts: Sequence[Column]) -> Column:
-    """The texts that are not null. `array_compact` would take the whole step out of compiled code."""
+    """The texts that are not null. `array_compact` would take the step out of compiled code."""
     blank = F.lit("")
     return F.sort_array(F.array_remove(F.array(blank, *(F.nvl(text, blank) for text in texts)), ""))

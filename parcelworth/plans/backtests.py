@@ -10,8 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworth.models.backtest import Backtest, run_backtest
+from parcelworth.models.backtest import NEWEST_FOLD, Backtest, model_folder, run_backtest
+from parcelworth.models.model import ValuationModel
 from parcelworth.models.settings import FULL_SIZE, QUICK, BoostingSettings
+from parcelworth.models.store import load_model
+from parcelworth.operators.cleaning import MARKET_BAND, PriceBand
 from parcelworth.operators.columns import select_columns
 from parcelworth.operators.features import FeatureSpec
 from parcelworth.operators.folds import NINE_MONTHS, RollingFolds
@@ -34,10 +37,6 @@ class RegionRun:
     backtest: Backtest
     folder: str
 
-    @property
-    def model_dir(self) -> str:
-        return f"{self.folder}/models"
-
     def write_errors(self) -> DataFrame:
         """Store every tested sale with its prediction and error as `errors`, and return that."""
         return write_table(self.backtest.errors(), f"{self.folder}/errors")
@@ -45,9 +44,9 @@ class RegionRun:
     def export_errors(self) -> DataFrame:
         """As `write_errors`, and also as `<region>_errors.csv` with the encoded predictors."""
         errors = self.write_errors()
-        keep = ["fold", *self.region.identifiers, "predictions", "error"]
-        encoded = self.backtest.data.encoder.feature_table(errors, [*keep, *self.region.spec.categoricals])
-        write_csv(encoded, f"{self.folder}/{self.region.name}_errors.csv")
+        region, encoder = self.region, self.backtest.data.encoder
+        keep = ["fold", *region.identifiers, "predictions", "error", *region.spec.categoricals]
+        write_csv(encoder.feature_table(errors, keep), f"{self.folder}/{region.name}_errors.csv")
         return errors
 
     def export_nowcast(self) -> DataFrame:
@@ -62,8 +61,10 @@ class RegionRun:
         write_table(self.backtest.learning_curves(), f"{self.folder}/learning_curves")
 
     def publish(self, with_nowcast: bool) -> DataFrame:
-        """Write all outputs, and return each tested sale's identity, price, prediction and error."""
-        writes = [self.export_errors, self.write_reports, *[self.export_nowcast] * with_nowcast]
+        """Write all outputs, and return each tested sale's ids, price, prediction and error."""
+        writes = [self.export_errors, self.write_reports]
+        if with_nowcast:
+            writes.append(self.export_nowcast)
         errors, *_ = run_together(self.backtest.data.sales.sparkSession, *writes)
         spec = self.region.spec
         columns = ["fold", *self.region.identifiers, spec.date, spec.price, "predictions", "error"]
@@ -76,21 +77,31 @@ def run_region(
     output_dir: str | None = None,
     settings: BoostingSettings = FULL_SIZE,
     folds: RollingFolds = NINE_MONTHS,
+    band: PriceBand = MARKET_BAND,
 ) -> RegionRun:
     """Prepare a region's sales and train one model per fold, saved in `<region>/models`.
 
     Folds already trained there on the same sales with the same settings are not trained again.
     """
     folder = output_folder(extracts.spark, output_dir, region.name)
-    prepared = region.prepare(extracts)
+    prepared = region.prepare(extracts, band)
     backtest, _ = run_together(
         extracts.spark,
-        partial(run_backtest, prepared.sales, region.spec, settings, folds, f"{folder}/models"),
+        partial(run_backtest, prepared.sales, region.spec, settings, folds, _model_dir(folder)),
         partial(prepared.set_aside, folder),
     )
     return RegionRun(region, backtest, folder)
 
 
+def saved_model(spark: SparkSession, region_folder: str, fold: int = NEWEST_FOLD) -> ValuationModel:
+    """Load a model that `run_region` saved in a region's output folder."""
+    return load_model(spark, model_folder(_model_dir(region_folder), fold))
+
+
+def _model_dir(region_folder: str) -> str:
+    return f"{region_folder}/models"
+
+
 def dc_valuation_run(
     spark: SparkSession,
     data_dir: str,
@@ -179,6 +190,8 @@ def run_all_regions(
     output_dir: str | None = None,
     settings: BoostingSettings = QUICK,
     regions: Sequence[str] = MODELLED_REGIONS,
+    folds: RollingFolds = NINE_MONTHS,
+    band: PriceBand = MARKET_BAND,
 ) -> DataFrame:
     """Backtest several regions side by side, and report each fold's size and test error.
 
@@ -190,11 +203,13 @@ def run_all_regions(
     extracts, output_dir = Extracts(spark, data_dir), output_folder(spark, output_dir)
 
     def accuracy(name: str) -> list[tuple]:
-        run = run_region(REGIONS[name], extracts, output_dir, settings)
-        folds = run.write_errors().groupBy("fold").agg(F.count("*"), F.avg("error")).collect()
-        models = run.backtest.models
-        return [(name, fold, models[fold].train_rows, rows, mape) for fold, rows, mape in sorted(folds)]
+        run = run_region(REGIONS[name], extracts, output_dir, settings, folds, band)
+        tested = run.write_errors().groupBy("fold").agg(F.count("*"), F.avg("error"))
+        return [
+            (name, fold, run.backtest.models[fold].train_rows, test_rows, test_mape)
+            for fold, test_rows, test_mape in sorted(tested.collect())
+        ]
 
     by_region = run_together(spark, *(partial(accuracy, name) for name in dict.fromkeys(regions)))
     schema = "region string, fold int, train_rows bigint, test_rows bigint, test_mape double"
-    return small_table(spark, [fold for folds in by_region for fold in folds], schema)
+    return small_table(spark, [row for rows in by_region for row in rows], schema)

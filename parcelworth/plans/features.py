@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelworth.functions.values import sum_if
 from parcelworth.models.backtest import NEWEST_FOLD
 from parcelworth.models.exact_splits import best_first_splits
 from parcelworth.models.settings import BoostingSettings
@@ -26,7 +27,9 @@ def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_levels(rows, fairfax.SPEC)
 
 
-def dc_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dc_feature_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the model-ready DC table, with one 0/1 column per indicator, as `dc/features`.
 
     The result shows the stored rows with the indicators that are set folded into one list.
@@ -81,7 +84,9 @@ def predictor_bin_edges(spark: SparkSession, data_dir: str, bins: int = 256) ->
     )
 
 
-def category_drift(spark: SparkSession, data_dir: str, folds: RollingFolds = NINE_MONTHS) -> DataFrame:
+def category_drift(
+    spark: SparkSession, data_dir: str, folds: RollingFolds = NINE_MONTHS
+) -> DataFrame:
     """Per fold, how far each Fairfax categorical's mix in the test month is from the training mix.
 
     `drift` is the total variation distance between the two, from 0 to 1.
@@ -99,9 +104,13 @@ def category_drift(spark: SparkSession, data_dir: str, folds: RollingFolds = NIN
     levels = (
         folds.assign(daily, "day", latest)
         .groupBy(*keys, "level")
-        .agg(*(F.expr(f"sum(IF(dataset = '{name}', count, 0)) AS {name}") for name in (TRAIN, TEST)))
+        .agg(
+            sum_if(F.col("dataset") == TRAIN, F.col("count")).alias(TRAIN),
+            sum_if(F.col("dataset") == TEST, F.col("count")).alias(TEST),
+        )
     )
-    one_total_per_key = (
+    # One row per fold and column, whatever the size of the data, and so safe to broadcast.
+    totals = (
         levels.groupBy(*keys)
         .agg(F.sum(TRAIN).alias("train_rows"), F.sum(TEST).alias("test_rows"))
         .where("train_rows > 0 AND test_rows > 0")
@@ -109,12 +118,12 @@ def category_drift(spark: SparkSession, data_dir: str, folds: RollingFolds = NIN
     gap = F.abs(F.col(TRAIN) / F.col("train_rows") - F.col(TEST) / F.col("test_rows"))
     is_new = (F.col(TRAIN) == 0) & (F.col(TEST) > 0)
     return (
-        levels.join(F.broadcast(one_total_per_key), keys)
+        levels.join(F.broadcast(totals), keys)
         .groupBy(*keys)
         .agg(
             (F.sum(gap) / 2).alias("drift"),
             F.count_if(is_new).alias("new_levels"),
-            F.sum(F.when(is_new, F.col(TEST)).otherwise(0)).alias("new_level_rows"),
+            sum_if(is_new, F.col(TEST)).alias("new_level_rows"),
         )
     )
 

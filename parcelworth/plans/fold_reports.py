@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelworth.functions.values import sum_if
 from parcelworth.operators.folds import NINE_MONTHS, RollingFolds, latest_date
 from parcelworth.plans.preparation import all_common_sales
 from parcelworth.regions import dc, fairfax, wake
@@ -29,9 +30,12 @@ def sale_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rolling_folds(spark: SparkSession, data_dir: str, folds: RollingFolds = NINE_MONTHS) -> DataFrame:
+def rolling_folds(
+    spark: SparkSession, data_dir: str, folds: RollingFolds = NINE_MONTHS
+) -> DataFrame:
     """Which prepared Wake sales each fold trains on and tests, with the fold's bounds."""
-    sales = materialize(wake.prepare(Extracts(spark, data_dir)).sales.select(*wake.KEY, "sale_date"))
+    sales = wake.prepare(Extracts(spark, data_dir)).sales
+    sales = materialize(sales.select(*wake.KEY, "sale_date"))
     latest, fold = latest_date(sales, "sale_date"), F.col("fold")
     return folds.assign(sales, "sale_date", latest).select(
         "fold",
@@ -42,7 +46,9 @@ def rolling_folds(spark: SparkSession, data_dir: str, folds: RollingFolds = NINE
     )
 
 
-def fold_summary(spark: SparkSession, data_dir: str, folds: RollingFolds = NINE_MONTHS) -> DataFrame:
+def fold_summary(
+    spark: SparkSession, data_dir: str, folds: RollingFolds = NINE_MONTHS
+) -> DataFrame:
     """The size and date span of each DC fold's training and test set."""
     dates = materialize(dc.prepare(Extracts(spark, data_dir)).sales.select("saledate"))
     return folds.summary(dates, "saledate", latest_date(dates, "saledate"))
@@ -68,7 +74,7 @@ def fold_leakage_audit(
         .agg(
             F.sum("rows").alias("test_rows"),
             F.sum("sales").alias("test_sales"),
-            F.expr("sum(IF(saledt <= train_end, rows, 0))").alias("rows_in_both"),
-            F.expr("sum(IF(first_sold < train_end, rows, 0))").alias("rows_known_parcel"),
+            sum_if(F.expr("saledt <= train_end"), F.col("rows")).alias("rows_in_both"),
+            sum_if(F.expr("first_sold < train_end"), F.col("rows")).alias("rows_known_parcel"),
         )
     )

@@ -162,7 +162,7 @@ def _tidied(
 
 
 def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fairfax parcels whose several points or dwellings multiply their sales' weight in training."""
+    """Fairfax parcels whose sales weigh more in training, having several points or dwellings."""
     extracts = Extracts(spark, data_dir)
     sales = MARKET_BAND.keep(fairfax.read_sales(extracts).where(fairfax.is_verified()), "price")
     return (

@@ -5,8 +5,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parcelworth.functions.values import utc_date
+from parcelworth.operators.cleaning import MARKET_BAND, PriceBand
 from parcelworth.operators.folds import latest_date
 from parcelworth.operators.unions import stack
 from parcelworth.regions import MODELLED_REGIONS, REGIONS, dc, fairfax, nyc, nys, wake
@@ -25,30 +27,38 @@ _COMMON_COLUMNS = {
 }
 
 
-def prepare_dc(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_dc(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, band: PriceBand = MARKET_BAND
+) -> DataFrame:
     """Qualified DC house and condo sales in the price band, located and cleaned.
 
     Sales with an unreadable date are set aside in `dc/rejected_rows`.
     """
-    return dc.prepare(Extracts(spark, data_dir)).set_aside(output_folder(spark, output_dir, "dc"))
+    folder = output_folder(spark, output_dir, "dc")
+    return dc.prepare(Extracts(spark, data_dir), band).set_aside(folder)
 
 
-def prepare_fairfax(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_fairfax(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, band: PriceBand = MARKET_BAND
+) -> DataFrame:
     """Verified Fairfax sales in the price band, with their address points and dwellings.
 
     Sales with an unreadable date are set aside in `fairfax/rejected_rows`.
     """
     folder = output_folder(spark, output_dir, "fairfax")
-    return fairfax.prepare(Extracts(spark, data_dir)).set_aside(folder)
+    return fairfax.prepare(Extracts(spark, data_dir), band).set_aside(folder)
 
 
-def prepare_nyc(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_nyc(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, band: PriceBand = MARKET_BAND
+) -> DataFrame:
     """The city workbooks' residential sales in the price band, with their tax lots.
 
     Sales with an unreadable price or date are set aside in `nyc/rejected_rows`. Damaged and
     headerless workbooks are named in `nyc/skipped_files`.
     """
-    return nyc.prepare(Extracts(spark, data_dir)).set_aside(output_folder(spark, output_dir, "nyc"))
+    folder = output_folder(spark, output_dir, "nyc")
+    return nyc.prepare(Extracts(spark, data_dir), band).set_aside(folder)
 
 
 def prepare_nys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,20 +69,22 @@ def prepare_nys(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return nys.prepare(Extracts(spark, data_dir)).set_aside(output_folder(spark, output_dir, "nys"))
 
 
-def prepare_wake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_wake(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, band: PriceBand = MARKET_BAND
+) -> DataFrame:
     """Wake parcels last sold in the price band, with their address points.
 
     Sales with an unreadable date are set aside in `wake/rejected_rows`.
     """
     folder = output_folder(spark, output_dir, "wake")
-    return wake.prepare(Extracts(spark, data_dir)).set_aside(folder)
+    return wake.prepare(Extracts(spark, data_dir), band).set_aside(folder)
 
 
 def common_sales(extracts: Extracts, name: str) -> DataFrame:
     """One region's prepared sales under the column names that all regions share."""
     region = REGIONS[name]
     parcel, year_built, living_area = _COMMON_COLUMNS[name]
-    return region.prepare(extracts).sales.select(
+    return region.prepare(extracts, MARKET_BAND).sales.select(
         F.lit(name).alias("region"),
         F.col(parcel).cast("string").alias("parcel"),
         F.col(region.spec.date).alias("sale_date"),
@@ -100,7 +112,7 @@ def stack_regions(
     """
     extracts, table = Extracts(spark, data_dir), output_folder(spark, output_dir, "sales_by_region")
 
-    def store(name: str):
+    def store(name: str) -> StructType:
         sales = common_sales(extracts, name)
         write_table(sales.drop("region"), f"{table}/region={name}")
         return sales.schema
@@ -114,7 +126,9 @@ def merge_prepared_sales(sales: DataFrame, table: str) -> DataFrame:
     return merge_new_rows(_with_sale_year(sales), table, fairfax.KEY, "sale_year")
 
 
-def merge_late_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_late_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the Fairfax sales recorded in the newest month into a table of all earlier ones.
 
     The table is `fairfax/prepared_sales`. The result counts its rows per month of sale before and

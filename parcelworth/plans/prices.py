@@ -122,8 +122,8 @@ def comparable_sales(
 
     recent = located.where(F.col("saledt") >= F.add_months(latest_date(sales, "saledt"), -months))
     newest_first = [F.desc("saledt"), F.desc("sale_id"), "point_id", "dwelling_id"]
-    offered = [F.col(name).alias(f"comp_{name}") for name in ("parid", "sale_id", "saledt", "price")]
-    offers = top_per_group(recent, ["parid"], newest_first, 1).select(*SITE, *offered)
+    offered = [f"{name} AS comp_{name}" for name in ("parid", "sale_id", "saledt", "price")]
+    offers = top_per_group(recent, ["parid"], newest_first, 1).selectExpr(*SITE, *offered)
 
     home = ["point_id", "dwelling_id"]
     homes = materialize(located.select(*home, "parid", *SITE).distinct())

@@ -46,9 +46,8 @@ def validate_sale_extracts(
         rows = extracts.raw(name)
         require_columns(rows, ["objectid", *columns], name)
         stored = write_table(_faulty_rows(rows, *map(F.col, columns)), f"{folder}/{name}")
-        return stored.select(
-            F.lit(name).alias("source_table"), F.col("objectid").cast("bigint"), F.inline("problems")
-        )
+        origin = F.lit(name).alias("source_table"), F.col("objectid").cast("bigint")
+        return stored.select(*origin, F.inline("problems"))
 
     checks = [partial(quarantine, *entry) for entry in SALE_EXTRACTS.items()]
     return stack(run_together(spark, *checks))
@@ -143,8 +142,9 @@ def filter_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     source = ["source_table", "column_name"]
     counts = stack(codes).groupBy(*source, "code").agg(F.count("*").alias("row_count"))
-    one_total_per_column = counts.groupBy(*source).agg(F.sum("row_count").alias("total"))
-    return counts.join(F.broadcast(one_total_per_column), source).select(
+    # One row per column, whatever the size of the data, and so safe to broadcast.
+    totals = counts.groupBy(*source).agg(F.sum("row_count").alias("total"))
+    return counts.join(F.broadcast(totals), source).select(
         *counts.columns, (F.col("row_count") / F.col("total")).alias("share")
     )
 

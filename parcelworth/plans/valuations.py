@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworth.models.backtest import NEWEST_FOLD, Backtest, model_folder
+from parcelworth.models.backtest import NEWEST_FOLD, Backtest
 from parcelworth.models.settings import QUICK, BoostingSettings
-from parcelworth.models.store import load_model
 from parcelworth.operators.folds import NEWEST_MONTH
 from parcelworth.operators.ranking import exact_quantiles
-from parcelworth.plans.backtests import run_region
+from parcelworth.plans.backtests import run_region, saved_model
 from parcelworth.regions import dc, fairfax, wake
 from parcelworth.sources.extracts import Extracts
 
+INTERVAL_ENDS = {"low": 0.1, "high": 0.9}
+
 
 def dc_nowcast(
     spark: SparkSession,
@@ -62,7 +63,7 @@ def value_all_parcels(
     """The current value of every located Wake parcel, sold or not, from the model as saved."""
     extracts = Extracts(spark, data_dir)
     run = run_region(wake.REGION, extracts, output_dir, settings, NEWEST_MONTH)
-    loaded = {fold: load_model(spark, model_folder(run.model_dir, fold)) for fold in run.backtest.models}
+    loaded = {fold: saved_model(spark, run.folder, fold) for fold in run.backtest.models}
     backtest = Backtest(run.backtest.data, loaded)
     parcels = wake.locate(extracts.table("wake_parcels"), extracts.table("wake_address_points"))
     return backtest.dated_for_nowcast(parcels).select(
@@ -83,9 +84,10 @@ def valuation_intervals(
 
     The range is that of price over prediction in the eight earlier folds.
     """
-    errors = run_region(fairfax.REGION, Extracts(spark, data_dir), output_dir, settings).write_errors()
+    extracts = Extracts(spark, data_dir)
+    errors = run_region(fairfax.REGION, extracts, output_dir, settings).write_errors()
     price, predicted, newest = F.col("price"), F.col("predictions"), F.col("fold") == NEWEST_FOLD
-    ratios = exact_quantiles(errors.where(~newest), [], price / predicted, {"low": 0.1, "high": 0.9})
+    ratios = exact_quantiles(errors.where(~newest), [], price / predicted, INTERVAL_ENDS)
     low, high = (predicted * F.lit(ratio) for ratio in ratios.first())
     return errors.where(newest & low.isNotNull()).select(
         *fairfax.KEY,

@@ -1,13 +1,13 @@
 """Simple valuations whose errors the boosted trees have to beat."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworth.functions.values import is_finite, relative_error
+from parcelworth.functions.values import is_finite, relative_error, sum_if
 from parcelworth.models.linear import fit_log_linear
+from parcelworth.operators.columns import one_row_each
 from parcelworth.operators.folds import NINE_MONTHS, TEST, TRAIN, RollingFolds, latest_date
 from parcelworth.operators.ranking import exact_quantiles
-from parcelworth.operators.columns import one_row_each
 from parcelworth.plans.preparation import all_common_sales
 from parcelworth.regions import fairfax, wake
 from parcelworth.sources.extracts import Extracts
@@ -24,31 +24,39 @@ def baseline_backtest(
     """Per region and fold, the error of valuing every home at the mean training price."""
     sales = all_common_sales(Extracts(spark, data_dir)).select("region", "sale_date", "price")
     sales = materialize(sales.where(F.col("sale_date").isNotNull()))
-    one_date_per_region = sales.groupBy("region").agg(F.max("sale_date").alias("latest"))
-    latest = F.col("latest")
+    # Both broadcasts hold at most one row per region and fold, whatever the size of the data.
+    latest_dates = sales.groupBy("region").agg(F.max("sale_date").alias("latest"))
     prices = (
-        sales.join(F.broadcast(one_date_per_region), "region")
-        .groupBy("region", "latest", "price", folds.merge_old_days(F.col("sale_date"), latest).alias("day"))
+        sales.join(F.broadcast(latest_dates), "region")
+        .withColumn("day", folds.merge_old_days(F.col("sale_date"), F.col("latest")))
+        .groupBy("region", "latest", "day", "price")
         .agg(F.count("*").alias("rows"))
     )
-    rows_in = {name: F.when(F.col("dataset") == name, F.col("rows")) for name in (TRAIN, TEST)}
-    assigned, keys = folds.assign(prices, "day", latest), ["region", "fold"]
-    one_mean_per_fold = assigned.groupBy(*keys).agg(
-        (F.sum(rows_in[TRAIN] * F.col("price")) / F.sum(rows_in[TRAIN])).alias("prediction")
-    )
+    assigned, keys = folds.assign(prices, "day", F.col("latest")), ["region", "fold"]
+    means = assigned.groupBy(*keys).agg(_mean_in(TRAIN, F.col("price")).alias("prediction"))
     error = relative_error(F.col("price"), F.col("prediction"))
     return (
-        assigned.join(F.broadcast(one_mean_per_fold), keys)
+        assigned.join(F.broadcast(means), keys)
         .groupBy(*keys)
         .agg(
-            *(F.sum(rows).alias(f"{name}_rows") for name, rows in rows_in.items()),
+            _sum_in(TRAIN, F.lit(1)).alias("train_rows"),
+            _sum_in(TEST, F.lit(1)).alias("test_rows"),
             F.max("prediction").alias("prediction"),
-            *((F.sum(rows * error) / F.sum(rows)).alias(f"{name}_mape") for name, rows in rows_in.items()),
+            _mean_in(TRAIN, error).alias("train_mape"),
+            _mean_in(TEST, error).alias("test_mape"),
         )
         .where("train_rows > 0 AND test_rows > 0")
     )
 
 
+def _sum_in(dataset: str, value: Column) -> Column:
+    return sum_if(F.col("dataset") == dataset, F.col("rows") * value)
+
+
+def _mean_in(dataset: str, value: Column) -> Column:
+    return F.try_divide(_sum_in(dataset, value), _sum_in(dataset, F.lit(1)))
+
+
 def assessed_value_accuracy(
     spark: SparkSession, data_dir: str, folds: RollingFolds = NINE_MONTHS
 ) -> DataFrame:
@@ -83,5 +91,5 @@ def tweedie_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         "years": F.date_diff("saledt", F.lit(TREND_ORIGIN).cast("date")) / DAYS_PER_YEAR,
     }
     fit = fit_log_linear(sales, F.col("price"), terms)
-    rows = [(*coefficient, fit.row_count) for coefficient in fit.coefficients.items()] if fit else []
+    rows = [(*term, fit.row_count) for term in fit.coefficients.items()] if fit else []
     return small_table(spark, rows, "term string, coefficient double, row_count bigint")

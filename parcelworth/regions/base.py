@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from parcelworth.operators.cleaning import PriceBand
 from parcelworth.operators.features import FeatureSpec
 from parcelworth.session import run_together
 from parcelworth.sources.extracts import Extracts
@@ -40,9 +41,12 @@ def report(problems: DataFrame, path: str) -> None:
 
 @dataclass(frozen=True)
 class Region:
-    """`identifiers` are the columns that tell a reader of the error table which sale a row is."""
+    """All that a backtest needs to know of a region.
+
+    `identifiers` are the columns that tell a reader of the error table which sale a row is.
+    """
 
     name: str
-    prepare: Callable[[Extracts], Prepared]
+    prepare: Callable[[Extracts, PriceBand], Prepared]
     spec: FeatureSpec
     identifiers: Sequence[str]

@@ -20,7 +20,9 @@ KEY = ("sale_id", "point_id", "dwelling_id")
 SPEC = FeatureSpec(
     price="price",
     date="saledt",
-    numerics="x y yrblt effyr yrremod rmbed fixbath fixhalf recromarea wbfp_pf bsmtcar sfla".split(),
+    numerics=(
+        "x y yrblt effyr yrremod rmbed fixbath fixhalf recromarea wbfp_pf bsmtcar sfla"
+    ).split(),
     categoricals="grade_desc bsmt_desc cdu_desc extwall_desc heat_desc roof".split(),
     row_order=KEY,
 )
@@ -53,7 +55,8 @@ def is_verified() -> Column:
 
 
 def prepare(extracts: Extracts, band: PriceBand = MARKET_BAND) -> Prepared:
-    return prepare_tables(read_sales(extracts), read_points(extracts), read_dwellings(extracts), band)
+    sales = read_sales(extracts)
+    return prepare_tables(sales, read_points(extracts), read_dwellings(extracts), band)
 
 
 def prepare_tables(

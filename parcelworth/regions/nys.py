@@ -77,7 +77,7 @@ def prepare(extracts: Extracts) -> Prepared:
 
 
 def prepare_for_model(
-    extracts: Extracts, spec: FeatureSpec = SPEC, band: PriceBand = MARKET_BAND
+    extracts: Extracts, band: PriceBand = MARKET_BAND, spec: FeatureSpec = SPEC
 ) -> Prepared:
     """The dated sales in the band, with the text columns that `spec` names parsed.
 

@@ -22,10 +22,13 @@ SPEC = FeatureSpec(
 
 
 def prepare(extracts: Extracts, band: PriceBand = MARKET_BAND) -> Prepared:
-    return prepare_tables(extracts.table("wake_parcels"), extracts.table("wake_address_points"), band)
+    parcels, points = extracts.table("wake_parcels"), extracts.table("wake_address_points")
+    return prepare_tables(parcels, points, band)
 
 
-def prepare_tables(parcels: DataFrame, points: DataFrame, band: PriceBand = MARKET_BAND) -> Prepared:
+def prepare_tables(
+    parcels: DataFrame, points: DataFrame, band: PriceBand = MARKET_BAND
+) -> Prepared:
     """Parcels last sold in the band, one row per address point."""
     sold, rejected = parse_or_reject(band.keep(parcels, SPEC.price), {SPEC.date: slash_date})
     return Prepared(locate(sold, points), {REJECTED_ROWS: rejected})

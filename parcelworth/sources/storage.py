@@ -9,6 +9,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     with _choosing_folder:
-        if not context.getCheckpointDir():
+        in_use = context.getCheckpointDir()
+        if not in_use or (configured and urlparse(configured).path not in in_use):
             context.setCheckpointDir(configured or _local_folder(context.master))
     return (configured or context.getCheckpointDir()).rstrip("/")
 
@@ -50,7 +52,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of a block. Unlike `materialize`, leaves no files."""
+    """Keep rows on the executors during a block. Unlike `materialize`, this leaves no files."""
     try:
         yield rows.persist()
     finally:

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworth.functions.values import exact_amount, relative_error
-from parcelworth.models.backtest import NEWEST_FOLD, model_folder
+from parcelworth.models.backtest import NEWEST_FOLD
 from parcelworth.models.settings import QUICK, BoostingSettings
-from parcelworth.models.store import load_model
 from parcelworth.operators.folds import NEWEST_MONTH
-from parcelworth.plans.backtests import run_region
+from parcelworth.plans.backtests import run_region, saved_model
 from parcelworth.regions import fairfax
 from parcelworth.regions.base import REJECTED_ROWS, report
 from parcelworth.sources.extracts import Extracts
@@ -42,7 +41,8 @@ def stream_prepare_fairfax(
 
     Sales with an unreadable date go to `prepared_stream/rejected_rows`.
     """
-    extracts, folder = Extracts(spark, data_dir), output_folder(spark, output_dir, "prepared_stream")
+    extracts = Extracts(spark, data_dir)
+    folder = output_folder(spark, output_dir, "prepared_stream")
     homes = fairfax.read_points(extracts), fairfax.read_dwellings(extracts)
 
     def prepare(sales: DataFrame, batch_no: int) -> None:
@@ -50,8 +50,7 @@ def stream_prepare_fairfax(
         append_batch(prepared.sales, f"{folder}/sales", batch_no)
         report(prepared.unusable[REJECTED_ROWS], batch_path(f"{folder}/{REJECTED_ROWS}", batch_no))
 
-    stream = _sales_stream(extracts, pace)
-    run_stream(stream, prepare, folder, pace)
+    run_stream(_sales_stream(extracts, pace), prepare, folder, pace)
     return read_table(spark, f"{folder}/sales", fairfax.PREPARED_SCHEMA)
 
 
@@ -101,7 +100,7 @@ def latest_per_parcel(sales: DataFrame) -> DataFrame:
             F.max(F.struct("sale_date", "sale_id", "price")).alias("latest"),
             F.sum("sale_count").alias("sale_count"),
         )
-        .select("parid", "latest.sale_id", "latest.sale_date", "latest.price", "sale_count", "bucket")
+        .select("parid", "latest.*", "sale_count", "bucket")
     )
 
 
@@ -145,7 +144,7 @@ def stream_score_new_sales(
     trained_until = _train_once(extracts, folder, settings)
     if trained_until is None:
         return small_table(spark, [], SCORED_SCHEMA)
-    predictions = load_model(spark, model_folder(f"{folder}/fairfax/models", NEWEST_FOLD)).predict()
+    predictions = saved_model(spark, f"{folder}/{fairfax.REGION.name}").predict()
     homes = fairfax.read_points(extracts), fairfax.read_dwellings(extracts)
 
     def score(sales: DataFrame, batch_no: int) -> None:

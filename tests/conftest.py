@@ -38,7 +38,7 @@ def configure(spark):
 
 @pytest.fixture
 def like_a_cluster(configure):
-    """Make tiny tables take the paths of huge ones: nothing is broadcast or merged into one task."""
+    """Treat tiny tables like huge ones: nothing is broadcast or merged into one task."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 

@@ -3,6 +3,8 @@
 import math
 from datetime import datetime
 
+import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +12,14 @@ from parcelworth.sources.tables import small_table
 
 
 def rows_of(result) -> list[tuple]:
-    """The rows of a DataFrame or a list as tuples, in a fixed order."""
-    rows = result.collect() if isinstance(result, DataFrame) else result
-    return sorted((tuple(map(_comparable, row)) for row in rows), key=_sort_key)
+    """The rows of a Spark, DuckDB or pandas result, or of a list, as tuples in a fixed order."""
+    if isinstance(result, DataFrame):
+        result = result.collect()
+    elif isinstance(result, duckdb.DuckDBPyRelation):
+        result = result.fetchall()
+    elif isinstance(result, pd.DataFrame):
+        result = result.astype(object).where(result.notna(), None).values
+    return sorted((tuple(map(_comparable, row)) for row in result), key=_sort_key)
 
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
@@ -26,7 +33,8 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 def apply(spark, function, inputs: list, types: str = "string") -> list:
     """A column function's value for each input, which is a tuple if it takes several columns."""
     schema = ", ".join(f"c{position} {type_}" for position, type_ in enumerate(types.split()))
-    rows = small_table(spark, [each if isinstance(each, tuple) else (each,) for each in inputs], schema)
+    records = [each if isinstance(each, tuple) else (each,) for each in inputs]
+    rows = small_table(spark, records, schema)
     return [row[0] for row in rows.select(function(*map(F.col, rows.columns))).collect()]
 
 

@@ -72,7 +72,7 @@ _ODD_DATES = [
     "1500/01/01 00:00:00+00",
     "",
 ]
-_ODD_TEXT = ["", " ", "null", "NULL", "É.`x`", "a,\"b\"\r\nc\\"]
+_ODD_TEXT = ["", " ", "null", "NULL", "É.`x`", 'a,"b"\r\nc\\']
 _ODD_DOUBLES = [float("nan"), float("inf"), -0.0, -250_000.0, 100_000.0, 2_000_000.0]
 _HOT_KEYS = {
     "fairfax_sales": "parid",
@@ -84,7 +84,8 @@ _NEVER_NULL = {"objectid", "recorded_at"}
 
 def write_odd_tables(source: Tables, folder: Path) -> Tables:
     """Nulls, NaN, awkward text, repeated rows, odd files, and one key with a third of the rows."""
-    odd = {name: _spoil(name, source.arrow(name)) for name in EXTRACT_COLUMNS if name != "sale_files"}
+    names = EXTRACT_COLUMNS.keys() - {"sale_files"}
+    odd = {name: _spoil(name, source.arrow(name)) for name in names}
     files = source.arrow("sale_files")
     arrival = datetime(2024, 9, 1, tzinfo=UTC)
     added = [
@@ -123,6 +124,7 @@ def _odd_values(field: pa.Field) -> list:
 
 def _odd_files() -> dict[str, bytes]:
     header = ",".join(nys.HEADER).encode()
+    ragged = b'\n\n"",,\r\n1,Ca\xf1on,3,"a\\",5,6,7,8,"x\r\n""y""",10\n,'
     names = ["BOROUGH", " LOT\n", "BLOCK", "SALE PRICE", "SALE DATE", "TAX CLASS AT TIME OF SALE"]
     day = "2024-01-15 00:00:00"
     book = text_workbook(
@@ -152,5 +154,5 @@ def _odd_files() -> dict[str, bytes]:
         "nys/BLANK LINES.CSV": b"\r\n\n",
         "nys/HEADER.CSV": header,
         "nys/OTHER.CSV": b"a,b\n1\n1,2,3\n",
-        "nys/ODD.CSV": b"\n" + header + b'\n\n"",,\r\n1,Ca\xf1on,3,"a\\",5,6,7,8,"x\r\n""y""",10\n,',
+        "nys/ODD.CSV": b"\n" + header + ragged,
     }

@@ -15,7 +15,8 @@ PLAIN, BUILT_IN_DATE, CUSTOM_DATE, MONEY = range(4)
 _STYLES = (
     '<numFmts><numFmt numFmtId="164" formatCode="yyyy\\-mm\\-dd"/>'
     '<numFmt numFmtId="165" formatCode="[Red]#,##0&quot; dollars&quot;"/></numFmts>'
-    '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
+    '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/>'
+    '<xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
 )
 
 
@@ -37,7 +38,7 @@ def _text_cells(row: list[str | None], row_no: int) -> str:
 def workbook(rows_xml: str, shared_xml: str = "", options_xml: str = "") -> bytes:
     """A workbook with these rows on its first tab, which is stored behind a draft sheet."""
     draft = f'<row r="1">{_text_cells(["BOROUGH draft"], 1)}</row>'
-    tabs = '<sheet name="Sales" sheetId="2" r:id="rId2"/><sheet name="Draft" sheetId="1" r:id="rId1"/>'
+    tabs = '<sheets><sheet name="Sales" r:id="rId2"/><sheet name="Draft" r:id="rId1"/></sheets>'
     parts = {
         "_rels/.rels": _links(("officeDocument", "xl/workbook.xml")),
         "xl/_rels/workbook.xml.rels": _links(
@@ -47,7 +48,7 @@ def workbook(rows_xml: str, shared_xml: str = "", options_xml: str = "") -> byte
             ("sharedStrings", "sharedStrings.xml"),
         ),
         "xl/workbook.xml": (
-            f'<workbook {_MAIN} xmlns:r="{_LINK_KINDS}">{options_xml}<sheets>{tabs}</sheets></workbook>'
+            f'<workbook {_MAIN} xmlns:r="{_LINK_KINDS}">{options_xml}{tabs}</workbook>'
         ),
         "xl/styles.xml": f"<styleSheet {_MAIN}>{_STYLES}</styleSheet>",
         "xl/sharedStrings.xml": f"<sst {_MAIN}>{shared_xml}</sst>",
@@ -86,8 +87,8 @@ def read_by_patterns(content: bytes) -> list[tuple[int, list[str | None]]]:
     shared = re.findall(r"<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""), re.DOTALL)
 
     rows: dict[int, dict[int, str]] = {}
-    cells = re.findall(r'<c r="([A-Z])(\d+)"(.*?)>(.*?)</c>', parts[f"xl/worksheets/{sheet}"], re.DOTALL)
-    for letter, row_no, attributes, inner in cells:
+    cell = re.compile(r'<c r="([A-Z])(\d+)"(.*?)>(.*?)</c>', re.DOTALL)
+    for letter, row_no, attributes, inner in cell.findall(parts[f"xl/worksheets/{sheet}"]):
         text = _without_tags(inner)
         if 't="s"' in attributes:
             text = _without_tags(shared[int(text)])

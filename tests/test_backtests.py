@@ -39,16 +39,12 @@ def csv_rows(folder: str) -> list[dict]:
     return [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
 
 
-def tuples(frame: pd.DataFrame, columns) -> list[tuple]:
-    return [tuple(None if pd.isna(value) else value for value in row) for row in frame[columns].astype(object).values]
-
-
 @pytest.mark.parametrize("name", RUNS)
 def test_a_run_tests_the_right_rows_and_beats_the_mean_price(spark, medium, output, name):
     region, errors = REGIONS[name], RUNS[name](spark, medium.path, output).toPandas()
     expected, price = expected_test_rows(medium, name), region.spec.price
     identity = ["fold", *region.identifiers, price]
-    assert_same_rows(tuples(errors, identity), tuples(expected, identity))
+    assert_same_rows(errors[identity], expected[identity])
 
     assert errors.predictions.between(1, 1e7).all()
     assert list(errors.error) == list((errors[price] - errors.predictions).abs() / errors[price])
@@ -80,7 +76,8 @@ def test_a_rerun_replaces_the_written_outputs(spark, medium, output):
     "name, job", [("dc", valuations.dc_nowcast), ("fairfax", valuations.fairfax_nowcast)]
 )
 def test_the_nowcast_uses_the_newest_folds_model(spark, medium, output, name, job):
-    region, nowcast, prepared = REGIONS[name], job(spark, medium.path), medium.expected(PREPARED[name])
+    region, prepared = REGIONS[name], medium.expected(PREPARED[name])
+    nowcast = job(spark, medium.path)
     expected = prepared.select(f"* EXCLUDE price, max({region.spec.date}) OVER ()")
     assert_same_rows(nowcast.drop("nowcast_prediction"), expected.fetchall())
 
@@ -102,8 +99,11 @@ def test_revaluing_gives_each_home_one_current_value(spark, medium, output):
 
 def test_every_located_parcel_is_valued_by_the_loaded_model(spark, medium, output):
     values = valuations.value_all_parcels(spark, medium.path, output).toPandas()
-    located = "SELECT w.objectid, p.objectid FROM wake_parcels w JOIN wake_address_points p USING (pin_num)"
-    assert_same_rows(tuples(values, ["parcel_id", "point_id"]), medium.database.sql(located).fetchall())
+    located = medium.database.sql(
+        "SELECT w.objectid, p.objectid FROM wake_parcels w"
+        " JOIN wake_address_points p USING (pin_num)"
+    )
+    assert_same_rows(values[["parcel_id", "point_id"]], located)
     assert values.value_now.between(1, 1e7).all()
     recent = expected_test_rows(medium, "wake").merge(values, on=["parcel_id", "point_id"])
     price = recent.totsalprice
@@ -127,7 +127,7 @@ def test_the_worst_valuations_head_the_stored_errors(spark, medium, output):
     errors = pd.read_parquet(f"{output}/wake/errors")
     ranked = errors.sort_values(["error", "parcel_id", "point_id"], ascending=[False, True, True])
     ranked["place"] = ranked.groupby("fold").cumcount() + 1
-    assert_same_rows(worst, tuples(ranked[ranked.place <= 20], worst.columns))
+    assert_same_rows(worst, ranked[ranked.place <= 20][worst.columns])
 
 
 def test_segments_split_up_the_runs_errors(spark, medium, output):
@@ -147,7 +147,8 @@ def test_segments_split_up_the_runs_errors(spark, medium, output):
 
 def test_early_stopping_follows_its_rule(spark, medium, output):
     folds = model_reports.early_stopping_report(spark, medium.path, output).collect()
-    errors = backtests.wake_backtest_run(spark, medium.path, output).toPandas().groupby("fold").error
+    tested = backtests.wake_backtest_run(spark, medium.path, output).toPandas()
+    errors = tested.groupby("fold").error
     assert {fold.stopped_early for fold in folds} == {True, False}
     for fold in folds:
         assert fold.rounds == min(fold.max_rounds, fold.best_round + fold.patience)
@@ -158,7 +159,8 @@ def test_early_stopping_follows_its_rule(spark, medium, output):
 def test_learning_curves_fall(spark, medium, output):
     curves = model_reports.learning_curves(spark, medium.path, output).collect()
     sizes = [row[:3] for row in medium.expected("dc_fold_sizes").fetchall()]
-    assert_same_rows([(c.fold, c.dataset.replace("eval", "test"), c.row_count) for c in curves], sizes)
+    sets = [(fold, dataset.replace("eval", "test"), size) for fold, dataset, size, *_ in curves]
+    assert_same_rows(sets, sizes)
     for curve in curves:
         assert curve.rounds[:-1] == list(range(0, curve.rounds[-1], curve.report_period))
         assert len(curve.mapes) == len(curve.rounds) and curve.mapes[-1] < curve.mapes[0]
@@ -185,7 +187,7 @@ def test_the_leak_free_backtest_tests_each_sale_once(spark, medium):
     errors = backtests.leak_free_backtest(spark, medium.path).toPandas()
     expected = expected_test_rows(medium, "fairfax").query("saledt > train_end")
     identity = [*fairfax.KEY, "fold"]
-    assert_same_rows(tuples(errors, identity), tuples(expected, identity))
+    assert_same_rows(errors[identity], expected[identity])
     assert errors.error.mean() < 0.5 * mape(expected.price, expected.mean_price)
 
 
@@ -217,7 +219,9 @@ class Stopped(Exception):
     pass
 
 
-def test_a_stopped_run_of_all_regions_refits_only_unfinished_folds(spark, odd, tmp_path, monkeypatch):
+def test_a_stopped_run_of_all_regions_refits_only_unfinished_folds(
+    spark, odd, tmp_path, monkeypatch
+):
     save_model, start_training = store.save_model, passes.TrainingRows.__init__
 
     def stop_in_wake(session, model, folder):

@@ -18,14 +18,15 @@ def test_help_lists_every_job(capsys):
 
 
 def test_a_job_takes_its_options_and_stores_its_result(spark, small, tmp_path):
-    cli.main(["fold_summary", small.path, str(tmp_path), "--count", "2", "--validation-months", "1"])
+    options = ["--count", "2", "--validation-months", "1", "--disjoint"]
+    cli.main(["fold_summary", small.path, str(tmp_path), *options])
     assert spark.read.parquet(f"{tmp_path}/results/fold_summary").count() == 6
 
 
 def test_models_are_full_size_except_for_the_settings_given(spark, small, tmp_path):
-    options = ["--regions", "wake", "--max-rounds", "2", "--max-depth", "2", "--no-pipelined"]
+    options = ["--regions", "wake", "--max-rounds", "2", "--max-depth", "2", "--pipelines", "0"]
     cli.main(["run_all_regions", small.path, str(tmp_path), *options])
     settings = load_model(spark, f"{tmp_path}/wake/models/fold_1").settings
-    assert (settings.max_rounds, settings.pipelined) == (2, False)
+    assert (settings.max_rounds, settings.pipelines) == (2, 0)
     assert settings.learning_rate == FULL_SIZE.learning_rate
     assert not (tmp_path / "dc").exists()

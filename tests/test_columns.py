@@ -31,7 +31,8 @@ def test_any_text_may_be_a_name(homes):
 
 def test_names_are_made_plain_and_distinct():
     assert columns.plain_name(" Parcel Identification  Number\n") == "parcel_identification_number"
-    assert columns.distinct_names(["a", "A", "a_2", "b"], taken=["B"]) == ["a", "A_2", "a_2_2", "b_2"]
+    names = columns.distinct_names(["a", "A", "a_2", "b"], taken=["B"])
+    assert names == ["a", "A_2", "a_2_2", "b_2"]
 
 
 def test_compute_once_keeps_filters_from_repeating_an_expression(spark):

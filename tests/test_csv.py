@@ -78,8 +78,8 @@ def decode(spark, **files: bytes):
 def test_delivered_records_are_numbered_and_bad_files_named(spark):
     good = b'a,b\r\n\r\n"x\r\n""y""",\\\n\xf1\x85,"",surplus\n 007 '
     decoded = decode(spark, good=good, swapped=b"b,a\n1,2", nothing=b"\n")
-    expected = [("good", 1, 'x\r\n"y"', "\\"), ("good", 2, "ñ\x85", None), ("good", 3, " 007 ", None)]
-    assert_same_rows(ragged_csv.named_records(decoded, ["a", "b"]), expected)
+    expected = [(1, 'x\r\n"y"', "\\"), (2, "ñ\x85", None), (3, " 007 ", None)]
+    assert_same_rows(ragged_csv.named_records(decoded, ["a", "b"]).drop("file_path"), expected)
     assert_same_rows(skipped_files(decoded), [("swapped", "bad_header"), ("nothing", "empty")])
     assert ragged_csv.record_report(decoded).where("status = 'ok'").first()[2:] == (3, 1, 1)
 

@@ -45,7 +45,8 @@ def test_awkward_levels_keep_columns_of_their_own(spark, tmp_path):
 
 def test_unseen_levels_set_no_indicator_and_are_flagged(spark):
     trained, new = sales_with(spark, "a", "b", None), sales_with(spark, "a", "b", None, "B")
-    assert CategoryEncoder.fit(trained, SPEC).feature_table(new).where("id = 3").first()[4:] == (0, 0)
+    wide = CategoryEncoder.fit(trained, SPEC).feature_table(new)
+    assert wide.where("id = 3").first()[4:] == (0, 0)
     encoded = look_up_levels(new, count_levels(trained, SPEC), ["k"])
     expected = [("a", [], []), ("b", ["k_b"], []), (None, ["k_null"], []), ("B", [], ["k"])]
     assert_same_rows(encoded.select("k", "indicators", "unseen_columns"), expected)
@@ -55,7 +56,8 @@ def test_too_many_levels_are_refused_or_pooled(spark):
     sales = sales_with(spark, "first", "rare", "x", "x", "y", "y")
     with pytest.raises(ValueError, match="k has over 2 levels"):
         CategoryEncoder.fit(sales, SPEC, max_levels=2)
-    assert CategoryEncoder.fit(sales, SPEC, max_levels=2, pool_rare=True).levels == {"k": ["x", "y"]}
+    pooled = CategoryEncoder.fit(sales, SPEC, max_levels=2, pool_rare=True)
+    assert pooled.levels == {"k": ["x", "y"]}
 
 
 def test_faulty_descriptions_are_refused(spark):

@@ -36,4 +36,5 @@ def test_the_summary_shows_empty_sets(spark):
     sales = small_table(spark, [(LATEST,), (LATEST,), (None,)], "day date")
     summary = NINE_MONTHS.summary(sales, "day", latest_date(sales, "day")).collect()
     assert len(summary) == 18
-    assert [row for row in summary if row[2:] != (0, None, None)] == [(1, "test", 2, LATEST, LATEST)]
+    filled = [row for row in summary if row[2:] != (0, None, None)]
+    assert filled == [(1, "test", 2, LATEST, LATEST)]

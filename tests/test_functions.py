@@ -28,7 +28,10 @@ def test_slash_date_is_the_day_as_written(spark, configure, ansi):
         "",
         None,
     ]
-    readable = {"2024/03/31 23:30:00+00": date(2024, 3, 31), "2024/2/9 00:00:00+00": date(2024, 2, 9)}
+    readable = {
+        "2024/03/31 23:30:00+00": date(2024, 3, 31),
+        "2024/2/9 00:00:00+00": date(2024, 2, 9),
+    }
     check(spark, parsing.slash_date, readable | dict.fromkeys(unreadable))
 
 
@@ -76,7 +79,8 @@ def test_address_key_is_null_if_any_part_is(spark):
 
 
 def test_house_number(spark):
-    check(spark, keys.house_number, {"12A": 12, "0012": 12, "A12": None, " 1": None, "9" * 30: None})
+    cases = {"12A": 12, "0012": 12, "A12": None, " 1": None, "9" * 30: None}
+    check(spark, keys.house_number, cases)
 
 
 def test_tidy_street_shortens_only_a_whole_last_word(spark):
@@ -95,9 +99,9 @@ def test_tidy_street_shortens_only_a_whole_last_word(spark):
 def test_markers_and_flags(spark):
     check(spark, values.zero_to_null, {0: None, 1950: 1950, None: None}, "bigint")
     check(spark, values.yes_flag, {"Y": True, "y": False, "N": False, "0": False, None: None})
-    odd_numbers = [1.0, NAN, -INFINITY, None]
-    assert apply(spark, values.number_or_null, odd_numbers, "double") == [1.0, None, -INFINITY, None]
-    assert apply(spark, values.is_finite, odd_numbers, "double") == [True, False, False, None]
+    numbers = [1.0, NAN, -INFINITY, None]
+    assert apply(spark, values.number_or_null, numbers, "double") == [1.0, None, -INFINITY, None]
+    assert apply(spark, values.is_finite, numbers, "double") == [True, False, False, None]
 
 
 def test_days_do_not_depend_on_the_time_zone(spark):

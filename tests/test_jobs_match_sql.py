@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state gives exactly that result, on plain, odd and empty tables."""
+"""Every job whose result SQL can state gives that result on plain, odd and empty tables."""
 
 import pytest
 

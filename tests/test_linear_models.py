@@ -65,8 +65,8 @@ def test_the_index_equals_least_squares_over_all_pairs(spark, request, tables):
     sales = tables.frame("dated_parcel_sales")
     means = np.log(sales.price).groupby([sales.parid, sales.sale_date.dt.year]).mean().reset_index()
     pairs = means.join(means.groupby("parid").shift(), rsuffix="_before").dropna()
-    later, earlier = (pd.get_dummies(pairs[end], dtype=int) for end in ("sale_date", "sale_date_before"))
-    ends = later.sub(earlier, fill_value=0)
+    earlier = pd.get_dummies(pairs.sale_date_before, dtype=int)
+    ends = pd.get_dummies(pairs.sale_date, dtype=int).sub(earlier, fill_value=0)
     levels = [0, *np.linalg.lstsq(ends.iloc[:, 1:], pairs.price - pairs.price_before)[0]]
     expected = [
         (int(year), float(100 * np.exp(level)), int(ends[year].abs().sum()))

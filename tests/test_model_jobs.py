@@ -7,7 +7,6 @@ import pyarrow as pa
 import pytest
 
 from parcelworth.cli import jobs
-from parcelworth.models.settings import FULL_SIZE
 from parcelworth.models.store import load_model
 from parcelworth.plans import model_reports, prices, valuations, yardsticks
 from parcelworth.regions import fairfax
@@ -29,7 +28,7 @@ def test_the_exact_model_equals_brute_force(spark, request, tables):
 
 
 def test_the_first_trees_of_the_full_size_model_are_published(spark, odd, tmp_path):
-    settings = replace(FULL_SIZE, max_rounds=30)
+    settings = replace(model_reports.FULL_SIZE_OVERLAPPED, max_rounds=30)
     nodes = model_reports.train_valuation_model(spark, odd.path, str(tmp_path), settings).toPandas()
     assert sorted(set(nodes.tree)) == list(range(30)) and nodes.depth.max() == 10
     assert set(nodes.predictor.dropna()) <= set(fairfax.SPEC.predictors)

@@ -44,8 +44,8 @@ def without_empty_text(odd, tmp_path_factory):
     def change(table):
         for position, field in enumerate(table.schema):
             if field.type == "string":
-                text = table[position]
-                table = table.set_column(position, field, pc.if_else(pc.equal(text, ""), None, text))
+                text = pc.if_else(pc.equal(table[position], ""), None, table[position])
+                table = table.set_column(position, field, text)
         return table
 
     changed = {name: change(odd.arrow(name)) for name in EXTRACT_COLUMNS}
@@ -59,7 +59,7 @@ def downloads(without_empty_text, tmp_path_factory):
 
 @pytest.mark.parametrize("job", PREPARATIONS, ids=lambda job: job.__name__)
 def test_downloads_give_the_same_rows_as_tables(spark, without_empty_text, downloads, job):
-    assert_same_rows(job(spark, downloads), without_empty_text.expected(PREPARATIONS[job]).fetchall())
+    assert_same_rows(job(spark, downloads), without_empty_text.expected(PREPARATIONS[job]))
 
 
 def test_empty_files_in_a_folder_are_reported_too(spark, odd, downloads):
@@ -68,7 +68,7 @@ def test_empty_files_in_a_folder_are_reported_too(spark, odd, downloads):
 
 
 def test_an_extract_may_lie_elsewhere(spark, small, tmp_path):
-    paths = {name: f"{small.path}/{name}.parquet" for name in ("wake_parcels", "wake_address_points")}
+    paths = {name: f"{small.path}/{name}.parquet" for name in EXTRACT_COLUMNS}
     sales = wake.prepare(Extracts(spark, str(tmp_path), paths)).sales
     assert_same_rows(sales, small.expected("prepared_wake_sales").fetchall())
     with pytest.raises(FileNotFoundError, match="wake_parcels.csv"):
@@ -94,7 +94,8 @@ def test_a_missing_column_is_named(spark, small, tmp_path, job, extract, column)
 
 def test_unusable_rows_and_files_are_set_aside(spark, odd, tmp_path, caplog):
     preparation.prepare_nyc(spark, odd.path, str(tmp_path))
-    rejected = spark.read.parquet(f"{tmp_path}/nyc/rejected_rows").where("file_path = 'nyc/odd.xlsx'")
+    rejected = spark.read.parquet(f"{tmp_path}/nyc/rejected_rows")
+    rejected = rejected.where("file_path = 'nyc/odd.xlsx'")
     expected = [(5, "unreadable sale_price"), (6, "unreadable sale_date")]
     assert_same_rows(rejected.select("row_no", "reason"), expected)
     skipped = dict(spark.read.parquet(f"{tmp_path}/nyc/skipped_files").collect())

@@ -44,6 +44,10 @@ class Arrivals:
             pq.write_table(self.parts[number], self.landing / f"part-{number}.parquet")
 
 
+def expect_the_stop():
+    return pytest.raises(StreamingQueryException, match="stopped by the test")
+
+
 def stop_after_writing(monkeypatch, last_batch: int) -> None:
     """Fail once a batch is fully written but not yet recorded as done, so that it comes again."""
 
@@ -62,11 +66,12 @@ def stop_after_writing(monkeypatch, last_batch: int) -> None:
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_late_arrivals_and_a_replayed_batch(spark, odd, tmp_path, monkeypatch, job):
     table, statement = STREAMS[job]
-    arrivals, output = Arrivals(odd, table, tmp_path / "input"), str(tmp_path / "output")
+    arrivals = Arrivals(odd, table, tmp_path / "input")
+    output = str(tmp_path / "output")
     assert job(spark, arrivals.path, output).isEmpty()
 
     arrivals.deliver(0, 1, 2)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by the test"):
+    with monkeypatch.context() as patch, expect_the_stop():
         stop_after_writing(patch, last_batch=2)
         job(spark, arrivals.path, output, FILE_BY_FILE)
     arrivals.deliver(3)
@@ -75,7 +80,8 @@ def test_late_arrivals_and_a_replayed_batch(spark, odd, tmp_path, monkeypatch, j
 
 
 def test_an_upsert_cut_off_while_replacing_buckets_is_repaired(spark, small, tmp_path, monkeypatch):
-    arrivals, output = Arrivals(small, "fairfax_sales", tmp_path / "input"), str(tmp_path / "output")
+    arrivals = Arrivals(small, "fairfax_sales", tmp_path / "input")
+    output = str(tmp_path / "output")
     arrivals.deliver(0)
     sales.stream_latest_sale_upsert(spark, arrivals.path, output)
     arrivals.deliver(1, 2, 3)
@@ -85,7 +91,7 @@ def test_an_upsert_cut_off_while_replacing_buckets_is_repaired(spark, small, tmp
         replace_partitions(rows.where("sale_id % 10 = 0"), *arguments)
         raise OSError("stopped by the test")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by the test"):
+    with monkeypatch.context() as patch, expect_the_stop():
         patch.setattr(sales, "replace_partitions", lose_most_rows)
         sales.stream_latest_sale_upsert(spark, arrivals.path, output)
     result = sales.stream_latest_sale_upsert(spark, arrivals.path, output)
@@ -93,10 +99,11 @@ def test_an_upsert_cut_off_while_replacing_buckets_is_repaired(spark, small, tmp
 
 
 def test_streamed_scores_equal_those_in_batch(spark, odd, tmp_path, monkeypatch):
-    arrivals, output = Arrivals(odd, "fairfax_sales", tmp_path / "input"), str(tmp_path / "output")
+    arrivals = Arrivals(odd, "fairfax_sales", tmp_path / "input")
+    output = str(tmp_path / "output")
     arrivals.deliver(0, 1, 2, 3)
     settings = replace(QUICK, max_rounds=3)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by the test"):
+    with monkeypatch.context() as patch, expect_the_stop():
         stop_after_writing(patch, last_batch=2)
         sales.stream_score_new_sales(spark, arrivals.path, output, settings, FILE_BY_FILE)
     scored = sales.stream_score_new_sales(spark, arrivals.path, output, settings, FILE_BY_FILE)

@@ -21,8 +21,8 @@ from parcelworth.sources.tables import small_table
 from tests.support.brute_force import boosted_predictions
 
 SPEC = FeatureSpec("price", None, ["area", "rooms", "never"], ["style"], row_order=["id"])
-ONE_BY_ONE = BoostingSettings(max_depth=3, learning_rate=0.3, max_rounds=4, pipelined=False)
-PIPELINED = replace(ONE_BY_ONE, pipelined=True)
+ONE_BY_ONE = BoostingSettings(max_depth=3, learning_rate=0.3, max_rounds=4, pipelines=0)
+PIPELINED = replace(ONE_BY_ONE, pipelines=1)
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +46,8 @@ def binning(homes):
 
 
 def train(homes, binning, settings, **fit):
-    return train_models(homes, SPEC, binning, {0: Fit(settings, **{"train": F.lit(True), **fit})})[0]
+    fit.setdefault("train", F.lit(True))
+    return train_models(homes, SPEC, binning, {0: Fit(settings, **fit)})[0]
 
 
 def predictions(homes, model) -> np.ndarray:
@@ -55,10 +56,8 @@ def predictions(homes, model) -> np.ndarray:
 
 def by_brute_force(homes, settings, with_style: bool = True) -> np.ndarray:
     rows = homes.orderBy("id").collect()
-    features = [
-        [row.area, row.rooms, *(row.style == level for level in ("Grand", "grand", None) if with_style)]
-        for row in rows
-    ]
+    levels = ("Grand", "grand", None) if with_style else ()
+    features = [[row.area, row.rooms, *(row.style == level for level in levels)] for row in rows]
     prices = np.array([row.price for row in rows])
     return boosted_predictions(np.array(features, float), prices, settings)
 
@@ -111,11 +110,11 @@ def test_exact_boosting_finds_a_threshold_among_more_values_than_there_are_bins(
     assert scored.select("price", "predictions").distinct().count() == 2
 
 
-@pytest.mark.parametrize("rate, rounds", [(0.3, 12), (0.01, 24)])
-def test_pipelined_trees_learn_as_well_as_trees_grown_one_by_one(homes, binning, rate, rounds):
+@pytest.mark.parametrize("rate, rounds, pipelines", [(0.3, 12, 1), (0.01, 24, 4)])
+def test_pipelined_trees_learn_about_as_well(homes, binning, rate, rounds, pipelines):
     settings = replace(ONE_BY_ONE, max_depth=2, learning_rate=rate, max_rounds=rounds)
     plain = train(homes, binning, settings)
-    pipelined = train(homes, binning, replace(settings, pipelined=True))
+    pipelined = train(homes, binning, replace(settings, pipelines=pipelines))
     gained = [plain.train_mapes[0] - model.train_mape for model in (plain, pipelined)]
     assert pipelined.rounds == rounds and gained[1] == pytest.approx(gained[0], rel=0.05)
 
@@ -127,7 +126,7 @@ def test_pipelined_trees_learn_as_well_as_trees_grown_one_by_one(homes, binning,
 def test_partitioning_stored_margins_and_lost_caches_change_no_tree(
     spark, homes, binning, configure, monkeypatch
 ):
-    settings = replace(PIPELINED, learning_rate=0.02, max_rounds=8)
+    settings = replace(PIPELINED, learning_rate=0.02, max_rounds=8, pipelines=2)
     expected = train(homes, binning, settings)
 
     run_pass = passes.TrainingRows.run_pass
@@ -238,7 +237,8 @@ def test_the_published_trees_explain_the_loaded_model(spark, homes, binning, tmp
 
 
 def test_cuts_fill_bins_evenly_or_part_all_values(spark, like_a_cluster):
-    rows = spark.range(1_000).selectExpr("id AS many", "least(id, 2) AS few", "greatest(id, 599) AS hot")
+    predictors = ["id AS many", "least(id, 2) AS few", "greatest(id, 599) AS hot"]
+    rows = spark.range(1_000).selectExpr(*predictors)
     cuts = find_cuts(rows, FeatureSpec("price", None, ["many", "few", "hot"]), max_bins=4)
     assert cuts == {"many": [250, 500, 750], "few": [1, 2], "hot": [750]}
 

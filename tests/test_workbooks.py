@@ -63,28 +63,27 @@ def test_each_file_is_judged_on_its_own(spark):
         spark,
         good=good,
         cut=good[:200],
-        broken_at_the_end=workbook(many_rows + "<row>"),
-        outside_the_sheet=workbook('<row><c r="ZZZZZZZ1"><v>1</v></c></row>'),
+        unclosed=workbook(many_rows + "<row>"),
+        too_wide=workbook('<row><c r="ZZZZZZZ1"><v>1</v></c></row>'),
         untitled=text_workbook([[None, "BOROUGH"]]),
         blank=text_workbook([]),
     )
     unknown = (None, None, None)
     expected = [
         ("good", "ok", 3, ["BOROUGH", "LOT"], 2),
-        *((name, "unreadable", *unknown) for name in ("cut", "broken_at_the_end", "outside_the_sheet")),
+        *((name, "unreadable", *unknown) for name in ("cut", "unclosed", "too_wide")),
         *((name, "no_header", *unknown) for name in ("untitled", "blank")),
     ]
     assert_same_rows(workbooks.header_report(decoded), expected)
-    assert {row.file_path for row in workbooks.sheet_rows(decoded).collect()} == {"good", "untitled"}
+    with_rows = {row.file_path for row in workbooks.sheet_rows(decoded).collect()}
+    assert with_rows == {"good", "untitled"}
 
 
 @pytest.fixture
 def two_layouts(spark):
-    return decode(
-        spark,
-        first=text_workbook([["Title"], ["BOROUGH", "LOT", "LOT", "Sq. Ft"], ["1", "7", "8", "90"]]),
-        second=text_workbook([["BOROUGH", "Sq. Ft", "lot", "LOT "], ["2", "50", "x", "9"], ["3"]]),
-    )
+    first = [["Title"], ["BOROUGH", "LOT", "LOT", "Sq. Ft"], ["1", "7", "8", "90"]]
+    second = [["BOROUGH", "Sq. Ft", "lot", "LOT "], ["2", "50", "x", "9"], ["3"]]
+    return decode(spark, first=text_workbook(first), second=text_workbook(second))
 
 
 def test_stacking_keeps_every_named_column(two_layouts):
