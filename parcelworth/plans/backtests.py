@@ -87,7 +87,7 @@ def run_region(
     prepared = region.prepare(extracts, band)
     backtest, _ = run_together(
         extracts.spark,
-        partial(run_backtest, prepared.sales, region.spec, settings, folds, _model_dir(folder)),
+        partial(run_backtest, prepared.sales, region.spec, settings, folds, model_dir(folder)),
         partial(prepared.set_aside, folder),
     )
     return RegionRun(region, backtest, folder)
@@ -95,10 +95,10 @@ def run_region(
 
 def saved_model(spark: SparkSession, region_folder: str, fold: int = NEWEST_FOLD) -> ValuationModel:
     """Load a model that `run_region` saved in a region's output folder."""
-    return load_model(spark, model_folder(_model_dir(region_folder), fold))
+    return load_model(spark, model_folder(model_dir(region_folder), fold))
 
 
-def _model_dir(region_folder: str) -> str:
+def model_dir(region_folder: str) -> str:
     return f"{region_folder}/models"
 
 
