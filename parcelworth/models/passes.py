@@ -47,12 +47,13 @@ _FOUND = pa.schema({**_LEAF_RANGE, **_ERRORS, "splits": pa.binary()})
 class Step:
     """One model's part in a pass.
 
-    `new_trees` are finished but not yet in the stored margins. `growing` trees want a split for
-    each leaf. `unit` is the model's `gradient_unit`.
+    `new_trees` are finished but not yet in the stored margins. `growing` holds the trees under
+    way, oldest first, each with whether this pass is to split its leaves. `unit` is the model's
+    `gradient_unit`.
     """
 
     new_trees: Sequence[np.ndarray]
-    growing: Sequence[np.ndarray]
+    growing: Sequence[tuple[np.ndarray, bool]]
     unit: float
     settings: BoostingSettings
 
@@ -207,8 +208,8 @@ class _Tally:
     def __init__(self, step: Step, bin_count: int):
         self.step, self.errors = step, np.zeros(2)
         self.leaf_starts, leaf_count = [], 0
-        for tree in step.growing:
-            leaves_so_far = leaf_count + np.cumsum(is_leaf(tree))
+        for tree, is_split in step.growing:
+            leaves_so_far = leaf_count + np.cumsum(is_leaf(tree) & is_split)
             self.leaf_starts.append((leaves_so_far - 1) * bin_count)
             leaf_count = leaves_so_far[-1]
         self.histograms = np.zeros((leaf_count, bin_count), np.complex128)
@@ -220,11 +221,18 @@ class _Tally:
         errors = np.abs(block.prices - np.exp(margins)) / block.prices
         self.errors += errors[trains].sum(), errors[evaluates].sum()
 
-        per_row = gradients(block.prices, margins, step.settings.variance_power, step.unit) * trains
-        per_bin = np.tile(per_row, len(positions))
-        for tree, leaf_starts in zip(step.growing, self.leaf_starts):
-            cells = positions + leaf_starts.take(route(tree, block.bins))
-            np.add.at(self.histograms.ravel(), cells.ravel(), per_bin)
+        for (tree, is_split), leaf_starts in zip(step.growing, self.leaf_starts):
+            leaves = route(tree, block.bins)
+            if is_split:
+                per_row = gradients(block.prices, margins, step.settings.variance_power, step.unit)
+                self._add_to_cells(leaf_starts.take(leaves), positions, per_row * trains)
+            # Younger trees count on this one as far as it has grown.
+            margins = margins + tree["value"].take(leaves)
+
+    def _add_to_cells(self, starts: np.ndarray, positions: np.ndarray, amounts: np.ndarray) -> None:
+        cells = self.histograms.ravel()
+        for of_predictor in positions:
+            np.add.at(cells, starts + of_predictor, amounts)
 
     def parts(self, model: int, searchers: int) -> Iterator[dict]:
         """The filled cells, cut into one range of leaves per search task."""

@@ -169,6 +169,15 @@ def _boost(spark: SparkSession, rows: TrainingRows, boosters: Sequence["_Booster
             running[pipeline] = pool.submit(run_pass, steps)
 
 
+@dataclass
+class _Sapling:
+    """A tree under way, the pipeline that grows it and the passes it has had."""
+
+    tree: np.ndarray
+    pipeline: int
+    passes: int = 0
+
+
 class _Booster:
     """One model in training.
 
@@ -181,7 +190,7 @@ class _Booster:
         self.unit = gradient_unit(model.train_rows, model.mean_price, fit.settings.variance_power)
         self.new_trees = list(model.trees)
         self.started = model.rounds
-        self.growing: dict[int, list[tuple[np.ndarray, int]]] = {}
+        self.growing: list[_Sapling] = []
         self.unmeasured: dict[int, np.ndarray] = {}
 
     def take_new_trees(self) -> list[np.ndarray]:
@@ -189,27 +198,27 @@ class _Booster:
         return taken
 
     def next_step(self, pipeline: int) -> Step:
-        settings, growing = self.fit.settings, self.growing.setdefault(pipeline, [])
-        if self.started < settings.max_rounds and (settings.pipelines or not growing):
-            growing.append((trees.new_tree(), 0))
+        settings = self.fit.settings
+        if self.started < settings.max_rounds and (settings.pipelines or not self.growing):
+            self.growing.append(_Sapling(trees.new_tree(), pipeline))
             self.started += 1
-        return Step(list(self.new_trees), [tree for tree, _ in growing], self.unit, settings)
+        growing = [(sapling.tree, sapling.pipeline == pipeline) for sapling in self.growing]
+        return Step(list(self.new_trees), growing, self.unit, settings)
 
     def absorb(self, pipeline: int, findings: Findings) -> None:
         if self.model.is_finished:
             return
         if pipeline in self.unmeasured:
             self._keep(self.unmeasured.pop(pipeline), findings)
-        splits, still_growing = findings.splits, []
-        for tree, depth in self.growing[pipeline]:
-            own_splits, splits = np.split(splits, [len(trees.leaf_nodes(tree))])
-            tree = trees.grow(tree, own_splits, self.fit.settings)
-            if depth + 1 < self.fit.settings.max_depth:
-                still_growing.append((tree, depth + 1))
-            else:
-                self.unmeasured[pipeline] = tree
-                self.new_trees.append(tree)
-        self.growing[pipeline] = still_growing
+        splits = findings.splits
+        for sapling in self.growing:
+            if sapling.pipeline == pipeline:
+                own_splits, splits = np.split(splits, [len(trees.leaf_nodes(sapling.tree))])
+                sapling.tree = trees.grow(sapling.tree, own_splits, self.fit.settings)
+                sapling.passes += 1
+        if self.growing and self.growing[0].passes == self.fit.settings.max_depth:
+            self.unmeasured[pipeline] = self.growing.pop(0).tree
+            self.new_trees.append(self.unmeasured[pipeline])
 
     def _keep(self, tree: np.ndarray, findings: Findings) -> None:
         model = self.model
