@@ -5,11 +5,10 @@ leaf, merged and searched where they land. Only one split per leaf is collected.
 bounded by the size of the trees, however many rows there are and however they fall into leaves.
 """
 
-import gc
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import groupby, pairwise
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -17,87 +16,36 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from parcelworth.models import histograms
 from parcelworth.models.binning import Binning
-from parcelworth.models.settings import BoostingSettings
-from parcelworth.models.splits import SPLIT, best_splits, gradients
-from parcelworth.models.trees import add_trees, is_leaf, route
+from parcelworth.models.histograms import Block, Learner, Step
+from parcelworth.models.splits import SPLIT
+from parcelworth.models.trees import add_trees
 from parcelworth.operators.columns import column
 from parcelworth.operators.features import FeatureSpec
 from parcelworth.sources.storage import ScratchTable
 
-# A row's role for one model is a sum of these. It may both train the model and evaluate it.
-TRAINS, EVALUATES = 1, 2
-
 # Every task sends a whole set of histograms, so tasks are few and large: at most one per core,
 # unless that would make them longer than this.
 _LEAST_ROWS_PER_TASK = 40_000
 _MOST_ROWS_PER_TASK = 20_000_000
 _MOST_SEARCH_TASKS = 512
 
-_BLOCK = pa.schema(dict.fromkeys(["bins", "prices", "roles", "margins"], pa.binary()))
-_ERRORS = {"train_error": pa.float64(), "eval_error": pa.float64()}
-_LEAF_RANGE = {"model": pa.int32(), "first_leaf": pa.int32(), "leaf_count": pa.int32()}
-_HISTOGRAM = pa.schema(
-    {"task": pa.int32(), **_LEAF_RANGE, **_ERRORS, "cells": pa.binary(), "sums": pa.binary()}
-)
-_FOUND = pa.schema({**_LEAF_RANGE, **_ERRORS, "splits": pa.binary()})
-
-
-@dataclass(frozen=True)
-class Step:
-    """One model's part in a pass.
-
-    `new_trees` are finished but not yet in the stored margins. `growing` holds the trees under
-    way, oldest first, each with whether this pass is to split its leaves. `unit` is the model's
-    `gradient_unit`.
-    """
-
-    new_trees: Sequence[np.ndarray]
-    growing: Sequence[tuple[np.ndarray, bool]]
-    unit: float
-    settings: BoostingSettings
-
 
 @dataclass(frozen=True)
 class Findings:
-    """The splits for the leaves of a step's growing trees, and the sums of relative errors."""
+    """The splits for the leaves that a step asked about, and the sums of relative errors."""
 
     splits: np.ndarray
     train_error: float
     eval_error: float
 
 
-@dataclass(frozen=True)
-class Block:
-    """Some thousand rows as arrays. `roles` and `margins` have one line per model."""
-
-    bins: np.ndarray
-    prices: np.ndarray
-    roles: np.ndarray
-    margins: np.ndarray
-
-    def to_batch(self) -> pa.RecordBatch:
-        return pa.record_batch([[getattr(self, name).tobytes()] for name in _BLOCK.names], _BLOCK)
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    for batch in batches:
-        for bins, prices, roles, margins in zip(*batch.columns):
-            prices = _array(prices, np.float64)
-            yield Block(
-                _array(bins, np.uint16).reshape(-1, len(prices)),
-                prices,
-                _array(roles, np.uint8).reshape(-1, len(prices)),
-                _array(margins, np.float64).reshape(-1, len(prices)),
-            )
-
-
-def _array(value: pa.BinaryScalar, dtype) -> np.ndarray:
-    return np.frombuffer(value.as_py(), dtype)
-
-
 class TrainingRows:
-    """Binned rows cached across the cluster and shared by several models. Close it after use."""
+    """Binned rows cached across the cluster and shared by several models. Close it after use.
+
+    `roles` and `learners` have one entry per model, and a model is known by its position there.
+    """
 
     def __init__(
         self,
@@ -105,57 +53,62 @@ class TrainingRows:
         spec: FeatureSpec,
         binning: Binning,
         roles: Sequence[Column],
-        base_margins: Sequence[float],
+        learners: Sequence[Learner],
         row_count: int,
     ):
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        worth_starting = math.ceil(row_count * len(roles) / _LEAST_ROWS_PER_TASK)
-        self._tasks = max(2, min(cores, worth_starting), math.ceil(row_count / _MOST_ROWS_PER_TASK))
+        self._context = rows.sparkSession.sparkContext
+        self._tasks = _task_count(row_count, len(roles), self._context.defaultParallelism)
         self._offsets, self._numeric_count = binning.offsets, len(binning.cuts)
+        self._learners = learners
         self._stored: ScratchTable | None = None
 
         predictors = [*spec.numeric_values().values(), *spec.category_values().values()]
         inputs = [column(spec.price).cast("double"), *roles, *predictors]
         first_predictor = 1 + len(roles)
+        base_margins = [learner.base_margin for learner in learners]
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield Block(
-                    binning.apply(batch.columns[first_predictor:]),
-                    batch[0].to_numpy(),
-                    np.array(batch.columns[1:first_predictor], np.uint8),
-                    np.repeat(base_margins, len(batch)),
+                    bins=binning.apply(batch.columns[first_predictor:]),
+                    prices=batch[0].to_numpy(),
+                    roles=np.array(batch.columns[1:first_predictor], np.uint8),
+                    margins=np.repeat(base_margins, len(batch)),
                 ).to_batch()
 
         self._blocks = (
             rows.where(sum(roles) > 0)
             .select(*(value.alias(f"input_{position}") for position, value in enumerate(inputs)))
             .repartition(self._tasks)
-            .mapInArrow(pack, from_arrow_schema(_BLOCK))
+            .mapInArrow(pack, from_arrow_schema(histograms.BLOCKS))
             .persist()
         )
 
-    def run_pass(self, steps: dict[int, Step]) -> dict[int, Findings]:
-        """Carry out the steps, which are keyed by their model's position in `roles`."""
-        offsets, numeric_count = self._offsets, self._numeric_count
+    def run_pass(self, steps: Mapping[int, Step]) -> dict[int, Findings]:
+        """Carry out one step for each of some models."""
+        learners, offsets, numeric_count = self._learners, self._offsets, self._numeric_count
         searchers = min(self._tasks, _MOST_SEARCH_TASKS)
-        rules = {model: (step.unit, step.settings) for model, step in steps.items()}
+        # A step holds a few dozen trees at most.
+        trees = self._context.broadcast({model: tuple(step) for model, step in steps.items()})
+
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            received = {model: Step(*step) for model, step in trees.value.items()}
+            return histograms.tally(batches, received, learners, offsets, searchers)
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return histograms.search(batches, learners, offsets, numeric_count)
+
         found = (
-            self._blocks.mapInArrow(
-                lambda batches: _sum_histograms(batches, steps, offsets, searchers),
-                from_arrow_schema(_HISTOGRAM),
-            )
+            self._blocks.mapInArrow(tally, from_arrow_schema(histograms.PARTS))
             .repartitionById(searchers, "task")
-            .mapInArrow(
-                lambda batches: _search_histograms(batches, rules, offsets, numeric_count),
-                from_arrow_schema(_FOUND),
-            )
+            .mapInArrow(search, from_arrow_schema(histograms.FOUND))
             .collect()
         )
-        by_model = groupby(sorted(found, key=itemgetter(*_LEAF_RANGE)), itemgetter("model"))
-        return {model: _findings(list(parts)) for model, parts in by_model}
+        trees.destroy()
+        found.sort(key=itemgetter("model", "first_leaf"))
+        return {model: _findings(*parts) for model, parts in groupby(found, itemgetter("model"))}
 
-    def store_margins(self, new_trees: dict[int, Sequence[np.ndarray]]) -> None:
+    def store_margins(self, new_trees: Mapping[int, Sequence[np.ndarray]]) -> None:
         """Add trees to the margins and write the rows to shared storage.
 
         Later passes need not go through those trees again, and a lost executor's rows are simply
@@ -163,12 +116,12 @@ class TrainingRows:
         """
 
         def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _blocks(batches):
+            for block in histograms.blocks(batches):
                 margins = [
                     add_trees(old, new_trees.get(model, ()), block.bins)
                     for model, old in enumerate(block.margins)
                 ]
-                yield Block(block.bins, block.prices, block.roles, np.array(margins)).to_batch()
+                yield replace(block, margins=np.array(margins)).to_batch()
 
         stored = ScratchTable(self._blocks.mapInArrow(advance, self._blocks.schema), "margins")
         self.close()
@@ -180,101 +133,12 @@ class TrainingRows:
             self._stored.discard()
 
 
-def _sum_histograms(
-    batches: Iterator[pa.RecordBatch], steps: dict[int, Step], offsets: np.ndarray, searchers: int
-) -> Iterator[pa.RecordBatch]:
-    _spare_garbage_collection()
-    tallies = {model: _Tally(step, offsets[-1]) for model, step in steps.items()}
-    for block in _blocks(batches):
-        positions = block.bins + offsets[:-1, None]
-        for model, tally in tallies.items():
-            tally.add(block, model, positions)
-    for model, tally in tallies.items():
-        yield pa.RecordBatch.from_pylist(list(tally.parts(model, searchers)), _HISTOGRAM)
-
-
-def _spare_garbage_collection() -> None:
-    """Spark collects a worker's garbage after every task. Keep the loaded libraries out of that.
-
-    Walking them takes about as long as a whole short task.
-    """
-    if not gc.get_freeze_count():
-        gc.freeze()
-
-
-class _Tally:
-    """One task's sums for one model."""
-
-    def __init__(self, step: Step, bin_count: int):
-        self.step, self.errors = step, np.zeros(2)
-        self.leaf_starts, leaf_count = [], 0
-        for tree, is_split in step.growing:
-            leaves_so_far = leaf_count + np.cumsum(is_leaf(tree) & is_split)
-            self.leaf_starts.append((leaves_so_far - 1) * bin_count)
-            leaf_count = leaves_so_far[-1]
-        self.histograms = np.zeros((leaf_count, bin_count), np.complex128)
-
-    def add(self, block: Block, model: int, positions: np.ndarray) -> None:
-        step = self.step
-        margins = add_trees(block.margins[model], step.new_trees, block.bins)
-        trains, evaluates = (block.roles[model] & role > 0 for role in (TRAINS, EVALUATES))
-        errors = np.abs(block.prices - np.exp(margins)) / block.prices
-        self.errors += errors[trains].sum(), errors[evaluates].sum()
-
-        for (tree, is_split), leaf_starts in zip(step.growing, self.leaf_starts):
-            leaves = route(tree, block.bins)
-            if is_split:
-                per_row = gradients(block.prices, margins, step.settings.variance_power, step.unit)
-                self._add_to_cells(leaf_starts.take(leaves), positions, per_row * trains)
-            # Younger trees count on this one as far as it has grown.
-            margins = margins + tree["value"].take(leaves)
-
-    def _add_to_cells(self, starts: np.ndarray, positions: np.ndarray, amounts: np.ndarray) -> None:
-        cells = self.histograms.ravel()
-        for of_predictor in positions:
-            np.add.at(cells, starts + of_predictor, amounts)
-
-    def parts(self, model: int, searchers: int) -> Iterator[dict]:
-        """The filled cells, cut into one range of leaves per search task."""
-        leaf_count = len(self.histograms)
-        part_count = max(1, min(searchers, leaf_count))
-        bounds = [leaf_count * part // part_count for part in range(part_count + 1)]
-        for part, (first, end) in enumerate(pairwise(bounds)):
-            histograms = self.histograms[first:end]
-            cells = np.flatnonzero(histograms.imag > 0)
-            yield {
-                "task": (model + part) % searchers,
-                **dict(zip(_LEAF_RANGE, (model, first, end - first))),
-                **dict(zip(_ERRORS, self.errors * (part == 0))),
-                "cells": cells.astype(np.uint32).tobytes(),
-                "sums": histograms.take(cells).tobytes(),
-            }
-
-
-def _search_histograms(
-    batches: Iterator[pa.RecordBatch], rules: dict, offsets: np.ndarray, numeric_count: int
-) -> Iterator[pa.RecordBatch]:
-    merged = {}
-    for batch in batches:
-        for part in batch.to_pylist():
-            leaves = tuple(part[name] for name in _LEAF_RANGE)
-            if leaves not in merged:
-                merged[leaves] = np.zeros((leaves[-1], offsets[-1]), np.complex128), np.zeros(2)
-            histograms, errors = merged[leaves]
-            cells = np.frombuffer(part["cells"], np.uint32)
-            np.add.at(histograms.ravel(), cells, np.frombuffer(part["sums"], np.complex128))
-            errors += [part[name] for name in _ERRORS]
-
-    found = []
-    for leaves, (histograms, errors) in merged.items():
-        splits = np.empty(0, SPLIT)
-        if len(histograms):
-            splits = best_splits(histograms, offsets, numeric_count, *rules[leaves[0]])
-        found.append(dict(zip(_FOUND.names, (*leaves, *errors, splits.tobytes()))))
-    yield pa.RecordBatch.from_pylist(found, _FOUND)
+def _task_count(row_count: int, model_count: int, cores: int) -> int:
+    worth_starting = math.ceil(row_count * model_count / _LEAST_ROWS_PER_TASK)
+    return max(2, min(cores, worth_starting), math.ceil(row_count / _MOST_ROWS_PER_TASK))
 
 
-def _findings(parts: Sequence[Row]) -> Findings:
+def _findings(*parts: Row) -> Findings:
     """Put together a model's ranges of leaves. The errors travel with the first range."""
     splits = np.frombuffer(b"".join(part.splits for part in parts), SPLIT)
     return Findings(splits, parts[0].train_error, parts[0].eval_error)

@@ -23,7 +23,7 @@ class BoostingSettings:
         max_levels: A categorical's levels beyond this many most frequent ones are pooled.
         pipelines: With 0, trees grow strictly one after the other, at `max_depth` passes over the
             rows each. A pipeline grows trees at staggered depths and finishes one per pass.
-            Several pipelines overlap their passes in time. Each costs a little accuracy.
+            Several pipelines overlap their passes in time, which suits small learning rates.
         use_best_round: Score with the trees up to the best evaluation error instead of all.
     """
 

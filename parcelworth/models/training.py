@@ -4,12 +4,11 @@ Trees grow level by level from gradient histograms, as in Chen and Guestrin (201
 pass over the rows, and passes are what is expensive on Spark. Three things keep them few:
 
 * All models over the same rows, such as the folds of a backtest, share their passes.
-* In a pipeline, every pass starts one tree, deepens those under way and finishes the oldest. A
-  tree's upper splits are thus chosen a few trees early, while its last splits and all its leaf
-  values use the current gradients. This divides the passes by the tree depth.
-* Several pipelines can take turns, so that short passes overlap in time. Each then misses the
-  trees that the others are just finishing. Their order is fixed, so the result does not depend on
-  which pass happens to end first.
+* In a pipeline, every pass starts one tree, deepens those under way and finishes the oldest. Each
+  tree is fitted to what the older ones leave, counting those under way as far as they have grown.
+  This divides the passes by the tree depth.
+* Several pipelines can take turns, so that short passes overlap in time. Their order is fixed, so
+  the result does not depend on which pass happens to end first.
 """
 
 import hashlib
@@ -31,8 +30,9 @@ from pyspark.sql import functions as F
 from parcelworth.functions.values import exact_amount
 from parcelworth.models import store, trees
 from parcelworth.models.binning import Binning
+from parcelworth.models.histograms import EVALUATES, TRAINS, Learner, Step
 from parcelworth.models.model import ValuationModel
-from parcelworth.models.passes import EVALUATES, TRAINS, Findings, Step, TrainingRows
+from parcelworth.models.passes import Findings, TrainingRows
 from parcelworth.models.settings import BoostingSettings
 from parcelworth.models.splits import gradient_unit
 from parcelworth.operators.columns import column, quoted
@@ -41,8 +41,9 @@ from parcelworth.operators.features import FeatureSpec
 log = logging.getLogger(__name__)
 
 # Finished trees between two writes of the rows' margins, and between two saves of a model.
-MARGIN_PERIOD = 25
+MARGIN_PERIOD = 32
 SAVE_PERIOD = 100
+_MOST_TREES_PER_WRITE = 1_000
 
 # Histogram cells of 16 bytes that one task may hold. More models than fit wait for their turn.
 _HISTOGRAM_CELLS = 2**24
@@ -88,7 +89,7 @@ def train_models[Key: Hashable](
             spec,
             binning,
             roles=[booster.fit.role for booster in group],
-            base_margins=[np.log(booster.model.mean_price) for booster in group],
+            learners=[_learner(booster.model) for booster in group],
             row_count=max(booster.model.train_rows + booster.model.eval_rows for booster in group),
         )
         with closing(training_rows):
@@ -149,6 +150,11 @@ def _starting_model(
     )
 
 
+def _learner(model: ValuationModel) -> Learner:
+    unit = gradient_unit(model.train_rows, model.mean_price, model.settings.variance_power)
+    return Learner(np.log(model.mean_price), unit, model.settings)
+
+
 def _boost(spark: SparkSession, rows: TrainingRows, boosters: Sequence["_Booster"]) -> None:
     """Run passes until every model is finished."""
     pipelines = max(1, boosters[0].fit.settings.pipelines)
@@ -162,7 +168,7 @@ def _boost(spark: SparkSession, rows: TrainingRows, boosters: Sequence["_Booster
             active = {at: each for at, each in enumerate(boosters) if not each.model.is_finished}
             if not active:
                 return
-            if any(len(booster.new_trees) >= MARGIN_PERIOD for booster in active.values()):
+            while any(len(booster.new_trees) >= MARGIN_PERIOD for booster in active.values()):
                 wait(running.values())
                 rows.store_margins({at: each.take_new_trees() for at, each in active.items()})
             steps = {at: each.next_step(pipeline) for at, each in active.items()}
@@ -187,14 +193,15 @@ class _Booster:
 
     def __init__(self, spark: SparkSession, name: Hashable, fit: Fit, model: ValuationModel):
         self.spark, self.name, self.fit, self.model = spark, name, fit, model
-        self.unit = gradient_unit(model.train_rows, model.mean_price, fit.settings.variance_power)
         self.new_trees = list(model.trees)
         self.started = model.rounds
         self.growing: list[_Sapling] = []
         self.unmeasured: dict[int, np.ndarray] = {}
 
     def take_new_trees(self) -> list[np.ndarray]:
-        taken, self.new_trees = self.new_trees, []
+        """Hand over trees for the stored margins. A resumed model's go in several lots."""
+        taken = self.new_trees[:_MOST_TREES_PER_WRITE]
+        del self.new_trees[:_MOST_TREES_PER_WRITE]
         return taken
 
     def next_step(self, pipeline: int) -> Step:
@@ -203,7 +210,7 @@ class _Booster:
             self.growing.append(_Sapling(trees.new_tree(), pipeline))
             self.started += 1
         growing = [(sapling.tree, sapling.pipeline == pipeline) for sapling in self.growing]
-        return Step(list(self.new_trees), growing, self.unit, settings)
+        return Step(list(self.new_trees), growing)
 
     def absorb(self, pipeline: int, findings: Findings) -> None:
         if self.model.is_finished:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from parcelworth.functions.parsing import PLAIN_DECIMAL, WHOLE_NUMBER, is_unreadable, matches
 from parcelworth.operators.columns import column, require_columns, select_columns
 
+_WHOLE_FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
+
 
 def read_csv(
     spark: SparkSession,
@@ -15,18 +17,22 @@ def read_csv(
     columns: Sequence[str] | None = None,
     *,
     encoding: str = "utf-8",
-    multiline: bool = True,
+    multiline: bool | None = None,
     line_end: str | None = None,
 ) -> DataFrame:
     """Read a file, folder or glob as text, choosing `columns` by header name.
 
     Surplus fields are dropped, and missing or empty ones are null. Files whose headers disagree
-    fail the read instead of being aligned by position. Spark cannot split a file whose fields may
-    hold line breaks, so pass `multiline=False` for very large files known to have none.
+    fail the read instead of being aligned by position.
+
+    Spark cannot split a file whose fields hold line breaks. Unless `multiline` says whether there
+    are any, a first pass over the lines finds out, so that other files are read by many tasks.
 
     Line ends are detected file by file, and in a CRLF file a CRLF inside a field then reads as LF.
     Name the `line_end` of all files to keep it.
     """
+    if multiline is None:
+        multiline = _has_multiline_fields(spark, path)
     rows = spark.read.csv(
         path,
         header=True,
@@ -41,6 +47,12 @@ def read_csv(
     return rows if columns is None else select_columns(rows, columns, source=path)
 
 
+def _has_multiline_fields(spark: SparkSession, path: str) -> bool:
+    line = F.col("value")
+    left_open = line.contains('"') & ~matches(line, f"{_WHOLE_FIELD}(?:,{_WHOLE_FIELD})*+")
+    return not spark.read.text(path).where(left_open).isEmpty()
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of headed UTF-8 files in place of any earlier one, altering no text."""
     rows.write.csv(

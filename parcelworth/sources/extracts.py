@@ -12,7 +12,7 @@ from parcelworth.operators.columns import (
     select_columns,
 )
 from parcelworth.sources.csv_tables import cast_columns, read_csv
-from parcelworth.sources.files import Delivery, spread
+from parcelworth.sources.files import Delivery
 from parcelworth.sources.schemas import EXTRACT_COLUMNS
 from parcelworth.sources.storage import exists
 
@@ -62,8 +62,8 @@ class Extracts:
     def files(self, delivery: Delivery) -> DataFrame:
         """The `file_path` and `file_bytes` of each file of a delivery."""
         if not self.has_loose_files:
-            return spread(delivery.among(self.table(FILE_TABLE)))
-        filled = spread(delivery.load(self.spark.read, self.folder))
+            return delivery.among(self.table(FILE_TABLE))
+        filled = delivery.load(self.spark.read, self.folder)
         return filled.unionByName(delivery.empty_files(self.spark, self.folder))
 
     def table_stream(

@@ -1,6 +1,7 @@
 """Delivered files as rows of `file_path` and `file_bytes`, from a table or from a folder."""
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -54,12 +55,11 @@ class Delivery:
         return F.concat(F.lit(f"{self.folder}/"), name).alias("file_path")
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Give every core some files to decode. A scan with enough splits is not shuffled."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= cores:
-        return files
-    return files.repartition(cores, "file_path")
+def each_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Inside a task, the path and the content of one file after the other."""
+    for batch in batches:
+        for path, content in zip(batch["file_path"], batch["file_bytes"]):
+            yield path.as_py(), content.as_py()
 
 
 def skipped_files(decoded: DataFrame) -> DataFrame:

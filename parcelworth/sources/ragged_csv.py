@@ -1,14 +1,15 @@
 """Deliveries of many untidy CSV files, decoded side by side on the executors.
 
 Spark's CSV source cannot number a file's records, count their fields or pass over one file with
-the wrong header. So each task splits its files into records as a stream, and everything else
-happens in DataFrames.
+the wrong header. So files are cut into pieces of whole records, which one quick scan finds. The
+pieces are shuffled and split into fields, so that one large file keeps many tasks busy.
 """
 
 import csv
 import io
+import re
 from collections.abc import Iterator, Sequence
-from itertools import batched, chain
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,50 +17,71 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from parcelworth.operators.joins import join_on
-from parcelworth.sources.files import DECODED_BATCH_ROWS, OK
+from parcelworth.sources.files import DECODED_BATCH_ROWS, OK, each_file
 from parcelworth.sources.storage import materialize
 
 EMPTY = "empty"
 BAD_HEADER = "bad_header"
 
+# A quote opens a quoted field only at the start of a field. Anywhere else it is plain text.
+_RECORD = rb'''[\r\n]*+(?:[^"\r\n]++|(?<![^,\r\n])"(?:[^"]++|"")*+"?|")++'''
+_PIECE = re.compile(rb"(?:%b){1,%d}+" % (_RECORD, DECODED_BATCH_ROWS))
 _LONGEST_FIELD = 2**31 - 1
-_DECODED = pa.schema(
-    {
-        "file_path": pa.string(),
-        "status": pa.string(),
-        "header_width": pa.int32(),
-        "row_no": pa.int32(),
-        "fields": pa.list_(pa.string()),
-    }
-)
+
+_FILE = {"file_path": pa.string(), "status": pa.string(), "header_width": pa.int32()}
+_PIECES = pa.schema({**_FILE, "first_row_no": pa.int32(), "content": pa.binary()})
+_DECODED = pa.schema({**_FILE, "row_no": pa.int32(), "fields": pa.list_(pa.string())})
 
 
 def decode_csv_files(files: DataFrame, header: Sequence[str], encoding: str) -> DataFrame:
     """One row per record, numbered from 1 within its file, and a row 0 for each file's header.
 
     `status` tells whether the file is empty, has exactly the expected `header`, or has another.
+    The `encoding` must extend ASCII, as Latin-1 and UTF-8 do.
     """
     expected = list(header)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(_LONGEST_FIELD)
-        for batch in batches:
-            for path, content in zip(batch["file_path"], batch["file_bytes"]):
-                yield from _decode_file(path.as_py(), content.as_py(), expected, encoding)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, content in each_file(batches):
+            yield from _cut_file(path, content, expected, encoding)
 
-    return files.select("file_path", "file_bytes").mapInArrow(decode, from_arrow_schema(_DECODED))
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in batch.to_pylist():
+                records = list(_records(piece["content"], encoding)) or [[]]
+                row_numbers = range(piece["first_row_no"], piece["first_row_no"] + len(records))
+                about_file = [[piece[name]] * len(records) for name in _FILE]
+                yield pa.record_batch([*about_file, row_numbers, records], _DECODED)
+
+    tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
+    return (
+        files.mapInArrow(cut, from_arrow_schema(_PIECES))
+        .repartition(tasks, "file_path", "first_row_no")
+        .mapInArrow(split, from_arrow_schema(_DECODED))
+    )
 
 
-def _decode_file(
+def _cut_file(
     path: str, content: bytes, expected: list[str], encoding: str
 ) -> Iterator[pa.RecordBatch]:
-    lines = io.TextIOWrapper(io.BytesIO(content), encoding, newline="")
-    records = (fields for fields in csv.reader(lines) if fields)
-    header = next(records, [])
+    header = next(_records(content, encoding), [])
     status = OK if header == expected else BAD_HEADER if header else EMPTY
-    for chunk in batched(enumerate(chain([header], records)), DECODED_BATCH_ROWS):
-        about_file = [[value] * len(chunk) for value in (path, status, len(header))]
-        yield pa.record_batch([*about_file, *zip(*chunk)], schema=_DECODED)
+    pieces = _pieces(content) if header else [b""]
+    for first_row_no, piece in zip(count(0, DECODED_BATCH_ROWS), pieces):
+        yield pa.record_batch([[path], [status], [len(header)], [first_row_no], [piece]], _PIECES)
+
+
+def _pieces(content: bytes) -> Iterator[bytes]:
+    position = 0
+    while piece := _PIECE.match(content, position):
+        yield piece[0]
+        position = piece.end()
+
+
+def _records(content: bytes, encoding: str) -> Iterator[list[str]]:
+    csv.field_size_limit(_LONGEST_FIELD)
+    lines = io.TextIOWrapper(io.BytesIO(content), encoding, newline="")
+    return (fields for fields in csv.reader(lines) if fields)
 
 
 def named_records(decoded: DataFrame, header: Sequence[str]) -> DataFrame:

@@ -11,6 +11,8 @@ from decimal import Decimal
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
+SheetRow = tuple[int, list[str | None]]
+
 # What a cut-off, encrypted or otherwise damaged workbook raises while it is read.
 DAMAGE = (
     zipfile.BadZipFile,
@@ -31,7 +33,7 @@ _FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
-def first_sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
+def first_sheet_rows(content: bytes) -> Iterator[SheetRow]:
     """The number and the cells of each row that has text, from column A to its last such cell."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         book_path = _links(archive, "")["officeDocument"]

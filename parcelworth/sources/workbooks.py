@@ -1,7 +1,8 @@
 """Deliveries of Excel workbooks whose title rows and column order differ from file to file.
 
-Workbooks are decoded side by side on the executors. Every decoded row carries its file's header,
-so aligning columns by name needs no shuffle, has no hot file, and works on streams too.
+Workbooks are decoded side by side on the executors, each in one task, as a sheet has at most about
+a million rows. Every decoded row carries its file's header, so aligning columns by name needs no
+join and has no hot file.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -19,8 +20,8 @@ from parcelworth.operators.columns import (
     distinct_names,
     plain_name,
 )
-from parcelworth.sources.files import DECODED_BATCH_ROWS, OK
-from parcelworth.sources.sheet_cells import DAMAGE, first_sheet_rows
+from parcelworth.sources.files import DECODED_BATCH_ROWS, OK, each_file
+from parcelworth.sources.sheet_cells import DAMAGE, SheetRow, first_sheet_rows
 
 UNREADABLE = "unreadable"
 NO_HEADER = "no_header"
@@ -46,11 +47,14 @@ def decode_workbooks(files: DataFrame, header_marker: str) -> DataFrame:
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch["file_path"], batch["file_bytes"]):
-                yield from _decode_file(path.as_py(), content.as_py(), header_marker)
+        for path, content in each_file(batches):
+            yield from _decode_file(path, content, header_marker)
 
-    return files.select("file_path", "file_bytes").mapInArrow(decode, from_arrow_schema(_DECODED))
+    # Workbooks are compressed and slow to decode, so even a few megabytes are worth spreading.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        files = files.repartition(cores, "file_path")
+    return files.mapInArrow(decode, from_arrow_schema(_DECODED))
 
 
 def _decode_file(path: str, content: bytes, marker: str) -> Iterator[pa.RecordBatch]:
@@ -71,14 +75,14 @@ def _decode_file(path: str, content: bytes, marker: str) -> Iterator[pa.RecordBa
         yield pa.record_batch([*repeated, row_numbers, cells], schema=_DECODED)
 
 
-def _find_header(rows, marker: str) -> tuple[int, list[str | None]] | None:
+def _find_header(rows: Sequence[SheetRow], marker: str) -> SheetRow | None:
     for row_no, cells in rows:
         if marker in (cells[0] or ""):
             return row_no, [name and name.strip() for name in cells]
     return None
 
 
-def _row_arrays(rows) -> tuple[pa.Array, pa.Array]:
+def _row_arrays(rows: Sequence[tuple]) -> tuple[pa.Array, pa.Array]:
     row_numbers, cells = zip(*rows)
     return pa.array(row_numbers, pa.int32()), pa.array(cells, pa.list_(pa.string()))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parcelworth.regions import nyc, nys
 from parcelworth.regions.base import SKIPPED_FILES, report
 from parcelworth.sources.extracts import Extracts
-from parcelworth.sources.files import Delivery, skipped_files, spread
+from parcelworth.sources.files import Delivery, skipped_files
 from parcelworth.sources.storage import cached, output_folder
 from parcelworth.sources.tables import read_table, write_table
 from parcelworth.streaming.runner import CATCH_UP, Pace, append_batch, batch_path, run_stream
@@ -79,7 +79,7 @@ def _follow_delivery(
         report(skipped_files(decoded), batch_path(f"{folder}/{SKIPPED_FILES}", batch_no))
 
     def handle_files(files: DataFrame, batch_no: int) -> None:
-        with cached(decode(spread(files))) as decoded:
+        with cached(decode(files)) as decoded:
             handle_rows(decoded, batch_no)
             name_skipped(decoded, batch_no)
         if extracts.has_loose_files:

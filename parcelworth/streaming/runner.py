@@ -1,14 +1,17 @@
 """Running a stream so that a stop at any moment loses no row and doubles none."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from parcelworth.sources.tables import write_table
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -45,21 +48,28 @@ def run_stream(
         .option("checkpointLocation", f"{folder}/progress")
         .trigger(**trigger)
     )
-    # State that never expires does not belong on the heap. The choice is read once, at the start.
-    settings = stream.sparkSession.conf
-    chosen = settings.get(_STATE_STORE, None)
-    settings.set(_STATE_STORE, chosen or _STATE_ON_DISK)
-    try:
-        query = writer.start()
-    finally:
-        if chosen is None:
-            settings.unset(_STATE_STORE)
+    query = _start_with_state_on_disk(writer, stream.sparkSession)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def _start_with_state_on_disk(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """State that never expires does not belong on the heap, unless the session says otherwise.
+
+    A stream reads this setting once, as it starts, so the session gets it back unchanged.
+    """
+    with _starting:
+        if spark.conf.get(_STATE_STORE, None):
+            return writer.start()
+        spark.conf.set(_STATE_STORE, _STATE_ON_DISK)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(_STATE_STORE)
+
+
 def batch_path(table: str, batch_no: int) -> str:
     """A batch's own partition of a table. Writing it again replaces it, and so doubles nothing."""
     return f"{table}/batch={batch_no}"

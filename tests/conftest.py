@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from parcelworth.session import build_session
+from tests.support.running import LIKE_A_CLUSTER
 from tests.support.tables import Tables, write_empty_tables, write_odd_tables
 
 
@@ -13,6 +14,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
@@ -38,9 +41,8 @@ def configure(spark):
 
 @pytest.fixture
 def like_a_cluster(configure):
-    """Treat tiny tables like huge ones: nothing is broadcast or merged into one task."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    for name, value in LIKE_A_CLUSTER.items():
+        configure(name, value)
 
 
 @pytest.fixture(scope="session")

@@ -1,4 +1,5 @@
 import csv
+import io
 import random
 
 import pytest
@@ -41,6 +42,18 @@ def test_ragged_latin_1_rows_are_read_by_name(spark, tmp_path):
         read_csv(spark, f"{tmp_path}/*.CSV", ["a", "price"])
 
 
+@pytest.mark.parametrize("field, is_split", [('"a, ""b"""', True), ('"a,\n""b"""', False)])
+def test_a_large_file_is_split_unless_a_field_spans_lines(
+    spark, configure, tmp_path, field, is_split
+):
+    configure("spark.sql.files.maxPartitionBytes", 50_000)
+    many_quotes = '"' + 'x""' * 50_000 + '"'
+    (tmp_path / "one.csv").write_text("a,b\n" + '1,"x"\n' * 30_000 + f"{many_quotes},{field}\n")
+    rows = read_csv(spark, str(tmp_path))
+    assert (rows.rdd.getNumPartitions() > 1) == is_split
+    assert rows.count() == 30_001 and rows.where("b LIKE 'a,_\"b\"'").count() == 1
+
+
 def test_a_named_line_end_keeps_those_inside_fields(spark, tmp_path):
     (tmp_path / "one.csv").write_bytes(b'a,b\r\n1,"x\r\ny"\r\n')
     assert read_csv(spark, str(tmp_path)).collect() == [("1", "x\ny")]
@@ -90,3 +103,14 @@ def test_long_files_and_long_fields_are_read_whole(spark):
     decoded = decode(spark, long=content + b"%d," % count + b"x" * 300_000)
     records = ragged_csv.named_records(decoded, ["a", "b"]).where("a = row_no")
     assert records.selectExpr("count(*)", "max(length(b))").first() == (count, 300_000)
+
+
+def test_one_large_file_of_any_content_is_decoded_by_several_tasks(spark):
+    # Made-up noise, so that quotes and line ends meet the cuts in every combination.
+    noise = random.Random(7).choices(['"', '""', ",", "\n", "\r", "\r\n", "x", "ñ"], k=700_000)
+    text = "a,b\n" + "".join(noise)
+    expected = [fields for fields in csv.reader(io.StringIO(text, newline="")) if fields]
+    decoded = decode(spark, noisy=text.encode("iso-8859-1"))
+    records = sorted(decoded.selectExpr("row_no", "fields", "spark_partition_id()").collect())
+    assert [record[:2] for record in records] == list(enumerate(expected))
+    assert len({record[2] for record in records}) > 1

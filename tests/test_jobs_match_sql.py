@@ -15,6 +15,7 @@ from parcelworth.plans import (
 from parcelworth.streaming import deliveries as file_streams
 from parcelworth.streaming import sales as sale_streams
 from tests.support.rows import assert_same_rows
+from tests.support.running import LIKE_A_CLUSTER, run_selected_jobs
 
 STATEMENTS = {
     preparation.prepare_dc: "prepared_dc_sales",
@@ -64,27 +65,28 @@ STATEMENTS = {
     file_streams.stream_workbook_coverage: "lot_coverage_by_borough",
 }
 
-for_each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
+@pytest.fixture(scope="module", params=["medium", "odd", "empty"])
+def tables(request):
+    return request.getfixturevalue(request.param)
 
-def check(spark, job, tables) -> int:
-    result, expected = job(spark, tables.path), tables.expected(STATEMENTS[job])
-    assert result.columns == expected.columns
-    rows = expected.fetchall()
-    assert_same_rows(result, rows)
-    return len(rows)
 
+@pytest.fixture(scope="module")
+def exact_results(request, spark, tables, odd):
+    """The odd tables are skewed too, and are run the way that huge ones would be."""
+    settings = LIKE_A_CLUSTER if tables is odd else {}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    results = run_selected_jobs(request, spark, tables.path)
+    for name in settings:
+        spark.conf.unset(name)
+    return results
 
-@for_each_job
-def test_on_the_given_tables(spark, medium, job):
-    assert check(spark, job, medium) > 0
 
-
-@for_each_job
-def test_on_odd_and_skewed_tables_without_broadcasts(spark, odd, like_a_cluster, job):
-    check(spark, job, odd)
-
-
-@for_each_job
-def test_on_empty_tables(spark, empty, job):
-    check(spark, job, empty)
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_the_job_gives_the_rows_of_its_statement(tables, medium, exact_results, job):
+    schema, rows = exact_results[job].result()
+    expected = tables.expected(STATEMENTS[job])
+    assert schema.names == expected.columns
+    assert_same_rows(rows, expected)
+    assert rows or tables is not medium

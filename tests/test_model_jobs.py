@@ -11,6 +11,7 @@ from parcelworth.models.store import load_model
 from parcelworth.plans import model_reports, prices, valuations, yardsticks
 from parcelworth.regions import fairfax
 from tests.support.brute_force import boosted_predictions
+from tests.support.running import run_selected_jobs
 
 TRAINING_JOBS = {
     name: job for name, job in jobs().items() if "settings" in inspect.signature(job).parameters
@@ -51,6 +52,11 @@ def test_without_training_rows_there_is_no_nowcast(spark, small, tmp_path):
     assert valuations.fairfax_nowcast(spark, tables.path).isEmpty()
 
 
+@pytest.fixture(scope="module")
+def results_without_input(request, spark, empty):
+    return run_selected_jobs(request, spark, empty.path)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -61,6 +67,6 @@ def test_without_training_rows_there_is_no_nowcast(spark, small, tmp_path):
     ],
     ids=lambda job: job.__name__,
 )
-def test_empty_extracts_give_an_empty_typed_result(spark, empty, job):
-    result = job(spark, empty.path)
-    assert result.collect() == [] and "void" not in dict(result.dtypes).values()
+def test_empty_extracts_give_an_empty_typed_result(results_without_input, job):
+    schema, rows = results_without_input[job].result()
+    assert rows == [] and "void" not in schema.simpleString()
