@@ -86,8 +86,9 @@ class ValuationModel:
 def broadcast_groups(models: Mapping[int, ValuationModel]) -> list[dict[int, ValuationModel]]:
     """The models in at least one group, each small enough for a task to hold all its trees."""
     sizes = [sum(tree.nbytes for tree in model.scoring_trees) for model in models.values()]
-    per_group = max(1, BROADCAST_BYTES // max(sizes, default=1))
-    return [dict(group) for group in batched(models.items(), per_group)] or [{}]
+    if sum(sizes) <= BROADCAST_BYTES:
+        return [dict(models)]
+    return [dict(group) for group in batched(models.items(), max(1, BROADCAST_BYTES // max(sizes)))]
 
 
 def predict_by_key(

@@ -19,11 +19,10 @@ from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import closing
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import batched, cycle
 
 import numpy as np
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +36,7 @@ from parcelworth.models.settings import BoostingSettings
 from parcelworth.models.splits import gradient_unit
 from parcelworth.operators.columns import column, quoted
 from parcelworth.operators.features import FeatureSpec
+from parcelworth.session import start_action
 
 log = logging.getLogger(__name__)
 
@@ -158,7 +158,6 @@ def _learner(model: ValuationModel) -> Learner:
 def _boost(spark: SparkSession, rows: TrainingRows, boosters: Sequence["_Booster"]) -> None:
     """Run passes until every model is finished."""
     pipelines = max(1, boosters[0].fit.settings.pipelines)
-    run_pass = inheritable_thread_target(spark)(rows.run_pass)
     running: dict[int, Future] = {}
     with ThreadPoolExecutor(pipelines) as pool:
         for pipeline in cycle(range(pipelines)):
@@ -172,7 +171,7 @@ def _boost(spark: SparkSession, rows: TrainingRows, boosters: Sequence["_Booster
                 wait(running.values())
                 rows.store_margins({at: each.take_new_trees() for at, each in active.items()})
             steps = {at: each.next_step(pipeline) for at, each in active.items()}
-            running[pipeline] = pool.submit(run_pass, steps)
+            running[pipeline] = start_action(pool, spark, partial(rows.run_pass, steps))
 
 
 @dataclass
@@ -188,7 +187,7 @@ class _Booster:
     """One model in training.
 
     A tree is growing for `max_depth` passes of its pipeline. The next pass uses it and measures
-    the model's error with it. Only then does it join the model, which is so always fit to save.
+    the model's error with it. Only then does it join the model, so that can always be saved.
     """
 
     def __init__(self, spark: SparkSession, name: Hashable, fit: Fit, model: ValuationModel):

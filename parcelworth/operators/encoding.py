@@ -133,11 +133,12 @@ class CategoryEncoder:
         spec = self.spec
         spec.check(rows)
         converted = [spec.price, spec.date, *spec.numerics]
+        dates = [] if spec.date is None else [column(spec.date)]
         return rows.select(
             *(column(name) for name in keep if name not in converted),
             column(spec.price).cast("double"),
-            column(spec.date),
-            epoch_days(column(spec.date)).alias("sale_day"),
+            *dates,
+            *(epoch_days(date).alias("sale_day") for date in dates),
             *(column(name).cast("double") for name in spec.numerics),
             *(indicator.flag() for indicator in self.indicators(keep)),
         )

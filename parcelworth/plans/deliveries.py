@@ -69,7 +69,7 @@ def state_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of each column of the state's files, judged by all records and not a sample."""
+    """The type of each column of the state's files, inferred from all records and not a sample."""
     records = ragged_csv.named_records(nys.read_files(Extracts(spark, data_dir)), nys.HEADER)
     return column_types(records.select(*nys.HEADER))
 

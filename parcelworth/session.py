@@ -1,7 +1,7 @@
 """A Spark session with the recommended settings, and a way to overlap independent jobs on it."""
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -31,11 +31,16 @@ def build_session(
 
 
 def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Run independent Spark actions side by side and return their results in order.
-
-    The actions inherit the caller's job group, so cancelling the caller's jobs cancels theirs.
-    """
-    inherit = inheritable_thread_target(spark)
+    """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inherit(action)) for action in actions]
+        running = [start_action(pool, spark, action) for action in actions]
         return [action.result() for action in running]
+
+
+def start_action[T](pool: Executor, spark: SparkSession, action: Callable[[], T]) -> Future[T]:
+    """Start an action in the caller's job group, so that cancelling the caller cancels it too.
+
+    Each action needs a wrapper of its own: threads that share one also share, and overwrite, the
+    properties through which Spark passes a query's settings to its tasks.
+    """
+    return pool.submit(inheritable_thread_target(spark)(action))

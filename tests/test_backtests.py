@@ -1,4 +1,4 @@
-"""End-to-end runs, judged by the rows they test and by their accuracy on held-out months."""
+"""End-to-end runs, checked by the rows they test and by their accuracy on held-out months."""
 
 import csv
 from dataclasses import replace

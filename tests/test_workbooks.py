@@ -55,7 +55,7 @@ def test_gaps_in_rows_and_columns():
     assert (row_no, len(cells)) == (9, 28)
 
 
-def test_each_file_is_judged_on_its_own(spark):
+def test_each_file_gets_a_status_of_its_own(spark):
     # The damage is made up for the test.
     good = text_workbook([["borough sales"], [], [" BOROUGH\n", None, "LOT"], ["1"], ["Total"]])
     many_rows = "<row><c><v>1</v></c></row>" * (DECODED_BATCH_ROWS + 1)
