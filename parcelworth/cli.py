@@ -50,18 +50,22 @@ def _parser() -> argparse.ArgumentParser:
             help=about.splitlines()[0].replace("%", "%%"),
             description=about,
             argument_default=argparse.SUPPRESS,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.add_argument("data_dir", help="folder of extracts")
         command.add_argument("output_dir", help="folder for the job's tables and results/JOB")
         for option, default in _defaults(job).items():
-            if option == "settings":
-                command.add_argument("--quick", action="store_true", help="train a small model")
-            if option != "output_dir":
-                _add_flags(command, asdict(default) if is_dataclass(default) else {option: default})
+            if is_dataclass(default):
+                group = command.add_argument_group(option, inspect.getdoc(default))
+                _add_flags(group, asdict(default))
+            elif option != "output_dir":
+                _add_flags(command, {option: default})
+        if "settings" in _defaults(job):
+            command.add_argument("--quick", action="store_true", help="start from the small model")
     return parser
 
 
-def _add_flags(command: argparse.ArgumentParser, defaults: dict) -> None:
+def _add_flags(command, defaults: dict) -> None:
     """One flag per option, taking values of the kind that the option's default has."""
     for name, default in defaults.items():
         flag = f"--{name.replace('_', '-')}"

@@ -236,7 +236,7 @@ class _Booster:
         if model.is_finished or (model.rounds - 1) % model.settings.report_period == 0:
             log.info(
                 "Model %s with %d trees: train MAPE %.5f, evaluation MAPE %.5f",
-                self.name,
+                self.fit.folder or self.name,
                 model.rounds,
                 model.train_mapes[-1],
                 model.eval_mapes[-1] if model.eval_rows else math.nan,

@@ -42,28 +42,24 @@ def count_levels(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     )
 
 
-def look_up_levels(rows: DataFrame, levels: DataFrame, categoricals: Sequence[str]) -> DataFrame:
-    """Add each row's `indicators` that are set, and its `unseen_columns`, as sorted lists.
+def look_up_levels(rows: DataFrame, key: str, levels: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """For each row's unique `key`, its `indicators` that are set and its `unseen_columns`, sorted.
 
     `levels` comes from `count_levels`. It is joined, not collected, so it may be of any size.
     """
-    indicators, unseen = [], []
-    original = [column(name) for name in rows.columns]
-    for position, name in enumerate(categoricals):
-        value, flag = column(name).cast("string"), f"_dropped_{position}"
-        # Inside a struct, null equals null.
-        stored = levels.where(F.col("column_name") == name).select(
-            F.struct("level_value").alias("_level"), F.col("dropped").alias(flag)
+    # A null would match nothing, so the null level is joined by a flag instead.
+    level, name = F.col("level_value"), F.col("column_name")
+    spelled = {"text": F.nvl(level, F.lit(NULL_LEVEL)), "is_null": level.isNull()}
+    cells = rows.select(key, one_row_each(spec.category_values(), "column_name", "level_value"))
+    stored = levels.withColumns(spelled).select("column_name", *spelled, "dropped")
+    label = F.concat_ws("_", name, "text")
+    return (
+        join_on(cells.withColumns(spelled), stored, on=["column_name", *spelled], how="left")
+        .groupBy(key)
+        .agg(
+            F.sort_array(F.collect_list(F.when(~F.col("dropped"), label))).alias("indicators"),
+            F.sort_array(F.collect_list(F.when(F.isnull("dropped"), name))).alias("unseen_columns"),
         )
-        keyed = rows.withColumn("_level", F.struct(value.alias("level_value")))
-        rows = join_on(keyed, stored, on="_level", how="left")
-        label = F.concat(F.lit(f"{name}_"), F.coalesce(value, F.lit(NULL_LEVEL)))
-        indicators.append(F.when(~F.col(flag), label))
-        unseen.append(F.when(F.col(flag).isNull(), name))
-    return rows.select(
-        *original,
-        _sorted_list(indicators).alias("indicators"),
-        _sorted_list(unseen).alias("unseen_columns"),
     )
 
 
@@ -145,15 +141,10 @@ class CategoryEncoder:
 
     def set_labels(self, keep: Sequence[str] = ()) -> Column:
         """For a row of `feature_table`, the sorted labels of its indicators that are 1."""
-        labels = []
+        # Removing blanks stays in compiled code, where `array_compact` on nulls would not.
+        labels = [F.lit("")]
         for _, of_source in groupby(self.indicators(keep), attrgetter("source")):
             flags, names = zip(*((column(each.name), each.label) for each in of_source))
             position = F.array_position(F.array(*flags), 1).cast("int")
-            labels.append(F.get(F.lit(list(names)), position - 1))
-        return _sorted_list(labels)
-
-
-def _sorted_list(texts: Sequence[Column]) -> Column:
-    """The texts that are not null. `array_compact` would take the step out of compiled code."""
-    blank = F.lit("")
-    return F.sort_array(F.array_remove(F.array(blank, *(F.nvl(text, blank) for text in texts)), ""))
+            labels.append(F.get(F.lit(["", *names]), position))
+        return F.sort_array(F.array_remove(F.array(*labels), ""))

@@ -13,6 +13,7 @@ from parcelworth.operators.columns import (
     rename_columns,
     require_columns,
 )
+from parcelworth.session import shuffle_tasks
 
 # The hottest keys of a table are salted. Any other key holds under a hundredth of the rows, and
 # is left to Spark's adaptive skew handling.
@@ -78,11 +79,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
     A frequent-items sketch finds them in one pass, without shuffling the keys.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     frequent = F.expr(f"approx_top_k({_hash_of(keys)}, {SALTED_KEYS}, {_KEYS_TRACKED})")
     total, top = rows.agg(F.count("*"), frequent).first()
     # Pieces of a quarter of a task's fair share stay small even where several meet in one task.
-    piece = max(total / tasks / 4, 1)
+    piece = max(total / shuffle_tasks(rows.sparkSession) / 4, 1)
     return {key_hash: math.ceil(count / piece) for key_hash, count in top if count > 2 * piece}
 
 
@@ -112,10 +112,9 @@ def _hash_of(keys: Sequence[str]) -> str:
 
 
 def _needs_shuffle(rows: DataFrame, partners: Sequence[DataFrame], how: str) -> bool:
-    large_partners = sum(not _fits_broadcast(partner) for partner in partners)
-    if large_partners == 1 and how == "inner":
-        return not _fits_broadcast(rows)
-    return large_partners > 0
+    if all(map(_fits_broadcast, partners)):
+        return False
+    return how != "inner" or not _fits_broadcast(rows)
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:

@@ -10,6 +10,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelworth.session import shuffle_tasks
 from parcelworth.sources.storage import materialize
 
 
@@ -42,7 +43,8 @@ def running_totals(
     within = {f"_{name}_within": _sum_over(name, earlier_rows) for name in amounts}
     before = {f"{name}_before": F.expr(f"{name}_before + _{name}_within") for name in amounts}
     return (
-        ranged.withColumns({**within, "_piece": piece})
+        ranged.repartitionById(shuffle_tasks(rows.sparkSession), "_range")
+        .withColumns({**within, "_piece": piece})
         .join(offsets, "_piece")
         .withColumns(before)
         .drop("_piece", "_range", *within)

@@ -57,8 +57,7 @@ def encode_with_stored_levels(
     path = output_folder(spark, output_dir, "fairfax", "category_levels")
     levels = write_table(category_levels(spark, data_dir), path)
     dwellings = fairfax.read_dwellings(Extracts(spark, data_dir))
-    encoded = look_up_levels(dwellings, levels, fairfax.SPEC.categoricals)
-    return encoded.select("dwelling_id", "indicators", "unseen_columns")
+    return look_up_levels(dwellings, "dwelling_id", levels, fairfax.SPEC)
 
 
 def predictor_bin_edges(spark: SparkSession, data_dir: str, bins: int = 256) -> DataFrame:

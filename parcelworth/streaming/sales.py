@@ -14,7 +14,14 @@ from parcelworth.plans.backtests import run_region, saved_model
 from parcelworth.regions import fairfax
 from parcelworth.regions.base import REJECTED_ROWS, report
 from parcelworth.sources.extracts import Extracts
-from parcelworth.sources.storage import cached, exists, output_folder, publish_bytes, read_bytes
+from parcelworth.sources.storage import (
+    cached,
+    exists,
+    output_folder,
+    publish_bytes,
+    read_bytes,
+    write_bytes,
+)
 from parcelworth.sources.tables import (
     read_table,
     replace_partitions,
@@ -80,13 +87,13 @@ def stream_latest_sale_upsert(
     def upsert(batch: DataFrame, batch_no: int) -> None:
         # The merged buckets are staged in full before the table changes. A batch that comes again
         # finds them there and only copies them again, so it is never counted twice.
-        own_copy = batch_path(staged, batch_no)
-        if not (exists(spark, own_copy) and exists(spark, f"{staged}/_SUCCESS")):
+        marker = f"{staged}/_holds_batch_{batch_no}"
+        if not exists(spark, marker):
             with cached(batch) as changes:
                 touched = touched_partitions(changes, table, "bucket")
-                merged = latest_per_parcel(touched.unionByName(changes))
-                write_table(merged.withColumn("batch", F.lit(batch_no)), staged, "batch")
-        replace_partitions(read_table(spark, own_copy, sales.schema), table, "bucket")
+                write_table(latest_per_parcel(touched.unionByName(changes)), staged)
+            write_bytes(spark, marker, b"")
+        replace_partitions(read_table(spark, staged, sales.schema), table, "bucket")
 
     run_stream(sales, upsert, folder, pace)
     return read_table(spark, table, sales.schema).drop("bucket")

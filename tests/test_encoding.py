@@ -44,12 +44,13 @@ def test_awkward_levels_keep_columns_of_their_own(spark, tmp_path):
 
 
 def test_unseen_levels_set_no_indicator_and_are_flagged(spark):
-    trained, new = sales_with(spark, "a", "b", None), sales_with(spark, "a", "b", None, "B")
+    trained = sales_with(spark, "a", "b", None)
+    new = sales_with(spark, "a", "b", None, "B", "null")
     wide = CategoryEncoder.fit(trained, SPEC).feature_table(new)
     assert wide.where("id = 3").first()[4:] == (0, 0)
-    encoded = look_up_levels(new, count_levels(trained, SPEC), ["k"])
-    expected = [("a", [], []), ("b", ["k_b"], []), (None, ["k_null"], []), ("B", [], ["k"])]
-    assert_same_rows(encoded.select("k", "indicators", "unseen_columns"), expected)
+    encoded = look_up_levels(new, "id", count_levels(trained, SPEC), SPEC)
+    expected = [(0, [], []), (1, ["k_b"], []), (2, ["k_null"], []), (3, [], ["k"]), (4, [], ["k"])]
+    assert_same_rows(encoded, expected)
 
 
 def test_too_many_levels_are_refused_or_pooled(spark):

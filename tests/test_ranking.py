@@ -14,7 +14,9 @@ def test_running_totals_continue_across_tasks(spark, like_a_cluster):
     table = small_table(spark, rows, "group string, step int, amount bigint")
     amounts = [step % 7 for step in range(500)]
     expected = [(*row, sum(amounts[: row[1]]), sum(amounts[: sizes[row[0]]])) for row in rows]
-    assert_same_rows(running_totals(table, ["group"], "step", ["amount"]), expected)
+    totals = running_totals(table, ["group"], "step", ["amount"])
+    assert_same_rows(totals, expected)
+    assert "SinglePartition" not in final_plan(totals)
 
 
 def test_quantiles_are_exact(spark, like_a_cluster):
