@@ -31,6 +31,11 @@ _LEAST_ROWS_PER_TASK = 40_000
 _MOST_ROWS_PER_TASK = 20_000_000
 _MOST_SEARCH_TASKS = 512
 
+# Finished trees between two writes of the margins. Long tasks lose more by going through those
+# trees in every pass, and short ones by the fixed cost of a write. The model is the same.
+_LONG_TASK_ROWS = 500_000
+_LONG_TASK_PERIOD, _SHORT_TASK_PERIOD = 8, 32
+
 
 @dataclass(frozen=True)
 class Findings:
@@ -60,6 +65,8 @@ class TrainingRows:
         self._tasks = _task_count(row_count, len(roles), self._context.defaultParallelism)
         self._offsets, self._numeric_count = binning.offsets, len(binning.cuts)
         self._learners = learners
+        tasks_are_long = row_count * len(roles) > self._tasks * _LONG_TASK_ROWS
+        self.margin_period = _LONG_TASK_PERIOD if tasks_are_long else _SHORT_TASK_PERIOD
         self._stored: ScratchTable | None = None
 
         predictors = [*spec.numeric_values().values(), *spec.category_values().values()]

@@ -40,8 +40,7 @@ from parcelworth.session import start_action
 
 log = logging.getLogger(__name__)
 
-# Finished trees between two writes of the rows' margins, and between two saves of a model.
-MARGIN_PERIOD = 32
+# Finished trees between two saves of a model.
 SAVE_PERIOD = 100
 _MOST_TREES_PER_WRITE = 1_000
 
@@ -167,7 +166,7 @@ def _boost(spark: SparkSession, rows: TrainingRows, boosters: Sequence["_Booster
             active = {at: each for at, each in enumerate(boosters) if not each.model.is_finished}
             if not active:
                 return
-            while any(len(booster.new_trees) >= MARGIN_PERIOD for booster in active.values()):
+            while any(len(each.new_trees) > rows.margin_period for each in active.values()):
                 wait(running.values())
                 rows.store_margins({at: each.take_new_trees() for at, each in active.items()})
             steps = {at: each.next_step(pipeline) for at, each in active.items()}
