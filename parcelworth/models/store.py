@@ -1,8 +1,10 @@
 """Saving and loading models, finished or not.
 
-A model's folder holds its trees as Parquet files that Spark can read as a table, and `model.json`,
-which lists those files. The description is published last and in one step, so files that a stopped
-run left half-written are never listed and never read.
+A model's folder has one subfolder per fingerprint, that is, per training input and settings. The
+file `current` names the one last finished, so a trial or a training under way destroys no model.
+
+A subfolder holds trees as Parquet files, and `model.json`, which lists them. That is published last
+and in one step, so files that a stopped run left half-written are never listed and never read.
 """
 
 import json
@@ -19,7 +21,7 @@ from parcelworth.models.binning import Binning
 from parcelworth.models.model import ValuationModel
 from parcelworth.models.settings import BoostingSettings
 from parcelworth.operators.features import FeatureSpec
-from parcelworth.sources.storage import exists, publish_bytes, read_bytes, write_bytes
+from parcelworth.sources.storage import publish_bytes, read_bytes, read_text, write_bytes
 
 TREE_SCHEMA = (
     "tree int, node int, depth int, predictor string, threshold double, missing_left boolean,"
@@ -30,56 +32,63 @@ _TREES_PER_FILE = 200
 
 
 def save_model(spark: SparkSession, model: ValuationModel, folder: str) -> None:
-    """Save a model. If the folder holds an earlier stage of it, only the new trees are written."""
-    earlier = _description(spark, folder)
+    """Save the trees that are not saved yet. A finished model becomes the folder's current one."""
+    version = f"{folder}/{model.fingerprint}"
+    earlier = _description(spark, version)
     files, saved = [], 0
-    if earlier.get("fingerprint") == model.fingerprint and _continues(model, earlier):
+    if earlier and model.train_mapes[: len(earlier["train_mapes"])] == earlier["train_mapes"]:
         files, saved = earlier["trees"], len(earlier["train_mapes"])
     for first in range(saved, model.rounds, _TREES_PER_FILE):
         table = trees.to_table(model.trees[first : first + _TREES_PER_FILE], model.binning, first)
         content = pa.BufferOutputStream()
         pq.write_table(table, content, compression="zstd")
         files.append(f"trees/{first:05d}-{uuid.uuid4().hex}.parquet")
-        write_bytes(spark, f"{folder}/{files[-1]}", content.getvalue().to_pybytes())
+        write_bytes(spark, f"{version}/{files[-1]}", content.getvalue().to_pybytes())
     description = asdict(replace(model, trees=files))
-    publish_bytes(spark, f"{folder}/model.json", json.dumps(description).encode())
+    publish_bytes(spark, f"{version}/model.json", json.dumps(description).encode())
+    if model.is_finished:
+        make_current(spark, model, folder)
 
 
-def _continues(model: ValuationModel, earlier: dict) -> bool:
-    return model.train_mapes[: len(earlier["train_mapes"])] == earlier["train_mapes"]
+def make_current(spark: SparkSession, model: ValuationModel, folder: str) -> None:
+    """Let `load_model` give this model, which must already be saved in the folder."""
+    publish_bytes(spark, f"{folder}/current", model.fingerprint.encode())
 
 
-def saved_fingerprint(spark: SparkSession, folder: str) -> str | None:
-    return _description(spark, folder).get("fingerprint")
+def load_model(spark: SparkSession, folder: str) -> ValuationModel:
+    """The folder's current model, with its predictor order, cuts and levels."""
+    return load_version(spark, folder, _current(spark, folder))
 
 
-def load_model(spark: SparkSession, folder: str, allow_unfinished: bool = False) -> ValuationModel:
-    description = _required_description(spark, folder)
+def load_version(spark: SparkSession, folder: str, fingerprint: str) -> ValuationModel | None:
+    """As much as was saved of the model with this fingerprint, if anything."""
+    version = f"{folder}/{fingerprint}"
+    description = _description(spark, version)
+    if description is None:
+        return None
     tables = [
-        pq.read_table(pa.BufferReader(read_bytes(spark, f"{folder}/{name}")))
+        pq.read_table(pa.BufferReader(read_bytes(spark, f"{version}/{name}")))
         for name in description.pop("trees")
     ]
-    model = ValuationModel(
+    return ValuationModel(
         spec=FeatureSpec(**description.pop("spec")),
         binning=Binning(**description.pop("binning")),
         settings=BoostingSettings(**description.pop("settings")),
         trees=[tree for table in tables for tree in trees.from_table(table)],
         **description,
     )
-    if not (model.is_finished or allow_unfinished):
-        raise ValueError(f"Training of the model in {folder} stopped after {model.rounds} trees.")
-    return model
 
 
 def read_trees(spark: SparkSession, folder: str) -> DataFrame:
-    """A saved model's trees, one row per node.
+    """The current model's trees, one row per node.
 
     A numeric split sends values below `threshold` to `left_child`, and missing ones too if
     `missing_left`. A categorical split has no threshold and sends its `level` left. A prediction
     is the mean training price times exp of the sum of the `leaf_value` reached in each tree.
     `gain` is a split's loss reduction and `cover` a node's sum of hessians.
     """
-    files = [f"{folder}/{name}" for name in _required_description(spark, folder)["trees"]]
+    version = f"{folder}/{_current(spark, folder)}"
+    files = [f"{version}/{name}" for name in _description(spark, version)["trees"]]
     splits = F.col("predictor").isNotNull()
     return spark.read.parquet(*files).select(
         "tree",
@@ -97,12 +106,12 @@ def read_trees(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _description(spark: SparkSession, folder: str) -> dict:
-    path = f"{folder}/model.json"
-    return json.loads(read_bytes(spark, path)) if exists(spark, path) else {}
+def _current(spark: SparkSession, folder: str) -> str:
+    if fingerprint := read_text(spark, f"{folder}/current"):
+        return fingerprint
+    raise FileNotFoundError(f"No finished model is saved in {folder}.")
 
 
-def _required_description(spark: SparkSession, folder: str) -> dict:
-    if description := _description(spark, folder):
-        return description
-    raise FileNotFoundError(f"No model is saved in {folder}.")
+def _description(spark: SparkSession, version: str) -> dict | None:
+    text = read_text(spark, f"{version}/model.json")
+    return json.loads(text) if text else None

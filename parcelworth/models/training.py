@@ -140,9 +140,11 @@ def _starting_model(
     spark: SparkSession, spec: FeatureSpec, binning: Binning, fit: Fit, totals: Row
 ) -> ValuationModel:
     identity = (spec, binning, fit.settings, totals.train_rows, totals.eval_rows, totals.checksum)
-    fingerprint = hashlib.sha256(repr(identity).encode()).hexdigest()
-    if fit.folder and store.saved_fingerprint(spark, fit.folder) == fingerprint:
-        return store.load_model(spark, fit.folder, allow_unfinished=True)
+    fingerprint = hashlib.sha256(repr(identity).encode()).hexdigest()[:16]
+    if fit.folder and (saved := store.load_version(spark, fit.folder, fingerprint)):
+        if saved.is_finished:
+            store.make_current(spark, saved, fit.folder)
+        return saved
     mean_price = float(totals.train_prices / totals.train_rows)
     return ValuationModel(
         spec, binning, fit.settings, mean_price, totals.train_rows, totals.eval_rows, fingerprint

@@ -74,6 +74,11 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of one small file, or None if there is no such file."""
+    return read_bytes(spark, path).decode() if exists(spark, path) else None
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one small file. A stop midway may leave part of it."""
     file_system, location = _resolve(spark, path)

@@ -19,7 +19,7 @@ from parcelworth.sources.storage import (
     exists,
     output_folder,
     publish_bytes,
-    read_bytes,
+    read_text,
     write_bytes,
 )
 from parcelworth.sources.tables import (
@@ -71,10 +71,13 @@ def stream_latest_sale_upsert(
     """Keep each parcel's latest usable sale and its number of sales in `latest_sales/parcels`.
 
     The table itself is the state. A batch rewrites only the `buckets` of parcels that it touches,
-    whose number must stay the same for the life of the table.
+    whose number is fixed by the first run.
     """
     folder = output_folder(spark, output_dir, "latest_sales")
     table, staged = f"{folder}/parcels", f"{folder}/staged"
+    if not exists(spark, f"{folder}/buckets.txt"):
+        publish_bytes(spark, f"{folder}/buckets.txt", str(buckets).encode())
+    buckets = int(read_text(spark, f"{folder}/buckets.txt"))
     sales = fairfax.dated_parcel_sales(_sales_stream(Extracts(spark, data_dir), pace)).select(
         "parid",
         "sale_id",
@@ -176,4 +179,4 @@ def _train_once(extracts: Extracts, folder: str, settings: BoostingSettings) ->
             return None
         cut = NEWEST_MONTH.train_end(NEWEST_FOLD, backtest.data.latest)
         publish_bytes(spark, note, spark.range(1).select(cut.cast("string")).first()[0].encode())
-    return read_bytes(spark, note).decode()
+    return read_text(spark, note)

@@ -67,7 +67,7 @@ def test_a_rerun_replaces_the_written_outputs(spark, medium, output):
 
     nowcast = csv_rows(f"{output}/dc/dc_nowcast_predictions.csv")
     assert len(nowcast) == len(medium.frame(PREPARED["dc"])) and "price" not in nowcast[0]
-    assert len(list(Path(output).glob("dc/models/fold_*/model.json"))) == 9
+    assert len(list(Path(output).glob("dc/models/fold_*/current"))) == 9
     summary = spark.read.parquet(f"{output}/dc/fold_summary")
     assert_same_rows(summary, medium.expected("dc_fold_sizes").fetchall())
 
@@ -225,7 +225,7 @@ def test_a_stopped_run_of_all_regions_refits_only_unfinished_folds(
     save_model, start_training = store.save_model, passes.TrainingRows.__init__
 
     def stop_in_wake(session, model, folder):
-        if "wake" in folder and len(list(tmp_path.glob("wake/models/*/model.json"))) == 3:
+        if "wake" in folder and len(list(tmp_path.glob("wake/models/*/current"))) == 3:
             raise Stopped
         save_model(session, model, folder)
 

@@ -83,7 +83,7 @@ def test_an_upsert_cut_off_while_replacing_buckets_is_repaired(spark, small, tmp
     arrivals = Arrivals(small, "fairfax_sales", tmp_path / "input")
     output = str(tmp_path / "output")
     arrivals.deliver(0)
-    sales.stream_latest_sale_upsert(spark, arrivals.path, output)
+    sales.stream_latest_sale_upsert(spark, arrivals.path, output, buckets=5)
     arrivals.deliver(1, 2, 3)
     replace_partitions = sales.replace_partitions
 

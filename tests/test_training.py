@@ -195,12 +195,13 @@ def test_a_stopped_run_goes_on_from_its_last_save(spark, homes, binning, tmp_pat
     allowed += range(6)
     with pytest.raises(Stopped):
         train(homes, binning, settings, folder=folder)
-    with pytest.raises(ValueError, match="stopped after 4 trees"):
+    with pytest.raises(FileNotFoundError, match="No finished model"):
         store.load_model(spark, folder)
 
     # Made-up remains of a save that was cut off.
-    (tmp_path / "trees" / "00004-cut.parquet").write_bytes(b"PAR1")
-    (tmp_path / "model.json.partial").write_bytes(b'{"trees": [')
+    (version,) = tmp_path.iterdir()
+    (version / "trees" / "00004-cut.parquet").write_bytes(b"PAR1")
+    (version / "model.json.partial").write_bytes(b'{"trees": [')
     allowed += range(3)
     assert same_trees(train(homes, binning, settings, folder=folder).trees, expected.trees)
     assert not allowed
@@ -208,11 +209,22 @@ def test_a_stopped_run_goes_on_from_its_last_save(spark, homes, binning, tmp_pat
     assert train(homes.repartition(3), binning, settings, folder=folder).is_finished
     with pytest.raises(Stopped):
         train(homes.replace(1, 2, "rooms"), binning, settings, folder=folder)
+    assert same_trees(store.load_model(spark, folder).trees, expected.trees)
+
+
+def test_a_trial_does_not_destroy_an_earlier_model(spark, homes, binning, tmp_path, monkeypatch):
+    folder = str(tmp_path)
+    earlier = train(homes, binning, PIPELINED, folder=folder)
+    train(homes, binning, replace(PIPELINED, max_rounds=1), folder=folder)
+    assert store.load_model(spark, folder).rounds == 1
+
+    monkeypatch.delattr(passes.TrainingRows, "run_pass")
+    train(homes, binning, PIPELINED, folder=folder)
+    assert same_trees(store.load_model(spark, folder).trees, earlier.trees)
 
 
 def test_the_published_trees_explain_the_loaded_model(spark, homes, binning, tmp_path):
     folder = str(tmp_path)
-    train(homes.limit(50), binning, replace(PIPELINED, max_rounds=1), folder=folder)
     model = train(homes, binning, PIPELINED, folder=folder)
     published = store.read_trees(spark, folder)
     assert published.dtypes == small_table(spark, [], store.TREE_SCHEMA).dtypes

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from parcelworth.operators.columns import MissingColumnsError
@@ -120,3 +122,15 @@ def test_the_delivered_workbooks_are_read_as_by_other_means(spark, request, tabl
     ]
     report = deliveries.workbook_header_report(spark, tables.path)
     assert_same_rows(report.where("status = 'ok'"), expected)
+
+
+def test_no_damage_to_a_workbook_fails_the_job(spark):
+    # Made-up damage: one byte of a sound workbook is overwritten at random.
+    chance, sound, files = random.Random(8), text_workbook([["BOROUGH"], ["1"]]), {}
+    for number in range(1_000):
+        content = bytearray(sound)
+        content[chance.randrange(len(content))] = chance.randrange(256)
+        files[str(number)] = bytes(content)
+    report = workbooks.header_report(decode(spark, **files)).groupBy("status", "data_rows").count()
+    counts = {(status, data_rows): count for status, data_rows, count in report.collect()}
+    assert counts.keys() == {("ok", 1), ("unreadable", None)} and sum(counts.values()) == 1_000
