@@ -31,11 +31,6 @@ _LEAST_ROWS_PER_TASK = 40_000
 _MOST_ROWS_PER_TASK = 20_000_000
 _MOST_SEARCH_TASKS = 512
 
-# Finished trees between two writes of the margins. Long tasks lose more by going through those
-# trees in every pass, and short ones by the fixed cost of a write. The model is the same.
-_LONG_TASK_ROWS = 500_000
-_LONG_TASK_PERIOD, _SHORT_TASK_PERIOD = 8, 32
-
 
 @dataclass(frozen=True)
 class Findings:
@@ -65,8 +60,7 @@ class TrainingRows:
         self._tasks = _task_count(row_count, len(roles), self._context.defaultParallelism)
         self._offsets, self._numeric_count = binning.offsets, len(binning.cuts)
         self._learners = learners
-        tasks_are_long = row_count * len(roles) > self._tasks * _LONG_TASK_ROWS
-        self.margin_period = _LONG_TASK_PERIOD if tasks_are_long else _SHORT_TASK_PERIOD
+        self.margin_period = _margin_period(row_count * len(roles) / self._tasks)
         self._stored: ScratchTable | None = None
 
         predictors = [*spec.numeric_values().values(), *spec.category_values().values()]
@@ -145,6 +139,15 @@ def _task_count(row_count: int, model_count: int, cores: int) -> int:
     return max(2, min(cores, worth_starting), math.ceil(row_count / _MOST_ROWS_PER_TASK))
 
 
+def _margin_period(rows_per_task: float) -> int:
+    """Finished trees between two writes of the margins. The model does not depend on it.
+
+    Every pass goes through those trees again, at a cost that grows with a task's rows, while a
+    write costs mostly a fixed time. The constant comes from timing both.
+    """
+    return min(max(round(6_000 / math.sqrt(rows_per_task)), 8), 64)
+
+
 def _findings(*parts: Row) -> Findings:
     """Put together a model's ranges of leaves. The errors travel with the first range."""
     splits = np.frombuffer(b"".join(part.splits for part in parts), SPLIT)

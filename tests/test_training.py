@@ -137,7 +137,7 @@ def test_partitioning_stored_margins_and_lost_caches_change_no_tree(
 
     monkeypatch.setattr(passes.TrainingRows, "run_pass", after_losing_the_cache)
     monkeypatch.setattr(passes, "_LEAST_ROWS_PER_TASK", 50)
-    monkeypatch.setattr(passes, "_SHORT_TASK_PERIOD", 2)
+    monkeypatch.setattr(passes, "_margin_period", lambda rows_per_task: 2)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
     model = train(homes.orderBy(F.desc("price")).repartition(5), binning, settings)
     assert same_trees(model.trees, expected.trees)

@@ -36,6 +36,7 @@ def decode(spark, **files: bytes):
         ('<c t="s"><v>0</v></c>', " rich & text\r"),
         ('<c t="inlineStr"><is><r><t>00</t></r><r><t>42 </t></r></is></c>', "0042 "),
         ('<c t="str"><f>A1</f><v>result</v></c>', "result"),
+        ('<c t="e"><v>#N/A</v></c>', "#N/A"),
         ('<c t="b"><v>1</v></c>', "true"),
     ],
 )
