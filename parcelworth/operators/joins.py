@@ -13,6 +13,7 @@ from parcelworth.operators.columns import (
     rename_columns,
     require_columns,
 )
+from parcelworth.operators.sketches import for_sketching
 from parcelworth.session import shuffle_tasks
 
 # The hottest keys of a table are salted. Any other key holds under a hundredth of the rows, and
@@ -80,7 +81,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     A frequent-items sketch finds them in one pass, without shuffling the keys.
     """
     frequent = F.expr(f"approx_top_k({_hash_of(keys)}, {SALTED_KEYS}, {_KEYS_TRACKED})")
-    total, top = rows.agg(F.count("*"), frequent).first()
+    total, top = for_sketching(rows).agg(F.count("*"), frequent).first()
     # Pieces of a quarter of a task's fair share stay small even where several meet in one task.
     piece = max(total / shuffle_tasks(rows.sparkSession) / 4, 1)
     return {key_hash: math.ceil(count / piece) for key_hash, count in top if count > 2 * piece}

@@ -7,7 +7,7 @@ operators cut each group into ranges of values instead, and combine only one tot
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from parcelworth.session import shuffle_tasks
@@ -51,11 +51,11 @@ def running_totals(
     )
 
 
-def _earlier(window):
+def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _sum_over(name: str, window) -> Column:
+def _sum_over(name: str, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(name).over(window), F.lit(0))
 
 

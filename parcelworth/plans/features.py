@@ -12,6 +12,7 @@ from parcelworth.models.settings import BoostingSettings
 from parcelworth.operators.columns import one_row_each
 from parcelworth.operators.encoding import CategoryEncoder, count_levels, look_up_levels
 from parcelworth.operators.folds import NINE_MONTHS, TEST, TRAIN, RollingFolds, latest_date
+from parcelworth.operators.sketches import for_sketching
 from parcelworth.regions import dc, fairfax
 from parcelworth.sources.extracts import Extracts
 from parcelworth.sources.storage import materialize, output_folder
@@ -71,7 +72,7 @@ def predictor_bin_edges(spark: SparkSession, data_dir: str, bins: int = 256) ->
     sets = NINE_MONTHS.sets(NEWEST_FOLD, F.col("saledt"), latest_date(sales, "saledt"))
     fractions = F.expr(f"array({', '.join(f'{edge / bins}D' for edge in range(1, bins))})")
     return (
-        sales.where(sets[TRAIN])
+        for_sketching(sales.where(sets[TRAIN]))
         .select(one_row_each(_FAIRFAX_NUMERICS.numeric_values(), "predictor", "value"))
         .groupBy("predictor")
         .agg(

@@ -14,6 +14,7 @@ from parcelworth.operators.cleaning import MARKET_BAND
 from parcelworth.operators.columns import compute_once
 from parcelworth.operators.joins import count_by_key, join_on, with_match_count, without_match
 from parcelworth.operators.ranking import top_per_group
+from parcelworth.operators.sketches import for_sketching
 from parcelworth.operators.spelling import one_edit_pairs
 from parcelworth.operators.unions import stack
 from parcelworth.regions import dc, fairfax, nyc, nys
@@ -186,7 +187,7 @@ def join_key_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     def profile(table: str, key: str) -> DataFrame:
         # The sketch would skip empty text, but not its hash.
         hashed = F.when(F.col(key).isNotNull(), F.xxhash64(key))
-        return extracts.table(table, [key]).agg(
+        return for_sketching(extracts.table(table, [key])).agg(
             F.lit(table).alias("source_table"),
             F.count("*").alias("row_count"),
             F.count_if(F.col(key).isNull()).alias("null_keys"),

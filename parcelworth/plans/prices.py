@@ -11,6 +11,7 @@ from parcelworth.operators.folds import latest_date
 from parcelworth.operators.joins import join_on
 from parcelworth.operators.nearest import SITE, nearest_targets
 from parcelworth.operators.ranking import exact_quantiles, top_per_group
+from parcelworth.operators.sketches import for_sketching
 from parcelworth.plans.preparation import all_common_sales
 from parcelworth.regions import fairfax, nyc
 from parcelworth.sources.extracts import Extracts
@@ -41,7 +42,7 @@ def yearly_price_band_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     quantiles = F.percentile_approx("price", [0.05, 0.5, 0.95], accuracy=5_000)
     names = ("low_price", "median_price", "high_price")
     return (
-        _verified_prices(Extracts(spark, data_dir))
+        for_sketching(_verified_prices(Extracts(spark, data_dir)))
         .where(F.col("sale_year").isNotNull() & is_finite(F.col("price")))
         .groupBy("sale_year")
         .agg(

@@ -9,8 +9,11 @@ import pyarrow.compute as pc
 import pytest
 
 from parcelworth.models import passes, store
+from parcelworth.models.backtest import run_backtest
 from parcelworth.models.settings import QUICK
 from parcelworth.operators.columns import MissingColumnsError
+from parcelworth.operators.features import FeatureSpec
+from parcelworth.operators.folds import RollingFolds
 from parcelworth.plans import backtests, model_reports, valuations
 from parcelworth.regions import REGIONS, dc, fairfax
 from parcelworth.sources.extracts import Extracts
@@ -215,6 +218,21 @@ def test_a_custom_description_is_used_or_refused(spark, small):
         run(categoricals=["total_av"])
 
 
+@pytest.mark.parametrize("folds", [RollingFolds(2), RollingFolds(2, True, validation_months=1)])
+def test_any_table_of_sales_can_be_backtested(spark, folds):
+    sales = spark.range(400).selectExpr(
+        "date_add(DATE '2023-01-01', CAST(id AS INT)) AS `SALE DATE`",
+        "id % 4 AS `sq. ft`",
+        "id % 3 = 0 AS `level_value`",
+        "200000 * (1 + id % 4) AS `SALE PRICE`",
+    )
+    spec = FeatureSpec("SALE PRICE", "SALE DATE", ["sq. ft"], ["level_value"])
+    backtest = run_backtest(sales, spec, replace(TINY, learning_rate=1), folds)
+    errors = backtest.errors().toPandas()
+    assert set(errors.fold) == {1, 2} and errors.error.max() < 0.001
+    assert backtest.nowcast().where("nowcast_prediction > 0").count() == 400
+
+
 class Stopped(Exception):
     pass
 

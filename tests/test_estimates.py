@@ -4,8 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from parcelworth.operators.sketches import MOST_SKETCHES
 from parcelworth.plans import features, linkage, prices
 from parcelworth.regions import fairfax
+from tests.support.rows import final_plan
 
 
 @pytest.fixture(params=["medium", "odd", "empty"])
@@ -50,3 +52,10 @@ def test_distinct_parcels(spark, tables):
         keys = tables.arrow(table)[linkage.PARCEL_KEYS[table]]
         assert (row_count, null_keys) == (len(keys), keys.null_count)
         assert distinct_keys == pytest.approx(len(keys.drop_null().unique()), rel=0.015)
+
+
+def test_sketches_are_bounded_in_number_and_filters_still_reach_the_scan(spark, small, configure):
+    configure("spark.sql.maxMetadataStringLength", 10_000)
+    plan = final_plan(prices.yearly_price_band_approx(spark, small.path))
+    assert f"Coalesce {MOST_SKETCHES}" in plan
+    assert "EqualTo(saleval_desc" in plan and "parid" not in plan

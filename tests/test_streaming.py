@@ -1,6 +1,8 @@
 """Streams give the batch result for any batch sizes and arrival order, and across stops."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
@@ -41,7 +43,9 @@ class Arrivals:
 
     def deliver(self, *numbers: int) -> None:
         for number in numbers:
-            pq.write_table(self.parts[number], self.landing / f"part-{number}.parquet")
+            hidden = self.landing / f"_part-{number}"
+            pq.write_table(self.parts[number], hidden)
+            hidden.rename(self.landing / f"part-{number}.parquet")
 
 
 def expect_the_stop():
@@ -129,6 +133,24 @@ def test_loose_files_are_streamed_and_bad_ones_named(spark, odd, tmp_path):
     assert_same_rows(skipped, faults.fetchall())
 
 
+def test_with_an_interval_a_stream_waits_for_files_until_it_is_stopped(spark, small, tmp_path):
+    arrivals = Arrivals(small, "fairfax_sales", tmp_path / "input")
+    pace = Pace(interval="100 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(sales.stream_monthly_sales, spark, arrivals.path, str(tmp_path), pace)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            arrivals.deliver(0, 1, 2, 3)
+            # The first wait may end with a look at the folder that began before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(running.result(), small.expected("distinct_sales_by_month"))
+
+
 def test_a_stream_names_a_column_that_its_files_lack(spark, small, tmp_path):
     unpriced = small.arrow("fairfax_sales").drop_columns("price")
     with pytest.raises(MissingColumnsError, match="price"):
