@@ -1,9 +1,14 @@
 """Equi-joins that stay balanced when a single key holds a large share of the rows."""
 
 import math
+import re
+from collections import Counter
 from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JError
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelworth.operators.columns import (
@@ -13,13 +18,20 @@ from parcelworth.operators.columns import (
     rename_columns,
     require_columns,
 )
-from parcelworth.operators.sketches import for_sketching
-from parcelworth.session import shuffle_tasks
+from parcelworth.session import run_together, shuffle_tasks
 
-# The hottest keys of a table are salted. Any other key holds under a hundredth of the rows, and
-# is left to Spark's adaptive skew handling.
+# The most frequent keys of a table can be salted. Any other key holds under a hundredth of the
+# rows, and is left to Spark's adaptive skew handling.
 SALTED_KEYS = 100
 _KEYS_TRACKED = 4_000
+_SKETCH_GROUPS = 1_024
+
+
+class KeyCounts(NamedTuple):
+    """A table's number of rows, and the estimated rows of its most frequent keys, by their hash."""
+
+    total: int
+    frequent: dict[int, int]
 
 
 def join_on(
@@ -34,10 +46,10 @@ def join_on(
     `how` is `inner`, `left`, `left_semi` or `left_anti`. Null keys never match, and repeated keys
     multiply rows. A partner's column whose name is taken, even in another case, gets `_right`.
 
-    Tables that Spark will broadcast need no care. Otherwise an extra pass finds each table's hot
-    keys. Their rows are split over many tasks, their matches are copied to those tasks, and all
-    tables meet in one shuffle. `few_matches` spares that pass for partners known to have few rows
-    per key; the result is the same either way.
+    Tables that Spark will broadcast need no care. Otherwise an extra pass finds the keys whose
+    input or output would overfill a task. Their rows are split over many tasks, their matches are
+    copied to those tasks, and all tables meet in one shuffle. `few_matches` spares that pass for
+    partners known to have few rows per key; the result is the same either way.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Unsupported kind of join: {how}")
@@ -49,9 +61,12 @@ def join_on(
         has_key = " AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)
         tables = [rows.where(has_key) if how == "inner" else rows]
         tables += [partner.where(has_key) for partner in partners]
+        multiplying = tables if how in ("inner", "left") and not few_matches else tables[:1]
+        spark = rows.sparkSession
+        counts = run_together(spark, *(partial(count_keys, table, keys) for table in multiplying))
         # Splitting a partner copies `rows`, which only an inner join does not notice.
-        to_split = tables if how == "inner" and not few_matches else tables[:1]
-        tables, salts = _salt(tables, keys, [hot_keys(table, keys) for table in to_split])
+        splittable = len(counts) if how == "inner" else 1
+        tables, salts = _salt(tables, keys, plan_pieces(counts, splittable, shuffle_tasks(spark)))
 
     joined = tables[0]
     for partner in tables[1:]:
@@ -66,8 +81,8 @@ def count_by_key(rows: DataFrame, key: str, count_name: str) -> DataFrame:
 
 def with_match_count(rows: DataFrame, partner: DataFrame, on: str, count_name: str) -> DataFrame:
     """Add the number of partner rows that each row would join, 0 for none."""
-    counted = join_on(rows, count_by_key(partner, on, count_name), on=on, how="left")
-    return counted.fillna(0, [count_name])
+    counts = count_by_key(partner, on, count_name)
+    return join_on(rows, counts, on=on, how="left", few_matches=True).fillna(0, [count_name])
 
 
 def without_match(rows: DataFrame, partner: DataFrame, on: str) -> DataFrame:
@@ -75,16 +90,48 @@ def without_match(rows: DataFrame, partner: DataFrame, on: str) -> DataFrame:
     return join_on(rows, partner.select(column(on)).distinct(), on=on, how="left_anti")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Into how many pieces to split each key that would overfill a task, by the key's hash.
+def count_keys(rows: DataFrame, keys: Sequence[str]) -> KeyCounts:
+    """Find a table's most frequent keys in one pass, without shuffling the keys.
 
-    A frequent-items sketch finds them in one pass, without shuffling the keys.
+    Each partition yields a frequent-items sketch. Tasks merge those in a bounded number of groups,
+    and only each group's top keys are collected.
     """
     frequent = F.expr(f"approx_top_k({_hash_of(keys)}, {SALTED_KEYS}, {_KEYS_TRACKED})")
-    total, top = for_sketching(rows).agg(F.count("*"), frequent).first()
+    groups = rows.groupBy(F.spark_partition_id() % _SKETCH_GROUPS).agg(F.count("*"), frequent)
+    total, counts = 0, Counter()
+    for _, size, top in groups.collect():
+        total += size
+        counts.update(dict(top))
+    return KeyCounts(total, dict(counts.most_common(SALTED_KEYS)))
+
+
+def plan_pieces(counts: Sequence[KeyCounts], splittable: int, tasks: int) -> list[dict[int, int]]:
+    """For each of the first `splittable` tables, into how many pieces to split its hot keys."""
+    rows_by_key = {
+        key: [table.frequent.get(key, 1) for table in counts]
+        for key in set().union(*(table.frequent for table in counts))
+    }
+    output = counts[0].total + sum(math.prod(rows) - rows[0] for rows in rows_by_key.values())
     # Pieces of a quarter of a task's fair share stay small even where several meet in one task.
-    piece = max(total / shuffle_tasks(rows.sparkSession) / 4, 1)
-    return {key_hash: math.ceil(count / piece) for key_hash, count in top if count > 2 * piece}
+    input_pieces = [max(table.total / tasks / 4, 1) for table in counts[:splittable]]
+    output_piece = max(output / tasks / 4, *input_pieces)
+
+    plan = [{} for _ in range(splittable)]
+    for key, rows in rows_by_key.items():
+        pieces = [_pieces(size, piece) for size, piece in zip(rows, input_pieces)]
+        wanted = min(_pieces(math.prod(rows), output_piece), math.prod(rows[:splittable]))
+        while math.prod(pieces) < wanted:
+            # Splitting the table with the largest pieces copies the fewest rows of the others.
+            largest = max(range(splittable), key=lambda table: rows[table] / pieces[table])
+            pieces[largest] += math.ceil(pieces[largest] / 8)
+        for hot, count in zip(plan, pieces):
+            if count > 1:
+                hot[key] = count
+    return plan
+
+
+def _pieces(size: int, piece: float) -> int:
+    return math.ceil(size / piece) if size > 2 * piece else 1
 
 
 def _salt(
@@ -97,8 +144,7 @@ def _salt(
             continue
         entries = ", ".join(f"{key_hash}L, {pieces}" for key_hash, pieces in hot.items())
         pieces = F.expr(f"coalesce(try_element_at(map({entries}), {_hash_of(keys)}), 1)")
-        # The partition number separates even identical rows, and a retried task gets the same one.
-        own_piece = F.spark_partition_id() % pieces
+        own_piece = F.when(pieces > 1, F.pmod(_row_hash(tables[owner]), pieces)).otherwise(0)
         every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
         salts.append(f"_salt_{owner}")
         tables = [
@@ -108,6 +154,12 @@ def _salt(
     return tables, salts
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """The same in a retried task. The partition number separates even identical rows."""
+    plain = [column(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    return F.hash(F.spark_partition_id(), *plain)
+
+
 def _hash_of(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, keys))})"
 
@@ -119,9 +171,16 @@ def _needs_shuffle(rows: DataFrame, partners: Sequence[DataFrame], how: str) ->
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    """Whether Spark's own size estimate is within `spark.sql.autoBroadcastJoinThreshold`.
+
+    PySpark has no public way to ask. Where this one fails, the table counts as large, which costs
+    a pass and changes no result.
+    """
+    try:
+        limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+        return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    except (AttributeError, Py4JError):
+        return False
 
 
 def _without_clashes(partner: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -1,7 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from parcelworth.operators.joins import hot_keys, join_on, with_match_count, without_match
+from parcelworth.operators.joins import (
+    count_keys,
+    join_on,
+    plan_pieces,
+    with_match_count,
+    without_match,
+)
 from parcelworth.sources.tables import small_table
 from tests.support.rows import assert_same_rows, final_plan
 
@@ -49,13 +55,30 @@ def test_a_hot_key_in_any_table_is_spread_over_tasks(spark, like_a_cluster, hot_
     assert largest_task_share(join_on(*tables, on="key")) < 0.25
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_key_that_is_rare_on_both_sides_but_fills_the_output_is_spread(
+    spark, like_a_cluster, how
+):
+    key = F.when(F.col("id") % 50 == 0, -1).otherwise(F.col("id")).alias("key")
+    left, right = (spark.range(0, 20_000, 1, 4).select(key, F.col("id").alias(n)) for n in "ab")
+    assert largest_task_share(left.join(right, "key", how)) > 0.85
+    joined = join_on(left, right, on="key", how=how)
+    assert largest_task_share(joined) < 0.25 and joined.count() == 400 * 400 + 19_600
+
+
+def test_a_hot_key_inside_one_input_partition_is_spread(spark, like_a_cluster):
+    key = F.when(F.col("id") < 3_000, 1).otherwise(F.col("id")).alias("key")
+    sales, lots = spark.range(0, 9_000, 1, 3).select(key, "id"), spark.range(9_000).toDF("key")
+    assert largest_task_share(join_on(sales, lots, on="key")) < 0.25
+
+
 def test_hot_null_keys_are_spread_too(spark, like_a_cluster):
     sales, lots = with_hot_key(spark, None, "sale"), spark.range(100).toDF("key")
     assert largest_task_share(without_match(sales, lots, "key")) < 0.25
 
 
 def test_even_keys_and_small_partners_are_not_salted(spark):
-    assert hot_keys(spark.range(50_000), ["id"]) == {}
+    assert plan_pieces([count_keys(spark.range(50_000), ["id"])] * 2, 2, 8) == [{}, {}]
     plan = final_plan(join_on(with_hot_key(spark, 1, "sale"), spark.range(9).toDF("key"), on="key"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
