@@ -1,9 +1,10 @@
 """A Spark session with the recommended settings, and a way to overlap independent jobs on it."""
 
+import pickle
 from collections.abc import Callable, Mapping
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -34,6 +35,22 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_object[T](spark: SparkSession, value: T) -> Broadcast[T]:
+    """Broadcast an object together with its class, so that executors need no copy of the package.
+
+    Each Python worker unpacks it once and keeps it from task to task.
+    """
+    return spark.sparkContext.broadcast(_WithItsClass(value))
+
+
+class _WithItsClass:
+    def __init__(self, value):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
+
+
 def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -7,7 +7,7 @@ resolved by Hadoop, so they may lie on any file system that the cluster can reac
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from urllib.parse import urlparse
 
@@ -50,6 +50,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Like `materialize`, as Parquet: readers skip columns and rows, and Spark knows the size."""
+    return ScratchTable(rows, label, options).rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors during a block. Unlike `materialize`, this leaves no files."""
@@ -106,10 +111,10 @@ def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 class ScratchTable:
     """Rows written to a new folder of their own, so that long loops can give the space back."""
 
-    def __init__(self, rows: DataFrame, label: str):
+    def __init__(self, rows: DataFrame, label: str, options: Mapping[str, str] | None = None):
         self._spark = rows.sparkSession
         self._path = new_folder(self._spark, label)
-        rows.write.parquet(self._path)
+        rows.write.options(**(options or {})).parquet(self._path)
         self.rows = self._spark.read.schema(rows.schema).parquet(self._path)
 
     def discard(self) -> None:
