@@ -60,7 +60,7 @@ class Directory:
         return np.bincount(self.buckets(), by_slot)[self.buckets()]
 
     def split_overfull(self, loads: np.ndarray, capacity: int) -> "Directory":
-        """Split buckets until none holds more than `capacity`, as far as `loads` tells them apart."""
+        """Split buckets until none holds over `capacity`, as far as `loads` tells keys apart."""
         grown, finest = self, len(loads).bit_length() - 1
         while True:
             overfull = (grown.bucket_totals(loads) > capacity) & (grown.local_depths < finest)
@@ -165,7 +165,7 @@ class TextIndex:
         self.directory = Directory(grown.local_depths, numbers, content[2])
 
     def _loads(self, stored: DataFrame, rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        """By fine prefix of the key: the bytes of distinct texts, and whether any of them is new."""
+        """By fine prefix of the key: the bytes of distinct texts, and whether any is new."""
         keys = rows.selectExpr("key", "bytes", "1 AS is_new").union(
             stored.selectExpr("key", "bytes", "0 AS is_new")
         )

@@ -92,7 +92,7 @@ class SpanClassifier:
 
         candidates = F.col(candidates) if isinstance(candidates, str) else candidates
         spans = F.zip_with(candidates, probabilities(candidates.features), rated)
-        accepted = F.filter(spans, lambda span: span.certain | (span.probability >= min_probability))
+        accepted = F.filter(spans, lambda s: s.certain | (s.probability >= min_probability))
         names = F.lit(list(KINDS))
         return F.transform(F.sort_array(accepted), lambda s: s.withField("kind", names[s.kind]))
 

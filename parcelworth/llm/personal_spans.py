@@ -36,7 +36,7 @@ class Candidate(NamedTuple):
 
 
 class Finder(NamedTuple):
-    """A pattern for texts that contain a `trigger`. Its matches are certain if they pass `check`."""
+    """A pattern for texts that contain a `trigger`. Matches that pass `check` are certain."""
 
     kind: str
     trigger: str
@@ -83,7 +83,9 @@ FINDERS = (
         r" \[at\] ",
         r"(?<![\w.+-])([\w.+-]++ \[at\] [\w-]++(?:(?:\.| \[dot\] )[\w-]++)++)",
     ),
-    Finder("phone", "[0-9]", r"(?<![\w(])((?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})\b"),
+    Finder(
+        "phone", "[0-9]", r"(?<![\w(])((?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})\b"
+    ),
     Finder("national_id", "[0-9]", r"(?<![\w-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])"),
     Finder("address", "[0-9]", r"(?<![\w.-])([0-9]{1,5}(?: [A-Z][a-z]++){2,4})\b"),
 )

@@ -142,9 +142,8 @@ def log_count_ratios(features: np.ndarray, in_good_text: np.ndarray) -> np.ndarr
     The two imagined counts that smooth each feature are dealt to the labels in proportion to their
     size, so that a feature never seen has a ratio of 0 however rare one label is.
     """
-    good, bad = (
-        np.bincount(features[chosen], minlength=FEATURES) for chosen in (in_good_text, ~in_good_text)
-    )
+    good = np.bincount(features[in_good_text], minlength=FEATURES)
+    bad = np.bincount(features[~in_good_text], minlength=FEATURES)
     smoothing = 2 / (len(features) + 1)
     shares = [counts / max(counts.sum(), 1) + smoothing for counts in (good, bad)]
     return np.log(shares[0] / shares[1]).astype(np.float32)

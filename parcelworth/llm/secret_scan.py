@@ -2,8 +2,8 @@
 
 A version's content, its blob, is addressed by its SHA-256, and a rule by a digest of its wording.
 The ledger records which rule versions each blob has been scanned with, and what they found. A run
-scans only the missing pairs, each once however many paths hold the blob, and joins the findings back
-to all paths. The ledger holds positions, never the secrets. All of this is Spark SQL.
+scans only the missing pairs, each once however many paths hold the blob, and joins the findings
+back to all paths. The ledger holds positions, never the secrets. All of this is Spark SQL.
 """
 
 import hashlib
@@ -107,7 +107,7 @@ def scan_for_secrets(
 
 
 def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    """One row for each time a `blob` was scanned: the `rule_versions` used, and their `findings`."""
+    """One row for each scan of a `blob`: the `rule_versions` used, and their `findings`."""
     return spark.read.schema(_LEDGER).parquet(*[ledger_dir] * exists(spark, ledger_dir))
 
 
