@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from parcelworth.llm.packets import Tally
 from parcelworth.llm.texts import ngram_hashes, preceding
-from parcelworth.llm.word_blocks import BLOCK_BYTES, Block, WordBlocks, freeing_shuffles
+from parcelworth.llm.word_blocks import BLOCK_BYTES, Block, WordBlocks
 from parcelworth.operators.columns import column
 
 MAX_ORDER = 6
@@ -67,7 +67,9 @@ def score_documents(
     deleted = training & (F.pmod(F.xxhash64(text), F.lit(1000)) < 1000 * deleted_share)
     carried = [column(id_column).alias("id"), training.alias("training"), deleted.alias("deleted")]
 
-    with WordBlocks(docs, text, carried, lower_case=True, block_bytes=block_bytes) as blocks:
+    with WordBlocks(
+        docs, text, carried, lower_case=True, apart=deleted, block_bytes=block_bytes
+    ) as blocks:
         counts = count_ngrams(blocks, order)
         weights = fit_weights(blocks, counts)
         schema = (
@@ -130,11 +132,11 @@ def count_ngrams(blocks: WordBlocks, order: int) -> NgramCounts:
 def fit_weights(blocks: WordBlocks, counts: NgramCounts) -> np.ndarray:
     """Mixture weights by bucket and order, where order 0 is the uniform distribution.
 
-    A bucket without deleted tokens takes the weights of the next rarer contexts, or else equal ones.
+    A bucket without deleted tokens takes the weights of the next rarer contexts, or equal ones.
     """
     order = len(counts.tallies)
     cells = "bucket long, steps long, tokens long"
-    events = blocks.map(partial(_deleted_events, counts), cells, counts.tallies)
+    events = blocks.map(partial(_deleted_events, counts), cells, counts.tallies, only_apart=True)
     fitted = (
         events.groupBy("bucket", "steps")
         .agg(F.sum("tokens").alias("tokens"))
@@ -143,8 +145,7 @@ def fit_weights(blocks: WordBlocks, counts: NgramCounts) -> np.ndarray:
             lambda rows: _fit_bucket(rows, counts.uniform), "bucket long, weights array<double>"
         )
     )
-    with freeing_shuffles(fitted.sparkSession):
-        by_bucket = dict(fitted.collect())
+    by_bucket = dict(fitted.collect())
 
     weights = np.zeros(((order + 1) * _FREQUENCY_LEVELS, order + 1))
     for known in range(order + 1):
@@ -206,14 +207,13 @@ def _estimates(
 
 
 def _deleted_events(counts: NgramCounts, block: Block) -> pa.Table:
-    """The block's deleted tokens, counted by bucket and by rounded estimates, a byte per order."""
+    """A deleted block's tokens, counted by bucket and by rounded estimates, a byte per order."""
     retained = counts.look_up(block, without_deleted=True)
     buckets, estimates = _estimates(retained, _token_offsets(block), counts.retained)
-    deleted = _flag_per_token(block, "deleted")
-    cells = buckets[deleted] << 8 * MAX_ORDER
+    cells = buckets << 8 * MAX_ORDER
     for n, estimate in enumerate(estimates):
         with np.errstate(divide="ignore"):
-            steps = np.rint(-_STEPS_PER_DOUBLING * np.log2(estimate[deleted]))
+            steps = np.rint(-_STEPS_PER_DOUBLING * np.log2(estimate))
         cells |= np.minimum(steps, _ZERO_STEP).astype(np.int64) << 8 * n
     cells, tokens = np.unique(cells, return_counts=True)
     buckets, steps = np.divmod(cells, 1 << 8 * MAX_ORDER)

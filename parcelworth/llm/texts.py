@@ -27,9 +27,11 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
-    """Runs of whole texts of at most `limit` bytes. A longer text is a run of its own."""
-    for start, stop in slabs(pc.binary_length(texts).to_numpy() + _ROW_BYTES, limit):
+def portions(
+    texts: pa.Array, limit: int = PORTION_BYTES, chosen: np.ndarray | slice = slice(None)
+) -> Iterator[slice]:
+    """Runs of the `chosen` texts of at most `limit` bytes. A longer text is a run of its own."""
+    for start, stop in slabs(pc.binary_length(texts).to_numpy()[chosen] + _ROW_BYTES, limit):
         yield slice(start, stop)
 
 

@@ -43,7 +43,8 @@ class WordBlocks:
     """The words of a text column, with the columns `carried`, in shared storage.
 
     Stored blocks keep their documents whatever happens to executors, so a later pass derives the
-    same keys as an earlier one. Use as a context manager: leaving it frees all but `result`s.
+    same keys as an earlier one. Documents for which `apart` holds get blocks of their own, which a
+    pass can read alone. Use as a context manager: leaving it frees all but `result`s.
     """
 
     def __init__(
@@ -52,22 +53,25 @@ class WordBlocks:
         text: Column,
         carried: Sequence[Column],
         lower_case: bool = False,
+        apart: Column | bool = False,
         block_bytes: int = BLOCK_BYTES,
     ):
         def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for portion in portions(batch["text"], block_bytes):
-                    texts = batch["text"][portion]
-                    words = Words.of(pc.ascii_lower(texts) if lower_case else texts)
-                    yield _block_row(batch["document"][portion], words)
+                for is_apart in (False, True):
+                    chosen = np.flatnonzero(pc.equal(batch["apart"], is_apart))
+                    for portion in portions(batch["text"], block_bytes, chosen):
+                        yield _block_row(batch.take(chosen[portion]), lower_case)
 
-        rows = docs.select(F.struct(*carried).alias("document"), whole_text(text).alias("text"))
+        rows = docs.select(F.struct(*carried), whole_text(text), F.lit(apart))
+        rows = rows.toDF("document", "text", "apart")
         schema = (
             f"documents array<{rows.dtypes[0][1]}>, sizes array<long>, vocabulary binary, "
-            "codes binary"
+            "codes binary, apart int"
         )
         blocks = rows.mapInArrow(to_blocks, schema)
-        numbered = blocks.withColumn("block", F.monotonically_increasing_id())
+        # Odd numbers mark the blocks that are apart, and so also the replies to them.
+        numbered = blocks.withColumn("block", 2 * F.monotonically_increasing_id() + F.col("apart"))
         self._blocks = ScratchTable(numbered, "word-blocks", _LARGE_ROWS)
         self._replies: dict[str, ScratchTable] = {}
         self._shard_keys = block_bytes / _BYTES_PER_SHARD_KEY
@@ -105,9 +109,15 @@ class WordBlocks:
         return self._replies[tally.name].rows.agg(F.sum("nonzero_keys")).first()[0] or 0
 
     def map(
-        self, function: Callable[[Block], pa.Table], schema: str, using: Sequence[Tally] = ()
+        self,
+        function: Callable[[Block], pa.Table],
+        schema: str,
+        using: Sequence[Tally] = (),
+        only_apart: bool = False,
     ) -> DataFrame:
         """The rows that `function` makes of each block, which may read the tallies `using`."""
+        chosen = F.col("block") % 2 == 1 if only_apart else F.lit(True)
+        blocks = self._blocks.rows.where(chosen)
         if not using:
 
             def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,13 +125,13 @@ class WordBlocks:
                     for row in range(len(batch)):
                         yield from function(_read_block(batch.slice(row, 1), None)).to_batches()
 
-            return self._blocks.rows.mapInArrow(alone, schema)
+            return blocks.mapInArrow(alone, schema)
 
         replies = reduce(
             DataFrame.union,
             (self._replies[each.name].rows.withColumn("tally", F.lit(each.name)) for each in using),
         )
-        paired = self._blocks.rows.groupBy("block").cogroup(replies.groupBy("block"))
+        paired = blocks.groupBy("block").cogroup(replies.where(chosen).groupBy("block"))
         return paired.applyInArrow(lambda row, own: function(_read_block(row, own)), schema)
 
     def result(
@@ -144,16 +154,18 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_FREE_SHUFFLES, before)
 
 
-def _block_row(documents: pa.StructArray, words: Words) -> pa.RecordBatch:
+def _block_row(rows: pa.RecordBatch, lower_case: bool) -> pa.RecordBatch:
+    words = Words.of(pc.ascii_lower(rows["text"]) if lower_case else rows["text"])
     # Codes compress best with their bytes of equal rank side by side.
     byte_planes = words.codes.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
-    whole = np.array([0, len(documents)])
+    whole = np.array([0, len(rows)])
     return pa.record_batch(
         {
-            "documents": list_array(documents, whole),
+            "documents": list_array(rows["document"], whole),
             "sizes": list_array(np.diff(words.offsets), whole),
             "vocabulary": [zstandard.compress(b" ".join(words.vocabulary), 1)],
             "codes": [zstandard.compress(byte_planes, 1)],
+            "apart": rows["apart"][:1].cast(pa.int32()),
         }
     )
 
