@@ -7,8 +7,16 @@ from pyspark.sql import functions as F
 
 from parcelworth.functions.parsing import PLAIN_DECIMAL, WHOLE_NUMBER, is_unreadable, matches
 from parcelworth.operators.columns import column, require_columns, select_columns
+from parcelworth.sources.multiline_csv import has_multiline_fields, headers_and_records
 
-_WHOLE_FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "mode": "PERMISSIVE"}
+
+# How CSV writers spell the values of each type, narrowest type first.
+_SPELLINGS = {
+    "boolean": r"(?i:true|false)",
+    "bigint": r"[+-]?\d+",
+    "double": r"(?i:nan|[+-]?(?:inf|infinity|(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?))",
+}
 
 
 def read_csv(
@@ -25,32 +33,38 @@ def read_csv(
     Surplus fields are dropped, and missing or empty ones are null. Files whose headers disagree
     fail the read instead of being aligned by position.
 
-    Spark cannot split a file whose fields hold line breaks. Unless `multiline` says whether there
-    are any, a first pass over the lines finds out, so that other files are read by many tasks.
+    A large file is read by many tasks. That takes two more passes if fields hold line breaks, and
+    unless `multiline` says whether they do, a first pass over the lines finds out.
 
-    Line ends are detected file by file, and in a CRLF file a CRLF inside a field then reads as LF.
-    Name the `line_end` of all files to keep it.
+    In a CRLF file, a CRLF inside a field reads as LF. Name the `line_end` of all files to keep it.
     """
     if multiline is None:
-        multiline = _has_multiline_fields(spark, path)
-    rows = spark.read.csv(
-        path,
-        header=True,
-        escape='"',
-        charToEscapeQuoteEscaping='"',
-        encoding=encoding,
-        lineSep=line_end,
-        multiLine=multiline,
-        enforceSchema=False,
-        mode="PERMISSIVE",
-    )
+        multiline = has_multiline_fields(spark, path)
+    layout = {"encoding": encoding, "lineSep": line_end, "multiLine": multiline}
+    rows = spark.read.csv(path, header=True, enforceSchema=False, **layout, **_DIALECT)
+    if multiline:
+        rows = _shared_out(rows, path, encoding, keep_crlf=line_end is not None)
     return rows if columns is None else select_columns(rows, columns, source=path)
 
 
-def _has_multiline_fields(spark: SparkSession, path: str) -> bool:
-    line = F.col("value")
-    left_open = line.contains('"') & ~matches(line, f"{_WHOLE_FIELD}(?:,{_WHOLE_FIELD})*+")
-    return not spark.read.text(path).where(left_open).isEmpty()
+def _shared_out(by_whole_files: DataFrame, path: str, encoding: str, keep_crlf: bool) -> DataFrame:
+    """The same rows from many tasks per file. Files whose lines end in CR alone stay whole."""
+    headers, records = headers_and_records(by_whole_files.sparkSession, path)
+    is_utf_8 = encoding.lower() == "utf-8"
+    text = F.make_valid_utf8(F.col("record")) if is_utf_8 else F.decode("record", encoding)
+    line_ends = r"\r\z" if keep_crlf else r"\r(?=\n|\z)"
+    text = F.when(text.endswith("\r"), F.regexp_replace(text, line_ends, "")).otherwise(text)
+    names = by_whole_files.columns
+    schema = ", ".join(f"field_{position} string" for position in range(len(names)))
+    fields = F.from_csv(text, schema, {**_DIALECT, "lineSep": "\n"}).alias("fields")
+
+    spellings = F.count_distinct(F.lower(F.to_json(fields)))
+    different_headers, lone_cr = headers.agg(spellings, F.bool_or(text.contains("\r"))).first()
+    if lone_cr:
+        return by_whole_files
+    if different_headers > 1:
+        raise ValueError(f"The headers of the files in {path} disagree.")
+    return records.select(fields).select("fields.*").toDF(*names)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -84,7 +98,7 @@ def _cast_or_fail(name: str, data_type: str) -> Column:
 
 
 def column_types(rows: DataFrame) -> DataFrame:
-    """One row per text column with the narrowest type that fits every one of its values."""
+    """Per text column: how many values are plain whole or decimal numbers, and the type of all."""
     tallies = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -110,6 +124,18 @@ def column_types(rows: DataFrame) -> DataFrame:
 
 
 def with_inferred_types(rows: DataFrame) -> DataFrame:
-    """Cast text columns to the types that `column_types` finds, at the cost of one more pass."""
-    found = column_types(rows).select("column_name", "inferred_type").collect()
-    return cast_columns(rows, dict(found))
+    """Cast each text column to the narrowest type that all its values have, in one more pass.
+
+    Unlike `column_types`, this knows exponents, NaN, infinities and booleans. A column without
+    values stays text.
+    """
+
+    def narrowest(text: Column) -> Column:
+        fits = {
+            type_: matches(text, spelling) & ~is_unreadable(text, text.try_cast(type_))
+            for type_, spelling in _SPELLINGS.items()
+        }
+        return F.coalesce(*(F.when(F.bool_and(fit), type_) for type_, fit in fits.items()))
+
+    found = rows.agg(*(narrowest(column(name)) for name in rows.columns)).first()
+    return cast_columns(rows, {name: type_ or "string" for name, type_ in zip(rows.columns, found)})

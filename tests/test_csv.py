@@ -42,18 +42,30 @@ def test_ragged_latin_1_rows_are_read_by_name(spark, tmp_path):
         read_csv(spark, f"{tmp_path}/*.CSV", ["a", "price"])
 
 
-@pytest.mark.parametrize("field, is_split", [('"a, ""b"""', True), ('"a,\n""b"""', False)])
-def test_a_large_file_is_split_unless_a_field_spans_lines(
-    spark, configure, tmp_path, field, is_split
-):
+@pytest.mark.parametrize("field", ['"a, ""b"""', '"a,\n""b"""'])
+def test_a_large_file_is_split_even_if_a_field_spans_lines(spark, configure, tmp_path, field):
     configure("spark.sql.files.maxPartitionBytes", 50_000)
     many_quotes = '"' + 'x""' * 50_000 + '"'
     (tmp_path / "one.csv").write_text("a,b\n" + '1,"x"\n' * 30_000 + f"{many_quotes},{field}\n")
     rows = read_csv(spark, str(tmp_path))
-    assert (rows.rdd.getNumPartitions() > 1) == is_split
+    assert rows.selectExpr("spark_partition_id()").distinct().count() > 3
     assert rows.count() == 30_001 and rows.where("b LIKE 'a,_\"b\"'").count() == 1
 
 
+@pytest.mark.parametrize(
+    "line_end, encoding", [("\n", "utf-8"), ("\r\n", "iso-8859-1"), ("\r", "utf-8")]
+)
+def test_records_that_cross_cuts_come_back_whole(spark, configure, tmp_path, line_end, encoding):
+    configure("spark.sql.files.maxPartitionBytes", 3_000)
+    chance = random.Random(5)
+    texts = ["".join(chance.choices('",\n\nñx', k=chance.randint(1, 60))) for _ in range(300)]
+    rows = [*zip(texts, reversed(texts)), ("line\n" * 2_000, "last")]
+    with (tmp_path / "one.csv").open("w", encoding=encoding, newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("a", "b"), (), *rows, "1", "123"])
+    expected = [*rows, ("1", None), ("1", "2")]
+    assert_same_rows(read_csv(spark, str(tmp_path), encoding=encoding), expected)
+
+
 def test_a_named_line_end_keeps_those_inside_fields(spark, tmp_path):
     (tmp_path / "one.csv").write_bytes(b'a,b\r\n1,"x\r\ny"\r\n')
     assert read_csv(spark, str(tmp_path)).collect() == [("1", "x\ny")]
@@ -65,6 +77,9 @@ def test_files_with_reordered_headers_are_not_mixed(spark, tmp_path):
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
     with pytest.raises((PySparkException, Py4JJavaError), match="header"):
         read_csv(spark, str(tmp_path)).collect()
+    (tmp_path / "two.csv").write_text('b,a\n2,"two\nlines"\n')
+    with pytest.raises(ValueError, match="header"):
+        read_csv(spark, str(tmp_path))
 
 
 def test_one_late_value_widens_a_type(spark, tmp_path):
@@ -74,6 +89,23 @@ def test_one_late_value_widens_a_type(spark, tmp_path):
     assert typed.where("a < 0").collect() == [(-2, 2.5, "12A", None)]
 
 
+@pytest.mark.parametrize("table, name", [("fairfax_address_points", "x"), ("nyc_tax_lots", "bbl")])
+def test_exported_doubles_are_inferred_as_doubles(spark, small, tmp_path, table, name):
+    rows = spark.read.parquet(f"{small.path}/{table}.parquet")
+    write_csv(rows, str(tmp_path / "export"))
+    typed = with_inferred_types(read_csv(spark, str(tmp_path / "export"))).select(name)
+    assert typed.dtypes == [(name, "double")]
+    assert_same_rows(typed, rows.select(name), tolerance=0)
+
+
+def test_special_numbers_and_booleans_are_inferred(spark, tmp_path):
+    lines = ["a,b,c,d,e", "NaN,true,9223372036854775807,1,1", f"-Infinity,FALSE,+1,{'9' * 19},1d"]
+    (tmp_path / "one.csv").write_text("\n".join([*lines, ".5e-3,,,,"]))
+    typed = with_inferred_types(read_csv(spark, str(tmp_path)))
+    assert list(dict(typed.dtypes).values()) == ["double", "boolean", "bigint", "double", "string"]
+    assert typed.where("NOT b").collect() == [(float("-inf"), False, 1, 1e19, "1d")]
+
+
 @pytest.mark.parametrize("ansi", [True, False])
 def test_text_that_does_not_fit_its_type_is_named(spark, configure, ansi):
     configure("spark.sql.ansi.enabled", ansi)
