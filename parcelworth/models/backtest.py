@@ -1,8 +1,10 @@
 """Rolling backtests: how far off would each recent month's valuations have been?"""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from parcelworth.operators.folds import (
 )
 from parcelworth.operators.unions import stack
 from parcelworth.session import run_together
-from parcelworth.sources.storage import materialize
+from parcelworth.sources.storage import store
 from parcelworth.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -42,8 +44,12 @@ class FoldedSales:
     folds: RollingFolds
     latest: Column
     set_sizes: Sequence[Row]
-    encoder: CategoryEncoder
-    binning: Binning
+    binnings: Mapping[int, Binning]
+
+    @property
+    def encoder(self) -> CategoryEncoder:
+        """The newest fold's levels, which include those of every other fold."""
+        return CategoryEncoder(self.spec, self.binnings[NEWEST_FOLD].levels)
 
     @property
     def usable_folds(self) -> list[int]:
@@ -55,7 +61,8 @@ class FoldedSales:
         """A fold's training task. Its validation set decides the stop, or else its test set."""
         sets = self.folds.sets(fold, column(self.spec.date), self.latest)
         folder = model_dir and model_folder(model_dir, fold)
-        return Fit(settings, sets[TRAIN], sets.get(VALIDATION, sets[TEST]), folder)
+        evaluate = sets.get(VALIDATION, sets[TEST])
+        return Fit(settings, self.binnings[fold], sets[TRAIN], evaluate, folder)
 
     def summary(self) -> DataFrame:
         schema = "fold int, dataset string, row_count bigint, first_date date, last_date date"
@@ -69,28 +76,30 @@ def model_folder(model_dir: str, fold: int) -> str:
 def fold_sales(
     sales: DataFrame, spec: FeatureSpec, folds: RollingFolds, settings: BoostingSettings
 ) -> FoldedSales:
-    """Do the work that all folds share.
+    """Store the sales, and find each fold's cuts and levels.
 
-    Numeric cuts come from the newest fold's training rows, which include every other fold's.
-    Levels come from all rows, unless the folds have a validation month. Then they come from those
-    training rows too, and the earliest sale's level is dropped. That equals encoding each fold by
-    its own training rows: all start with that sale, and none can split on a level it lacks.
+    Folds with a validation month take both from their own training rows, so that nothing about a
+    later sale reaches their models; the earliest sale's level is dropped. Other folds share the
+    levels of all rows and the cuts of the newest fold's training rows.
     """
     spec.check(sales)
     # Every later step reads these rows, so it pays to even out their partitions once.
-    sales = materialize(sales.hint("rebalance"))
-    latest = latest_date(sales, spec.date)
-    training = sales.where(folds.sets(NEWEST_FOLD, column(spec.date), latest)[TRAIN])
-    level_rows, level_spec = sales, spec
+    sales = store(sales.hint("rebalance"), "sales")
+    latest, numbers = latest_date(sales, spec.date), range(1, folds.count + 1)
+    training = [
+        sales.where(folds.sets(fold, column(spec.date), latest)[TRAIN])
+        for fold in (numbers if folds.validation_months else [NEWEST_FOLD])
+    ]
+    level_rows, level_spec = [sales], spec
     if folds.validation_months:
         by_date = map(quoted, (spec.date, *spec.categoricals))
         level_rows, level_spec = training, replace(spec, row_order=by_date)
 
-    set_sizes, encoder, cuts = run_together(
+    set_sizes, *found = run_together(
         sales.sparkSession,
         lambda: sorted(folds.summary(sales, spec.date, latest).collect()),
-        lambda: CategoryEncoder.fit(level_rows, level_spec, settings.max_levels, pool_rare=True),
-        lambda: find_cuts(training, spec, settings.max_bins),
+        *(partial(find_cuts, rows, spec, settings.max_bins) for rows in training),
+        *(partial(CategoryEncoder.fit, rows, level_spec) for rows in level_rows),
     )
     for dataset in set_sizes:
         log.log(
@@ -98,8 +107,9 @@ def fold_sales(
             "Fold %d has a %s set of %d rows, dated %s to %s",
             *dataset,
         )
-    binning = Binning(cuts, encoder.levels)
-    return FoldedSales(sales, spec, folds, latest, set_sizes, encoder, binning)
+    cuts, encoders = found[: len(training)], found[len(training) :]
+    binnings = [Binning(own, encoder.levels) for own, encoder in zip(cuts, encoders)]
+    return FoldedSales(sales, spec, folds, latest, set_sizes, dict(zip(numbers, cycle(binnings))))
 
 
 @dataclass(frozen=True)
@@ -134,6 +144,17 @@ class Backtest:
         rows = drop_columns(self.dated_for_nowcast(self.data.sales), [self.data.spec.price])
         return rows.withColumn("nowcast_prediction", self.newest_prediction())
 
+    def fold_models(self) -> DataFrame:
+        """One row per fold: its training rows, best round and error, trees and greatest depth."""
+        folds = [
+            (fold, each.train_rows, each.best_round, min(each.eval_mapes), each.rounds, each.depth)
+            for fold, each in self.models.items()
+        ]
+        schema = (
+            "fold int, train_rows bigint, best_round int, best_mape double, rounds int, deepest int"
+        )
+        return small_table(self.data.sales.sparkSession, folds, schema)
+
     def learning_curves(self) -> DataFrame:
         """Per fold and dataset, `train` or `eval`, the MAPE at each reported round."""
         curves = [
@@ -164,11 +185,21 @@ def run_backtest(
     settings: BoostingSettings = FULL_SIZE,
     folds: RollingFolds = NINE_MONTHS,
     model_dir: str | None = None,
+    each_fold: Callable[[Backtest], None] | None = None,
 ) -> Backtest:
     """Train one model per fold on any table of sales that `spec` describes.
 
-    With `model_dir`, the models are saved there, and a stopped run resumes from them.
+    With `model_dir`, the models are saved there, and a stopped run resumes from them. As soon as
+    a fold is finished, `each_fold` is given a backtest of that fold alone.
     """
     data = fold_sales(sales, spec, folds, settings)
-    fits = {fold: data.fit(fold, settings, model_dir) for fold in data.usable_folds}
-    return Backtest(data, train_models(data.sales, spec, data.binning, fits))
+
+    def hand_over(fold: int, model: ValuationModel) -> None:
+        if each_fold:
+            each_fold(Backtest(data, {fold: model}))
+
+    fits = {
+        fold: replace(data.fit(fold, settings, model_dir), when_finished=partial(hand_over, fold))
+        for fold in data.usable_folds
+    }
+    return Backtest(data, train_models(data.sales, spec, fits))

@@ -10,12 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from parcelworth.models.settings import MOST_BINS
 from parcelworth.operators.columns import one_row_each
 from parcelworth.operators.features import FeatureSpec
-from parcelworth.operators.ranking import running_totals
+from parcelworth.operators.value_grids import GRID_CELLS, count_on_grids
 
 
 @dataclass(frozen=True)
@@ -38,7 +36,7 @@ class Binning:
 
     def apply(self, columns: Sequence[pa.Array]) -> np.ndarray:
         """The bins of a batch, with one line per predictor and one entry per row."""
-        bins = np.empty((len(columns), len(columns[0])), np.uint16)
+        bins = np.empty((len(columns), len(columns[0])), np.uint32)
         for position, cuts in enumerate(self.cuts.values()):
             values = columns[position].to_numpy(zero_copy_only=False)
             cuts_passed = np.searchsorted(cuts, values, "right")
@@ -52,36 +50,28 @@ class Binning:
 def find_cuts(rows: DataFrame, spec: FeatureSpec, max_bins: int) -> dict[str, list[float]]:
     """Cut each numeric predictor between all its values, or into `max_bins` equally filled bins.
 
-    The ranks are exact. A sketch would be cheaper, but its cuts, and with them the model, would
-    depend on how the rows happen to be partitioned.
+    All rows are counted, on a grid much finer than the bins. A quantile sketch would not do: its
+    cuts, and with them the model, would depend on how the rows happen to be partitioned.
     """
-    values = spec.numeric_values()
-    cuts = {name: [] for name in values}
-    if not values:
-        return cuts
-    counts = (
-        rows.select(one_row_each(values, "predictor", "value"))
-        .where(F.col("value").isNotNull())
-        .groupBy("predictor", "value")
-        .agg(F.count("*").alias("rows"), F.lit(1).alias("values"))
-    )
-    ranked = running_totals(counts, ["predictor"], "value", ["rows", "values"])
-    # A value starts a bin if one of the quantiles falls on its rows.
-    holds_quantile = F.expr(
-        f"(rows_before - 1) * {max_bins} DIV rows_total"
-        f" < (rows_before + rows - 1) * {max_bins} DIV rows_total"
-    )
-    starts_bin = (F.col("rows_before") > 0) & ((F.col("values_total") <= max_bins) | holds_quantile)
-    for name, value in sorted(ranked.where(starts_bin).select("predictor", "value").collect()):
-        cuts[name].append(value)
-    return cuts
-
-
-def cuts_between_all_values(rows: DataFrame, spec: FeatureSpec) -> dict[str, list[float]] | None:
-    """Cuts that give every distinct value its own bin, or None if there are too many for that."""
+    grids = count_on_grids(rows, spec.numeric_values(), max(GRID_CELLS, 2 * max_bins))
+    return {name: _equal_cuts(*grid, max_bins).tolist() for name, grid in grids.items()}
+
+
+def _equal_cuts(values: np.ndarray, counts: np.ndarray, max_bins: int) -> np.ndarray:
+    if len(values) <= max_bins:
+        return values[1:]
+    # A cell starts a bin if one of the quantiles falls on its rows.
+    quantiles = -(-np.arange(1, max_bins) * counts.sum() // max_bins)
+    cells = np.unique(np.searchsorted(np.cumsum(counts), quantiles, "right"))
+    return values[cells[cells > 0]]
+
+
+def cuts_between_all_values(rows: DataFrame, spec: FeatureSpec) -> dict[str, list[float]]:
+    """Cuts that give every distinct value its own bin. Like levels, they are part of the model."""
     values = spec.numeric_values()
     distinct = rows.select(one_row_each(values, "predictor", "value")).dropna().distinct()
-    found = sorted(distinct.limit(MOST_BINS + 1).collect())
-    if len(found) > MOST_BINS:
-        return None
-    return {name: [row.value for row in found if row.predictor == name][1:] for name in values}
+    found = distinct.toArrow().sort_by("value")
+    return {
+        name: found.filter(pc.field("predictor") == name)["value"][1:].to_pylist()
+        for name in values
+    }

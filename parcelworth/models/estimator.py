@@ -46,9 +46,9 @@ class TweedieTreesRegressor(Estimator, HasPredictionCol, HasValidationIndicatorC
             held_out = column(self.getValidationIndicatorCol()).eqNullSafe(True)
         rows = materialize(dataset)
         training = rows.where(~held_out)
-        encoder = CategoryEncoder.fit(training, spec, settings.max_levels, pool_rare=True)
+        encoder = CategoryEncoder.fit(training, spec)
         binning = Binning(find_cuts(training, spec, settings.max_bins), encoder.levels)
-        models = train_models(rows, spec, binning, {self.uid: Fit(settings, ~held_out, held_out)})
+        models = train_models(rows, spec, {self.uid: Fit(settings, binning, ~held_out, held_out)})
         if not models:
             raise ValueError("There are no rows to train on.")
         return TweedieTreesModel(models[self.uid], self.getPredictionCol())

@@ -26,47 +26,14 @@ def best_first_splits(rows: DataFrame, spec: FeatureSpec, settings: BoostingSett
 def boost_exactly(rows: DataFrame, spec: FeatureSpec, settings: BoostingSettings) -> DataFrame:
     """Add `predictions` from trees trained on all rows, in which any value may be a threshold.
 
-    Where the numeric predictors have few enough values, each gets a bin of its own and the usual
-    training is exact. Otherwise the values stay in DataFrames, which is slower but has no limit.
+    Every distinct value of a numeric predictor gets a bin of its own, which makes training exact.
     """
     rows = materialize(rows)
-    cuts = cuts_between_all_values(rows, spec)
-    if cuts is None:
-        return boost_without_bins(rows, spec, settings)
-    models = train_models(rows, spec, Binning(cuts, {}), {0: Fit(settings, train=F.lit(True))})
+    fit = Fit(settings, Binning(cuts_between_all_values(rows, spec), {}), train=F.lit(True))
+    models = train_models(rows, spec, {0: fit})
     return rows.withColumn("predictions", predict_by_key(models, F.lit(0)))
 
 
-def boost_without_bins(rows: DataFrame, spec: FeatureSpec, settings: BoostingSettings) -> DataFrame:
-    """As `boost_exactly`, for predictors with any number of distinct values."""
-    rows, unit = _start_at_mean(rows, spec, settings)
-    for _ in range(settings.max_rounds):
-        rows = _at_root(rows, spec, settings, unit)
-        for _ in range(settings.max_depth):
-            rows = _one_level_down(rows, spec, _best_splits(rows, spec, settings, unit))
-        step = -settings.learning_rate * F.sum("gradient") / (F.sum("hessian") + settings.l2 / unit)
-        factors = _by_node(dict(rows.groupBy("node").agg(F.exp(step)).collect()), 1.0)
-        rows = rows.withColumn("predictions", F.col("predictions") * factors)
-        rows = materialize(rows.drop("node", "gradient", "hessian"))
-    return rows
-
-
-def _one_level_down(rows: DataFrame, spec: FeatureSpec, splits: DataFrame) -> DataFrame:
-    """Move the rows of node n to 2n or 2n + 1 by its best split. Without one, all go to 2n."""
-    values = spec.numeric_values()
-    preference = [F.desc("gain"), F.array_position(F.lit(list(values)), F.col("predictor"))]
-    goes_right = {
-        split.node: F.nvl(values[split.predictor] >= split.threshold, F.lit(not split.missing_left))
-        for split in top_per_group(splits, ["node"], preference, 1).collect()
-    }
-    return rows.withColumn("node", 2 * F.col("node") + _by_node(goes_right, False).cast("int"))
-
-
-def _by_node(values: dict[int, Column | float], otherwise: bool | float) -> Column:
-    choices = [F.when(F.col("node") == node, value) for node, value in values.items()]
-    return F.coalesce(*choices, F.lit(otherwise))
-
-
 def _start_at_mean(
     rows: DataFrame, spec: FeatureSpec, settings: BoostingSettings
 ) -> tuple[DataFrame, float]:

@@ -1,10 +1,11 @@
 """What the tasks of a training pass do: `tally` before the shuffle and `search` after it.
 
-A histogram has one line per leaf and one cell per bin of every predictor. Rows and histograms pass
-between Spark and NumPy as packed arrays, a few thousand values to a field.
+A histogram has one line per leaf and one cell per bin of every predictor. Only its filled cells
+leave a task. Rows and cells pass between Spark and NumPy as packed arrays.
 """
 
 import gc
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -20,6 +21,10 @@ from parcelworth.models.trees import add_trees, is_leaf, route
 # A row's role for one model is a sum of these. It may both train the model and evaluate it.
 TRAINS, EVALUATES = 1, 2
 
+# A predictor with more bins, such as a street name, fills few of its cells in any one leaf. Tasks
+# list those cells instead of setting room aside for all. The sums are the same either way.
+DENSE_BINS = 1_024
+
 _LEAF_RANGE = {"model": pa.int32(), "first_leaf": pa.int32(), "leaf_count": pa.int32()}
 _ERRORS = {"train_error": pa.float64(), "eval_error": pa.float64()}
 _FILLED_CELLS = {"cells": pa.binary(), "sums": pa.binary()}
@@ -31,11 +36,18 @@ FOUND = pa.schema({**_LEAF_RANGE, **_ERRORS, "splits": pa.binary()})
 
 @dataclass(frozen=True)
 class Learner:
-    """What stays the same for one model through all passes. `unit` is its `gradient_unit`."""
+    """What stays the same for one model through all passes.
+
+    `unit` is its `gradient_unit`. `offsets` and `numeric_count` describe its binning, and `lines`
+    says where a block holds the bins of that binning.
+    """
 
     base_margin: float
     unit: float
     settings: BoostingSettings
+    offsets: np.ndarray
+    numeric_count: int
+    lines: slice
 
 
 class Step(NamedTuple):
@@ -51,7 +63,7 @@ class Step(NamedTuple):
 
 @dataclass(frozen=True)
 class Block:
-    """A batch of rows. `bins` has one line per predictor, `roles` and `margins` one per model."""
+    """Some rows. `bins` has a line per binning and predictor, `roles` and `margins` per model."""
 
     bins: np.ndarray
     prices: np.ndarray
@@ -67,18 +79,23 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
         for packed in batch.to_pylist():
             prices = np.frombuffer(packed["prices"], np.float64)
             yield Block(
-                bins=np.frombuffer(packed["bins"], np.uint16).reshape(-1, len(prices)),
+                bins=np.frombuffer(packed["bins"], np.uint32).reshape(-1, len(prices)),
                 prices=prices,
                 roles=np.frombuffer(packed["roles"], np.uint8).reshape(-1, len(prices)),
                 margins=np.frombuffer(packed["margins"], np.float64).reshape(-1, len(prices)),
             )
 
 
+def dense_bins(offsets: np.ndarray) -> np.ndarray:
+    """The positions, among all bins, of those that every leaf has room for."""
+    sizes = np.diff(offsets)
+    return np.flatnonzero(np.repeat(sizes <= DENSE_BINS, sizes))
+
+
 def tally(
     batches: Iterator[pa.RecordBatch],
     steps: Mapping[int, Step],
     learners: Sequence[Learner],
-    offsets: np.ndarray,
     searchers: int,
 ) -> Iterator[pa.RecordBatch]:
     """Sum a task's `BLOCKS` into histograms, and cut those into `PARTS` for the search tasks."""
@@ -86,87 +103,119 @@ def tally(
     # would take as long as a short task itself.
     if not gc.get_freeze_count():
         gc.freeze()
-    tallies = [_Tally(model, step, learners[model], offsets[-1]) for model, step in steps.items()]
+    tallies = [_Tally(model, step, learners[model]) for model, step in steps.items()]
     for block in blocks(batches):
-        positions = block.bins + offsets[:-1, None]
         for of_model in tallies:
-            of_model.add(block, positions)
+            of_model.add(block)
     for of_model in tallies:
         yield pa.RecordBatch.from_pylist(list(of_model.parts(searchers)), PARTS)
 
 
+class _CellSums:
+    """Sums by cell, in room proportional to the cells that are filled."""
+
+    def __init__(self):
+        self._lists, self._merged, self._waiting = [], 0, 0
+
+    def add(self, cells: np.ndarray, sums: np.ndarray) -> None:
+        self._lists.append((cells, sums))
+        self._waiting += len(cells)
+        if self._waiting > max(self._merged, 1 << 20):
+            self._lists = [self.totals()]
+            self._merged, self._waiting = len(self._lists[0][0]), 0
+
+    def totals(self) -> tuple[np.ndarray, np.ndarray]:
+        """The filled cells in ascending order, and their sums."""
+        cells, sums = map(np.concatenate, zip(*self._lists))
+        if (cells[1:] > cells[:-1]).all():
+            return cells, sums
+        order = np.argsort(cells, kind="stable")
+        cells = cells.take(order)
+        starts = np.flatnonzero(np.diff(cells, prepend=-1))
+        return cells.take(starts), np.add.reduceat(sums.take(order), starts)
+
+
 class _Tally:
     """One task's histograms and sums of errors for one model."""
 
-    def __init__(self, model: int, step: Step, learner: Learner, bin_count: int):
+    def __init__(self, model: int, step: Step, learner: Learner):
         self.model, self.step, self.learner = model, step, learner
-        # For each tree and each of its leaves, the first cell of that leaf's line.
-        self.line_starts, leaf_count = [], 0
+        # For each tree and each of its leaves, the number of that leaf's line.
+        self.lines, leaf_count = [], 0
         for tree, wants_splits in step.growing:
             leaves_so_far = leaf_count + np.cumsum(is_leaf(tree) & wants_splits)
-            self.line_starts.append((leaves_so_far - 1) * bin_count)
+            self.lines.append(leaves_so_far - 1)
             leaf_count = leaves_so_far[-1]
-        self.histograms = np.zeros((leaf_count, bin_count), np.complex128)
+        self.dense_bins = dense_bins(learner.offsets)
+        self.dense_offsets = np.searchsorted(self.dense_bins, learner.offsets)
+        self.dense = np.zeros((leaf_count, len(self.dense_bins)), np.complex128)
+        self.listed = _CellSums()
         self.errors = np.zeros(len(_ERRORS))
 
-    def add(self, block: Block, positions: np.ndarray) -> None:
-        margins = add_trees(block.margins[self.model], self.step.new_trees, block.bins)
+    def add(self, block: Block) -> None:
+        bins, prices = block.bins[self.learner.lines], block.prices
+        margins = add_trees(block.margins[self.model], self.step.new_trees, bins)
         trains, evaluates = (block.roles[self.model] & role > 0 for role in (TRAINS, EVALUATES))
-        errors = np.abs(block.prices - np.exp(margins)) / block.prices
+        errors = np.abs(prices - np.exp(margins)) / prices
         self.errors += errors[trains].sum(), errors[evaluates].sum()
 
-        cells, power = self.histograms.ravel(), self.learner.settings.variance_power
-        for (tree, wants_splits), line_starts in zip(self.step.growing, self.line_starts):
-            leaves = route(tree, block.bins)
+        bins, prices, margins = bins.compress(trains, axis=1), prices[trains], margins[trains]
+        power = self.learner.settings.variance_power
+        for (tree, wants_splits), lines in zip(self.step.growing, self.lines):
+            leaves = route(tree, bins)
             if wants_splits:
-                amounts = gradients(block.prices, margins, power, self.learner.unit) * trains
-                starts = line_starts.take(leaves)
-                for of_predictor in positions:
-                    np.add.at(cells, starts + of_predictor, amounts)
+                amounts = gradients(prices, margins, power, self.learner.unit)
+                self._add_amounts(lines.take(leaves), bins, amounts)
             # Younger trees count on this one as far as it has grown.
             margins = margins + tree["value"].take(leaves)
 
+    def _add_amounts(self, lines: np.ndarray, bins: np.ndarray, amounts: np.ndarray) -> None:
+        offsets, dense_starts = self.learner.offsets, lines * self.dense.shape[1]
+        for of_predictor, offset, (start, end) in zip(bins, offsets, pairwise(self.dense_offsets)):
+            if end > start:
+                np.add.at(self.dense.ravel()[start:], dense_starts + of_predictor, amounts)
+            else:
+                self.listed.add(lines * offsets[-1] + offset + of_predictor, amounts)
+
     def parts(self, searchers: int) -> Iterator[dict]:
         """The filled cells, cut into one range of leaves per search task."""
-        leaf_count = len(self.histograms)
+        leaf_count, bin_count = len(self.dense), self.learner.offsets[-1]
+        filled = np.flatnonzero(self.dense.imag > 0)
+        lines, columns = np.divmod(filled, max(self.dense.shape[1], 1))
+        self.listed.add(lines * bin_count + self.dense_bins.take(columns), self.dense.take(filled))
+        cells, sums = self.listed.totals()
+
         part_count = max(1, min(searchers, leaf_count))
         bounds = [leaf_count * part // part_count for part in range(part_count + 1)]
         for part, (first, end) in enumerate(pairwise(bounds)):
-            histograms = self.histograms[first:end]
-            cells = np.flatnonzero(histograms.imag > 0)
+            own = slice(*np.searchsorted(cells, [first * bin_count, end * bin_count]))
             yield {
                 "task": (self.model + part) % searchers,
                 **dict(zip(_LEAF_RANGE, (self.model, first, end - first))),
                 **dict(zip(_ERRORS, self.errors * (part == 0))),
-                "cells": cells.astype(np.uint32).tobytes(),
-                "sums": histograms.take(cells).tobytes(),
+                "cells": (cells[own] - first * bin_count).tobytes(),
+                "sums": sums[own].tobytes(),
             }
 
 
 def search(
-    batches: Iterator[pa.RecordBatch],
-    learners: Sequence[Learner],
-    offsets: np.ndarray,
-    numeric_count: int,
+    batches: Iterator[pa.RecordBatch], learners: Sequence[Learner]
 ) -> Iterator[pa.RecordBatch]:
     """Merge all tasks' `PARTS` for some ranges of leaves, and give their best splits as `FOUND`."""
-    merged = {}
+    merged = defaultdict(lambda: (_CellSums(), np.zeros(len(_ERRORS))))
     for batch in batches:
         for part in batch.to_pylist():
-            leaves = tuple(part[name] for name in _LEAF_RANGE)
-            if leaves not in merged:
-                empty = np.zeros((part["leaf_count"], offsets[-1]), np.complex128)
-                merged[leaves] = empty, np.zeros(len(_ERRORS))
-            histograms, errors = merged[leaves]
-            cells = np.frombuffer(part["cells"], np.uint32)
-            np.add.at(histograms.ravel(), cells, np.frombuffer(part["sums"], np.complex128))
+            cell_sums, errors = merged[tuple(part[name] for name in _LEAF_RANGE)]
+            cells = np.frombuffer(part["cells"], np.int64)
+            cell_sums.add(cells, np.frombuffer(part["sums"], np.complex128))
             errors += [part[name] for name in _ERRORS]
 
     found = []
-    for (model, first_leaf, leaf_count), (histograms, errors) in merged.items():
+    for (model, first_leaf, leaf_count), (cell_sums, errors) in merged.items():
         learner, splits = learners[model], b""
         if leaf_count:
-            best = best_splits(histograms, offsets, numeric_count, learner.unit, learner.settings)
+            layout = learner.offsets, learner.numeric_count
+            best = best_splits(*cell_sums.totals(), *layout, learner.unit, learner.settings)
             splits = best.tobytes()
         found.append(dict(zip(FOUND.names, (model, first_leaf, leaf_count, *errors, splits))))
     yield pa.RecordBatch.from_pylist(found, FOUND)

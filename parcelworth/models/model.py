@@ -6,6 +6,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +15,8 @@ from parcelworth.models.settings import BoostingSettings
 from parcelworth.models.trees import add_trees, is_leaf
 from parcelworth.operators.features import FeatureSpec
 
-# Room for the largest full-size model: 10,000 trees of 2,047 nodes at 28 bytes each.
-BROADCAST_BYTES = 600 * 10**6
+# Room for the largest full-size model: 10,000 trees of 2,047 nodes at 32 bytes each.
+BROADCAST_BYTES = 660 * 10**6
 
 
 @dataclass
@@ -41,6 +42,11 @@ class ValuationModel:
     def rounds(self) -> int:
         return len(self.trees)
 
+    @property
+    def depth(self) -> int:
+        """The most splits between a root and a leaf."""
+        return max(int(tree["depth"].max()) for tree in self.trees)
+
     @property
     def best_round(self) -> int:
         """The smallest number of trees that gave the lowest evaluation error."""
@@ -55,6 +61,10 @@ class ValuationModel:
     def scoring_trees(self) -> list[np.ndarray]:
         return self.trees[: self.best_round] if self.settings.use_best_round else self.trees
 
+    @property
+    def scoring_bytes(self) -> int:
+        return sum(tree.nbytes for tree in self.scoring_trees)
+
     @property
     def train_mape(self) -> float:
         """The training rows' error with the trees that score."""
@@ -85,27 +95,32 @@ class ValuationModel:
 
 def broadcast_groups(models: Mapping[int, ValuationModel]) -> list[dict[int, ValuationModel]]:
     """The models in at least one group, each small enough for a task to hold all its trees."""
-    sizes = [sum(tree.nbytes for tree in model.scoring_trees) for model in models.values()]
+    sizes = [model.scoring_bytes for model in models.values()]
     if sum(sizes) <= BROADCAST_BYTES:
         return [dict(models)]
     return [dict(group) for group in batched(models.items(), max(1, BROADCAST_BYTES // max(sizes)))]
 
 
+def broadcast_trees(models: Mapping[int, ValuationModel]) -> Broadcast[dict[int, list[np.ndarray]]]:
+    """The models' scoring trees for the executors. More than `BROADCAST_BYTES` are refused."""
+    if (size := sum(model.scoring_bytes for model in models.values())) > BROADCAST_BYTES:
+        raise ValueError(f"Trees of {size} bytes are too large to broadcast. Lower max_depth.")
+    trees = {number: model.scoring_trees for number, model in models.items()}
+    return SparkSession.active().sparkContext.broadcast(trees)
+
+
 def predict_by_key(
     models: Mapping[int, ValuationModel], key: Column, as_of: Column | None = None
 ) -> Column:
     """Score each row with the model that its `key` names. The models share their predictors.
 
-    Only the predictors pass through Python. The trees are broadcast; their size is bounded by the
-    models' settings and does not grow with the data.
+    Only the predictors pass through Python.
     """
     if not models:
         return F.lit(None).cast("double")
     spec = next(iter(models.values())).spec
     starts = {number: (model.binning, model.mean_price) for number, model in models.items()}
-    trees = SparkSession.active().sparkContext.broadcast(
-        {number: model.scoring_trees for number, model in models.items()}
-    )
+    trees = broadcast_trees(models)
 
     @F.arrow_udf("double")
     def predicted_price(keys: pa.Array, *predictors: pa.Array) -> pa.Array:

@@ -17,12 +17,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from parcelworth.models import histograms
-from parcelworth.models.binning import Binning
 from parcelworth.models.histograms import Block, Learner, Step
-from parcelworth.models.splits import SPLIT
+from parcelworth.models.model import ValuationModel
+from parcelworth.models.splits import SPLIT, gradient_unit
 from parcelworth.models.trees import add_trees
 from parcelworth.operators.columns import column
-from parcelworth.operators.features import FeatureSpec
 from parcelworth.sources.storage import ScratchTable
 
 # Every task sends a whole set of histograms, so tasks are few and large: at most one per core,
@@ -44,34 +43,32 @@ class Findings:
 class TrainingRows:
     """Binned rows cached across the cluster and shared by several models. Close it after use.
 
-    `roles` and `learners` have one entry per model, and a model is known by its position there.
+    `roles` has one entry per model, and a model is known by its position. The models have the same
+    predictors, and rows are binned once for each different binning among them.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        spec: FeatureSpec,
-        binning: Binning,
-        roles: Sequence[Column],
-        learners: Sequence[Learner],
-        row_count: int,
-    ):
+    def __init__(self, rows: DataFrame, models: Sequence[ValuationModel], roles: Sequence[Column]):
+        spec, row_count = models[0].spec, max(each.train_rows + each.eval_rows for each in models)
+        binnings = []
+        for model in models:
+            if model.binning not in binnings:
+                binnings.append(model.binning)
         self._context = rows.sparkSession.sparkContext
         self._tasks = _task_count(row_count, len(roles), self._context.defaultParallelism)
-        self._offsets, self._numeric_count = binning.offsets, len(binning.cuts)
-        self._learners = learners
+        self._learners = [_learner(model, binnings.index(model.binning)) for model in models]
         self.margin_period = _margin_period(row_count * len(roles) / self._tasks)
         self._stored: ScratchTable | None = None
 
         predictors = [*spec.numeric_values().values(), *spec.category_values().values()]
         inputs = [column(spec.price).cast("double"), *roles, *predictors]
         first_predictor = 1 + len(roles)
-        base_margins = [learner.base_margin for learner in learners]
+        base_margins = [learner.base_margin for learner in self._learners]
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
+                values = batch.columns[first_predictor:]
                 yield Block(
-                    bins=binning.apply(batch.columns[first_predictor:]),
+                    bins=np.concatenate([binning.apply(values) for binning in binnings]),
                     prices=batch[0].to_numpy(),
                     roles=np.array(batch.columns[1:first_predictor], np.uint8),
                     margins=np.repeat(base_margins, len(batch)),
@@ -87,17 +84,16 @@ class TrainingRows:
 
     def run_pass(self, steps: Mapping[int, Step]) -> dict[int, Findings]:
         """Carry out one step for each of some models."""
-        learners, offsets, numeric_count = self._learners, self._offsets, self._numeric_count
-        searchers = min(self._tasks, _MOST_SEARCH_TASKS)
+        learners, searchers = self._learners, min(self._tasks, _MOST_SEARCH_TASKS)
         # A step holds a few dozen trees at most.
         trees = self._context.broadcast({model: tuple(step) for model, step in steps.items()})
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             received = {model: Step(*step) for model, step in trees.value.items()}
-            return histograms.tally(batches, received, learners, offsets, searchers)
+            return histograms.tally(batches, received, learners, searchers)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return histograms.search(batches, learners, offsets, numeric_count)
+            return histograms.search(batches, learners)
 
         found = (
             self._blocks.mapInArrow(tally, from_arrow_schema(histograms.PARTS))
@@ -134,6 +130,18 @@ class TrainingRows:
             self._stored.discard()
 
 
+def _learner(model: ValuationModel, binning_no: int) -> Learner:
+    binning, width = model.binning, len(model.spec.predictors)
+    return Learner(
+        np.log(model.mean_price),
+        gradient_unit(model.train_rows, model.mean_price, model.settings.variance_power),
+        model.settings,
+        binning.offsets,
+        numeric_count=len(binning.cuts),
+        lines=slice(binning_no * width, (binning_no + 1) * width),
+    )
+
+
 def _task_count(row_count: int, model_count: int, cores: int) -> int:
     worth_starting = math.ceil(row_count * model_count / _LEAST_ROWS_PER_TASK)
     return max(2, min(cores, worth_starting), math.ceil(row_count / _MOST_ROWS_PER_TASK))

@@ -1,9 +1,6 @@
 """How boosted trees are grown and when training stops."""
 
-from dataclasses import dataclass
-
-# Bins are 16-bit numbers, and two of those are reserved.
-MOST_BINS = 65_534
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -20,7 +17,6 @@ class BoostingSettings:
         l2: Penalty added to each leaf's sum of hessians.
         min_child_weight: Least sum of hessians on either side of a split.
         max_bins: A numeric predictor with more distinct values is cut at this many quantiles.
-        max_levels: A categorical's levels beyond this many most frequent ones are pooled.
         pipelines: With 0, trees grow strictly one after the other, at `max_depth` passes over the
             rows each. A pipeline grows trees at staggered depths and finishes one per pass.
             Several pipelines overlap their passes in time, which suits small learning rates.
@@ -36,7 +32,6 @@ class BoostingSettings:
     l2: float = 1.0
     min_child_weight: float = 1.0
     max_bins: int = 256
-    max_levels: int = 999
     pipelines: int = 1
     use_best_round: bool = False
 
@@ -49,8 +44,7 @@ class BoostingSettings:
             "report_period must be positive": self.report_period > 0,
             "variance_power must lie between 1 and 2": 1 < self.variance_power < 2,
             "l2 and min_child_weight cannot be negative": min(self.l2, self.min_child_weight) >= 0,
-            f"max_bins must be from 2 to {MOST_BINS}": 2 <= self.max_bins <= MOST_BINS,
-            f"max_levels must be from 1 to {MOST_BINS}": 1 <= self.max_levels <= MOST_BINS,
+            "max_bins must be at least 2": self.max_bins >= 2,
             "pipelines must be from 0 to 1 / rate": 0 <= self.pipelines * self.learning_rate <= 1,
         }
         if broken := [rule for rule, holds in rules.items() if not holds]:
@@ -59,5 +53,10 @@ class BoostingSettings:
 
 FULL_SIZE = BoostingSettings()
 
-# A small model for reports and trial runs, which needs a few dozen passes instead of hundreds.
+# On modest inputs a pass leaves most cores idle, so several run at a time. Where a single pass
+# fills the cluster, plain `FULL_SIZE` is faster.
+FULL_SIZE_OVERLAPPED = replace(FULL_SIZE, pipelines=6)
+
+# A small model for trial runs, which needs a few dozen passes instead of hundreds. No job uses it
+# unless asked to.
 QUICK = BoostingSettings(max_depth=5, learning_rate=0.3, max_rounds=16, patience=4, report_period=5)

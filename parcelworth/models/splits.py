@@ -17,8 +17,8 @@ SPLIT = np.dtype(
         ("left", np.complex128),
         ("gain", np.float64),
         ("feature", np.int16),
-        ("low", np.uint16),
-        ("width", np.uint16),
+        ("low", np.uint32),
+        ("width", np.uint32),
     ]
 )
 
@@ -41,18 +41,18 @@ def gradients(prices: np.ndarray, margins: np.ndarray, power: float, unit: float
 
 
 def best_splits(
-    histograms: np.ndarray,
+    cells: np.ndarray,
+    sums: np.ndarray,
     offsets: np.ndarray,
     numeric_count: int,
     unit: float,
     settings: BoostingSettings,
 ) -> np.ndarray:
-    """The best split of each leaf. `histograms` has one line per leaf and one entry per bin.
+    """The best split of each leaf, from the `sums` in its filled `cells`.
 
+    Cells are numbered leaf by leaf through the bins of all predictors, and come in that order.
     Ties go to the earlier predictor, then the smaller threshold, then missing values right.
     """
-    cells = np.flatnonzero(histograms.imag > 0)
-    sums = histograms.take(cells)
     leaf, position = np.divmod(cells, offsets[-1])
     feature = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)).take(position)
     bin_no = position - offsets.take(feature)

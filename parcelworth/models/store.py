@@ -31,8 +31,13 @@ TREE_SCHEMA = (
 _TREES_PER_FILE = 200
 
 
-def save_model(spark: SparkSession, model: ValuationModel, folder: str) -> None:
-    """Save the trees that are not saved yet. A finished model becomes the folder's current one."""
+def save_model(
+    spark: SparkSession, model: ValuationModel, folder: str, growth: bytes | None = None
+) -> None:
+    """Save the trees that are not saved yet, and the `growth` of those still under way.
+
+    A finished model becomes the folder's current one.
+    """
     version = f"{folder}/{model.fingerprint}"
     earlier = _description(spark, version)
     files, saved = [], 0
@@ -45,6 +50,9 @@ def save_model(spark: SparkSession, model: ValuationModel, folder: str) -> None:
         files.append(f"trees/{first:05d}-{uuid.uuid4().hex}.parquet")
         write_bytes(spark, f"{version}/{files[-1]}", content.getvalue().to_pybytes())
     description = asdict(replace(model, trees=files))
+    if growth:
+        description["growth"] = f"growth/{model.rounds:05d}-{uuid.uuid4().hex}.npz"
+        write_bytes(spark, f"{version}/{description['growth']}", growth)
     publish_bytes(spark, f"{version}/model.json", json.dumps(description).encode())
     if model.is_finished:
         make_current(spark, model, folder)
@@ -66,6 +74,7 @@ def load_version(spark: SparkSession, folder: str, fingerprint: str) -> Valuatio
     description = _description(spark, version)
     if description is None:
         return None
+    description.pop("growth", None)
     tables = [
         pq.read_table(pa.BufferReader(read_bytes(spark, f"{version}/{name}")))
         for name in description.pop("trees")
@@ -79,6 +88,12 @@ def load_version(spark: SparkSession, folder: str, fingerprint: str) -> Valuatio
     )
 
 
+def load_growth(spark: SparkSession, folder: str, fingerprint: str) -> bytes | None:
+    """What was saved as `growth` with the trees that `load_version` gives, if anything."""
+    name = (_description(spark, f"{folder}/{fingerprint}") or {}).get("growth")
+    return name and read_bytes(spark, f"{folder}/{fingerprint}/{name}")
+
+
 def read_trees(spark: SparkSession, folder: str) -> DataFrame:
     """The current model's trees, one row per node.
 

@@ -14,54 +14,60 @@ pass over the rows, and passes are what is expensive on Spark. Three things keep
 import hashlib
 import logging
 import math
-from collections import defaultdict
-from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor, wait
+from collections import defaultdict, deque
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import batched, cycle
+from itertools import batched, count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworth.functions.values import exact_amount
-from parcelworth.models import store, trees
+from parcelworth.models import store
 from parcelworth.models.binning import Binning
-from parcelworth.models.histograms import EVALUATES, TRAINS, Learner, Step
+from parcelworth.models.growth import Growth
+from parcelworth.models.histograms import EVALUATES, TRAINS, Step, dense_bins
 from parcelworth.models.model import ValuationModel
 from parcelworth.models.passes import Findings, TrainingRows
 from parcelworth.models.settings import BoostingSettings
-from parcelworth.models.splits import gradient_unit
+from parcelworth.models.trees import NODE
 from parcelworth.operators.columns import column, quoted
 from parcelworth.operators.features import FeatureSpec
 from parcelworth.session import start_action
 
 log = logging.getLogger(__name__)
 
-# Finished trees between two saves of a model.
+# Passes between two saves of the models. The models do not depend on it.
 SAVE_PERIOD = 100
 _MOST_TREES_PER_WRITE = 1_000
 
-# Histogram cells of 16 bytes that one task may hold. More models than fit wait for their turn.
-_HISTOGRAM_CELLS = 2**24
+# Histogram cells of 16 bytes that one task may hold: nine folds of depth 10 with up to 2,700 bins.
+# More models than fit wait for their turn.
+_HISTOGRAM_CELLS = 3 * 2**23
 
 _HIGHEST_PRICE = 1e15
 
 
 @dataclass(frozen=True)
 class Fit:
-    """One model to train: which rows it learns from and which decide when it stops.
+    """One model to train: its bins, the rows it learns from and those that decide when it stops.
 
     With a `folder`, the model is saved there as it grows. A later run on the same rows with the
-    same settings goes on from what was saved, and does not train a finished model again.
+    same settings goes on from what was saved and ends with the trees of an unbroken run. It does
+    not train a finished model again. `when_finished` is given the model as soon as it is finished
+    and saved, or found to be so.
     """
 
     settings: BoostingSettings
+    binning: Binning
     train: Column
     evaluate: Column | None = None
     folder: str | None = None
+    when_finished: Callable[[ValuationModel], None] | None = None
 
     @cached_property
     def role(self) -> Column:
@@ -70,40 +76,35 @@ class Fit:
 
 
 def train_models[Key: Hashable](
-    rows: DataFrame, spec: FeatureSpec, binning: Binning, fits: Mapping[Key, Fit]
+    rows: DataFrame, spec: FeatureSpec, fits: Mapping[Key, Fit]
 ) -> dict[Key, ValuationModel]:
     """Train a model for every fit that has training rows. `rows` is read more than once."""
     if not fits:
         return {}
     spark = rows.sparkSession
     boosters = {
-        key: _Booster(spark, key, fit, _starting_model(spark, spec, binning, fit, totals))
+        key: _Booster(spark, key, fit, _starting_model(spark, spec, fit, totals))
         for (key, fit), totals in zip(fits.items(), _totals(rows, spec, fits.values()))
         if totals.train_rows
     }
-    waiting = [booster for booster in boosters.values() if not booster.model.is_finished]
-    for group in _groups(waiting, int(binning.offsets[-1])):
-        training_rows = TrainingRows(
-            rows,
-            spec,
-            binning,
-            roles=[booster.fit.role for booster in group],
-            learners=[_learner(booster.model) for booster in group],
-            row_count=max(booster.model.train_rows + booster.model.eval_rows for booster in group),
-        )
-        with closing(training_rows):
+    for booster in boosters.values():
+        booster.announce_if_finished()
+    for group in _groups([each for each in boosters.values() if not each.model.is_finished]):
+        models, roles = [each.model for each in group], [each.fit.role for each in group]
+        with closing(TrainingRows(rows, models, roles=roles)) as training_rows:
             _boost(spark, training_rows, group)
     return {key: booster.model for key, booster in boosters.items()}
 
 
-def _groups(boosters: Sequence["_Booster"], bin_count: int) -> Iterator[Sequence["_Booster"]]:
+def _groups(boosters: Sequence["_Booster"]) -> Iterator[Sequence["_Booster"]]:
     """Models that can share passes: they keep the same pace, and their histograms fit a task."""
     by_pace = defaultdict(list)
     for booster in boosters:
-        by_pace[max(1, booster.fit.settings.pipelines)].append(booster)
+        by_pace[booster.growth.pace].append(booster)
     for alike in by_pace.values():
-        cells = bin_count * 2 ** max(booster.fit.settings.max_depth for booster in alike)
-        yield from batched(alike, max(1, _HISTOGRAM_CELLS // cells))
+        fits = [booster.fit for booster in alike]
+        cells = max(len(dense_bins(fit.binning.offsets)) << fit.settings.max_depth for fit in fits)
+        yield from batched(alike, max(1, _HISTOGRAM_CELLS // max(cells, 1)))
 
 
 def _totals(rows: DataFrame, spec: FeatureSpec, fits: Iterable[Fit]) -> Sequence[Row]:
@@ -137,66 +138,56 @@ def _totals(rows: DataFrame, spec: FeatureSpec, fits: Iterable[Fit]) -> Sequence
 
 
 def _starting_model(
-    spark: SparkSession, spec: FeatureSpec, binning: Binning, fit: Fit, totals: Row
+    spark: SparkSession, spec: FeatureSpec, fit: Fit, totals: Row
 ) -> ValuationModel:
-    identity = (spec, binning, fit.settings, totals.train_rows, totals.eval_rows, totals.checksum)
-    fingerprint = hashlib.sha256(repr(identity).encode()).hexdigest()[:16]
+    description, sizes = (spec, fit.binning, fit.settings), (totals.train_rows, totals.eval_rows)
+    identity = repr((*description, *sizes, totals.checksum, NODE))
+    fingerprint = hashlib.sha256(identity.encode()).hexdigest()[:16]
     if fit.folder and (saved := store.load_version(spark, fit.folder, fingerprint)):
         if saved.is_finished:
             store.make_current(spark, saved, fit.folder)
         return saved
     mean_price = float(totals.train_prices / totals.train_rows)
-    return ValuationModel(
-        spec, binning, fit.settings, mean_price, totals.train_rows, totals.eval_rows, fingerprint
-    )
-
-
-def _learner(model: ValuationModel) -> Learner:
-    unit = gradient_unit(model.train_rows, model.mean_price, model.settings.variance_power)
-    return Learner(np.log(model.mean_price), unit, model.settings)
+    return ValuationModel(*description, mean_price, *sizes, fingerprint)
 
 
 def _boost(spark: SparkSession, rows: TrainingRows, boosters: Sequence["_Booster"]) -> None:
     """Run passes until every model is finished."""
-    pipelines = max(1, boosters[0].fit.settings.pipelines)
-    running: dict[int, Future] = {}
-    with ThreadPoolExecutor(pipelines) as pool:
-        for pipeline in cycle(range(pipelines)):
-            if pipeline in running:
-                for position, findings in running.pop(pipeline).result().items():
-                    boosters[position].absorb(pipeline, findings)
-            active = {at: each for at, each in enumerate(boosters) if not each.model.is_finished}
+    pace, active = boosters[0].growth.pace, dict(enumerate(boosters))
+    running: deque[Future] = deque()
+
+    def wait_until(still_running: int) -> None:
+        while len(running) > still_running:
+            for position, findings in running.popleft().result().items():
+                boosters[position].growth.arrived.append(findings)
+
+    with ThreadPoolExecutor(pace) as pool:
+        for passes in count(1):
+            wait_until(pace - 1)
+            for booster in active.values():
+                booster.advance()
+            active = {at: each for at, each in active.items() if not each.model.is_finished}
             if not active:
                 return
             while any(len(each.new_trees) > rows.margin_period for each in active.values()):
-                wait(running.values())
+                wait_until(0)
                 rows.store_margins({at: each.take_new_trees() for at, each in active.items()})
-            steps = {at: each.next_step(pipeline) for at, each in active.items()}
-            running[pipeline] = start_action(pool, spark, partial(rows.run_pass, steps))
-
-
-@dataclass
-class _Sapling:
-    """A tree under way, the pipeline that grows it and the passes it has had."""
-
-    tree: np.ndarray
-    pipeline: int
-    passes: int = 0
+            steps = {at: each.next_step() for at, each in active.items()}
+            running.append(start_action(pool, spark, partial(rows.run_pass, steps)))
+            if passes % SAVE_PERIOD == 0:
+                wait_until(0)
+                for booster in active.values():
+                    booster.save()
 
 
 class _Booster:
-    """One model in training.
-
-    A tree is growing for `max_depth` passes of its pipeline. The next pass uses it and measures
-    the model's error with it. Only then does it join the model, so that can always be saved.
-    """
+    """One model in training. A tree joins the model once the error with it has been measured."""
 
     def __init__(self, spark: SparkSession, name: Hashable, fit: Fit, model: ValuationModel):
         self.spark, self.name, self.fit, self.model = spark, name, fit, model
-        self.new_trees = list(model.trees)
-        self.started = model.rounds
-        self.growing: list[_Sapling] = []
-        self.unmeasured: dict[int, np.ndarray] = {}
+        saved = fit.folder and store.load_growth(spark, fit.folder, model.fingerprint)
+        self.growth = Growth.from_bytes(fit.settings, saved) if saved else Growth(fit.settings)
+        self.new_trees = [*model.trees, *self.growth.grown.values()]
 
     def take_new_trees(self) -> list[np.ndarray]:
         """Hand over trees for the stored margins. A resumed model's go in several lots."""
@@ -204,28 +195,24 @@ class _Booster:
         del self.new_trees[:_MOST_TREES_PER_WRITE]
         return taken
 
-    def next_step(self, pipeline: int) -> Step:
-        settings = self.fit.settings
-        if self.started < settings.max_rounds and (settings.pipelines or not self.growing):
-            self.growing.append(_Sapling(trees.new_tree(), pipeline))
-            self.started += 1
-        growing = [(sapling.tree, sapling.pipeline == pipeline) for sapling in self.growing]
-        return Step(list(self.new_trees), growing)
-
-    def absorb(self, pipeline: int, findings: Findings) -> None:
-        if self.model.is_finished:
-            return
-        if pipeline in self.unmeasured:
-            self._keep(self.unmeasured.pop(pipeline), findings)
-        splits = findings.splits
-        for sapling in self.growing:
-            if sapling.pipeline == pipeline:
-                own_splits, splits = np.split(splits, [len(trees.leaf_nodes(sapling.tree))])
-                sapling.tree = trees.grow(sapling.tree, own_splits, self.fit.settings)
-                sapling.passes += 1
-        if self.growing and self.growing[0].passes == self.fit.settings.max_depth:
-            self.unmeasured[pipeline] = self.growing.pop(0).tree
-            self.new_trees.append(self.unmeasured[pipeline])
+    def next_step(self) -> Step:
+        return Step(list(self.new_trees), self.growth.next_step())
+
+    def advance(self) -> None:
+        measured = self.growth.apply_due_findings()
+        if self.growth.steps in self.growth.grown:
+            self.new_trees.append(self.growth.grown[self.growth.steps])
+        if measured:
+            self._keep(*measured)
+
+    def save(self) -> None:
+        if self.fit.folder:
+            growth = None if self.model.is_finished else self.growth.to_bytes()
+            store.save_model(self.spark, self.model, self.fit.folder, growth)
+
+    def announce_if_finished(self) -> None:
+        if self.model.is_finished and self.fit.when_finished:
+            self.fit.when_finished(self.model)
 
     def _keep(self, tree: np.ndarray, findings: Findings) -> None:
         model = self.model
@@ -242,5 +229,6 @@ class _Booster:
                 model.train_mapes[-1],
                 model.eval_mapes[-1] if model.eval_rows else math.nan,
             )
-        if self.fit.folder and (model.is_finished or model.rounds % SAVE_PERIOD == 0):
-            store.save_model(self.spark, model, self.fit.folder)
+        if model.is_finished:
+            self.save()
+        self.announce_if_finished()

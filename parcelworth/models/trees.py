@@ -6,7 +6,7 @@ missing values left, bins from 1 send them right, and a single bin picks one lev
 bins and is its own left child, so rows that reach it stay there.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +21,8 @@ NODE = np.dtype(
         ("cover", np.float32),
         ("left", np.int32),
         ("feature", np.int16),
-        ("low", np.uint16),
-        ("width", np.uint16),
+        ("low", np.uint32),
+        ("width", np.uint32),
         ("depth", np.int16),
     ]
 )
@@ -42,6 +42,12 @@ def is_leaf(tree: np.ndarray) -> np.ndarray:
 
 def route(tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
     """The leaf that each row of a batch reaches."""
+    *_, leaves = np.zeros(bins.shape[1], np.intp), *paths(tree, bins)
+    return leaves
+
+
+def paths(tree: np.ndarray, bins: np.ndarray) -> Iterator[np.ndarray]:
+    """The node of each row of a batch after one split, after two, and so on."""
     row_count = bins.shape[1]
     rows, nodes = np.arange(row_count), np.zeros(row_count, np.intp)
     line_start, left = tree["feature"].astype(np.intp) * row_count, tree["left"].astype(np.intp)
@@ -50,7 +56,7 @@ def route(tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
         # Bins are unsigned, so one below `low` wraps around and lands beyond `width` as well.
         beyond = bins.take(line_start.take(nodes) + rows) - low.take(nodes) >= width.take(nodes)
         nodes = left.take(nodes) + beyond
-    return nodes
+        yield nodes
 
 
 def add_trees(margins: np.ndarray, trees: Sequence[np.ndarray], bins: np.ndarray) -> np.ndarray:
@@ -85,7 +91,7 @@ def grow(tree: np.ndarray, splits: np.ndarray, settings: BoostingSettings) -> np
 def _leaves(first_node: int, count: int) -> np.ndarray:
     leaves = np.zeros(count, NODE)
     leaves["left"] = first_node + np.arange(count)
-    leaves["width"] = np.iinfo(np.uint16).max
+    leaves["width"] = np.iinfo(np.uint32).max
     return leaves
 
 

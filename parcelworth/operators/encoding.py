@@ -1,6 +1,5 @@
 """One-hot encoding in which null is a level, case matters and one level per column is dropped."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -13,9 +12,6 @@ from parcelworth.functions.values import epoch_days
 from parcelworth.operators.columns import column, distinct_names, one_row_each
 from parcelworth.operators.features import FeatureSpec
 from parcelworth.operators.joins import join_on
-from parcelworth.operators.ranking import top_per_group
-
-log = logging.getLogger(__name__)
 
 # How the null level is spelled in the name of its indicator.
 NULL_LEVEL = "null"
@@ -85,31 +81,14 @@ class CategoryEncoder:
     levels: dict[str, list[str | None]]
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, spec: FeatureSpec, max_levels: int = 10_000, pool_rare: bool = False
-    ) -> "CategoryEncoder":
-        """Find the levels in `rows`.
-
-        A column with more than `max_levels` indicators is an error. With `pool_rare`, its rarest
-        levels share the dropped level's lack of an indicator instead.
-        """
+    def fit(cls, rows: DataFrame, spec: FeatureSpec) -> "CategoryEncoder":
+        """Find the levels in `rows`. Every one but the dropped one is kept, however rare."""
         levels = {name: [] for name in spec.categoricals}
         if not levels:
             return cls(spec, levels)
         kept = count_levels(rows, spec).where(~F.col("dropped"))
-        if pool_rare:
-            by_frequency = [F.desc("row_count"), "level_value"]
-            frequent = top_per_group(kept, ["column_name"], by_frequency, max_levels + 1)
-            candidates = sorted(frequent.collect(), key=attrgetter("place"))
-        else:
-            candidates = kept.take(len(levels) * max_levels + 1)
-        for level in candidates:
-            if len(levels[level.column_name]) < max_levels:
-                levels[level.column_name].append(level.level_value)
-            elif pool_rare:
-                log.warning("Pooling all but %d levels of %s.", max_levels, level.column_name)
-            else:
-                raise ValueError(f"Column {level.column_name} has over {max_levels} levels.")
+        for name, level in kept.select("column_name", "level_value").collect():
+            levels[name].append(level)
         for found in levels.values():
             found.sort(key=lambda level: (level is None, level))
         return cls(spec, levels)

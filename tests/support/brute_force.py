@@ -10,23 +10,41 @@ from parcelworth.models.settings import BoostingSettings
 def boosted_predictions(
     features: np.ndarray, prices: np.ndarray, settings: BoostingSettings
 ) -> np.ndarray:
-    """The training rows' predictions. `features` has one column per predictor, NaN for missing."""
-    power, predictions = settings.variance_power, np.full(len(prices), prices.mean())
-    for _ in range(settings.max_rounds):
-        gradients = predictions ** (2 - power) - prices * predictions ** (1 - power)
-        hessians = ((power - 1) * prices + (2 - power) * predictions) * predictions ** (1 - power)
-        for leaf in _leaves(np.arange(len(prices)), 0, features, gradients, hessians, settings):
-            step = gradients[leaf].sum() / (hessians[leaf].sum() + settings.l2)
-            predictions[leaf] *= math.exp(-settings.learning_rate * step)
-    return predictions
-
-
-def _leaves(node, depth, features, gradients, hessians, settings) -> list[np.ndarray]:
+    """The training rows' predictions. `features` has one column per predictor, NaN for missing.
+
+    With p pipelines, level d of tree k is fitted at time k + d * p, to what the older trees leave
+    with the levels they were given up to time p before. Without, it sees all of their levels.
+    """
+    power, depth, pace = settings.variance_power, settings.max_depth, settings.pipelines
+    # For each tree, what it adds to every row's logarithm with 0, 1, ... levels.
+    additions = []
+    for tree in range(settings.max_rounds):
+        leaves, own = [np.arange(len(prices))], [np.zeros(len(prices))]
+        for level in range(depth):
+            seen = [
+                added[min((tree - older) // pace + level, depth) if pace else depth]
+                for older, added in enumerate(additions)
+            ]
+            predictions = prices.mean() * np.exp(sum(seen, own[0]))
+            scale = predictions ** (1 - power)
+            gradients = (predictions - prices) * scale
+            hessians = ((power - 1) * prices + (2 - power) * predictions) * scale
+            data = features, gradients, hessians, settings
+            leaves = [side for leaf in leaves for side in _best_sides(leaf, *data)]
+            own.append(np.zeros(len(prices)))
+            for leaf in leaves:
+                step = gradients[leaf].sum() / (hessians[leaf].sum() + settings.l2)
+                own[-1][leaf] = -settings.learning_rate * step
+        additions.append(own)
+    return prices.mean() * np.exp(sum(added[-1] for added in additions))
+
+
+def _best_sides(node, features, gradients, hessians, settings) -> tuple[np.ndarray, ...]:
     def score(rows: np.ndarray) -> float:
         return math.fsum(gradients[rows]) ** 2 / (math.fsum(hessians[rows]) + settings.l2)
 
-    best_gain, best_sides = 0.0, None
-    for values in features[node].T if depth < settings.max_depth else []:
+    best_gain, best_sides = 0.0, (node,)
+    for values in features[node].T:
         for threshold in np.unique(values[~np.isnan(values)]):
             for missing_left in (False, True):
                 left = np.where(np.isnan(values), missing_left, values < threshold)
@@ -36,7 +54,4 @@ def _leaves(node, depth, features, gradients, hessians, settings) -> list[np.nda
                     gain = score(sides[0]) + score(sides[1]) - score(node)
                     if gain > best_gain:
                         best_gain, best_sides = gain, sides
-    if best_sides is None:
-        return [node]
-    arguments = depth + 1, features, gradients, hessians, settings
-    return [leaf for side in best_sides for leaf in _leaves(side, *arguments)]
+    return best_sides

@@ -53,12 +53,9 @@ def test_unseen_levels_set_no_indicator_and_are_flagged(spark):
     assert_same_rows(encoded, expected)
 
 
-def test_too_many_levels_are_refused_or_pooled(spark):
-    sales = sales_with(spark, "first", "rare", "x", "x", "y", "y")
-    with pytest.raises(ValueError, match="k has over 2 levels"):
-        CategoryEncoder.fit(sales, SPEC, max_levels=2)
-    pooled = CategoryEncoder.fit(sales, SPEC, max_levels=2, pool_rare=True)
-    assert pooled.levels == {"k": ["x", "y"]}
+def test_every_level_gets_an_indicator_however_many_there_are(spark):
+    sales = spark.range(12_000).selectExpr("id", "CAST(id AS STRING) AS k")
+    assert len(CategoryEncoder.fit(sales, SPEC).indicators()) == 11_999
 
 
 def test_faulty_descriptions_are_refused(spark):

@@ -8,10 +8,10 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
-from parcelworth.models import passes, store, training
+from parcelworth.models import histograms, passes, store, training
 from parcelworth.models.binning import Binning, find_cuts
 from parcelworth.models.estimator import TweedieTreesRegressor
-from parcelworth.models.exact_splits import boost_exactly, boost_without_bins
+from parcelworth.models.exact_splits import boost_exactly
 from parcelworth.models.settings import BoostingSettings
 from parcelworth.models.training import Fit, train_models
 from parcelworth.operators.encoding import CategoryEncoder
@@ -47,7 +47,7 @@ def binning(homes):
 
 def train(homes, binning, settings, **fit):
     fit.setdefault("train", F.lit(True))
-    return train_models(homes, SPEC, binning, {0: Fit(settings, **fit)})[0]
+    return train_models(homes, SPEC, {0: Fit(settings, binning, **fit)})[0]
 
 
 def predictions(homes, model) -> np.ndarray:
@@ -88,6 +88,8 @@ def test_a_stump_worked_by_hand(spark, tmp_path):
         ONE_BY_ONE,
         replace(ONE_BY_ONE, max_depth=8, max_rounds=2),
         replace(ONE_BY_ONE, variance_power=1.2, l2=50_000, min_child_weight=900_000),
+        replace(PIPELINED, max_rounds=6),
+        replace(PIPELINED, learning_rate=0.1, max_rounds=20, pipelines=6),
     ],
 )
 def test_trees_equal_those_of_brute_force(homes, binning, settings):
@@ -95,15 +97,34 @@ def test_trees_equal_those_of_brute_force(homes, binning, settings):
     assert predictions(homes, model) == pytest.approx(by_brute_force(homes, settings), rel=1e-9)
 
 
-@pytest.mark.parametrize("boost", [boost_exactly, boost_without_bins])
-def test_exact_boosting_with_and_without_bins(homes, boost):
+@pytest.mark.parametrize("dense_bins", [0, 5])
+def test_listing_cells_instead_of_reserving_them_changes_no_tree(
+    homes, binning, monkeypatch, dense_bins
+):
+    expected = train(homes, binning, PIPELINED)
+    monkeypatch.setattr(histograms, "DENSE_BINS", dense_bins)
+    assert same_trees(train(homes, binning, PIPELINED).trees, expected.trees)
+
+
+@pytest.mark.parametrize("streets", [1_300, 70_000])
+def test_the_rarest_of_very_many_levels_are_valued_correctly(spark, streets):
+    common = spark.range(3 * streets).selectExpr(f"concat('s', id % {streets})", "200000")
+    rare = spark.range(4).selectExpr("concat('z', id % 2)", "1500000")
+    sales = common.union(rare).toDF("street", "price")
+    settings = BoostingSettings(max_depth=2, learning_rate=1, max_rounds=4, pipelines=0)
+    regressor = TweedieTreesRegressor(FeatureSpec("price", None, [], ["street"]), settings)
+    valued = regressor.fit(sales).transform(sales).select("price", "prediction").distinct()
+    assert all(value == pytest.approx(price, rel=0.01) for price, value in valued.collect())
+
+
+def test_exact_boosting_equals_brute_force(homes):
     settings = replace(ONE_BY_ONE, max_depth=2, max_rounds=2)
-    scored = boost(homes, replace(SPEC, categoricals=[]), settings).orderBy("id").collect()
+    scored = boost_exactly(homes, replace(SPEC, categoricals=[]), settings).orderBy("id").collect()
     expected = by_brute_force(homes, settings, with_style=False)
     assert [row.predictions for row in scored] == pytest.approx(expected, rel=1e-9)
 
 
-def test_exact_boosting_finds_a_threshold_among_more_values_than_there_are_bins(spark):
+def test_exact_boosting_finds_a_threshold_among_very_many_values(spark):
     sales = spark.range(70_000).withColumn("price", F.expr("IF(id < 12345, 200000, 500000)"))
     settings = replace(ONE_BY_ONE, max_depth=1, max_rounds=1)
     scored = boost_exactly(sales, FeatureSpec("price", None, ["id"]), settings)
@@ -151,11 +172,11 @@ def test_models_that_share_passes_do_not_affect_each_other(
 ):
     monkeypatch.setattr(training, "_HISTOGRAM_CELLS", histogram_cells)
     fits = {
-        "early": Fit(PIPELINED, F.col("id") < 100),
-        "none": Fit(PIPELINED, F.lit(None).cast("boolean")),
-        "late": Fit(replace(ONE_BY_ONE, max_depth=2), F.col("id") >= 50),
+        "early": Fit(PIPELINED, binning, F.col("id") < 100),
+        "none": Fit(PIPELINED, binning, F.lit(None).cast("boolean")),
+        "late": Fit(replace(ONE_BY_ONE, max_depth=2), binning, F.col("id") >= 50),
     }
-    together = train_models(homes, SPEC, binning, fits)
+    together = train_models(homes, SPEC, fits)
     assert list(together) == ["early", "late"]
     alone = train(homes.where("id < 100"), binning, PIPELINED)
     assert same_trees(together["early"].trees, alone.trees)
@@ -179,8 +200,12 @@ class Stopped(Exception):
     pass
 
 
-def test_a_stopped_run_goes_on_from_its_last_save(spark, homes, binning, tmp_path, monkeypatch):
-    folder, settings = str(tmp_path), replace(ONE_BY_ONE, max_depth=1, max_rounds=6)
+@pytest.mark.parametrize("pipelines, rounds, all_passes", [(0, 8, 17), (1, 15, 17), (6, 9, 26)])
+def test_a_stopped_run_ends_with_the_trees_of_an_unbroken_one(
+    spark, homes, binning, tmp_path, monkeypatch, pipelines, rounds, all_passes
+):
+    folder = str(tmp_path)
+    settings = BoostingSettings(2, learning_rate=0.1, max_rounds=rounds, pipelines=pipelines)
     expected = train(homes, binning, settings)
     run_pass, allowed = passes.TrainingRows.run_pass, []
 
@@ -191,8 +216,8 @@ def test_a_stopped_run_goes_on_from_its_last_save(spark, homes, binning, tmp_pat
         return run_pass(rows, steps)
 
     monkeypatch.setattr(passes.TrainingRows, "run_pass", limited)
-    monkeypatch.setattr(training, "SAVE_PERIOD", 2)
-    allowed += range(6)
+    monkeypatch.setattr(training, "SAVE_PERIOD", 5)
+    allowed += range(all_passes - 6)
     with pytest.raises(Stopped):
         train(homes, binning, settings, folder=folder)
     with pytest.raises(FileNotFoundError, match="No finished model"):
@@ -202,7 +227,7 @@ def test_a_stopped_run_goes_on_from_its_last_save(spark, homes, binning, tmp_pat
     (version,) = tmp_path.iterdir()
     (version / "trees" / "00004-cut.parquet").write_bytes(b"PAR1")
     (version / "model.json.partial").write_bytes(b'{"trees": [')
-    allowed += range(3)
+    allowed += range(all_passes - (all_passes - 6) // 5 * 5)
     assert same_trees(train(homes, binning, settings, folder=folder).trees, expected.trees)
     assert not allowed
 
@@ -255,6 +280,15 @@ def test_cuts_fill_bins_evenly_or_part_all_values(spark, like_a_cluster):
     assert cuts == {"many": [250, 500, 750], "few": [1, 2], "hot": [750]}
 
 
+def test_cuts_of_very_many_values_are_even_and_independent_of_partitioning(spark):
+    def cuts(partitions: int) -> list[float]:
+        latitude = "IF(id < 9, id - 4, 38.8 + id / 1e6) AS latitude"
+        rows = spark.range(0, 200_000, 1, partitions).selectExpr(latitude)
+        return find_cuts(rows, FeatureSpec("price", None, ["latitude"]), max_bins=4)["latitude"]
+
+    assert cuts(1) == cuts(70) == pytest.approx([38.85, 38.9, 38.95], abs=5e-5)
+
+
 def test_unusable_prices_and_settings_are_refused(homes, binning):
     with pytest.raises(ValueError, match="1 rows lack a positive, finite price"):
         train(homes.withColumn("price", F.col("id")), binning, PIPELINED)
