@@ -11,8 +11,9 @@ from dataclasses import asdict, is_dataclass, replace
 from pyspark.sql import DataFrame
 
 from parcelworth import plans, streaming
-from parcelworth.models.settings import FULL_SIZE, QUICK
+from parcelworth.models.settings import QUICK
 from parcelworth.session import build_session
+from parcelworth.sources.extracts import Extracts
 from parcelworth.sources.tables import write_table
 
 
@@ -36,7 +37,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("parcelworth").setLevel(logging.INFO)
     job = jobs()[given["job"]]
-    result = job(build_session(), given["data_dir"], **_chosen_options(job, given))
+    spark, csv_options = build_session(), {"encoding": given.get("encoding", "utf-8")}
+    extracts = Extracts(spark, given["data_dir"], dict(given.get("path", ())), csv_options)
+    result = job(spark, extracts, **_chosen_options(job, given))
     write_table(result, f"{given['output_dir']}/results/{given['job']}").show(truncate=40)
 
 
@@ -54,6 +57,14 @@ def _parser() -> argparse.ArgumentParser:
         )
         command.add_argument("data_dir", help="folder of extracts")
         command.add_argument("output_dir", help="folder for the job's tables and results/JOB")
+        command.add_argument(
+            "--path",
+            nargs=2,
+            action="append",
+            metavar=("EXTRACT", "PATH"),
+            help="where an extract lies if not in the folder under its own name; may be repeated",
+        )
+        command.add_argument("--encoding", help="of CSV extracts; utf-8 by default")
         for option, default in _defaults(job).items():
             if is_dataclass(default):
                 group = command.add_argument_group(option, inspect.getdoc(default))
@@ -84,8 +95,8 @@ def _defaults(job: Callable) -> dict:
 
 def _chosen_options(job: Callable, given: dict) -> dict:
     options = _defaults(job)
-    if "settings" in options:
-        options["settings"] = QUICK if given.get("quick") else FULL_SIZE
+    if given.get("quick"):
+        options["settings"] = QUICK
     for name, default in options.items():
         if is_dataclass(default):
             changes = {field: given[field] for field in asdict(default) if field in given}

@@ -47,6 +47,11 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
+def price_tier(price: Column, width: int = 250_000) -> Column:
+    """The price rounded down to a multiple of `width`, in plain digits."""
+    return (F.floor(price / width) * width).cast("string")
+
+
 def relative_error(price: Column, estimate: Column) -> Column:
     """`|price - estimate| / price`, or null for a price of 0. Its mean is the MAPE."""
     return F.try_divide(F.abs(price - estimate), price)

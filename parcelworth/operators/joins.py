@@ -4,7 +4,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Sequence
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from py4j.protocol import Py4JError
@@ -19,6 +19,7 @@ from parcelworth.operators.columns import (
     require_columns,
 )
 from parcelworth.session import run_together, shuffle_tasks
+from parcelworth.sources.storage import store
 
 # The most frequent keys of a table can be salted. Any other key holds under a hundredth of the
 # rows, and is left to Spark's adaptive skew handling.
@@ -34,12 +35,48 @@ class KeyCounts(NamedTuple):
     frequent: dict[int, int]
 
 
+class Lookup:
+    """A table that many batches are joined to: cached by its key, and sketched once.
+
+    Use it as a context manager, and pass it to `join_on` in place of the table.
+    """
+
+    def __init__(self, rows: DataFrame, on: str):
+        self.is_small, self._key = _fits_broadcast(rows), on
+        rows = rows.where(column(on).isNotNull())
+        if not self.is_small:
+            by_key = rows.repartition(shuffle_tasks(rows.sparkSession), column(on))
+            rows = by_key.sortWithinPartitions(column(on))
+        self.rows = rows
+
+    def __enter__(self) -> "Lookup":
+        self.rows.persist()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.rows.unpersist()
+
+    @cached_property
+    def counts(self) -> KeyCounts:
+        return count_keys(self.rows, [self._key])
+
+    def needed_by(self, batch: DataFrame) -> DataFrame:
+        """The rows that a batch can match. Only its distinct keys travel to the cached table."""
+        if self.is_small:
+            return self.rows
+        return self.rows.join(batch.select(column(self._key)).distinct(), self._key, "left_semi")
+
+
+Partner = DataFrame | Lookup
+
+
 def join_on(
     rows: DataFrame,
-    *partners: DataFrame,
+    *partners: Partner,
     on: str | Sequence[str],
     how: str = "inner",
     few_matches: bool = False,
+    compute_once: bool = False,
 ) -> DataFrame:
     """Join `rows` to each partner in turn on the columns `on`, which all of them have.
 
@@ -49,21 +86,32 @@ def join_on(
     Tables that Spark will broadcast need no care. Otherwise an extra pass finds the keys whose
     input or output would overfill a task. Their rows are split over many tasks, their matches are
     copied to those tasks, and all tables meet in one shuffle. `few_matches` spares that pass for
-    partners known to have few rows per key; the result is the same either way.
+    partners known to have few rows per key, and `compute_once` stores costly `rows` before it. The
+    result is the same either way.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Unsupported kind of join: {how}")
-    tables, keys, salts = [rows, *partners], [on] if isinstance(on, str) else list(on), []
-    for table in tables:
+    keys, salts = [on] if isinstance(on, str) else list(on), []
+    require_columns(rows, keys, "a table to join")
+    needs_shuffle = _needs_shuffle(rows, partners, how)
+    if needs_shuffle and compute_once:
+        rows = store(rows, "rows-to-join")
+    tables = [rows, *(p.needed_by(rows) if isinstance(p, Lookup) else p for p in partners)]
+    for table in tables[1:]:
         require_columns(table, keys, "a table to join")
-    if _needs_shuffle(rows, partners, how):
+    if needs_shuffle:
         # A null key can be hot like any other, but matters only in rows kept without a match.
         has_key = " AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)
-        tables = [rows.where(has_key) if how == "inner" else rows]
-        tables += [partner.where(has_key) for partner in partners]
-        multiplying = tables if how in ("inner", "left") and not few_matches else tables[:1]
+        first = rows.where(has_key) if how == "inner" else rows
+        tables = [first, *(table.where(has_key) for table in tables[1:])]
+
+        def counts_of(position: int) -> KeyCounts:
+            given = (rows, *partners)[position]
+            return given.counts if isinstance(given, Lookup) else count_keys(tables[position], keys)
+
+        multiplying = len(tables) if how in ("inner", "left") and not few_matches else 1
         spark = rows.sparkSession
-        counts = run_together(spark, *(partial(count_keys, table, keys) for table in multiplying))
+        counts = run_together(spark, *(partial(counts_of, at) for at in range(multiplying)))
         # Splitting a partner copies `rows`, which only an inner join does not notice.
         splittable = len(counts) if how == "inner" else 1
         tables, salts = _salt(tables, keys, plan_pieces(counts, splittable, shuffle_tasks(spark)))
@@ -164,8 +212,8 @@ def _hash_of(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, keys))})"
 
 
-def _needs_shuffle(rows: DataFrame, partners: Sequence[DataFrame], how: str) -> bool:
-    if all(map(_fits_broadcast, partners)):
+def _needs_shuffle(rows: DataFrame, partners: Sequence[Partner], how: str) -> bool:
+    if all(p.is_small if isinstance(p, Lookup) else _fits_broadcast(p) for p in partners):
         return False
     return how != "inner" or not _fits_broadcast(rows)
 

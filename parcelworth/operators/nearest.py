@@ -16,7 +16,7 @@ from parcelworth.operators.columns import rename_columns
 from parcelworth.operators.joins import join_on
 from parcelworth.operators.ranking import top_per_group
 from parcelworth.operators.unions import stack
-from parcelworth.sources.storage import materialize
+from parcelworth.sources.storage import store
 
 SITE = ["x", "y", "group"]
 
@@ -39,28 +39,30 @@ def nearest_targets(
     """
     grid = _Grid(2.0 ** math.ceil(math.log2(radius)))
     # Of many targets on one spot, only the first few can ever be among the nearest.
-    targets = materialize(top_per_group(targets, SITE, [tie_break], count).drop("place"))
-    filled = materialize(_filled_cells(grid.in_own_cells(targets, _FINEST_LEVEL), count))
-    finest = filled.agg(F.max("level")).first()[0] or 0
+    targets = store(top_per_group(targets, SITE, [tie_break], count).drop("place"), "targets")
+    filled = store(_filled_cells(grid.in_own_cells(targets, _FINEST_LEVEL), count), "cells")
+    crowded = (F.col("targets") > crowded_above) & (F.col("level") < _FINEST_LEVEL)
+    finest, any_crowded = filled.agg(F.zeroifnull(F.max("level")), F.bool_or(crowded)).first()
 
-    own_cells = grid.in_own_cells(sites.select(*SITE).distinct(), finest)
+    own_cells = grid.in_own_cells(sites.select(*SITE), finest)
     reaches = (
-        join_on(own_cells, filled, on=_CELL, how="left")
+        join_on(own_cells, filled, on=_CELL, how="left", few_matches=True)
         .groupBy(*SITE)
         .agg(F.least(F.min(_farthest_target()), F.lit(float(radius))).alias("reach"))
     )
-    to_search, sparse_cells = grid.in_cells_within_reach(materialize(reaches), finest), []
-    crowded = (F.col("targets") > crowded_above) & (F.col("level") < _FINEST_LEVEL)
-    while True:
-        in_reach = materialize(_drop_out_of_reach(to_search, filled))
-        sparse_cells.append(in_reach.where(~crowded).drop("targets"))
-        if in_reach.where(crowded).isEmpty():
-            break
-        to_search = grid.in_quarters(in_reach.where(crowded).drop("targets"))
+    in_reach = _drop_out_of_reach(grid.in_cells_within_reach(reaches, finest), filled)
+    sparse_cells = []
+    while any_crowded:
+        in_reach = store(in_reach, "cells-in-reach")
+        if any_crowded := in_reach.agg(F.bool_or(crowded)).first()[0]:
+            sparse_cells.append(in_reach.where(~crowded))
+            quarters = grid.in_quarters(in_reach.where(crowded).drop("targets"))
+            in_reach = _drop_out_of_reach(quarters, filled)
+    to_pair = stack([*sparse_cells, in_reach]).drop("targets")
 
     placed = rename_columns(grid.in_own_cells(targets, finest + 1), {"x": "to_x", "y": "to_y"})
     candidates = (
-        join_on(stack(sparse_cells), placed, on=_CELL)
+        join_on(to_pair, placed, on=_CELL, compute_once=True)
         .withColumn("distance", _length(F.col("x") - F.col("to_x"), F.col("y") - F.col("to_y")))
         .where(F.col("distance") <= F.col("reach"))
         .select(*targets.columns, "distance")
@@ -84,7 +86,7 @@ def _filled_cells(placed: DataFrame, count: int) -> DataFrame:
 def _drop_out_of_reach(to_search: DataFrame, filled: DataFrame) -> DataFrame:
     enough_within = F.min(_farthest_target()).over(Window.partitionBy(*SITE))
     return (
-        join_on(to_search, filled, on=_CELL, how="left")
+        join_on(to_search, filled, on=_CELL, how="left", few_matches=True, compute_once=True)
         .withColumn("reach", F.least("reach", enough_within))
         .where(_nearest_target() <= F.col("reach"))
         .select("x", "y", "reach", *_CELL, F.zeroifnull("targets").alias("targets"))

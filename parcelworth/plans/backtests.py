@@ -1,9 +1,6 @@
-"""End-to-end runs: from a region's raw extracts to its models, errors and nowcast.
+"""End-to-end runs: from a region's raw extracts to its models, errors and nowcast."""
 
-The named jobs default to the `QUICK` settings. Pass `FULL_SIZE` for production values.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -12,19 +9,19 @@ from pyspark.sql import functions as F
 
 from parcelworth.models.backtest import NEWEST_FOLD, Backtest, model_folder, run_backtest
 from parcelworth.models.model import ValuationModel
-from parcelworth.models.settings import FULL_SIZE, QUICK, BoostingSettings
+from parcelworth.models.settings import FULL_SIZE, FULL_SIZE_OVERLAPPED, BoostingSettings
 from parcelworth.models.store import load_model
-from parcelworth.operators.cleaning import MARKET_BAND, PriceBand
+from parcelworth.operators.cleaning import MARKET_BAND, PriceBand, percentile_band
 from parcelworth.operators.columns import select_columns
 from parcelworth.operators.features import FeatureSpec
 from parcelworth.operators.folds import NINE_MONTHS, RollingFolds
-from parcelworth.regions import MODELLED_REGIONS, REGIONS, dc, fairfax, nyc, nys, wake
+from parcelworth.regions import MODELLED_REGIONS, dc, fairfax, named_regions, nyc, nys, wake
 from parcelworth.regions.base import Region
 from parcelworth.session import run_together
 from parcelworth.sources.csv_tables import write_csv
-from parcelworth.sources.extracts import Extracts
-from parcelworth.sources.storage import output_folder
-from parcelworth.sources.tables import small_table, write_table
+from parcelworth.sources.extracts import Extracts, Input
+from parcelworth.sources.storage import materialize, output_folder, publish_bytes, read_text
+from parcelworth.sources.tables import read_table, small_table, write_table
 
 LEAK_FREE_FOLDS = RollingFolds(disjoint=True, validation_months=1)
 
@@ -39,7 +36,9 @@ class RegionRun:
 
     def write_errors(self) -> DataFrame:
         """Store every tested sale with its prediction and error as `errors`, and return that."""
-        return write_table(self.backtest.errors(), f"{self.folder}/errors")
+        errors, path = self.backtest.errors(), f"{self.folder}/errors"
+        errors.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", "fold")
+        return read_table(errors.sparkSession, path, errors.schema)
 
     def export_errors(self) -> DataFrame:
         """As `write_errors`, and also as `<region>_errors.csv` with the encoded predictors."""
@@ -78,6 +77,7 @@ def run_region(
     settings: BoostingSettings = FULL_SIZE,
     folds: RollingFolds = NINE_MONTHS,
     band: PriceBand = MARKET_BAND,
+    each_fold: Callable[[Backtest], None] | None = None,
 ) -> RegionRun:
     """Prepare a region's sales and train one model per fold, saved in `<region>/models`.
 
@@ -85,9 +85,10 @@ def run_region(
     """
     folder = output_folder(extracts.spark, output_dir, region.name)
     prepared = region.prepare(extracts, band)
+    training = settings, folds, model_dir(folder), each_fold
     backtest, _ = run_together(
         extracts.spark,
-        partial(run_backtest, prepared.sales, region.spec, settings, folds, model_dir(folder)),
+        partial(run_backtest, prepared.sales, region.spec, *training),
         partial(prepared.set_aside, folder),
     )
     return RegionRun(region, backtest, folder)
@@ -104,53 +105,57 @@ def model_dir(region_folder: str) -> str:
 
 def dc_valuation_run(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Input,
     output_dir: str | None = None,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = FULL_SIZE,
+    band: PriceBand = MARKET_BAND,
 ) -> DataFrame:
     """Backtest DC over nine months, and write its models, errors, reports and nowcast."""
-    run = run_region(dc.REGION, Extracts(spark, data_dir), output_dir, settings)
+    run = run_region(dc.REGION, Extracts.of(spark, data_dir), output_dir, settings, band=band)
     return run.publish(with_nowcast=True)
 
 
 def fairfax_valuation_run(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Input,
     output_dir: str | None = None,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = FULL_SIZE,
+    band: PriceBand = MARKET_BAND,
 ) -> DataFrame:
     """Backtest Fairfax over nine months, and write its models, errors, reports and nowcast."""
-    run = run_region(fairfax.REGION, Extracts(spark, data_dir), output_dir, settings)
+    run = run_region(fairfax.REGION, Extracts.of(spark, data_dir), output_dir, settings, band=band)
     return run.publish(with_nowcast=True)
 
 
 def nyc_backtest_run(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Input,
     output_dir: str | None = None,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = FULL_SIZE,
+    band: PriceBand = MARKET_BAND,
 ) -> DataFrame:
     """Backtest New York City over nine months, and write its models, errors and reports."""
-    run = run_region(nyc.REGION, Extracts(spark, data_dir), output_dir, settings)
+    run = run_region(nyc.REGION, Extracts.of(spark, data_dir), output_dir, settings, band=band)
     return run.publish(with_nowcast=False)
 
 
 def wake_backtest_run(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Input,
     output_dir: str | None = None,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = FULL_SIZE,
+    band: PriceBand = MARKET_BAND,
 ) -> DataFrame:
     """Backtest Wake over nine months, and write its models, errors and reports."""
-    run = run_region(wake.REGION, Extracts(spark, data_dir), output_dir, settings)
+    run = run_region(wake.REGION, Extracts.of(spark, data_dir), output_dir, settings, band=band)
     return run.publish(with_nowcast=False)
 
 
 def custom_region_backtest(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Input,
     output_dir: str | None = None,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = FULL_SIZE,
     price: str = nys.SPEC.price,
     date: str = nys.SPEC.date,
     numerics: Sequence[str] = nys.SPEC.numerics,
@@ -160,56 +165,110 @@ def custom_region_backtest(
 
     A description that names an absent column, or one column twice, is refused.
     """
-    spec = FeatureSpec(price, date, numerics, categoricals, row_order=nys.KEY)
-    region = replace(nys.REGION, spec=spec, prepare=partial(nys.prepare_for_model, spec=spec))
-    run = run_region(region, Extracts(spark, data_dir), output_dir, settings)
+    region = nys.described_by(FeatureSpec(price, date, numerics, categoricals, row_order=nys.KEY))
+    run = run_region(region, Extracts.of(spark, data_dir), output_dir, settings)
     return run.publish(with_nowcast=False)
 
 
 def leak_free_backtest(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Input,
     output_dir: str | None = None,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = FULL_SIZE,
 ) -> DataFrame:
     """Backtest Fairfax so that no test price can influence its own prediction.
 
     Test months do not overlap, the month before each decides when training stops, and only the
-    trees up to the best round score. Outputs go to `fairfax_leak_free`.
+    trees up to the best round score. Each fold's cuts and levels come from its own training rows.
+    Outputs go to `fairfax_leak_free`.
     """
     region = replace(fairfax.REGION, name="fairfax_leak_free")
     settings = replace(settings, use_best_round=True)
-    run = run_region(region, Extracts(spark, data_dir), output_dir, settings, LEAK_FREE_FOLDS)
+    run = run_region(region, Extracts.of(spark, data_dir), output_dir, settings, LEAK_FREE_FOLDS)
     errors = run.publish(with_nowcast=False)
     return errors.select(*fairfax.KEY, "fold", "saledt", "price", "predictions", "error")
 
 
 def run_all_regions(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Input,
     output_dir: str | None = None,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = FULL_SIZE,
     regions: Sequence[str] = MODELLED_REGIONS,
     folds: RollingFolds = NINE_MONTHS,
     band: PriceBand = MARKET_BAND,
 ) -> DataFrame:
     """Backtest several regions side by side, and report each fold's size and test error.
 
-    Models and errors are stored by region. After a stop, run it again with the same `output_dir`:
-    finished folds are loaded, and unfinished ones go on from their last save.
+    Each fold's model and errors are stored by region as soon as the fold is finished. After a stop,
+    run it again with the same `output_dir`: finished folds stay as they are, and unfinished ones go
+    on from their last save.
     """
-    if unknown := [name for name in regions if name not in REGIONS]:
-        raise ValueError(f"Unknown regions: {', '.join(unknown)}")
-    extracts, output_dir = Extracts(spark, data_dir), output_folder(spark, output_dir)
-
-    def accuracy(name: str) -> list[tuple]:
-        run = run_region(REGIONS[name], extracts, output_dir, settings, folds, band)
-        tested = run.write_errors().groupBy("fold").agg(F.count("*"), F.avg("error"))
+    extracts, output_dir = Extracts.of(spark, data_dir), output_folder(spark, output_dir)
+
+    def accuracy(region: Region) -> list[tuple]:
+        table = f"{output_dir}/{region.name}/errors"
+        commit = partial(_commit_errors, table)
+        run = run_region(region, extracts, output_dir, settings, folds, band, each_fold=commit)
+        errors = read_table(spark, table, "fold int, error double")
+        tested = errors.groupBy("fold").agg(F.count("*"), F.avg("error"))
         return [
-            (name, fold, run.backtest.models[fold].train_rows, test_rows, test_mape)
+            (region.name, fold, run.backtest.models[fold].train_rows, test_rows, test_mape)
             for fold, test_rows, test_mape in sorted(tested.collect())
+            if fold in run.backtest.models
         ]
 
-    by_region = run_together(spark, *(partial(accuracy, name) for name in dict.fromkeys(regions)))
+    by_region = run_together(spark, *(partial(accuracy, each) for each in named_regions(regions)))
     schema = "region string, fold int, train_rows bigint, test_rows bigint, test_mape double"
     return small_table(spark, [row for rows in by_region for row in rows], schema)
+
+
+def _commit_errors(table: str, one_fold: Backtest) -> None:
+    """Store a fold's partition of the errors, unless it is whole and comes from the same input."""
+    spark, ((fold, model),) = one_fold.data.sales.sparkSession, one_fold.models.items()
+    folder, source = f"{table}/fold={fold}", model.fingerprint
+    if one_fold.data.folds.validation_months:
+        # Such a model has not seen its test rows, so its fingerprint does not cover them.
+        source += str(one_fold.errors().selectExpr("sum(CAST(hash(*) AS DECIMAL))").first()[0])
+    if read_text(spark, f"{folder}/_source") != source:
+        write_table(one_fold.errors().drop("fold"), folder)
+        publish_bytes(spark, f"{folder}/_source", source.encode())
+
+
+def full_size_backtest(
+    spark: SparkSession,
+    data_dir: Input,
+    output_dir: str | None = None,
+    pipelines: int = FULL_SIZE_OVERLAPPED.pipelines,
+) -> DataFrame:
+    """Backtest DC at full size, and show beside each error how far its fold's training went."""
+    settings = replace(FULL_SIZE, pipelines=pipelines)
+    run = run_region(dc.REGION, Extracts.of(spark, data_dir), output_dir, settings)
+    errors = run.publish(with_nowcast=False).drop("ssl", "latitude", "longitude")
+    return errors.join(F.broadcast(run.backtest.fold_models()), "fold")
+
+
+def percentile_band_backtest(
+    spark: SparkSession,
+    data_dir: Input,
+    output_dir: str | None = None,
+    settings: BoostingSettings = FULL_SIZE,
+    low: float = 0.05,
+    high: float = 0.95,
+) -> DataFrame:
+    """Backtest the city on sales priced strictly between two quantiles of its own prices.
+
+    Nominal prices inside that band stay. Outputs go to `nyc_percentile_band`.
+    """
+    extracts, spec = Extracts.of(spark, data_dir), nyc.SPEC
+    decoded = materialize(nyc.read_workbooks(extracts))
+    lots = nyc.read_lots(extracts, *spec.numerics, *spec.categoricals)
+    prices = nyc.matched_prices(nyc.residential_sales(decoded), lots)
+    band = percentile_band(prices, spec.price, low, high)
+    prepared = nyc.prepare_tables(decoded, lots, band)
+    region = replace(nyc.REGION, name="nyc_percentile_band", prepare=lambda *_: prepared)
+    run = run_region(region, extracts, output_dir, settings)
+    errors = run.publish(with_nowcast=False).join(F.broadcast(run.backtest.fold_models()), "fold")
+    bounds = F.lit(band.low).alias("low_price"), F.lit(band.high).alias("high_price")
+    sale = [*nyc.IDENTIFIERS, spec.date, spec.price]
+    return errors.select("fold", *sale, *bounds, "train_rows", "predictions", "error")

@@ -7,7 +7,7 @@ from parcelworth.regions import nyc, nys
 from parcelworth.regions.base import SKIPPED_FILES, report
 from parcelworth.sources import ragged_csv, workbooks
 from parcelworth.sources.csv_tables import cast_columns, column_types, read_csv, write_csv
-from parcelworth.sources.extracts import Extracts
+from parcelworth.sources.extracts import Extracts, Input
 from parcelworth.sources.files import skipped_files
 from parcelworth.sources.storage import materialize, output_folder
 from parcelworth.sources.tables import write_table
@@ -16,73 +16,73 @@ EXPORT_CHECK_COLUMNS = ("objectid", "propdesc", "totsalprice", "year_built", "pi
 
 
 def read_workbook_rows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Input, output_dir: str | None = None
 ) -> DataFrame:
     """The cell text of every row of the city's workbooks, with its file and sheet row.
 
     Damaged workbooks give no rows and are named in `nyc/skipped_files`.
     """
-    decoded = materialize(nyc.read_workbooks(Extracts(spark, data_dir)))
+    decoded = materialize(nyc.read_workbooks(Extracts.of(spark, data_dir)))
     damaged = skipped_files(decoded).where(f"status = '{workbooks.UNREADABLE}'")
     report(damaged, output_folder(spark, output_dir, "nyc", SKIPPED_FILES))
     return workbooks.sheet_rows(decoded)
 
 
-def workbook_header_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def workbook_header_report(spark: SparkSession, data_dir: Input) -> DataFrame:
     """For each city workbook: whether it is usable, where its header lies and what it names."""
-    return workbooks.header_report(nyc.read_workbooks(Extracts(spark, data_dir)))
+    return workbooks.header_report(nyc.read_workbooks(Extracts.of(spark, data_dir)))
 
 
 def stack_workbook_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Input, output_dir: str | None = None
 ) -> DataFrame:
     """Store all rows below the workbooks' headers as text in `nyc/raw_sales`, aligned by name.
 
-    The table keeps every column that any file names; the result shows the standard ones. Files
-    that cannot be used are named in `nyc/skipped_files`.
+    The result shows the standard columns, and the table keeps all others in the map
+    `other_columns`. Files that cannot be used are named in `nyc/skipped_files`.
     """
     folder = output_folder(spark, output_dir, "nyc")
-    decoded = materialize(nyc.read_workbooks(Extracts(spark, data_dir)))
+    decoded = materialize(nyc.read_workbooks(Extracts.of(spark, data_dir)))
     report(skipped_files(decoded), f"{folder}/{SKIPPED_FILES}")
     stored = write_table(workbooks.stack_all_columns(decoded, nyc.COLUMNS), f"{folder}/raw_sales")
     return stored.select("file_path", "row_no", *nyc.COLUMNS.values())
 
 
 def load_state_sale_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Input, output_dir: str | None = None
 ) -> DataFrame:
     """Store the records of the state's sales files as text in `nys/raw_sales`.
 
     Files that are empty or have another header are named in `nys/skipped_files`.
     """
     folder = output_folder(spark, output_dir, "nys")
-    decoded = materialize(nys.read_files(Extracts(spark, data_dir)))
+    decoded = materialize(nys.read_files(Extracts.of(spark, data_dir)))
     report(skipped_files(decoded), f"{folder}/{SKIPPED_FILES}")
     return write_table(ragged_csv.named_records(decoded, nys.HEADER), f"{folder}/raw_sales")
 
 
-def state_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_file_audit(spark: SparkSession, data_dir: Input) -> DataFrame:
     """For each state file: its header's status, its ragged records, and what it is a copy of."""
-    files = Extracts(spark, data_dir).files(nys.SALE_FILES)
+    files = Extracts.of(spark, data_dir).files(nys.SALE_FILES)
     records = ragged_csv.record_report(nys.decode(files))
     return records.join(ragged_csv.file_copies(files), "file_path")
 
 
-def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_csv_column_types(spark: SparkSession, data_dir: Input) -> DataFrame:
     """The type of each column of the state's files, inferred from all records and not a sample."""
-    records = ragged_csv.named_records(nys.read_files(Extracts(spark, data_dir)), nys.HEADER)
+    records = ragged_csv.named_records(nys.read_files(Extracts.of(spark, data_dir)), nys.HEADER)
     return column_types(records.select(*nys.HEADER))
 
 
 def csv_export_round_trip(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Input,
     output_dir: str | None = None,
     columns: tuple[str, ...] = EXPORT_CHECK_COLUMNS,
 ) -> DataFrame:
     """Export the Wake parcels to `wake/parcel_export.csv`, and read some columns back by name."""
     path = output_folder(spark, output_dir, "wake", "parcel_export.csv")
-    parcels = Extracts(spark, data_dir).raw("wake_parcels")
+    parcels = Extracts.of(spark, data_dir).raw("wake_parcels")
     write_csv(parcels, path)
     text = read_csv(spark, path, columns)
     return cast_columns(text, dict(select_columns(parcels, columns).dtypes))

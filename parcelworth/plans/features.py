@@ -14,28 +14,28 @@ from parcelworth.operators.encoding import CategoryEncoder, count_levels, look_u
 from parcelworth.operators.folds import NINE_MONTHS, TEST, TRAIN, RollingFolds, latest_date
 from parcelworth.operators.sketches import for_sketching
 from parcelworth.regions import dc, fairfax
-from parcelworth.sources.extracts import Extracts
-from parcelworth.sources.storage import materialize, output_folder
+from parcelworth.sources.extracts import Extracts, Input
+from parcelworth.sources.storage import materialize, output_folder, store
 from parcelworth.sources.tables import write_table
 
 _FAIRFAX_NUMERICS = replace(fairfax.SPEC, date=None, categoricals=())
 
 
-def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_levels(spark: SparkSession, data_dir: Input) -> DataFrame:
     """The levels of each Fairfax categorical, their frequency, and which one encoding drops."""
-    sales = fairfax.prepare(Extracts(spark, data_dir)).sales
+    sales = fairfax.prepare(Extracts.of(spark, data_dir)).sales
     rows = materialize(sales.select(*fairfax.KEY, *fairfax.SPEC.categoricals))
     return count_levels(rows, fairfax.SPEC)
 
 
 def dc_feature_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Input, output_dir: str | None = None
 ) -> DataFrame:
     """Store the model-ready DC table, with one 0/1 column per indicator, as `dc/features`.
 
     The result shows the stored rows with the indicators that are set folded into one list.
     """
-    sales = materialize(dc.prepare(Extracts(spark, data_dir)).sales)
+    sales = store(dc.prepare(Extracts.of(spark, data_dir)).sales, "sales")
     encoder, keep = CategoryEncoder.fit(sales, dc.SPEC), ["kind", "objectid"]
     path = output_folder(spark, output_dir, "dc", "features")
     return write_table(encoder.feature_table(sales, keep), path).select(
@@ -49,7 +49,7 @@ def dc_feature_table(
 
 
 def encode_with_stored_levels(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Input, output_dir: str | None = None
 ) -> DataFrame:
     """Encode every Fairfax dwelling with the sold homes' levels, and flag values they lack.
 
@@ -57,17 +57,17 @@ def encode_with_stored_levels(
     """
     path = output_folder(spark, output_dir, "fairfax", "category_levels")
     levels = write_table(category_levels(spark, data_dir), path)
-    dwellings = fairfax.read_dwellings(Extracts(spark, data_dir))
+    dwellings = fairfax.read_dwellings(Extracts.of(spark, data_dir))
     return look_up_levels(dwellings, "dwelling_id", levels, fairfax.SPEC)
 
 
-def predictor_bin_edges(spark: SparkSession, data_dir: str, bins: int = 256) -> DataFrame:
+def predictor_bin_edges(spark: SparkSession, data_dir: Input, bins: int = 256) -> DataFrame:
     """Estimated edges of equally filled bins for each numeric Fairfax predictor.
 
     They describe the newest fold's training rows. Each edge is a value of the predictor whose
     rank is off by at most 0.05%, and edges repeat where one value fills several bins.
     """
-    sales = fairfax.prepare(Extracts(spark, data_dir)).sales
+    sales = fairfax.prepare(Extracts.of(spark, data_dir)).sales
     sales = materialize(sales.select("saledt", *fairfax.SPEC.numerics))
     sets = NINE_MONTHS.sets(NEWEST_FOLD, F.col("saledt"), latest_date(sales, "saledt"))
     fractions = F.expr(f"array({', '.join(f'{edge / bins}D' for edge in range(1, bins))})")
@@ -85,13 +85,13 @@ def predictor_bin_edges(spark: SparkSession, data_dir: str, bins: int = 256) ->
 
 
 def category_drift(
-    spark: SparkSession, data_dir: str, folds: RollingFolds = NINE_MONTHS
+    spark: SparkSession, data_dir: Input, folds: RollingFolds = NINE_MONTHS
 ) -> DataFrame:
     """Per fold, how far each Fairfax categorical's mix in the test month is from the training mix.
 
     `drift` is the total variation distance between the two, from 0 to 1.
     """
-    sales = fairfax.prepare(Extracts(spark, data_dir)).sales
+    sales = fairfax.prepare(Extracts.of(spark, data_dir)).sales
     sales = materialize(sales.select("saledt", *fairfax.SPEC.categoricals))
     latest = latest_date(sales, "saledt")
     day = folds.merge_old_days(F.col("saledt"), latest).alias("day")
@@ -128,7 +128,8 @@ def category_drift(
     )
 
 
-def best_split_per_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_split_per_predictor(spark: SparkSession, data_dir: Input) -> DataFrame:
     """The best single Tweedie split on each numeric Fairfax predictor, to screen their worth."""
-    sales = fairfax.prepare(Extracts(spark, data_dir)).sales.select("price", *fairfax.SPEC.numerics)
+    sales = fairfax.prepare(Extracts.of(spark, data_dir)).sales
+    sales = sales.select("price", *fairfax.SPEC.numerics)
     return best_first_splits(sales, _FAIRFAX_NUMERICS, BoostingSettings(min_child_weight=0))

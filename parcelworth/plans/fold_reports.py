@@ -7,11 +7,11 @@ from parcelworth.functions.values import sum_if
 from parcelworth.operators.folds import NINE_MONTHS, RollingFolds, latest_date
 from parcelworth.plans.preparation import all_common_sales
 from parcelworth.regions import dc, fairfax, wake
-from parcelworth.sources.extracts import Extracts
+from parcelworth.sources.extracts import Extracts, Input
 from parcelworth.sources.storage import materialize
 
 
-def sale_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def sale_date_bounds(spark: SparkSession, data_dir: Input) -> DataFrame:
     """Each region's earliest and latest prepared sale, and how many rows have no date.
 
     All folds are counted back from the latest date, so a stale extract or one date mistyped into
@@ -19,7 +19,7 @@ def sale_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     date = F.col("sale_date")
     return (
-        all_common_sales(Extracts(spark, data_dir))
+        all_common_sales(Extracts.of(spark, data_dir))
         .groupBy("region")
         .agg(
             F.min(date).alias("first_date"),
@@ -31,10 +31,10 @@ def sale_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_folds(
-    spark: SparkSession, data_dir: str, folds: RollingFolds = NINE_MONTHS
+    spark: SparkSession, data_dir: Input, folds: RollingFolds = NINE_MONTHS
 ) -> DataFrame:
     """Which prepared Wake sales each fold trains on and tests, with the fold's bounds."""
-    sales = wake.prepare(Extracts(spark, data_dir)).sales
+    sales = wake.prepare(Extracts.of(spark, data_dir)).sales
     sales = materialize(sales.select(*wake.KEY, "sale_date"))
     latest, fold = latest_date(sales, "sale_date"), F.col("fold")
     return folds.assign(sales, "sale_date", latest).select(
@@ -47,20 +47,20 @@ def rolling_folds(
 
 
 def fold_summary(
-    spark: SparkSession, data_dir: str, folds: RollingFolds = NINE_MONTHS
+    spark: SparkSession, data_dir: Input, folds: RollingFolds = NINE_MONTHS
 ) -> DataFrame:
     """The size and date span of each DC fold's training and test set."""
-    dates = materialize(dc.prepare(Extracts(spark, data_dir)).sales.select("saledate"))
+    dates = materialize(dc.prepare(Extracts.of(spark, data_dir)).sales.select("saledate"))
     return folds.summary(dates, "saledate", latest_date(dates, "saledate"))
 
 
 def fold_leakage_audit(
-    spark: SparkSession, data_dir: str, folds: RollingFolds = NINE_MONTHS
+    spark: SparkSession, data_dir: Input, folds: RollingFolds = NINE_MONTHS
 ) -> DataFrame:
     """Per Fairfax fold, the test rows that are training rows too, or whose parcel sold before."""
     # One row per parcel and day, so that the busiest parcel is no larger than the calendar.
     parcel_days = materialize(
-        fairfax.prepare(Extracts(spark, data_dir))
+        fairfax.prepare(Extracts.of(spark, data_dir))
         .sales.groupBy("parid", "saledt")
         .agg(F.count("*").alias("rows"), F.count_distinct("sale_id").alias("sales"))
     )

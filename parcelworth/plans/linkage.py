@@ -19,7 +19,7 @@ from parcelworth.operators.spelling import one_edit_pairs
 from parcelworth.operators.unions import stack
 from parcelworth.regions import dc, fairfax, nyc, nys
 from parcelworth.session import run_together
-from parcelworth.sources.extracts import Extracts
+from parcelworth.sources.extracts import Extracts, Input
 from parcelworth.sources.storage import materialize
 
 PARCEL_KEYS = {
@@ -38,39 +38,39 @@ _ADDRESS = ["number", "street", "county"]
 
 
 def lot_lookup(
-    spark: SparkSession, data_dir: str, borough: int = 5, block: int = 5742, lot: int = 1008
+    spark: SparkSession, data_dir: Input, borough: int = 5, block: int = 5742, lot: int = 1008
 ) -> DataFrame:
     """The tax lots with a given borough, block and lot, for looking into a sale that has none."""
     columns = ["bbl", "borocode", "block", "lot", "address"]
-    lots = Extracts(spark, data_dir).table(
+    lots = Extracts.of(spark, data_dir).table(
         "nyc_tax_lots", [*columns, *nyc.SPEC.numerics, *nyc.SPEC.categoricals]
     )
     return lots.where((lots.borocode == borough) & (lots.block == block) & (lots.lot == lot))
 
 
-def unmatched_lot_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_lot_sales(spark: SparkSession, data_dir: Input) -> DataFrame:
     """Residential city sales that match no tax lot, and so never reach the model."""
-    extracts = Extracts(spark, data_dir)
+    extracts = Extracts.of(spark, data_dir)
     columns = ["file_path", "row_no", "borough", "block", "lot", "bbl", "sale_price", "sale_date"]
     sales = nyc.read_residential_sales(extracts, columns)
     return without_match(sales, nyc.read_lots(extracts), "bbl").select(*columns)
 
 
-def lot_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def lot_match_coverage(spark: SparkSession, data_dir: Input) -> DataFrame:
     """For each borough that has unmatched sales: all its residential sales, and the unmatched."""
-    extracts = Extracts(spark, data_dir)
+    extracts = Extracts.of(spark, data_dir)
     sales = nyc.read_residential_sales(extracts, ["file_path", "borough", "bbl"])
     return (
-        nyc.lot_coverage(sales, nyc.read_lots(extracts))
+        nyc.lot_coverage(sales, nyc.count_lots(extracts))
         .where(F.col("borough").isNotNull() & (F.col("unmatched_count") > 0))
         .drop("file_count")
         .orderBy("borough")
     )
 
 
-def condo_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def condo_link_audit(spark: SparkSession, data_dir: Input) -> DataFrame:
     """For each DC condo, how far it gets from its unit to its building to a residential point."""
-    extracts = Extracts(spark, data_dir)
+    extracts = Extracts.of(spark, data_dir)
     buildings = (
         extracts.table("dc_address_points", ["address", "residential_type"])
         .groupBy(F.col("address").alias("primary_address"))
@@ -105,9 +105,9 @@ def condo_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def address_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def address_match_coverage(spark: SparkSession, data_dir: Input) -> DataFrame:
     """Per county, how many state sales the exact address match misses, finds once or multiplies."""
-    extracts = Extracts(spark, data_dir)
+    extracts = Extracts.of(spark, data_dir)
     sales = materialize(nys.keyed_sales(nys.read_files(extracts)).select("county_name", "joinkey"))
     has_key, points = F.col("joinkey").isNotNull(), F.col("points")
     return (
@@ -123,7 +123,7 @@ def address_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tolerant_address_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def tolerant_address_match(spark: SparkSession, data_dir: Input) -> DataFrame:
     """Locate state sales that the exact match loses to blanks, abbreviations or one typing slip.
 
     County and house number must agree, and the tidied streets may differ by one character. The
@@ -132,7 +132,7 @@ def tolerant_address_match(spark: SparkSession, data_dir: str) -> DataFrame:
     Spellings are compared once per distinct street of a county, and each address is reduced to
     its first point beforehand, so no sale is ever compared with all points of its street.
     """
-    extracts = Extracts(spark, data_dir)
+    extracts = Extracts.of(spark, data_dir)
     sale, place = ["file_path", "row_no"], ["point_id", "latitude", "longitude"]
     points = nys.read_points(extracts)
     sales = nys.keyed_sales(nys.read_files(extracts))
@@ -162,9 +162,9 @@ def _tidied(
     return tidy.dropna(subset=_ADDRESS).where(F.col("street") != "")
 
 
-def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_fanout_audit(spark: SparkSession, data_dir: Input) -> DataFrame:
     """Fairfax parcels whose sales weigh more in training, having several points or dwellings."""
-    extracts = Extracts(spark, data_dir)
+    extracts = Extracts.of(spark, data_dir)
     sales = MARKET_BAND.keep(fairfax.read_sales(extracts).where(fairfax.is_verified()), "price")
     return (
         count_by_key(sales, "parid", "sale_count")
@@ -176,13 +176,13 @@ def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def join_key_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_key_profile_approx(spark: SparkSession, data_dir: Input) -> DataFrame:
     """Each extract's rows, null parcel keys and estimated distinct parcels.
 
     The estimate comes from a HyperLogLog sketch with a standard error of about 0.4%, so the keys
     are never shuffled.
     """
-    extracts = Extracts(spark, data_dir)
+    extracts = Extracts.of(spark, data_dir)
 
     def profile(table: str, key: str) -> DataFrame:
         # The sketch would skip empty text, but not its hash.

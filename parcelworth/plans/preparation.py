@@ -7,86 +7,97 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from parcelworth.functions.values import utc_date
 from parcelworth.operators.cleaning import MARKET_BAND, PriceBand
-from parcelworth.operators.folds import latest_date
 from parcelworth.operators.unions import stack
 from parcelworth.regions import MODELLED_REGIONS, REGIONS, dc, fairfax, nyc, nys, wake
 from parcelworth.regions.base import REJECTED_ROWS, report
 from parcelworth.session import run_together
-from parcelworth.sources.extracts import Extracts
+from parcelworth.sources.extracts import Extracts, Input
 from parcelworth.sources.storage import materialize, output_folder
 from parcelworth.sources.tables import merge_new_rows, read_table, write_table
 
-# Each region's columns for the parcel, the year built and the living area.
+# Each region's columns for the year built and the living area.
 _COMMON_COLUMNS = {
-    "dc": ("ssl", "ayb", "gba"),
-    "fairfax": ("parid", "yrblt", "sfla"),
-    "nyc": ("bbl", "yearbuilt", None),
-    "wake": ("pin_num", "year_built", None),
+    "dc": ("ayb", "gba"),
+    "fairfax": ("yrblt", "sfla"),
+    "nyc": ("yearbuilt", None),
+    "wake": ("year_built", None),
 }
 
 
 def prepare_dc(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, band: PriceBand = MARKET_BAND
+    spark: SparkSession,
+    data_dir: Input,
+    output_dir: str | None = None,
+    band: PriceBand = MARKET_BAND,
 ) -> DataFrame:
     """Qualified DC house and condo sales in the price band, located and cleaned.
 
     Sales with an unreadable date are set aside in `dc/rejected_rows`.
     """
     folder = output_folder(spark, output_dir, "dc")
-    return dc.prepare(Extracts(spark, data_dir), band).set_aside(folder)
+    return dc.prepare(Extracts.of(spark, data_dir), band).set_aside(folder)
 
 
 def prepare_fairfax(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, band: PriceBand = MARKET_BAND
+    spark: SparkSession,
+    data_dir: Input,
+    output_dir: str | None = None,
+    band: PriceBand = MARKET_BAND,
 ) -> DataFrame:
     """Verified Fairfax sales in the price band, with their address points and dwellings.
 
     Sales with an unreadable date are set aside in `fairfax/rejected_rows`.
     """
     folder = output_folder(spark, output_dir, "fairfax")
-    return fairfax.prepare(Extracts(spark, data_dir), band).set_aside(folder)
+    return fairfax.prepare(Extracts.of(spark, data_dir), band).set_aside(folder)
 
 
 def prepare_nyc(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, band: PriceBand = MARKET_BAND
+    spark: SparkSession,
+    data_dir: Input,
+    output_dir: str | None = None,
+    band: PriceBand = MARKET_BAND,
 ) -> DataFrame:
     """The city workbooks' residential sales in the price band, with their tax lots.
 
-    Sales with an unreadable price or date are set aside in `nyc/rejected_rows`. Damaged and
-    headerless workbooks are named in `nyc/skipped_files`.
+    Sales with an unreadable price or date are set aside in `nyc/rejected_rows`. Workbooks that
+    are damaged, have no header or lack a required column are named in `nyc/skipped_files`.
     """
     folder = output_folder(spark, output_dir, "nyc")
-    return nyc.prepare(Extracts(spark, data_dir), band).set_aside(folder)
+    return nyc.prepare(Extracts.of(spark, data_dir), band).set_aside(folder)
 
 
-def prepare_nys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_nys(spark: SparkSession, data_dir: Input, output_dir: str | None = None) -> DataFrame:
     """The state's sales as text, each with every address point of exactly its address.
 
     Files that are empty or have another header are named in `nys/skipped_files`.
     """
-    return nys.prepare(Extracts(spark, data_dir)).set_aside(output_folder(spark, output_dir, "nys"))
+    folder = output_folder(spark, output_dir, "nys")
+    return nys.prepare(Extracts.of(spark, data_dir)).set_aside(folder)
 
 
 def prepare_wake(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, band: PriceBand = MARKET_BAND
+    spark: SparkSession,
+    data_dir: Input,
+    output_dir: str | None = None,
+    band: PriceBand = MARKET_BAND,
 ) -> DataFrame:
     """Wake parcels last sold in the price band, with their address points.
 
     Sales with an unreadable date are set aside in `wake/rejected_rows`.
     """
     folder = output_folder(spark, output_dir, "wake")
-    return wake.prepare(Extracts(spark, data_dir), band).set_aside(folder)
+    return wake.prepare(Extracts.of(spark, data_dir), band).set_aside(folder)
 
 
 def common_sales(extracts: Extracts, name: str) -> DataFrame:
     """One region's prepared sales under the column names that all regions share."""
     region = REGIONS[name]
-    parcel, year_built, living_area = _COMMON_COLUMNS[name]
+    year_built, living_area = _COMMON_COLUMNS[name]
     return region.prepare(extracts, MARKET_BAND).sales.select(
         F.lit(name).alias("region"),
-        F.col(parcel).cast("string").alias("parcel"),
+        F.col(region.parcel).cast("string").alias("parcel"),
         F.col(region.spec.date).alias("sale_date"),
         F.col(region.spec.price).alias("price"),
         F.col(year_built).alias("year_built"),
@@ -102,7 +113,7 @@ def all_common_sales(extracts: Extracts) -> DataFrame:
 
 def stack_regions(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Input,
     output_dir: str | None = None,
     regions: Sequence[str] = MODELLED_REGIONS,
 ) -> DataFrame:
@@ -110,7 +121,8 @@ def stack_regions(
 
     Each region is a partition. Running a region again replaces its rows and no others.
     """
-    extracts, table = Extracts(spark, data_dir), output_folder(spark, output_dir, "sales_by_region")
+    extracts = Extracts.of(spark, data_dir)
+    table = output_folder(spark, output_dir, "sales_by_region")
 
     def store(name: str) -> StructType:
         sales = common_sales(extracts, name)
@@ -127,19 +139,16 @@ def merge_prepared_sales(sales: DataFrame, table: str) -> DataFrame:
 
 
 def merge_late_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Input, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the Fairfax sales recorded in the newest month into a table of all earlier ones.
 
     The table is `fairfax/prepared_sales`. The result counts its rows per month of sale before and
     after the merge, which shows how far back the delivery reaches.
     """
-    extracts, folder = Extracts(spark, data_dir), output_folder(spark, output_dir, "fairfax")
+    extracts, folder = Extracts.of(spark, data_dir), output_folder(spark, output_dir, "fairfax")
     table = f"{folder}/prepared_sales"
-    sales = fairfax.read_sales(extracts, "recorded_at").withColumn(
-        "recorded_month", F.trunc(utc_date(F.col("recorded_at")), "month")
-    )
-    in_delivery = F.col("recorded_month") == latest_date(sales, "recorded_month")
+    sales, in_delivery = fairfax.read_sales_by_delivery(extracts)
     homes = fairfax.read_points(extracts), fairfax.read_dwellings(extracts)
     earlier = fairfax.prepare_tables(sales.where(~in_delivery), *homes)
     delivery = fairfax.prepare_tables(sales.where(in_delivery), *homes)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelworth.functions.parsing import plain_decimal, slash_date
+from parcelworth.functions.parsing import slash_date
 from parcelworth.functions.values import is_finite, number_or_null
 from parcelworth.models.repeat_sales import yearly_price_index
 from parcelworth.operators.cleaning import MARKET_BAND, PriceBand, percentile_band
@@ -14,27 +14,25 @@ from parcelworth.operators.ranking import exact_quantiles, top_per_group
 from parcelworth.operators.sketches import for_sketching
 from parcelworth.plans.preparation import all_common_sales
 from parcelworth.regions import fairfax, nyc
-from parcelworth.sources.extracts import Extracts
-from parcelworth.sources.storage import materialize
+from parcelworth.sources.extracts import Extracts, Input
+from parcelworth.sources.storage import materialize, store
 
 FEET_PER_MILE = 5280.0
 
 
 def price_band_percentile(
-    spark: SparkSession, data_dir: str, low: float = 0.05, high: float = 0.95
+    spark: SparkSession, data_dir: Input, low: float = 0.05, high: float = 0.95
 ) -> DataFrame:
     """The city's matched residential sales priced strictly between two quantiles of such prices."""
-    extracts = Extracts(spark, data_dir)
+    extracts = Extracts.of(spark, data_dir)
     sales = nyc.read_residential_sales(extracts, [*nyc.IDENTIFIERS, "sale_price"])
-    matched = join_on(sales, nyc.read_lots(extracts), on="bbl")
-    price = plain_decimal(F.col("sale_price")).alias("sale_price")
-    priced = materialize(matched.select(*nyc.IDENTIFIERS, price))
+    priced = nyc.matched_prices(sales, nyc.read_lots(extracts))
     band = percentile_band(priced, "sale_price", low, high)
     bounds = {"low_price": F.lit(band.low), "high_price": F.lit(band.high)}
     return band.keep(priced, "sale_price").withColumns(bounds)
 
 
-def yearly_price_band_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_price_band_approx(spark: SparkSession, data_dir: Input) -> DataFrame:
     """Per year, the 5th, 50th and 95th percentile of verified Fairfax prices, in a single pass.
 
     Each is a price of that year whose rank is off by at most 0.02% of the year's sales.
@@ -42,7 +40,7 @@ def yearly_price_band_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     quantiles = F.percentile_approx("price", [0.05, 0.5, 0.95], accuracy=5_000)
     names = ("low_price", "median_price", "high_price")
     return (
-        for_sketching(_verified_prices(Extracts(spark, data_dir)))
+        for_sketching(_verified_prices(Extracts.of(spark, data_dir)))
         .where(F.col("sale_year").isNotNull() & is_finite(F.col("price")))
         .groupBy("sale_year")
         .agg(
@@ -53,12 +51,12 @@ def yearly_price_band_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fixed_band_loss_by_year(
-    spark: SparkSession, data_dir: str, band: PriceBand = MARKET_BAND
+    spark: SparkSession, data_dir: Input, band: PriceBand = MARKET_BAND
 ) -> DataFrame:
     """Per year, how many verified Fairfax sales the price band cuts off at either end."""
     price = F.col("price")
     return (
-        _verified_prices(Extracts(spark, data_dir))
+        _verified_prices(Extracts.of(spark, data_dir))
         .groupBy("sale_year")
         .agg(
             F.count("*").alias("sale_count"),
@@ -79,9 +77,9 @@ def _verified_prices(extracts: Extracts) -> DataFrame:
     )
 
 
-def monthly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_price_trend(spark: SparkSession, data_dir: Input) -> DataFrame:
     """Per region and month: prepared sales, their dates, median price and its yearly change."""
-    sales = all_common_sales(Extracts(spark, data_dir)).where(F.col("sale_date").isNotNull())
+    sales = all_common_sales(Extracts.of(spark, data_dir)).where(F.col("sale_date").isNotNull())
     month = F.trunc("sale_date", "month").alias("sale_month")
     sales = materialize(sales.select("region", month, "sale_date", "price"))
     keys = ["region", "sale_month"]
@@ -97,15 +95,15 @@ def monthly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return volumes.join(medians, keys).withColumn("yearly_change", change)
 
 
-def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_sales_index(spark: SparkSession, data_dir: Input) -> DataFrame:
     """A yearly Fairfax price index from parcels that sold more than once."""
-    sales = fairfax.dated_parcel_sales(fairfax.read_sales(Extracts(spark, data_dir)))
+    sales = fairfax.dated_parcel_sales(fairfax.read_sales(Extracts.of(spark, data_dir)))
     return yearly_price_index(sales, "parid", "sale_date", "price")
 
 
 def comparable_sales(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Input,
     count: int = 5,
     radius: float = FEET_PER_MILE,
     months: int = 12,
@@ -114,8 +112,9 @@ def comparable_sales(
 
     Each parcel offers its latest sale of the last `months`, and never to its own homes.
     """
-    sales = fairfax.prepare(Extracts(spark, data_dir)).sales
-    sales = materialize(sales.select(*fairfax.KEY, "parid", "saledt", "price", "rmbed", "x", "y"))
+    sales = fairfax.prepare(Extracts.of(spark, data_dir)).sales
+    columns = [*fairfax.KEY, "parid", "saledt", "price", "rmbed", "x", "y"]
+    sales = store(sales.select(columns), "sales")
     x, y = F.col("x"), F.col("y")
     on_the_map = is_finite(x) & is_finite(y) & ((x != 0) | (y != 0))
     located = sales.where(on_the_map & F.col("rmbed").isNotNull())
@@ -127,7 +126,7 @@ def comparable_sales(
     offers = top_per_group(recent, ["parid"], newest_first, 1).selectExpr(*SITE, *offered)
 
     home = ["point_id", "dwelling_id"]
-    homes = materialize(located.select(*home, "parid", *SITE).distinct())
+    homes = store(located.select(*home, "parid", *SITE).distinct(), "homes")
     # One more than needed, since one of a site's nearest may be the home's own parcel.
     nearest = nearest_targets(homes, offers, "comp_sale_id", count + 1, radius)
     others = join_on(homes, nearest, on=SITE, few_matches=True).where("parid <> comp_parid")

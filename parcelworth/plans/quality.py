@@ -13,7 +13,7 @@ from parcelworth.operators.joins import count_by_key
 from parcelworth.operators.unions import stack
 from parcelworth.regions import dc, fairfax
 from parcelworth.session import run_together
-from parcelworth.sources.extracts import Extracts
+from parcelworth.sources.extracts import Extracts, Input
 from parcelworth.sources.storage import output_folder
 from parcelworth.sources.tables import write_table
 
@@ -34,13 +34,13 @@ FILTER_COLUMNS = {
 
 
 def validate_sale_extracts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Input, output_dir: str | None = None
 ) -> DataFrame:
     """One row for each unusable parcel key, date or price in the sale extracts.
 
     The faulty rows are stored whole, with their `problems`, in `quarantine/<extract>`.
     """
-    extracts, folder = Extracts(spark, data_dir), output_folder(spark, output_dir, "quarantine")
+    extracts, folder = Extracts.of(spark, data_dir), output_folder(spark, output_dir, "quarantine")
 
     def quarantine(name: str, columns: tuple[str, str, str]) -> DataFrame:
         rows = extracts.raw(name)
@@ -70,12 +70,12 @@ def _faulty_rows(rows: DataFrame, parcel: Column, date: Column, price: Column) -
     return faulty.withColumn("problems", F.array_compact(F.array(*found)))
 
 
-def preparation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def preparation_funnel(spark: SparkSession, data_dir: Input) -> DataFrame:
     """The Fairfax rows, sales and parcels left after each step of preparation.
 
     All steps follow from a few counts per parcel, so each extract is read once.
     """
-    extracts = Extracts(spark, data_dir)
+    extracts = Extracts.of(spark, data_dir)
     date, verified = F.col("saledt"), fairfax.is_verified()
     in_band = verified & MARKET_BAND.holds(F.col("price"))
     parcels = (
@@ -117,10 +117,10 @@ def _funnel_step(number: int, name: str, sales: Column, rows_per_sale: Column) -
     )
 
 
-def top_validity_codes(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def top_validity_codes(spark: SparkSession, data_dir: Input, count: int = 10) -> DataFrame:
     """The most frequent validity descriptions of Fairfax sales, the most frequent last."""
     return (
-        Extracts(spark, data_dir)
+        Extracts.of(spark, data_dir)
         .table("fairfax_sales", ["saleval_desc"])
         .groupBy("saleval_desc")
         .agg(F.count("*").alias("sale_count"))
@@ -130,9 +130,9 @@ def top_validity_codes(spark: SparkSession, data_dir: str, count: int = 10) -> D
     )
 
 
-def filter_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_code_counts(spark: SparkSession, data_dir: Input) -> DataFrame:
     """Every value of the DC filter and flag columns, to expose spellings that the filters miss."""
-    extracts = Extracts(spark, data_dir)
+    extracts = Extracts.of(spark, data_dir)
     codes = [
         extracts.table(table, columns).select(
             F.lit(table).alias("source_table"),
@@ -149,9 +149,9 @@ def filter_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def repeated_sale_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_sale_records(spark: SparkSession, data_dir: Input) -> DataFrame:
     """Fairfax sales entered more than once, with the same parcel, day and price."""
-    sales = fairfax.read_sales(Extracts(spark, data_dir), "recorded_at")
+    sales = fairfax.read_sales(Extracts.of(spark, data_dir), "recorded_at")
     return (
         fairfax.dated_parcel_sales(sales)
         .groupBy("parid", "sale_date", "price")
@@ -165,12 +165,12 @@ def repeated_sale_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def predictor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def predictor_profile(spark: SparkSession, data_dir: Input) -> DataFrame:
     """Missing values, zeros, range and mean of each numeric DC predictor, for houses and condos."""
     values = {name: number_or_null(F.col(name)) for name in dc.SPEC.numerics}
     value = F.col("value")
     return (
-        dc.prepare(Extracts(spark, data_dir))
+        dc.prepare(Extracts.of(spark, data_dir))
         .sales.select("kind", one_row_each(values, "predictor", "value"))
         .groupBy("kind", "predictor")
         .agg(

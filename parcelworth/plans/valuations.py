@@ -1,49 +1,118 @@
 """Jobs that put values on homes with the newest fold's model."""
 
+from collections.abc import Mapping, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworth.models.backtest import NEWEST_FOLD, Backtest
-from parcelworth.models.settings import QUICK, BoostingSettings
+from parcelworth.models.explanations import explain
+from parcelworth.models.settings import FULL_SIZE, BoostingSettings
+from parcelworth.operators.cleaning import MARKET_BAND, PriceBand
+from parcelworth.operators.columns import column
+from parcelworth.operators.features import FeatureSpec
 from parcelworth.operators.folds import NEWEST_MONTH
 from parcelworth.operators.ranking import exact_quantiles
+from parcelworth.operators.unions import stack
 from parcelworth.plans.backtests import run_region, saved_model
-from parcelworth.regions import dc, fairfax, wake
-from parcelworth.sources.extracts import Extracts
+from parcelworth.regions import REGIONS, dc, fairfax, named_regions, nys, wake
+from parcelworth.regions.base import Region
+from parcelworth.session import run_together
+from parcelworth.sources.extracts import Extracts, Input
+from parcelworth.sources.storage import output_folder
+from parcelworth.sources.tables import small_table
 
 INTERVAL_ENDS = {"low": 0.1, "high": 0.9}
 
 
 def dc_nowcast(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Input,
     output_dir: str | None = None,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = FULL_SIZE,
 ) -> DataFrame:
     """Score every prepared DC home at its own sale date, and publish that as CSV."""
-    extracts = Extracts(spark, data_dir)
+    extracts = Extracts.of(spark, data_dir)
     return run_region(dc.REGION, extracts, output_dir, settings, NEWEST_MONTH).export_nowcast()
 
 
 def fairfax_nowcast(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Input,
     output_dir: str | None = None,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = FULL_SIZE,
 ) -> DataFrame:
     """Score every prepared Fairfax sale at its own sale date, and publish that as CSV."""
-    extracts = Extracts(spark, data_dir)
+    extracts = Extracts.of(spark, data_dir)
     return run_region(fairfax.REGION, extracts, output_dir, settings, NEWEST_MONTH).export_nowcast()
 
 
+def nowcast_all_regions(
+    spark: SparkSession,
+    data_dir: Input,
+    output_dir: str | None = None,
+    settings: BoostingSettings = FULL_SIZE,
+    regions: Sequence[str | Region] = tuple(REGIONS),
+    band: PriceBand | Mapping[str, PriceBand] = MARKET_BAND,
+    state_columns: FeatureSpec = nys.SPEC,
+) -> DataFrame:
+    """Backtest several regions, publish each one's errors and nowcast as CSV, and stack those.
+
+    A region is a built-in name or a `Region` of your own, and `state_columns` describes `nys`.
+    `band` may map names of regions to bands. Running a region again replaces only its outputs.
+    """
+    extracts, output_dir = Extracts.of(spark, data_dir), output_folder(spark, output_dir)
+    described = [nys.described_by(state_columns) if each == "nys" else each for each in regions]
+
+    def nowcast(region: Region) -> DataFrame:
+        own_band = band.get(region.name, MARKET_BAND) if isinstance(band, Mapping) else band
+        run = run_region(region, extracts, output_dir, settings, band=own_band)
+        run.publish(with_nowcast=True)
+        return run.backtest.dated_for_nowcast(run.backtest.data.sales).select(
+            F.lit(region.name).alias("region"),
+            column(region.parcel).cast("string").alias("parcel"),
+            column(region.spec.date).alias("sale_date"),
+            column(region.spec.price).alias("price"),
+            "nowcast_date",
+            run.backtest.newest_prediction().alias("nowcast_prediction"),
+        )
+
+    runs = [partial(nowcast, region) for region in named_regions(described)]
+    return stack(run_together(spark, *runs))
+
+
+def explain_valuations(
+    spark: SparkSession,
+    data_dir: Input,
+    output_dir: str | None = None,
+    settings: BoostingSettings = FULL_SIZE,
+) -> DataFrame:
+    """How much its date, its place and each attribute raise or lower every Fairfax nowcast.
+
+    A prediction is `base_value` times exp of the sum of the effects.
+    """
+    extracts = Extracts.of(spark, data_dir)
+    backtest = run_region(fairfax.REGION, extracts, output_dir, settings, NEWEST_MONTH).backtest
+    if not backtest.models:
+        effects = [f"{name}_effect" for name in fairfax.SPEC.predictors]
+        fields = [f"{name} bigint" for name in fairfax.KEY]
+        fields += [f"{name} double" for name in ("nowcast_prediction", "base_value", *effects)]
+        return small_table(spark, [], ", ".join(fields))
+    sales, model = backtest.data.sales, backtest.models[NEWEST_FOLD]
+    parts = explain(model, sales.where(backtest.data.fit(NEWEST_FOLD, settings).train))
+    explained = sales.withColumns({"nowcast_prediction": model.predict(), "parts": parts})
+    return explained.select(*fairfax.KEY, "nowcast_prediction", "parts.*")
+
+
 def revalue_as_of(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Input,
     output_dir: str | None = None,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = FULL_SIZE,
 ) -> DataFrame:
     """Each sold Fairfax home's value when it sold, and its value on the latest sale date."""
-    extracts = Extracts(spark, data_dir)
+    extracts = Extracts.of(spark, data_dir)
     backtest = run_region(fairfax.REGION, extracts, output_dir, settings, NEWEST_MONTH).backtest
     return backtest.dated_for_nowcast(backtest.data.sales).select(
         *fairfax.REGION.identifiers,
@@ -56,12 +125,12 @@ def revalue_as_of(
 
 def value_all_parcels(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Input,
     output_dir: str | None = None,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = FULL_SIZE,
 ) -> DataFrame:
     """The current value of every located Wake parcel, sold or not, from the model as saved."""
-    extracts = Extracts(spark, data_dir)
+    extracts = Extracts.of(spark, data_dir)
     run = run_region(wake.REGION, extracts, output_dir, settings, NEWEST_MONTH)
     loaded = {fold: saved_model(spark, run.folder, fold) for fold in run.backtest.models}
     backtest = Backtest(run.backtest.data, loaded)
@@ -76,15 +145,15 @@ def value_all_parcels(
 
 def valuation_intervals(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Input,
     output_dir: str | None = None,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = FULL_SIZE,
 ) -> DataFrame:
     """An 80% range around the newest month's Fairfax valuations, and whether it held the price.
 
     The range is that of price over prediction in the eight earlier folds.
     """
-    extracts = Extracts(spark, data_dir)
+    extracts = Extracts.of(spark, data_dir)
     errors = run_region(fairfax.REGION, extracts, output_dir, settings).write_errors()
     price, predicted, newest = F.col("price"), F.col("predictions"), F.col("fold") == NEWEST_FOLD
     ratios = exact_quantiles(errors.where(~newest), [], price / predicted, INTERVAL_ENDS)

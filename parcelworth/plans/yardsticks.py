@@ -10,7 +10,7 @@ from parcelworth.operators.folds import NINE_MONTHS, TEST, TRAIN, RollingFolds,
 from parcelworth.operators.ranking import exact_quantiles
 from parcelworth.plans.preparation import all_common_sales
 from parcelworth.regions import fairfax, wake
-from parcelworth.sources.extracts import Extracts
+from parcelworth.sources.extracts import Extracts, Input
 from parcelworth.sources.storage import materialize
 from parcelworth.sources.tables import small_table
 
@@ -19,10 +19,10 @@ DAYS_PER_YEAR = 365.25
 
 
 def baseline_backtest(
-    spark: SparkSession, data_dir: str, folds: RollingFolds = NINE_MONTHS
+    spark: SparkSession, data_dir: Input, folds: RollingFolds = NINE_MONTHS
 ) -> DataFrame:
     """Per region and fold, the error of valuing every home at the mean training price."""
-    sales = all_common_sales(Extracts(spark, data_dir)).select("region", "sale_date", "price")
+    sales = all_common_sales(Extracts.of(spark, data_dir)).select("region", "sale_date", "price")
     sales = materialize(sales.where(F.col("sale_date").isNotNull()))
     # Both broadcasts hold at most one row per region and fold, whatever the size of the data.
     latest_dates = sales.groupBy("region").agg(F.max("sale_date").alias("latest"))
@@ -58,10 +58,10 @@ def _mean_in(dataset: str, value: Column) -> Column:
 
 
 def assessed_value_accuracy(
-    spark: SparkSession, data_dir: str, folds: RollingFolds = NINE_MONTHS
+    spark: SparkSession, data_dir: Input, folds: RollingFolds = NINE_MONTHS
 ) -> DataFrame:
     """How close the Wake assessor's own values came to the prices of each fold's test month."""
-    sales = wake.prepare(Extracts(spark, data_dir)).sales
+    sales = wake.prepare(Extracts.of(spark, data_dir)).sales
     sales = materialize(sales.select("sale_date", "totsalprice", "total_value"))
     tested = folds.test_rows(sales, "sale_date", latest_date(sales, "sale_date"))
     price, total = F.col("totsalprice"), F.col("total_value")
@@ -79,12 +79,12 @@ def assessed_value_accuracy(
     return means.join(side_by_side, "fold", "left")
 
 
-def tweedie_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def tweedie_linear_fit(spark: SparkSession, data_dir: Input) -> DataFrame:
     """A readable Fairfax price model from living area, baths and time, under the trees' loss.
 
     There are no rows if the data cannot tell the terms apart.
     """
-    sales = fairfax.prepare(Extracts(spark, data_dir)).sales.where(F.col("sfla") > 0)
+    sales = fairfax.prepare(Extracts.of(spark, data_dir)).sales.where(F.col("sfla") > 0)
     terms = {
         "log_area": F.log("sfla"),
         "baths": F.col("fixbath"),

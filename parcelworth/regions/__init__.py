@@ -1,8 +1,19 @@
 """How each region's extracts become one table of located market sales."""
 
+from collections.abc import Sequence
+
 from parcelworth.regions import dc, fairfax, nyc, nys, wake
+from parcelworth.regions.base import Region
 
 REGIONS = {module.REGION.name: module.REGION for module in (dc, fairfax, nyc, nys, wake)}
 
 # The regions whose extracts describe the homes themselves, and which are run by default.
 MODELLED_REGIONS = ("dc", "fairfax", "nyc", "wake")
+
+
+def named_regions(regions: Sequence[str | Region]) -> list[Region]:
+    """Each of the regions once. Built-in ones may be given by name."""
+    found = [REGIONS.get(each, each) if isinstance(each, str) else each for each in regions]
+    if unknown := [each for each in found if isinstance(each, str)]:
+        raise ValueError(f"Unknown regions: {', '.join(unknown)}")
+    return list({region.name: region for region in found}.values())

@@ -43,10 +43,12 @@ def report(problems: DataFrame, path: str) -> None:
 class Region:
     """All that a backtest needs to know of a region.
 
-    `identifiers` are the columns that tell a reader of the error table which sale a row is.
+    `identifiers` are the columns that tell a reader of the error table which sale a row is, and
+    `parcel` is the one that names the home.
     """
 
     name: str
     prepare: Callable[[Extracts, PriceBand], Prepared]
     spec: FeatureSpec
     identifiers: Sequence[str]
+    parcel: str

@@ -73,8 +73,9 @@ def _locate_condos(condos: DataFrame, units: DataFrame, points: DataFrame) -> Da
     units = rename_columns(units, {"condo_ssl": "ssl", "full_address": "address"})
     buildings = points.where(F.col("residential_type") == RESIDENTIAL)
     buildings = rename_columns(buildings, {"address": "primary_address"})
-    located = join_on(join_on(condos, units, on="ssl"), buildings, on="primary_address")
+    in_buildings = join_on(condos, units, on="ssl")
+    located = join_on(in_buildings, buildings, on="primary_address", compute_once=True)
     return rename_columns(located, {"living_gba": "gba"})
 
 
-REGION = Region("dc", prepare, SPEC, ("kind", "objectid", "ssl", "latitude", "longitude"))
+REGION = Region("dc", prepare, SPEC, ("kind", "objectid", "ssl", "latitude", "longitude"), "ssl")

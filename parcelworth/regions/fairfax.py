@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelworth.functions.parsing import slash_date
+from parcelworth.functions.values import utc_date
 from parcelworth.operators.cleaning import MARKET_BAND, PriceBand, parse_or_reject
 from parcelworth.operators.columns import rename_columns, select_columns
 from parcelworth.operators.features import FeatureSpec
-from parcelworth.operators.joins import join_on
+from parcelworth.operators.folds import latest_date
+from parcelworth.operators.joins import Partner, join_on
 from parcelworth.regions.base import REJECTED_ROWS, Prepared, Region
 from parcelworth.sources.extracts import Extracts
 
@@ -40,6 +42,13 @@ def read_sales(extracts: Extracts, *more_columns: str) -> DataFrame:
     return extracts.table("fairfax_sales", [*SALE_COLUMNS, *more_columns])
 
 
+def read_sales_by_delivery(extracts: Extracts) -> tuple[DataFrame, Column]:
+    """The sales, and whether one was recorded in the newest calendar month of the extract."""
+    month = F.trunc(utc_date(F.col("recorded_at")), "month")
+    sales = read_sales(extracts, "recorded_at").withColumn("recorded_month", month)
+    return sales, F.col("recorded_month") == latest_date(sales, "recorded_month")
+
+
 def read_points(extracts: Extracts) -> DataFrame:
     new_names = {"objectid": "point_id", "parcel_identification_number": "parid"}
     return rename_columns(extracts.table("fairfax_address_points"), new_names)
@@ -60,7 +69,7 @@ def prepare(extracts: Extracts, band: PriceBand = MARKET_BAND) -> Prepared:
 
 
 def prepare_tables(
-    sales: DataFrame, points: DataFrame, dwellings: DataFrame, band: PriceBand = MARKET_BAND
+    sales: DataFrame, points: Partner, dwellings: Partner, band: PriceBand = MARKET_BAND
 ) -> Prepared:
     """Verified sales in the band, one row per address point and dwelling of their parcel.
 
@@ -84,4 +93,4 @@ def _market_sales(sales: DataFrame, band: PriceBand) -> tuple[DataFrame, DataFra
     return rename_columns(accepted, {"objectid": "sale_id"}), rejected
 
 
-REGION = Region("fairfax", prepare, SPEC, (*KEY, "parid"))
+REGION = Region("fairfax", prepare, SPEC, (*KEY, "parid"), "parid")

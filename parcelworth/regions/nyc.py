@@ -11,13 +11,18 @@ from parcelworth.functions.values import zero_to_null
 from parcelworth.operators.cleaning import MARKET_BAND, PriceBand, parse_or_reject
 from parcelworth.operators.columns import compute_once, select_columns
 from parcelworth.operators.features import FeatureSpec
-from parcelworth.operators.joins import join_on, with_match_count
+from parcelworth.operators.joins import Partner, count_by_key, join_on
 from parcelworth.operators.unions import stack
 from parcelworth.regions.base import REJECTED_ROWS, SKIPPED_FILES, Prepared, Region
 from parcelworth.sources.extracts import Extracts
 from parcelworth.sources.files import Delivery, skipped_files
 from parcelworth.sources.storage import materialize
-from parcelworth.sources.workbooks import decode_workbooks, named_rows, require_headers
+from parcelworth.sources.workbooks import (
+    decode_workbooks,
+    flag_missing_headers,
+    named_rows,
+    require_headers,
+)
 
 WORKBOOKS = Delivery("nyc", ".xlsx")
 
@@ -38,6 +43,7 @@ COLUMNS = {
     "SALE DATE": "sale_date",
 }
 OPTIONAL_HEADERS = ("NEIGHBORHOOD", "UNIT NUMBER", "GROSS SQUARE FEET")
+REQUIRED_HEADERS = tuple(name for name in COLUMNS if name not in OPTIONAL_HEADERS)
 
 SPEC = FeatureSpec(
     price="sale_price",
@@ -77,19 +83,31 @@ def read_residential_sales(extracts: Extracts, columns: Sequence[str]) -> DataFr
     return materialize(select_columns(residential_sales(read_workbooks(extracts)), columns))
 
 
-def lot_coverage(sales: DataFrame, lots: DataFrame) -> DataFrame:
+def count_lots(extracts: Extracts) -> DataFrame:
+    """The number of tax `lots` with each key."""
+    return count_by_key(read_lots(extracts), "bbl", "lots")
+
+
+def lot_coverage(sales: DataFrame, lot_counts: Partner) -> DataFrame:
     """Per borough: its sales, those without a tax lot, and the files they came from."""
     return (
-        with_match_count(sales, lots, "bbl", "lots")
+        join_on(sales, lot_counts, on="bbl", how="left", few_matches=True)
         .groupBy("borough")
         .agg(
             F.count("*").alias("sale_count"),
-            F.count_if(F.col("lots") == 0).alias("unmatched_count"),
+            F.count_if(F.col("lots").isNull()).alias("unmatched_count"),
             F.count_distinct("file_path").alias("file_count"),
         )
     )
 
 
+def matched_prices(sales: DataFrame, lots: DataFrame) -> DataFrame:
+    """One stored row per residential sale and tax lot, with the price if it can be read."""
+    price = plain_decimal(F.col(SPEC.price)).alias(SPEC.price)
+    matched = join_on(sales.select(*IDENTIFIERS, SPEC.price), lots.select("bbl"), on="bbl")
+    return materialize(matched.select(*IDENTIFIERS, price))
+
+
 def prepare(extracts: Extracts, band: PriceBand = MARKET_BAND) -> Prepared:
     lots = read_lots(extracts, *SPEC.numerics, *SPEC.categoricals)
     return prepare_tables(materialize(read_workbooks(extracts)), lots, band)
@@ -97,7 +115,7 @@ def prepare(extracts: Extracts, band: PriceBand = MARKET_BAND) -> Prepared:
 
 def prepare_tables(decoded: DataFrame, lots: DataFrame, band: PriceBand = MARKET_BAND) -> Prepared:
     """Residential sales in the band, one row per tax lot with their key."""
-    require_headers(decoded, [name for name in COLUMNS if name not in OPTIONAL_HEADERS])
+    require_headers(decoded, REQUIRED_HEADERS)
     priced, bad_prices = parse_or_reject(residential_sales(decoded), {SPEC.price: plain_decimal})
     dated, bad_dates = parse_or_reject(
         band.keep(priced, SPEC.price), {SPEC.date: dash_timestamp_date}
@@ -106,9 +124,9 @@ def prepare_tables(decoded: DataFrame, lots: DataFrame, band: PriceBand = MARKET
     columns = [*IDENTIFIERS, SPEC.date, SPEC.price, *SPEC.numerics, *SPEC.categoricals]
     unusable = {
         REJECTED_ROWS: stack([bad_prices, bad_dates], widen=True),
-        SKIPPED_FILES: skipped_files(decoded),
+        SKIPPED_FILES: skipped_files(flag_missing_headers(decoded, REQUIRED_HEADERS)),
     }
     return Prepared(select_columns(join_on(dated, lots, on="bbl"), columns), unusable)
 
 
-REGION = Region("nyc", prepare, SPEC, IDENTIFIERS)
+REGION = Region("nyc", prepare, SPEC, IDENTIFIERS, "bbl")

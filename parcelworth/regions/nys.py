@@ -1,5 +1,7 @@
 """New York State: sales in many untidy CSV files, located by their street address."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from parcelworth.operators.columns import (
     select_columns,
 )
 from parcelworth.operators.features import FeatureSpec
-from parcelworth.operators.joins import join_on
+from parcelworth.operators.joins import Partner, join_on
 from parcelworth.regions.base import REJECTED_ROWS, SKIPPED_FILES, Prepared, Region
 from parcelworth.sources.extracts import Extracts
 from parcelworth.sources.files import Delivery, skipped_files
@@ -29,6 +31,7 @@ HEADER = (
 ).split(",")
 
 KEY = ("file_path", "row_no", "point_id")
+PLACE = ("point_id", "latitude", "longitude")
 
 # The files say little about the homes, so this is only a starting point for a caller's own choice.
 SPEC = FeatureSpec(
@@ -61,19 +64,22 @@ def read_points(extracts: Extracts) -> DataFrame:
     return rename_columns(points, {"objectid": "point_id"}).withColumn("joinkey", key)
 
 
-def geocode(sales: DataFrame, points: DataFrame, keep_unmatched: bool = False) -> DataFrame:
+def read_places(extracts: Extracts) -> DataFrame:
+    """What `geocode` needs of the address points."""
+    return read_points(extracts).select("joinkey", *PLACE)
+
+
+def geocode(sales: DataFrame, places: Partner, keep_unmatched: bool = False) -> DataFrame:
     """One row per sale and point with exactly the same address."""
-    place = ["point_id", "latitude", "longitude"]
-    how = "left" if keep_unmatched else "inner"
-    located = join_on(sales, points.select("joinkey", *place), on="joinkey", how=how)
-    return select_columns(located, [*sales.columns, *place])
+    located = join_on(sales, places, on="joinkey", how="left" if keep_unmatched else "inner")
+    return select_columns(located, [*sales.columns, *PLACE])
 
 
 def prepare(extracts: Extracts) -> Prepared:
     """All sales that match an address point, still as text and at any price."""
-    points = read_points(extracts)
+    places = read_places(extracts)
     decoded = materialize(read_files(extracts))
-    return Prepared(geocode(keyed_sales(decoded), points), {SKIPPED_FILES: skipped_files(decoded)})
+    return Prepared(geocode(keyed_sales(decoded), places), {SKIPPED_FILES: skipped_files(decoded)})
 
 
 def prepare_for_model(
@@ -94,4 +100,9 @@ def prepare_for_model(
     return Prepared(sales, {**located.unusable, REJECTED_ROWS: rejected})
 
 
-REGION = Region("nys", prepare_for_model, SPEC, KEY)
+def described_by(spec: FeatureSpec) -> Region:
+    """The state as a region whose model learns from the columns that `spec` names."""
+    return Region("nys", partial(prepare_for_model, spec=spec), spec, KEY, "joinkey")
+
+
+REGION = described_by(SPEC)

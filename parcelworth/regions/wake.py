@@ -45,4 +45,4 @@ def locate(parcels: DataFrame, points: DataFrame) -> DataFrame:
     return select_columns(located, columns)
 
 
-REGION = Region("wake", prepare, SPEC, KEY)
+REGION = Region("wake", prepare, SPEC, KEY, "pin_num")

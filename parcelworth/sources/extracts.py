@@ -17,6 +17,7 @@ from parcelworth.sources.schemas import EXTRACT_COLUMNS
 from parcelworth.sources.storage import exists
 
 FILE_TABLE = "sale_files"
+DELIVERIES = ("nyc", "nys")
 
 
 @dataclass(frozen=True)
@@ -24,8 +25,8 @@ class Extracts:
     """Finds extract NAME at `folder/NAME.parquet` or else `folder/NAME.csv`, file or folder.
 
     `paths` names extracts that lie elsewhere, such as downloads under the publisher's file name.
-    Delivered files come from the table `sale_files` if there is one, and else from subfolders.
-    `csv_options` are passed on to `read_csv`.
+    Delivered files come from the folder that `paths` gives for `nyc` or `nys`, or else from the
+    table `sale_files`, or else from subfolders of those names. `csv_options` go to `read_csv`.
     """
 
     spark: SparkSession
@@ -33,6 +34,14 @@ class Extracts:
     paths: Mapping[str, str] = field(default_factory=dict)
     csv_options: Mapping[str, str | bool] = field(default_factory=dict)
 
+    def __post_init__(self):
+        if unknown := sorted(self.paths.keys() - {*EXTRACT_COLUMNS, *DELIVERIES}):
+            raise ValueError(f"Unknown extracts: {', '.join(unknown)}")
+
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: "Input") -> "Extracts":
+        return data_dir if isinstance(data_dir, Extracts) else cls(spark, data_dir)
+
     def raw(self, name: str) -> DataFrame:
         """All of an extract's columns as stored, named in lower case with underscores."""
         path = self._locate(name)
@@ -54,17 +63,18 @@ class Extracts:
         }
         return cast_columns(rows, mistyped) if mistyped else rows
 
-    @property
-    def has_loose_files(self) -> bool:
-        """Whether deliveries lie in subfolders, and not in a table."""
-        return self._locate(FILE_TABLE) is None
+    def loose_folder(self, delivery: Delivery) -> str | None:
+        """The folder that holds a delivery's files, or None if they lie in a table."""
+        if delivery.folder in self.paths:
+            return self._locate(delivery.folder)
+        return None if self._locate(FILE_TABLE) else f"{self.folder}/{delivery.folder}"
 
     def files(self, delivery: Delivery) -> DataFrame:
         """The `file_path` and `file_bytes` of each file of a delivery."""
-        if not self.has_loose_files:
+        if not (folder := self.loose_folder(delivery)):
             return delivery.among(self.table(FILE_TABLE))
-        filled = delivery.load(self.spark.read, self.folder)
-        return filled.unionByName(delivery.empty_files(self.spark, self.folder))
+        filled = delivery.load(self.spark.read, folder)
+        return filled.unionByName(delivery.empty_files(self.spark, folder))
 
     def table_stream(
         self, name: str, columns: Sequence[str] | None = None, files_per_batch: int | None = None
@@ -84,9 +94,9 @@ class Extracts:
 
     def file_stream(self, delivery: Delivery, files_per_batch: int | None = None) -> DataFrame:
         """The files of a delivery as they arrive, except for loose ones of no bytes."""
-        if not self.has_loose_files:
+        if not (folder := self.loose_folder(delivery)):
             return delivery.among(self.table_stream(FILE_TABLE, files_per_batch=files_per_batch))
-        return delivery.load(self._stream_reader(files_per_batch), self.folder)
+        return delivery.load(self._stream_reader(files_per_batch), folder)
 
     def _stream_reader(self, files_per_batch: int | None):
         reader = self.spark.readStream
@@ -97,3 +107,7 @@ class Extracts:
             return self.paths[name].rstrip("/")
         candidates = (f"{self.folder}/{name}.{extension}" for extension in ("parquet", "csv"))
         return next((path for path in candidates if exists(self.spark, path)), None)
+
+
+# What a job reads: a folder of extracts under their usual names, or one path for each.
+Input = str | Extracts

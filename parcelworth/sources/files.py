@@ -3,12 +3,14 @@
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelworth.sources.storage import empty_file_names
+from parcelworth.sources.tables import small_table
+
 OK = "ok"
 
 # Rows per Arrow batch that a file decoder hands back to Spark.
@@ -32,23 +34,24 @@ class Delivery:
         belongs = path.startswith(f"{self.folder}/") & path.rlike(pattern)
         return files.where(belongs).select("file_path", "file_bytes")
 
-    def load(self, reader, root: str) -> DataFrame:
-        """The non-empty files under `root`, through a batch or a stream reader."""
+    def load(self, reader, location: str) -> DataFrame:
+        """The non-empty files in `location`, through a batch or a stream reader."""
         return (
             reader.format("binaryFile")
             .schema(BINARY_FILE_SCHEMA)
             .option("pathGlobFilter", f"*{self.suffix}")
-            .load(f"{root}/{self.folder}")
+            .load(location)
             .select(self._relative(F.col("path")), F.col("content").alias("file_bytes"))
         )
 
-    def empty_files(self, spark: SparkSession, root: str) -> DataFrame:
-        """The files of no bytes under `root`, which Spark lists but never scans."""
-        scanned = self.load(spark.read, root)
-        paths = pa.array([unquote(uri) for uri in scanned.inputFiles()], pa.string())
-        listed = spark.createDataFrame(pa.table({"path": paths}))
-        empty = listed.select(self._relative(F.col("path"))).join(scanned, "file_path", "left_anti")
-        return empty.withColumn("file_bytes", F.lit(b""))
+    def empty_files(self, spark: SparkSession, location: str) -> DataFrame:
+        """The files of no bytes in `location`, which Spark never scans."""
+        files = [
+            (f"{self.folder}/{name}", b"")
+            for name in empty_file_names(spark, location)
+            if name.endswith(self.suffix) and not name.startswith(("_", "."))
+        ]
+        return small_table(spark, files, "file_path string, file_bytes binary")
 
     def _relative(self, path: Column) -> Column:
         name = F.substring_index(path, "/", -1)

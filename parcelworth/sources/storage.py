@@ -69,6 +69,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority under which Spark would look for it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def empty_file_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The folder's files of no bytes. The listing is gone through entry by entry, and not kept."""
+    file_system, location = _resolve(spark, folder)
+    listing = file_system.listStatusIterator(location)
+    while listing.hasNext():
+        entry = listing.next()
+        if entry.getLen() == 0 and entry.isFile():
+            yield entry.getPath().getName()
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of one small file, such as a model's description."""
     file_system, location = _resolve(spark, path)

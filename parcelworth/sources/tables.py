@@ -33,12 +33,6 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return read_table(rows.sparkSession, path, rows.schema)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
-    """Replace the partitions that occur in `rows` and leave the others as they are."""
-    writer = _writer(rows, partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(path)
-
-
 def touched_partitions(rows: DataFrame, path: str, partition_by: str) -> DataFrame:
     """The stored rows of the partitions that occur in `rows`. No other partition is read."""
     values = [row[0] for row in rows.select(partition_by).distinct().collect()]

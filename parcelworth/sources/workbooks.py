@@ -13,13 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from parcelworth.operators.columns import (
-    MissingColumnsError,
-    column,
-    compute_once,
-    distinct_names,
-    plain_name,
-)
+from parcelworth.operators.columns import MissingColumnsError, column, compute_once
 from parcelworth.sources.files import DECODED_BATCH_ROWS, OK, each_file
 from parcelworth.sources.sheet_cells import DAMAGE, SheetRow, first_sheet_rows
 
@@ -100,14 +94,11 @@ def header_report(decoded: DataFrame) -> DataFrame:
     )
 
 
-def header_names(decoded: DataFrame) -> DataFrame:
-    """Every `name` found in a header, with the number of `files` that use it."""
-    return (
-        decoded.where(F.col("row_no") == F.col("header_row"))
-        .select(F.explode(_distinct_header_names()).alias("name"))
-        .groupBy("name")
-        .agg(F.count("*").alias("files"))
-    )
+def flag_missing_headers(decoded: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Give each file whose header lacks some of these names a `status` that lists them."""
+    missing = F.array_except(F.lit(list(names)), "header")
+    status = F.concat(F.lit("lacks "), F.array_join(missing, ", "))
+    return decoded.withColumn("status", F.coalesce(F.when(F.size(missing) > 0, status), "status"))
 
 
 def require_headers(decoded: DataFrame, names: Sequence[str]) -> None:
@@ -128,24 +119,11 @@ def named_rows(decoded: DataFrame, columns: Mapping[str, str], *more: Column) ->
     return rows.select("file_path", "row_no", *map(column, values), *more)
 
 
-def stack_all_columns(
-    decoded: DataFrame, known: Mapping[str, str], max_new_columns: int = 500
-) -> DataFrame:
-    """Like `named_rows`, but keeping every column that any file names.
-
-    The most widely used new names become columns. Should there be more than `max_new_columns`,
-    the rest are kept in the map `other_columns`.
-    """
-    new_names = header_names(decoded).where(~F.col("name").isin(*known))
-    ranked = new_names.orderBy(F.desc("files"), "name").limit(max_new_columns + 1).collect()
-    added = [row.name for row in ranked[:max_new_columns]]
-    taken = ["file_path", "row_no", "other_columns", *known.values()]
-    columns = {**known, **dict(zip(added, distinct_names(map(plain_name, added), taken)))}
-    if len(ranked) <= max_new_columns:
-        return named_rows(decoded, columns)
-    rest = F.array_except(_distinct_header_names(), F.lit(list(columns)))
+def stack_all_columns(decoded: DataFrame, known: Mapping[str, str]) -> DataFrame:
+    """Like `named_rows`, with whatever else a file names in the map `other_columns`."""
+    rest = F.array_except(_distinct_header_names(), F.lit(list(known)))
     others = F.map_from_arrays(rest, F.transform(rest, _cell_under))
-    return named_rows(decoded, columns, others.alias("other_columns"))
+    return named_rows(decoded, known, others.alias("other_columns"))
 
 
 def _below_header() -> Column:

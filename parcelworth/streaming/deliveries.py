@@ -5,9 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelworth.operators.joins import Lookup
 from parcelworth.regions import nyc, nys
 from parcelworth.regions.base import SKIPPED_FILES, report
-from parcelworth.sources.extracts import Extracts
+from parcelworth.sources.extracts import Extracts, Input
 from parcelworth.sources.files import Delivery, skipped_files
 from parcelworth.sources.storage import cached, output_folder
 from parcelworth.sources.tables import read_table, write_table
@@ -19,49 +20,50 @@ GEOCODED_SCHEMA = (
 )
 COVERAGE_SCHEMA = "borough string, sale_count bigint, unmatched_count bigint, file_count bigint"
 
-# Loose files of no bytes come in no batch. They are named under this number.
+# Loose files of no bytes come in no batch. Each start of a stream names them under this number.
 NO_BATCH = -1
 
 
 def stream_state_file_geocoding(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: Input, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Locate the state's sales as their files land, and append them to `geocoding/sales`.
 
     A sale without a matching address keeps one row with no point. Files that cannot be used are
     named in `geocoding/skipped_files`.
     """
-    extracts, folder = Extracts(spark, data_dir), output_folder(spark, output_dir, "geocoding")
-    points = nys.read_points(extracts)
+    extracts, folder = Extracts.of(spark, data_dir), output_folder(spark, output_dir, "geocoding")
 
     def geocode(decoded: DataFrame, batch_no: int) -> None:
         columns = ["file_path", "row_no", "joinkey", "sale_date", "sale_price"]
-        located = nys.geocode(nys.keyed_sales(decoded).select(columns), points, keep_unmatched=True)
+        located = nys.geocode(nys.keyed_sales(decoded).select(columns), places, keep_unmatched=True)
         append_batch(located, f"{folder}/sales", batch_no)
 
-    _follow_delivery(extracts, nys.SALE_FILES, nys.decode, geocode, folder, pace)
+    with Lookup(nys.read_places(extracts), "joinkey") as places:
+        _follow_delivery(extracts, nys.SALE_FILES, nys.decode, geocode, folder, pace)
     return read_table(spark, f"{folder}/sales", GEOCODED_SCHEMA)
 
 
 def stream_workbook_coverage(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: Input, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each borough's residential sales and missing tax lots in `lot_coverage/boroughs`.
 
     A file lies in one batch only, so the batches' counts simply add up and no state is needed.
     Workbooks that cannot be used are named in `lot_coverage/skipped_files`.
     """
-    extracts, folder = Extracts(spark, data_dir), output_folder(spark, output_dir, "lot_coverage")
-    lots = nyc.read_lots(extracts)
+    extracts = Extracts.of(spark, data_dir)
+    folder = output_folder(spark, output_dir, "lot_coverage")
 
     def count(decoded: DataFrame, batch_no: int) -> None:
-        coverage = nyc.lot_coverage(nyc.residential_sales(decoded), lots)
+        coverage = nyc.lot_coverage(nyc.residential_sales(decoded), lot_counts)
         append_batch(coverage, f"{folder}/batches", batch_no)
         batches = read_table(spark, f"{folder}/batches", COVERAGE_SCHEMA)
         sums = [F.sum(name).alias(name) for name in batches.columns if name != "borough"]
         write_table(batches.groupBy("borough").agg(*sums), f"{folder}/boroughs")
 
-    _follow_delivery(extracts, nyc.WORKBOOKS, nyc.decode, count, folder, pace)
+    with Lookup(nyc.count_lots(extracts), "bbl") as lot_counts:
+        _follow_delivery(extracts, nyc.WORKBOOKS, nyc.decode, count, folder, pace)
     return read_table(spark, f"{folder}/boroughs", COVERAGE_SCHEMA)
 
 
@@ -82,7 +84,7 @@ def _follow_delivery(
         with cached(decode(files)) as decoded:
             handle_rows(decoded, batch_no)
             name_skipped(decoded, batch_no)
-        if extracts.has_loose_files:
-            name_skipped(decode(delivery.empty_files(extracts.spark, extracts.folder)), NO_BATCH)
 
+    if location := extracts.loose_folder(delivery):
+        name_skipped(decode(delivery.empty_files(extracts.spark, location)), NO_BATCH)
     run_stream(extracts.file_stream(delivery, pace.files_per_batch), handle_files, folder, pace)

@@ -3,32 +3,24 @@
 None uses a watermark, because a sale recorded years late still counts.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworth.functions.values import exact_amount, relative_error
 from parcelworth.models.backtest import NEWEST_FOLD
-from parcelworth.models.settings import QUICK, BoostingSettings
+from parcelworth.models.settings import FULL_SIZE, BoostingSettings
 from parcelworth.operators.folds import NEWEST_MONTH
+from parcelworth.operators.joins import Lookup
 from parcelworth.plans.backtests import run_region, saved_model
 from parcelworth.regions import fairfax
 from parcelworth.regions.base import REJECTED_ROWS, report
-from parcelworth.sources.extracts import Extracts
-from parcelworth.sources.storage import (
-    cached,
-    exists,
-    output_folder,
-    publish_bytes,
-    read_text,
-    write_bytes,
-)
-from parcelworth.sources.tables import (
-    read_table,
-    replace_partitions,
-    small_table,
-    touched_partitions,
-    write_table,
-)
+from parcelworth.sources.extracts import Extracts, Input
+from parcelworth.sources.layered_tables import LayeredTable
+from parcelworth.sources.storage import exists, output_folder, publish_bytes, read_text
+from parcelworth.sources.tables import read_table, small_table, write_table
 from parcelworth.streaming.runner import CATCH_UP, Pace, append_batch, batch_path, run_stream
 
 SCORED_SCHEMA = (
@@ -41,88 +33,73 @@ def _sales_stream(extracts: Extracts, pace: Pace) -> DataFrame:
     return extracts.table_stream("fairfax_sales", fairfax.SALE_COLUMNS, pace.files_per_batch)
 
 
+@contextmanager
+def _homes(extracts: Extracts) -> Iterator[tuple[Lookup, Lookup]]:
+    """The address points and the dwellings, made ready once for all batches of a stream."""
+    with (
+        Lookup(fairfax.read_points(extracts), "parid") as points,
+        Lookup(fairfax.read_dwellings(extracts), "parid") as dwellings,
+    ):
+        yield points, dwellings
+
+
 def stream_prepare_fairfax(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: Input, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Prepare Fairfax sales as they are recorded, and append them to `prepared_stream/sales`.
 
     Sales with an unreadable date go to `prepared_stream/rejected_rows`.
     """
-    extracts = Extracts(spark, data_dir)
+    extracts = Extracts.of(spark, data_dir)
     folder = output_folder(spark, output_dir, "prepared_stream")
-    homes = fairfax.read_points(extracts), fairfax.read_dwellings(extracts)
 
     def prepare(sales: DataFrame, batch_no: int) -> None:
         prepared = fairfax.prepare_tables(sales, *homes)
         append_batch(prepared.sales, f"{folder}/sales", batch_no)
         report(prepared.unusable[REJECTED_ROWS], batch_path(f"{folder}/{REJECTED_ROWS}", batch_no))
 
-    run_stream(_sales_stream(extracts, pace), prepare, folder, pace)
+    with _homes(extracts) as homes:
+        run_stream(_sales_stream(extracts, pace), prepare, folder, pace)
     return read_table(spark, f"{folder}/sales", fairfax.PREPARED_SCHEMA)
 
 
 def stream_latest_sale_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    pace: Pace = CATCH_UP,
-    buckets: int = 16,
+    spark: SparkSession, data_dir: Input, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each parcel's latest usable sale and its number of sales in `latest_sales/parcels`.
 
-    The table itself is the state. A batch rewrites only the `buckets` of parcels that it touches,
-    whose number is fixed by the first run.
+    The table itself is the state. It is a `LayeredTable`, so a batch costs about what it holds.
     """
     folder = output_folder(spark, output_dir, "latest_sales")
-    table, staged = f"{folder}/parcels", f"{folder}/staged"
-    if not exists(spark, f"{folder}/buckets.txt"):
-        publish_bytes(spark, f"{folder}/buckets.txt", str(buckets).encode())
-    buckets = int(read_text(spark, f"{folder}/buckets.txt"))
-    sales = fairfax.dated_parcel_sales(_sales_stream(Extracts(spark, data_dir), pace)).select(
-        "parid",
-        "sale_id",
-        "sale_date",
-        "price",
-        F.lit(1).cast("bigint").alias("sale_count"),
-        F.pmod(F.hash("parid"), F.lit(buckets)).alias("bucket"),
+    sales = fairfax.dated_parcel_sales(_sales_stream(Extracts.of(spark, data_dir), pace)).select(
+        "parid", "sale_id", "sale_date", "price", F.lit(1).cast("bigint").alias("sale_count")
     )
-
-    def upsert(batch: DataFrame, batch_no: int) -> None:
-        # The merged buckets are staged in full before the table changes. A batch that comes again
-        # finds them there and only copies them again, so it is never counted twice.
-        marker = f"{staged}/_holds_batch_{batch_no}"
-        if not exists(spark, marker):
-            with cached(batch) as changes:
-                touched = touched_partitions(changes, table, "bucket")
-                write_table(latest_per_parcel(touched.unionByName(changes)), staged)
-            write_bytes(spark, marker, b"")
-        replace_partitions(read_table(spark, staged, sales.schema), table, "bucket")
-
-    run_stream(sales, upsert, folder, pace)
-    return read_table(spark, table, sales.schema).drop("bucket")
+    table = LayeredTable(spark, f"{folder}/parcels", sales.schema, latest_per_parcel)
+    run_stream(sales, table.upsert, folder, pace)
+    return table.read()
 
 
 def latest_per_parcel(sales: DataFrame) -> DataFrame:
     """Combine rows into one per parcel. Stored rows and new sales may be mixed in any order."""
     return (
-        sales.groupBy("parid", "bucket")
+        sales.groupBy("parid")
         .agg(
             F.max(F.struct("sale_date", "sale_id", "price")).alias("latest"),
             F.sum("sale_count").alias("sale_count"),
         )
-        .select("parid", "latest.*", "sale_count", "bucket")
+        .select("parid", "latest.*", "sale_count")
     )
 
 
 def stream_monthly_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: Input, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each month's count and mean price of distinct sales in `monthly_sales/months`.
 
     A sale may be entered again at any time, so the stream's state holds one key per distinct sale.
     """
     folder = output_folder(spark, output_dir, "monthly_sales")
-    sales = fairfax.dated_parcel_sales(_sales_stream(Extracts(spark, data_dir), pace))
+    sales = fairfax.dated_parcel_sales(_sales_stream(Extracts.of(spark, data_dir), pace))
     months = (
         sales.select("parid", "sale_date", "price")
         .dropDuplicates()
@@ -140,9 +117,9 @@ def stream_monthly_sales(
 
 def stream_score_new_sales(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Input,
     output_dir: str | None = None,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = FULL_SIZE,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Score sales newer than the model's training rows, and append them to `monitoring/errors`.
@@ -150,12 +127,11 @@ def stream_score_new_sales(
     The first run trains and saves the model. Later runs keep it, so that all errors in the table
     are those of one model.
     """
-    extracts, folder = Extracts(spark, data_dir), output_folder(spark, output_dir, "monitoring")
+    extracts, folder = Extracts.of(spark, data_dir), output_folder(spark, output_dir, "monitoring")
     trained_until = _train_once(extracts, folder, settings)
     if trained_until is None:
         return small_table(spark, [], SCORED_SCHEMA)
     predictions = saved_model(spark, f"{folder}/{fairfax.REGION.name}").predict()
-    homes = fairfax.read_points(extracts), fairfax.read_dwellings(extracts)
 
     def score(sales: DataFrame, batch_no: int) -> None:
         scored = (
@@ -166,7 +142,8 @@ def stream_score_new_sales(
         )
         append_batch(scored, f"{folder}/errors", batch_no)
 
-    run_stream(_sales_stream(extracts, pace), score, folder, pace)
+    with _homes(extracts) as homes:
+        run_stream(_sales_stream(extracts, pace), score, folder, pace)
     return read_table(spark, f"{folder}/errors", SCORED_SCHEMA)
 
 

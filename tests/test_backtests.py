@@ -4,9 +4,11 @@ import csv
 from dataclasses import replace
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql import functions as F
 
 from parcelworth.models import passes, store
 from parcelworth.models.backtest import run_backtest
@@ -14,7 +16,7 @@ from parcelworth.models.settings import QUICK
 from parcelworth.operators.columns import MissingColumnsError
 from parcelworth.operators.features import FeatureSpec
 from parcelworth.operators.folds import RollingFolds
-from parcelworth.plans import backtests, model_reports, valuations
+from parcelworth.plans import backtests, fairness, model_reports, releases, valuations
 from parcelworth.regions import REGIONS, dc, fairfax
 from parcelworth.sources.extracts import Extracts
 from tests.support.folds import PREPARED, expected_test_rows, mape
@@ -37,6 +39,10 @@ def output(tmp_path_factory) -> str:
     return str(tmp_path_factory.mktemp("runs"))
 
 
+def stored_errors(output: str, region: str) -> pd.DataFrame:
+    return pd.read_parquet(f"{output}/{region}/errors").astype({"fold": int})
+
+
 def csv_rows(folder: str) -> list[dict]:
     parts = Path(folder).glob("part-*")
     return [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
@@ -44,7 +50,7 @@ def csv_rows(folder: str) -> list[dict]:
 
 @pytest.mark.parametrize("name", RUNS)
 def test_a_run_tests_the_right_rows_and_beats_the_mean_price(spark, medium, output, name):
-    region, errors = REGIONS[name], RUNS[name](spark, medium.path, output).toPandas()
+    region, errors = REGIONS[name], RUNS[name](spark, medium.path, output, QUICK).toPandas()
     expected, price = expected_test_rows(medium, name), region.spec.price
     identity = ["fold", *region.identifiers, price]
     assert_same_rows(errors[identity], expected[identity])
@@ -57,13 +63,18 @@ def test_a_run_tests_the_right_rows_and_beats_the_mean_price(spark, medium, outp
 def test_models_too_large_to_broadcast_together_score_in_turn(spark, medium, output, monkeypatch):
     run = backtests.run_region(REGIONS["wake"], Extracts(spark, medium.path), output, QUICK)
     together = run.backtest.errors().collect()
-    monkeypatch.setattr("parcelworth.models.model.BROADCAST_BYTES", 1)
+    largest = max(model.scoring_bytes for model in run.backtest.models.values())
+    monkeypatch.setattr("parcelworth.models.model.BROADCAST_BYTES", largest)
     assert_same_rows(run.backtest.errors(), together, tolerance=0)
 
+    monkeypatch.setattr("parcelworth.models.model.BROADCAST_BYTES", 1)
+    with pytest.raises(ValueError, match="too large to broadcast"):
+        run.backtest.newest_prediction()
+
 
 def test_a_rerun_replaces_the_written_outputs(spark, medium, output):
     for _ in range(2):
-        errors = backtests.dc_valuation_run(spark, medium.path, output).toPandas()
+        errors = backtests.dc_valuation_run(spark, medium.path, output, QUICK).toPandas()
     exported = csv_rows(f"{output}/dc/dc_errors.csv")
     assert sorted(float(row["error"]) for row in exported) == sorted(errors.error)
     assert exported[0].keys() > {*dc.SPEC.predictors, "price", "predictions", "heat_13"}
@@ -80,17 +91,17 @@ def test_a_rerun_replaces_the_written_outputs(spark, medium, output):
 )
 def test_the_nowcast_uses_the_newest_folds_model(spark, medium, output, name, job):
     region, prepared = REGIONS[name], medium.expected(PREPARED[name])
-    nowcast = job(spark, medium.path)
+    nowcast = job(spark, medium.path, settings=QUICK)
     expected = prepared.select(f"* EXCLUDE price, max({region.spec.date}) OVER ()")
     assert_same_rows(nowcast.drop("nowcast_prediction"), expected.fetchall())
 
-    newest = RUNS[name](spark, medium.path, output).where("fold = 1")
+    newest = RUNS[name](spark, medium.path, output, QUICK).where("fold = 1")
     scored = set(nowcast.select(*region.identifiers, "nowcast_prediction").collect())
     assert set(newest.select(*region.identifiers, "predictions").collect()) < scored
 
 
 def test_revaluing_gives_each_home_one_current_value(spark, medium, output):
-    values = valuations.revalue_as_of(spark, medium.path, output).toPandas()
+    values = valuations.revalue_as_of(spark, medium.path, output, QUICK).toPandas()
     per_home = values.groupby(["point_id", "dwelling_id"]).nunique()
     assert per_home.value_now.max() == 1 < per_home.value_at_sale.max()
     sold_today = values[values.saledt == values.nowcast_date]
@@ -101,7 +112,7 @@ def test_revaluing_gives_each_home_one_current_value(spark, medium, output):
 
 
 def test_every_located_parcel_is_valued_by_the_loaded_model(spark, medium, output):
-    values = valuations.value_all_parcels(spark, medium.path, output).toPandas()
+    values = valuations.value_all_parcels(spark, medium.path, output, QUICK).toPandas()
     located = medium.database.sql(
         "SELECT w.objectid, p.objectid FROM wake_parcels w"
         " JOIN wake_address_points p USING (pin_num)"
@@ -114,8 +125,8 @@ def test_every_located_parcel_is_valued_by_the_loaded_model(spark, medium, outpu
 
 
 def test_intervals_come_from_the_earlier_folds(spark, medium, output):
-    ranges = valuations.valuation_intervals(spark, medium.path, output).toPandas()
-    errors = pd.read_parquet(f"{output}/fairfax/errors")
+    ranges = valuations.valuation_intervals(spark, medium.path, output, QUICK).toPandas()
+    errors = stored_errors(output, "fairfax")
     earlier = errors[errors.fold > 1]
     low, high = (earlier.price / earlier.predictions).quantile([0.1, 0.9])
     assert len(ranges) == (errors.fold == 1).sum()
@@ -126,17 +137,17 @@ def test_intervals_come_from_the_earlier_folds(spark, medium, output):
 
 
 def test_the_worst_valuations_head_the_stored_errors(spark, medium, output):
-    worst = model_reports.worst_valuations(spark, medium.path, output)
-    errors = pd.read_parquet(f"{output}/wake/errors")
+    worst = model_reports.worst_valuations(spark, medium.path, output, QUICK)
+    errors = stored_errors(output, "wake")
     ranked = errors.sort_values(["error", "parcel_id", "point_id"], ascending=[False, True, True])
     ranked["place"] = ranked.groupby("fold").cumcount() + 1
     assert_same_rows(worst, ranked[ranked.place <= 20][worst.columns])
 
 
 def test_segments_split_up_the_runs_errors(spark, medium, output):
-    report = model_reports.backtest_error_by_segment(spark, medium.path, output).collect()
-    backtests.dc_valuation_run(spark, medium.path, output)
-    errors = pd.read_parquet(f"{output}/dc/errors").assign(all="all")
+    report = model_reports.backtest_error_by_segment(spark, medium.path, output, QUICK).collect()
+    backtests.dc_valuation_run(spark, medium.path, output, QUICK)
+    errors = stored_errors(output, "dc").assign(all="all")
     errors["price_tier"] = errors.price // 250_000 * 250_000
     errors["bias"] = errors.predictions / errors.price - 1
     expected = [
@@ -149,8 +160,8 @@ def test_segments_split_up_the_runs_errors(spark, medium, output):
 
 
 def test_early_stopping_follows_its_rule(spark, medium, output):
-    folds = model_reports.early_stopping_report(spark, medium.path, output).collect()
-    tested = backtests.wake_backtest_run(spark, medium.path, output).toPandas()
+    folds = model_reports.early_stopping_report(spark, medium.path, output, QUICK).collect()
+    tested = backtests.wake_backtest_run(spark, medium.path, output, QUICK).toPandas()
     errors = tested.groupby("fold").error
     assert {fold.stopped_early for fold in folds} == {True, False}
     for fold in folds:
@@ -160,7 +171,7 @@ def test_early_stopping_follows_its_rule(spark, medium, output):
 
 
 def test_learning_curves_fall(spark, medium, output):
-    curves = model_reports.learning_curves(spark, medium.path, output).collect()
+    curves = model_reports.learning_curves(spark, medium.path, output, QUICK).collect()
     sizes = [row[:3] for row in medium.expected("dc_fold_sizes").fetchall()]
     sets = [(fold, dataset.replace("eval", "test"), size) for fold, dataset, size, *_ in curves]
     assert_same_rows(sets, sizes)
@@ -170,7 +181,7 @@ def test_learning_curves_fall(spark, medium, output):
 
 
 def test_living_area_matters_more_than_interior_walls(spark, medium, output):
-    found = model_reports.predictor_importance(spark, medium.path, output).toPandas()
+    found = model_reports.predictor_importance(spark, medium.path, output, QUICK).toPandas()
     shares = found.set_index("predictor").gain_share
     assert tuple(shares.index) == dc.SPEC.predictors and shares.sum() == pytest.approx(1)
     assert ((found.split_count == 0) == (found.gain_share == 0)).all()
@@ -178,7 +189,7 @@ def test_living_area_matters_more_than_interior_walls(spark, medium, output):
 
 
 def test_the_search_chooses_the_lowest_test_error(spark, medium):
-    tried = model_reports.tree_settings_search(spark, medium.path).toPandas()
+    tried = model_reports.tree_settings_search(spark, medium.path, settings=QUICK).toPandas()
     newest = expected_test_rows(medium, "wake").query("fold == 1")
     assert len(tried) == 6 and (tried.test_rows == len(newest)).all()
     assert list(tried.test_mape[tried.chosen]) == [tried.test_mape.min()]
@@ -187,7 +198,7 @@ def test_the_search_chooses_the_lowest_test_error(spark, medium):
 
 
 def test_the_leak_free_backtest_tests_each_sale_once(spark, medium):
-    errors = backtests.leak_free_backtest(spark, medium.path).toPandas()
+    errors = backtests.leak_free_backtest(spark, medium.path, settings=QUICK).toPandas()
     expected = expected_test_rows(medium, "fairfax").query("saledt > train_end")
     identity = [*fairfax.KEY, "fold"]
     assert_same_rows(errors[identity], expected[identity])
@@ -207,6 +218,124 @@ def test_no_test_price_influences_its_folds_predictions(spark, small, tmp_path):
     assert unchanged[4] and not unchanged[1]
 
 
+def test_no_later_predictor_influences_a_folds_predictions(spark, medium):
+    sales = fairfax.prepare(Extracts(spark, medium.path)).sales
+    folds = replace(backtests.LEAK_FREE_FOLDS, count=4)
+
+    def oldest_fold(rows):
+        backtest = run_backtest(rows, fairfax.SPEC, replace(QUICK, max_rounds=3), folds)
+        return backtest.data.binnings[4], backtest.errors().where("fold = 4").collect()
+
+    binning, errors = oldest_fold(sales)
+    is_later = F.col("saledt") > max(row.saledt for row in errors)
+    changes = {name: F.col(name) + 100 for name in fairfax.SPEC.numerics}
+    changes |= {name: F.lit("new") for name in fairfax.SPEC.categoricals}
+    later = {name: F.when(is_later, new).otherwise(F.col(name)) for name, new in changes.items()}
+    changed_binning, changed_errors = oldest_fold(sales.withColumns(later))
+    assert changed_binning == binning
+    assert_same_rows(changed_errors, errors, tolerance=0)
+
+
+def test_the_ratio_study_follows_its_formulas(spark, medium, output):
+    study = fairness.valuation_ratio_study(spark, medium.path, output, QUICK).collect()
+    errors = stored_errors(output, "wake").query("total_value > 0")
+
+    def measures(tier: str, value: pd.Series, price: pd.Series) -> list:
+        ratio, median = value / price, (value / price).median()
+        slope = None
+        if tier == "all":
+            slope = np.polyfit(np.log2((value / median + price) / 2), ratio / median - 1, 1)[0]
+        dispersion = 100 * (ratio / median - 1).abs().mean()
+        return [median, dispersion, ratio.mean() * price.sum() / value.sum(), slope]
+
+    tiers = (errors.totsalprice // 250_000 * 250_000).astype(int).astype(str)
+    expected = [
+        (
+            tier,
+            len(rows),
+            *measures(tier, rows.total_value, rows.totsalprice),
+            *measures(tier, rows.predictions, rows.totsalprice),
+        )
+        for tier, rows in [("all", errors), *errors.groupby(tiers)]
+    ]
+    assert_same_rows(study, expected)
+
+
+def test_map_cells_split_up_the_runs_errors(spark, medium, output):
+    cells = fairness.error_by_neighbourhood(spark, medium.path, output, QUICK).collect()
+    backtests.fairfax_valuation_run(spark, medium.path, output, QUICK)
+    errors = medium.database.from_df(stored_errors(output, "fairfax"))
+    cell = ", ".join(f"if(abs(x) + abs(y) > 0, floor({xy} / 5280), NULL)::BIGINT" for xy in "xy")
+    means = "avg(price), avg(error), avg(predictions / price - 1)"
+    assert_same_rows(cells, errors.aggregate(f"{cell}, count(*), count(DISTINCT parid), {means}"))
+
+
+def test_effects_add_up_and_average_zero_over_the_training_rows(spark, medium, output):
+    explained = valuations.explain_valuations(spark, medium.path, output, QUICK).toPandas()
+    rows = explained.merge(medium.frame(PREPARED["fairfax"]), on=list(fairfax.KEY), how="outer")
+    effects = rows[[f"{name}_effect" for name in fairfax.SPEC.predictors]]
+    assert np.allclose(rows.base_value * np.exp(effects.sum(axis=1)), rows.nowcast_prediction)
+    trained = rows.saledt <= rows.saledt.max() - pd.DateOffset(months=1)
+    assert effects[trained].mean().abs().max() < 1e-9
+    assert rows.sfla.astype(float).corr(rows.sfla_effect) > 0.5
+
+
+def test_the_percentile_band_replaces_the_fixed_one(spark, medium):
+    errors = backtests.percentile_band_backtest(spark, medium.path, settings=QUICK).toPandas()
+    banded = medium.frame("sales_in_percentile_band")
+    sale, bounds = list(banded.columns[:-2]), list(banded.columns[-2:])
+    assert len(errors.merge(banded[sale].drop_duplicates())) == len(errors)
+    assert_same_rows(errors[bounds].drop_duplicates(), banded[bounds].drop_duplicates())
+    assert not errors.sale_price.between(100_000, 2_000_000, "neither").all()
+    assert errors.groupby("fold").train_rows.max().is_monotonic_decreasing
+    from_mean = (banded.sale_price.mean() / errors.sale_price - 1).abs()
+    assert errors.fold.nunique() == 9 and errors.error.median() < 0.7 * from_mean.median()
+
+
+def test_a_backtest_shows_how_far_each_folds_training_went(spark, small, monkeypatch):
+    monkeypatch.setattr(backtests, "FULL_SIZE", TINY)
+    errors = backtests.full_size_backtest(spark, small.path, pipelines=1).toPandas()
+    identity = ["fold", "kind", "objectid", "price"]
+    assert_same_rows(errors[identity], expected_test_rows(small, "dc")[identity])
+    assert (errors.rounds == np.minimum(errors.best_round + TINY.patience, TINY.max_rounds)).all()
+    assert (errors.best_mape <= errors.groupby("fold").error.transform("mean") + 1e-9).all()
+    assert (errors.deepest == TINY.max_depth).all()
+
+
+def test_a_release_is_published_once_and_only_when_whole(spark, small, tmp_path, monkeypatch):
+    folder, write_table = tmp_path / "fairfax" / "releases", releases.write_table
+
+    def revalue() -> pd.DataFrame:
+        return releases.monthly_revaluation(spark, small.path, str(tmp_path), TINY).toPandas()
+
+    def stop_in_the_second(rows, path):
+        write_table(rows, path)
+        if list(folder.glob("*/release.json")):
+            raise Stopped
+
+    def released_files() -> set[tuple]:
+        whole = [marker.parent for marker in folder.glob("*/release.json")]
+        return {(file, file.stat().st_mtime_ns) for each in whole for file in each.rglob("*")}
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(releases, "write_table", stop_in_the_second)
+        revalue()
+    old_files = released_files()
+    assert not (folder / "current").exists()
+    values, both_files = revalue(), released_files()
+    assert_same_rows(revalue(), values)
+    assert old_files < both_files == released_files()
+
+    current = pd.read_parquet(folder / (folder / "current").read_text() / "values")
+    assert_same_rows(current, values[[*releases.HOME, "new_value"]])
+    homes = small.database.sql(
+        "SELECT p.objectid, d.objectid, parid FROM fairfax_dwellings d"
+        " JOIN fairfax_address_points p ON parid = parcel_identification_number"
+    )
+    assert_same_rows(values[releases.HOME], homes)
+    assert (values.promoted == (values.new_mape <= values.old_mape)).all()
+
+
 def test_a_custom_description_is_used_or_refused(spark, small):
     def run(**description):
         return backtests.custom_region_backtest(spark, small.path, settings=TINY, **description)
@@ -242,16 +371,20 @@ def test_a_stopped_run_of_all_regions_refits_only_unfinished_folds(
 ):
     save_model, start_training = store.save_model, passes.TrainingRows.__init__
 
-    def stop_in_wake(session, model, folder):
+    def stop_in_wake(session, model, folder, growth):
         if "wake" in folder and len(list(tmp_path.glob("wake/models/*/current"))) == 3:
             raise Stopped
-        save_model(session, model, folder)
+        save_model(session, model, folder, growth)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(store, "save_model", stop_in_wake)
         backtests.run_all_regions(spark, odd.path, str(tmp_path), TINY)
 
-    trained = []
+    def error_files() -> set[tuple]:
+        return {(file, file.stat().st_mtime_ns) for file in tmp_path.glob("*/errors/*/part-*")}
+
+    before, trained = error_files(), []
+    assert pd.read_parquet(tmp_path / "wake" / "errors").fold.nunique() == 3
 
     def count_models(self, *arguments, roles, **options):
         trained.append(len(roles))
@@ -262,6 +395,7 @@ def test_a_stopped_run_of_all_regions_refits_only_unfinished_folds(
     sizes = [row[:4] for row in odd.expected("mean_price_errors").fetchall()]
     assert_same_rows([row[:4] for row in report], sizes)
     assert trained == [sum(row.region == "wake" for row in report) - 3]
+    assert before < error_files()
     for row in report:
         errors = pd.read_parquet(tmp_path / row.region / "errors", columns=["fold", "error"])
         assert row.test_mape == pytest.approx(errors.error[errors.fold == row.fold].mean())

@@ -1,8 +1,14 @@
+from dataclasses import replace
+
 import pytest
+from pyarrow import csv
 
 from parcelworth import cli
-from parcelworth.models.settings import FULL_SIZE
+from parcelworth.models.settings import FULL_SIZE, FULL_SIZE_OVERLAPPED
 from parcelworth.models.store import load_model
+from parcelworth.plans.model_reports import train_valuation_model
+from parcelworth.sources.csv_tables import read_csv
+from parcelworth.sources.schemas import EXTRACT_COLUMNS
 
 
 @pytest.fixture(autouse=True)
@@ -30,3 +36,26 @@ def test_models_are_full_size_except_for_the_settings_given(spark, small, tmp_pa
     assert (settings.max_rounds, settings.pipelines) == (2, 0)
     assert settings.learning_rate == FULL_SIZE.learning_rate
     assert not (tmp_path / "dc").exists()
+
+
+def test_downloads_are_read_under_their_own_names_and_nowcasts_published(spark, small, tmp_path):
+    options = ["--regions", "dc", "wake", "--quick", "--max-rounds", "2", "--low", "300000"]
+    for number, name in enumerate(n for n in EXTRACT_COLUMNS if n.startswith(("dc", "wake"))):
+        csv.write_csv(small.arrow(name), tmp_path / f"Download {number}.txt")
+        options += ["--path", name, str(tmp_path / f"Download {number}.txt")]
+    cli.main(["nowcast_all_regions", str(tmp_path), str(tmp_path), *options])
+
+    result = spark.read.parquet(f"{tmp_path}/results/nowcast_all_regions")
+    assert result.where("price <= 300000").isEmpty()
+    for region in ("dc", "wake"):
+        nowcast = read_csv(spark, f"{tmp_path}/{region}/{region}_nowcast_predictions.csv")
+        assert nowcast.count() == result.where(result.region == region).count() > 0
+        assert not read_csv(spark, f"{tmp_path}/{region}/{region}_errors.csv").isEmpty()
+
+
+def test_the_command_line_goes_on_with_a_model_begun_from_python(spark, small, tmp_path):
+    settings = replace(FULL_SIZE_OVERLAPPED, max_depth=1, max_rounds=2)
+    train_valuation_model(spark, small.path, str(tmp_path), settings)
+    options = ["--max-depth", "1", "--max-rounds", "2"]
+    cli.main(["train_valuation_model", small.path, str(tmp_path), *options])
+    assert len(list(tmp_path.glob("fairfax/models/fold_1/*/trees/*.parquet"))) == 1

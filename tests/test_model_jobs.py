@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 
 from parcelworth.cli import jobs
+from parcelworth.models.settings import FULL_SIZE, QUICK
 from parcelworth.models.store import load_model
-from parcelworth.plans import model_reports, prices, valuations, yardsticks
+from parcelworth.plans import backtests, model_reports, prices, valuations, yardsticks
 from parcelworth.regions import fairfax
 from tests.support.brute_force import boosted_predictions
 from tests.support.running import run_selected_jobs
@@ -18,6 +19,12 @@ TRAINING_JOBS = {
 }
 
 
+@pytest.mark.parametrize("name", TRAINING_JOBS)
+def test_jobs_train_at_full_size_unless_told_otherwise(name):
+    default = inspect.signature(TRAINING_JOBS[name]).parameters["settings"].default
+    assert replace(default, pipelines=FULL_SIZE.pipelines) == FULL_SIZE
+
+
 @pytest.mark.parametrize("tables", ["small", "odd"])
 def test_the_exact_model_equals_brute_force(spark, request, tables):
     tables = request.getfixturevalue(tables)
@@ -41,7 +48,7 @@ def test_the_first_trees_of_the_full_size_model_are_published(spark, odd, tmp_pa
 
 @pytest.mark.parametrize("job", [valuations.dc_nowcast, valuations.value_all_parcels])
 def test_odd_predictors_get_plausible_values(spark, odd, job):
-    values = job(spark, odd.path)
+    values = job(spark, odd.path, settings=QUICK)
     assert all(1e4 < row[-1] < 1e7 for row in values.collect()) and not values.isEmpty()
 
 
@@ -61,6 +68,7 @@ def results_without_input(request, spark, empty):
     "job",
     [
         *TRAINING_JOBS.values(),
+        backtests.full_size_backtest,
         model_reports.boosted_trees_exact,
         prices.repeat_sales_index,
         yardsticks.tweedie_linear_fit,

@@ -9,11 +9,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from parcelworth.models.settings import QUICK
+from parcelworth.operators import joins
 from parcelworth.operators.columns import MissingColumnsError
 from parcelworth.plans import valuations
 from parcelworth.regions import fairfax
+from parcelworth.sources import layered_tables
 from parcelworth.streaming import deliveries, runner, sales
 from parcelworth.streaming.runner import Pace
 from tests.support.rows import assert_same_rows
@@ -83,25 +86,64 @@ def test_late_arrivals_and_a_replayed_batch(spark, odd, tmp_path, monkeypatch, j
     assert_same_rows(result, odd.expected(statement).fetchall())
 
 
-def test_an_upsert_cut_off_while_replacing_buckets_is_repaired(spark, small, tmp_path, monkeypatch):
+def test_an_upsert_cut_off_while_writing_is_repaired(spark, small, tmp_path, monkeypatch):
     arrivals = Arrivals(small, "fairfax_sales", tmp_path / "input")
     output = str(tmp_path / "output")
     arrivals.deliver(0)
-    sales.stream_latest_sale_upsert(spark, arrivals.path, output, buckets=5)
+    sales.stream_latest_sale_upsert(spark, arrivals.path, output)
     arrivals.deliver(1, 2, 3)
-    replace_partitions = sales.replace_partitions
+    write_table = layered_tables.write_table
 
-    def lose_most_rows(rows, *arguments):
-        replace_partitions(rows.where("sale_id % 10 = 0"), *arguments)
+    def lose_most_rows(rows, path):
+        write_table(rows.where("sale_id % 10 = 0"), path)
         raise OSError("stopped by the test")
 
     with monkeypatch.context() as patch, expect_the_stop():
-        patch.setattr(sales, "replace_partitions", lose_most_rows)
+        patch.setattr(layered_tables, "write_table", lose_most_rows)
         sales.stream_latest_sale_upsert(spark, arrivals.path, output)
     result = sales.stream_latest_sale_upsert(spark, arrivals.path, output)
     assert_same_rows(result, small.expected("latest_sale_per_parcel").fetchall())
 
 
+def test_small_upserts_leave_the_bulk_of_a_table_untouched_and_few_layers(spark, tmp_path):
+    def batch(keys: int):
+        return spark.range(keys).selectExpr("id", "1L AS n")
+
+    def merge(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    table = layered_tables.LayeredTable(spark, str(tmp_path), merge(batch(0)).schema, merge)
+    table.upsert(batch(5_000), 0)
+    (bulk,) = table.layers()
+    for batch_no in (1, 2, 3, 3, 4):
+        table.upsert(batch(100), batch_no)
+    assert table.layers()[0] == bulk and [layer.rows for layer in table.layers()] == [5_000, 100]
+    assert_same_rows(table.read().groupBy("n").count(), [(1, 4_900), (5, 100)])
+
+
+def test_large_static_tables_are_read_and_sketched_once_per_stream(
+    spark, small, tmp_path, like_a_cluster, monkeypatch
+):
+    arrivals = Arrivals(small, "fairfax_sales", tmp_path / "input")
+    arrivals.deliver(0, 1, 2, 3)
+    sketched, count_keys, append_batch = [], joins.count_keys, sales.append_batch
+
+    def recording(rows, keys):
+        sketched.append(rows.columns[0])
+        return count_keys(rows, keys)
+
+    def then_empty_the_static_files(*arguments):
+        append_batch(*arguments)
+        for name in ("fairfax_address_points", "fairfax_dwellings"):
+            (tmp_path / "input" / f"{name}.parquet").write_bytes(b"")
+
+    monkeypatch.setattr(joins, "count_keys", recording)
+    monkeypatch.setattr(sales, "append_batch", then_empty_the_static_files)
+    result = sales.stream_prepare_fairfax(spark, arrivals.path, str(tmp_path), FILE_BY_FILE)
+    assert_same_rows(result, small.expected("prepared_fairfax_sales").fetchall())
+    assert sorted(sketched) == ["dwelling_id", "point_id", *["sale_id"] * 4]
+
+
 def test_streamed_scores_equal_those_in_batch(spark, odd, tmp_path, monkeypatch):
     arrivals = Arrivals(odd, "fairfax_sales", tmp_path / "input")
     output = str(tmp_path / "output")

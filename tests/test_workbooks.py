@@ -4,6 +4,7 @@ import pytest
 
 from parcelworth.operators.columns import MissingColumnsError
 from parcelworth.plans import deliveries
+from parcelworth.regions import nyc
 from parcelworth.sources import workbooks
 from parcelworth.sources.files import DECODED_BATCH_ROWS
 from parcelworth.sources.sheet_cells import first_sheet_rows
@@ -91,18 +92,23 @@ def two_layouts(spark):
 
 def test_stacking_keeps_every_named_column(two_layouts):
     stacked = workbooks.stack_all_columns(two_layouts, {"BOROUGH": "borough", "LOT": "lot"})
-    assert stacked.columns == ["file_path", "row_no", "borough", "lot", "sq._ft", "lot_2"]
+    assert stacked.columns == ["file_path", "row_no", "borough", "lot", "other_columns"]
     expected = [
-        ("first", 3, "1", "7", "90", None),
-        ("second", 2, "2", "9", "50", "x"),
-        ("second", 3, "3", None, None, None),
+        ("first", 3, "1", "7", {"Sq. Ft": "90"}),
+        ("second", 2, "2", "9", {"Sq. Ft": "50", "lot": "x"}),
+        ("second", 3, "3", None, {"Sq. Ft": None, "lot": None}),
     ]
     assert_same_rows(stacked, expected)
 
 
-def test_names_beyond_the_column_limit_go_into_a_map(two_layouts):
-    stacked = workbooks.stack_all_columns(two_layouts, {"BOROUGH": "borough", "LOT": "lot"}, 1)
-    assert stacked.where("borough = '2'").first()[4:] == ("50", {"lot": "x"})
+def test_a_workbook_that_lacks_a_required_column_is_named(spark):
+    headers = list(nyc.REQUIRED_HEADERS)
+    unpriced = [name for name in headers if name != "SALE PRICE"]
+    decoded = decode(spark, whole=text_workbook([headers]), unpriced=text_workbook([unpriced]))
+    lot_columns = ["bbl", *nyc.SPEC.numerics, *nyc.SPEC.categoricals]
+    lots = spark.range(1).selectExpr(*(f"id AS {name}" for name in lot_columns))
+    skipped = nyc.prepare_tables(decoded, lots).unusable["skipped_files"]
+    assert_same_rows(skipped, [("unpriced", "lacks SALE PRICE")])
 
 
 def test_a_header_name_that_no_file_has_is_reported(two_layouts):
