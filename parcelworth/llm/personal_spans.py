@@ -86,6 +86,7 @@ FINDERS = (
     Finder(
         "phone", "[0-9]", r"(?<![\w(])((?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})\b"
     ),
+    Finder("card", "[0-9]", r"(?<![0-9])([0-9]{4}([ -]?)[0-9]{4}\2[0-9]{4}\2[0-9]{4})(?![0-9])"),
     Finder("national_id", "[0-9]", r"(?<![\w-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])"),
     Finder("address", "[0-9]", r"(?<![\w.-])([0-9]{1,5}(?: [A-Z][a-z]++){2,4})\b"),
 )
@@ -95,7 +96,7 @@ _CAPITALISED_PAIR = r"[A-Z](?<!\w.)[a-z]++(?=( [A-Z][a-z]++)\b)"
 
 def find_candidates(text: str) -> list[Candidate]:
     """All certain spans of a text, and the doubtful ones that overlap none of those."""
-    spans = list(_spans(text))
+    spans = dict.fromkeys(_spans(text))
     taken = bytearray(len(text) if spans else 0)
     for _, start, end, certain in spans:
         if certain:
@@ -130,24 +131,24 @@ def _lower_words(text: str) -> list[str]:
     return re.findall(r"\w+", text.lower())
 
 
-# How each kind is usually written. Names and addresses have no telling layout.
+# How each kind is usually written. Names, addresses and bare runs of digits have no telling layout.
 LAYOUTS = {
     "email": r"[^@ ]{1,64}(@| \[at\] ).{1,255}[. ][A-Za-z]{2,24}",
     "ip": r"((25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(\.|$)){4}",
-    "card": r"[0-9]{4}([ -]?)([0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})",
+    "card": r"[0-9]{4}([ -])([0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})",
     "phone": r"(\+[0-9]{1,3}[ .-]?)?\(?[1-9][0-9]{0,3}\)?([ .-]?[0-9]{2,4}){2,4}",
     "national_id": r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}",
 }
 
 
 def by_layout(span: Candidate) -> int:
-    if span.kind not in LAYOUTS:
+    if span.kind not in LAYOUTS or span.text.isdigit():
         return ABSTAIN
     return FOR if re.fullmatch(LAYOUTS[span.kind], span.text) else AGAINST
 
 
 def by_check(span: Candidate) -> int:
-    if span.certain:
+    if span.certain or (span.kind == "card" and is_card_number(span.text)):
         return FOR
     return AGAINST if span.kind in ("ip", "card") or span.text.startswith("+") else ABSTAIN
 

@@ -79,6 +79,8 @@ def test_the_classifier_adds_personal_spans_and_leaves_lookalikes(spark):
                 ("who lives at ", f"{draw.randint(1, 99)} Maple Street", "address"),
                 ("write to ", f"{surname}@example.org", "email"),
                 ("write to ", f"{surname} [at] example [dot] org", "email"),
+                ("on day 12 ", "4111111111111111", "card"),
+                ("see entry ", "9111111111111111", None),
                 ("we visited ", unlisted, None),
                 ("under the ", "Public License", None),
                 ("in version ", f"300.1.2.{draw.randint(0, 9)}", None),
