@@ -118,7 +118,6 @@ def find_similar_vectors(
         partial(_cosine_test, min_cosine),
         index.list_size,
     )
-    links = store(links, "vector-links")
 
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = items.select("node", "digest", "first_id", "copies").join(degrees, "node", "left")

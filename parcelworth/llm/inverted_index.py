@@ -52,7 +52,9 @@ def link_by_shared_tokens(
     )
     tiles = _tiles(_bounded_lists(_post(unposted), min_shared - 1, list_size))
     by_tile = tiles.repartition("tile").sortWithinPartitions("tile")
-    return by_tile.mapInArrow(partial(_link_tiles, verifier), "node long, parent long, links long")
+    links = by_tile.mapInArrow(partial(_link_tiles, verifier), "node long, parent long, links long")
+    # A retried task may pick another spanning forest, so readers must all see the same attempt.
+    return store(links, "links")
 
 
 def _post(postings: DataFrame) -> DataFrame:
