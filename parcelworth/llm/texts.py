@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworth.llm.arrays import mix, offsets_of, slabs
@@ -15,6 +15,7 @@ from parcelworth.llm.arrays import mix, offsets_of, slabs
 WORD = r"[^\x20\x09-\x0D]+"
 PORTION_BYTES = 2 << 20
 _ROW_BYTES = 32
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _TEXT_START = np.uint64(xxhash.xxh3_64_intdigest(b" start"))
 
 
@@ -27,16 +28,24 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def portions(
-    texts: pa.Array, limit: int = PORTION_BYTES, chosen: np.ndarray | slice = slice(None)
-) -> Iterator[slice]:
-    """Runs of the `chosen` texts of at most `limit` bytes. A longer text is a run of its own."""
-    for start, stop in slabs(pc.binary_length(texts).to_numpy()[chosen] + _ROW_BYTES, limit):
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, let 8 MB pass to Python at a time instead of 64.
+
+    A task holds several copies of a batch, all outside the memory that Spark manages.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
+def portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
+    """Runs of whole texts of at most `limit` bytes. A longer text is a run of its own."""
+    for start, stop in slabs(pc.binary_length(texts).to_numpy() + _ROW_BYTES, limit):
         yield slice(start, stop)
 
 
 def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, kind: str) -> Column:
     """A column of type `kind`, which `function` computes for one portion of texts at a time."""
+    use_small_batches(SparkSession.active())
 
     @F.arrow_udf(kind)
     def by_portion(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

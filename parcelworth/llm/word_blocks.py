@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from parcelworth.llm.arrays import list_array, offsets_of
 from parcelworth.llm.packets import REPLIES, REQUESTS, Tally
-from parcelworth.llm.texts import Words, portions, whole_text
+from parcelworth.llm.texts import Words, portions, use_small_batches, whole_text
 from parcelworth.sources.storage import ScratchTable
 
 BLOCK_BYTES = 6 << 20
@@ -57,12 +57,10 @@ class WordBlocks:
         block_bytes: int = BLOCK_BYTES,
     ):
         def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for is_apart in (False, True):
-                    chosen = np.flatnonzero(pc.equal(batch["apart"], is_apart))
-                    for portion in portions(batch["text"], block_bytes, chosen):
-                        yield _block_row(batch.take(chosen[portion]), lower_case)
+            for documents in _fill_blocks(batches, block_bytes):
+                yield _block_row(documents, lower_case)
 
+        use_small_batches(docs.sparkSession)
         rows = docs.select(F.struct(*carried), whole_text(text), F.lit(apart))
         rows = rows.toDF("document", "text", "apart")
         schema = (
@@ -154,6 +152,18 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_FREE_SHUFFLES, before)
 
 
+def _fill_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Regroup documents into full blocks, whatever the size of the batches that bring them."""
+    unfilled = {False: [], True: []}
+    for batch in batches:
+        for is_apart, waiting in unfilled.items():
+            rows = pa.concat_batches([*waiting, batch.filter(pc.equal(batch["apart"], is_apart))])
+            blocks = [rows[portion] for portion in portions(rows["text"], block_bytes)]
+            yield from blocks[:-1]
+            waiting[:] = blocks[-1:]
+    yield from unfilled[False] + unfilled[True]
+
+
 def _block_row(rows: pa.RecordBatch, lower_case: bool) -> pa.RecordBatch:
     words = Words.of(pc.ascii_lower(rows["text"]) if lower_case else rows["text"])
     # Codes compress best with their bytes of equal rank side by side.
