@@ -11,9 +11,10 @@ directory. A stop at any point leaves the index as it was.
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworth.llm.rows import identity, keep_once
+from parcelworth.llm.texts import use_small_batches
 from parcelworth.operators.columns import column
 from parcelworth.operators.joins import join_on
 from parcelworth.session import shuffle_tasks
@@ -34,6 +36,7 @@ MAX_DEPTH = 20
 _KEY_BITS = 63
 _ENTRY_BYTES = 64
 _ENTRIES_PER_BATCH = 256
+_COMBINED_BYTES, _BYTES_IN_MEMORY, _FREQUENT_TEXTS = 16 << 20, 600, 32
 _ENTRIES = "bucket long, key long, sha256 string, text binary, keep_id long, group_size long"
 
 
@@ -150,11 +153,13 @@ class TextIndex:
         grown = self.directory.split_overfull(loads, self._bucket_bytes)
         is_touched = np.repeat(is_touched, len(grown.local_depths) // len(is_touched))
 
-        new = texts.select("key", "sha256", "text", F.col("identity.id").cast("long").alias("id"))
-        new = new.mapInArrow(_combine_copies, _ENTRIES.removeprefix("bucket long, "))
+        use_small_batches(self._spark)
+        alone = ["CAST(identity.id AS BIGINT) AS keep_id", "1L AS group_size"]
+        new = texts.selectExpr("key", "sha256", "text", *alone)
+        new = new.mapInArrow(_entry_by_entry(_combine_copies), new.schema)
         owned = self._to_owners(new.unionByName(stored.select(new.columns)), grown, is_touched)
         folder, number = f"buckets-{uuid.uuid4().hex}", len(grown.folders)
-        buckets = owned.mapInArrow(_chain_entries, _ENTRIES).withColumns(
+        buckets = owned.mapInArrow(_entry_by_entry(_own_buckets), _ENTRIES).withColumns(
             {"bytes": _entry_bytes(), "folder": F.lit(number).cast("long")}
         )
         buckets.write.parquet(f"{self.path}/{folder}", compression="zstd")
@@ -214,40 +219,49 @@ def _entry_bytes() -> Column:
     return F.octet_length("text").cast("long") + _ENTRY_BYTES
 
 
-def _combine_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One entry for the rows of a batch that have the same bytes."""
-    for batch in batches:
-        by_text = pa.table(batch).group_by(["key", "sha256", "text"], use_threads=False)
-        entries = by_text.aggregate([("id", "max"), ([], "count_all")])
-        names = {"id_max": "keep_id", "count_all": "group_size"}
-        yield from entries.rename_columns(names).to_batches(_ENTRIES_PER_BATCH)
+def _entry_by_entry(step: Callable[[Iterator[dict]], Iterator[dict]]):
+    """For `mapInArrow`: run `step` on a task's entries, of which few are in memory at a time."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is not None:
+            entries = (entry for batch in chain([first], batches) for entry in batch.to_pylist())
+            for some in batched(step(entries), _ENTRIES_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(list(some), first.schema)
 
-def _chain_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """An owner's work: merge entries, sorted by key, with only one chain in memory at a time."""
-    schema = None
+    return run
 
-    def arrivals() -> Iterator[dict]:
-        nonlocal schema
-        for batch in batches:
-            schema = batch.schema
-            for start in range(0, len(batch), _ENTRIES_PER_BATCH):
-                yield from batch.slice(start, _ENTRIES_PER_BATCH).to_pylist()
 
-    chains = (_chain(entries) for _, entries in groupby(arrivals(), itemgetter("key")))
-    for entries in batched((entry for chain in chains for entry in chain), _ENTRIES_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(entries), schema)
+def _combine_copies(entries: Iterator[dict]) -> Iterator[dict]:
+    """Before the shuffle, merge the copies that meet within a bounded table of chains.
 
-
-def _chain(entries: Iterator[dict]) -> list[dict]:
-    """The distinct texts among the entries of one key."""
-    chain = []
+    When the table is full, only its most frequent texts stay, so a huge group leaves a task once.
+    """
+    chains, held = defaultdict(list), 0
     for entry in entries:
-        same = next((link for link in chain if link["text"] == entry["text"]), None)
-        if same is None:
-            chain.append(entry)
-        else:
-            ids = {same["keep_id"], entry["keep_id"]} - {None}
-            same["keep_id"] = max(ids, default=None)
-            same["group_size"] += entry["group_size"]
-    return chain
+        if _add_to_chain(chains[entry["key"]], entry):
+            held += len(entry["text"]) + _BYTES_IN_MEMORY
+        if held > _COMBINED_BYTES:
+            ranked = sorted(chains.items(), key=lambda item: -item[1][0]["group_size"])
+            yield from (link for _, links in ranked[_FREQUENT_TEXTS:] for link in links)
+            chains, held = defaultdict(list, ranked[:_FREQUENT_TEXTS]), 0
+    yield from chain.from_iterable(chains.values())
+
+
+def _own_buckets(entries: Iterator[dict]) -> Iterator[dict]:
+    """An owner's work: merge entries, sorted by key, with one chain in memory at a time."""
+    for _, same_key in groupby(entries, itemgetter("key")):
+        links = []
+        for entry in same_key:
+            _add_to_chain(links, entry)
+        yield from links
+
+
+def _add_to_chain(links: list[dict], entry: dict) -> bool:
+    """Merge an entry into the link with the same bytes. Tells whether it became a new link."""
+    for link in links:
+        if link["text"] == entry["text"]:
+            link["keep_id"] = max({link["keep_id"], entry["keep_id"]} - {None}, default=None)
+            link["group_size"] += entry["group_size"]
+            return False
+    links.append(entry)
+    return True
