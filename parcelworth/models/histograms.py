@@ -8,7 +8,7 @@ import gc
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -103,19 +103,23 @@ def tally(
     # would take as long as a short task itself.
     if not gc.get_freeze_count():
         gc.freeze()
-    tallies = [_Tally(model, step, learners[model]) for model, step in steps.items()]
-    for block in blocks(batches):
-        for of_model in tallies:
-            of_model.add(block)
-    for of_model in tallies:
-        yield pa.RecordBatch.from_pylist(list(of_model.parts(searchers)), PARTS)
+    tallies = {}
+    for block, following in pairwise(chain(blocks(batches), [None])):
+        for model, step in steps.items():
+            if model not in tallies:
+                tallies[model] = _Tally(model, step, learners[model])
+            tallies[model].add(block)
+            # A short task so holds one model's histograms at a time, and reuses their memory.
+            if following is None:
+                yield pa.RecordBatch.from_pylist(list(tallies.pop(model).parts(searchers)), PARTS)
 
 
 class _CellSums:
     """Sums by cell, in room proportional to the cells that are filled."""
 
     def __init__(self):
-        self._lists, self._merged, self._waiting = [], 0, 0
+        self._lists = [(np.zeros(0, np.int64), np.zeros(0, complex))]
+        self._merged = self._waiting = 0
 
     def add(self, cells: np.ndarray, sums: np.ndarray) -> None:
         self._lists.append((cells, sums))
@@ -140,15 +144,11 @@ class _Tally:
 
     def __init__(self, model: int, step: Step, learner: Learner):
         self.model, self.step, self.learner = model, step, learner
-        # For each tree and each of its leaves, the number of that leaf's line.
-        self.lines, leaf_count = [], 0
-        for tree, wants_splits in step.growing:
-            leaves_so_far = leaf_count + np.cumsum(is_leaf(tree) & wants_splits)
-            self.lines.append(leaves_so_far - 1)
-            leaf_count = leaves_so_far[-1]
         self.dense_bins = dense_bins(learner.offsets)
-        self.dense_offsets = np.searchsorted(self.dense_bins, learner.offsets)
-        self.dense = np.zeros((leaf_count, len(self.dense_bins)), np.complex128)
+        self.dense_offsets = np.searchsorted(self.dense_bins, learner.offsets).tolist()
+        leaf_counts = [np.count_nonzero(is_leaf(tree)) * wanted for tree, wanted in step.growing]
+        self.first_lines = np.cumsum([0, *leaf_counts])
+        self.dense = [np.zeros((count, len(self.dense_bins)), complex) for count in leaf_counts]
         self.listed = _CellSums()
         self.errors = np.zeros(len(_ERRORS))
 
@@ -161,28 +161,35 @@ class _Tally:
 
         bins, prices, margins = bins.compress(trains, axis=1), prices[trains], margins[trains]
         power = self.learner.settings.variance_power
-        for (tree, wants_splits), lines in zip(self.step.growing, self.lines):
+        for number, (tree, wants_splits) in enumerate(self.step.growing):
             leaves = route(tree, bins)
             if wants_splits:
                 amounts = gradients(prices, margins, power, self.learner.unit)
-                self._add_amounts(lines.take(leaves), bins, amounts)
+                self._add_amounts(number, np.cumsum(is_leaf(tree)).take(leaves) - 1, bins, amounts)
             # Younger trees count on this one as far as it has grown.
             margins = margins + tree["value"].take(leaves)
 
-    def _add_amounts(self, lines: np.ndarray, bins: np.ndarray, amounts: np.ndarray) -> None:
-        offsets, dense_starts = self.learner.offsets, lines * self.dense.shape[1]
+    def _add_amounts(
+        self, tree_no: int, lines: np.ndarray, bins: np.ndarray, amounts: np.ndarray
+    ) -> None:
+        offsets, dense = self.learner.offsets, self.dense[tree_no].ravel()
+        dense_starts = lines * len(self.dense_bins)
         for of_predictor, offset, (start, end) in zip(bins, offsets, pairwise(self.dense_offsets)):
             if end > start:
-                np.add.at(self.dense.ravel()[start:], dense_starts + of_predictor, amounts)
+                np.add.at(dense[start:], dense_starts + of_predictor, amounts)
             else:
-                self.listed.add(lines * offsets[-1] + offset + of_predictor, amounts)
+                line_starts = (self.first_lines[tree_no] + lines) * offsets[-1]
+                self.listed.add(line_starts + offset + of_predictor, amounts)
 
     def parts(self, searchers: int) -> Iterator[dict]:
         """The filled cells, cut into one range of leaves per search task."""
-        leaf_count, bin_count = len(self.dense), self.learner.offsets[-1]
-        filled = np.flatnonzero(self.dense.imag > 0)
-        lines, columns = np.divmod(filled, max(self.dense.shape[1], 1))
-        self.listed.add(lines * bin_count + self.dense_bins.take(columns), self.dense.take(filled))
+        leaf_count, bin_count = int(self.first_lines[-1]), self.learner.offsets[-1]
+        for first_line, dense in zip(self.first_lines, self.dense):
+            if dense.size:
+                filled = np.flatnonzero(dense.imag > 0)
+                lines, columns = np.divmod(filled, len(self.dense_bins))
+                cells = (first_line + lines) * bin_count + self.dense_bins.take(columns)
+                self.listed.add(cells, dense.take(filled))
         cells, sums = self.listed.totals()
 
         part_count = max(1, min(searchers, leaf_count))

@@ -22,6 +22,7 @@ from parcelworth.models.model import ValuationModel
 from parcelworth.models.splits import SPLIT, gradient_unit
 from parcelworth.models.trees import add_trees
 from parcelworth.operators.columns import column
+from parcelworth.session import freeing_shuffles
 from parcelworth.sources.storage import ScratchTable
 
 # Every task sends a whole set of histograms, so tasks are few and large: at most one per core,
@@ -95,12 +96,11 @@ class TrainingRows:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return histograms.search(batches, learners)
 
-        found = (
-            self._blocks.mapInArrow(tally, from_arrow_schema(histograms.PARTS))
-            .repartitionById(searchers, "task")
-            .mapInArrow(search, from_arrow_schema(histograms.FOUND))
-            .collect()
-        )
+        tallied = self._blocks.mapInArrow(tally, from_arrow_schema(histograms.PARTS))
+        by_leaf = tallied.repartitionById(searchers, "task")
+        with freeing_shuffles(tallied.sparkSession):
+            searched = by_leaf.mapInArrow(search, from_arrow_schema(histograms.FOUND))
+        found = searched.collect()
         trees.destroy()
         found.sort(key=itemgetter("model", "first_leaf"))
         return {model: _findings(*parts) for model, parts in groupby(found, itemgetter("model"))}

@@ -37,7 +37,7 @@ from parcelworth.models.settings import BoostingSettings
 from parcelworth.models.trees import NODE
 from parcelworth.operators.columns import column, quoted
 from parcelworth.operators.features import FeatureSpec
-from parcelworth.session import start_action
+from parcelworth.session import run_together, start_action
 
 log = logging.getLogger(__name__)
 
@@ -166,6 +166,8 @@ def _boost(spark: SparkSession, rows: TrainingRows, boosters: Sequence["_Booster
             wait_until(pace - 1)
             for booster in active.values():
                 booster.advance()
+            finished = [each for each in active.values() if each.model.is_finished]
+            run_together(spark, *(each.save for each in finished))
             active = {at: each for at, each in active.items() if not each.model.is_finished}
             if not active:
                 return
@@ -176,8 +178,7 @@ def _boost(spark: SparkSession, rows: TrainingRows, boosters: Sequence["_Booster
             running.append(start_action(pool, spark, partial(rows.run_pass, steps)))
             if passes % SAVE_PERIOD == 0:
                 wait_until(0)
-                for booster in active.values():
-                    booster.save()
+                run_together(spark, *(each.save for each in active.values()))
 
 
 class _Booster:
@@ -209,6 +210,7 @@ class _Booster:
         if self.fit.folder:
             growth = None if self.model.is_finished else self.growth.to_bytes()
             store.save_model(self.spark, self.model, self.fit.folder, growth)
+        self.announce_if_finished()
 
     def announce_if_finished(self) -> None:
         if self.model.is_finished and self.fit.when_finished:
@@ -229,6 +231,3 @@ class _Booster:
                 model.train_mapes[-1],
                 model.eval_mapes[-1] if model.eval_rows else math.nan,
             )
-        if model.is_finished:
-            self.save()
-        self.announce_if_finished()

@@ -1,8 +1,10 @@
 """A Spark session with the recommended settings, and a way to overlap independent jobs on it."""
 
 import pickle
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -17,9 +19,14 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Training runs many short Python tasks, each of which would wait on a TCP acknowledgement.
     "spark.python.unix.domain.socket.enabled": "true",
+    # Recording the origin of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_freeing = threading.RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -35,6 +42,21 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Writes run and DataFrames made in this block drop their shuffle files when they have run.
+
+    Spark would keep those until some later garbage collection, which a long loop cannot wait for.
+    """
+    with _freeing:
+        before = spark.conf.get(_FREE_SHUFFLES)
+        spark.conf.set(_FREE_SHUFFLES, "true")
+        try:
+            yield
+        finally:
+            spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def broadcast_object[T](spark: SparkSession, value: T) -> Broadcast[T]:
     """Broadcast an object together with its class, so that executors need no copy of the package.
 

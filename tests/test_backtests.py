@@ -2,6 +2,7 @@
 
 import csv
 from dataclasses import replace
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -370,9 +371,10 @@ def test_a_stopped_run_of_all_regions_refits_only_unfinished_folds(
     spark, odd, tmp_path, monkeypatch
 ):
     save_model, start_training = store.save_model, passes.TrainingRows.__init__
+    wake_saves = count()
 
     def stop_in_wake(session, model, folder, growth):
-        if "wake" in folder and len(list(tmp_path.glob("wake/models/*/current"))) == 3:
+        if "wake" in folder and next(wake_saves) >= 3:
             raise Stopped
         save_model(session, model, folder, growth)
 
