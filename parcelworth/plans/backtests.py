@@ -20,7 +20,7 @@ from parcelworth.regions.base import Region
 from parcelworth.session import run_together
 from parcelworth.sources.csv_tables import write_csv
 from parcelworth.sources.extracts import Extracts, Input
-from parcelworth.sources.storage import materialize, output_folder, publish_bytes, read_text
+from parcelworth.sources.storage import output_folder, publish_bytes, read_text, store
 from parcelworth.sources.tables import read_table, small_table, write_table
 
 LEAK_FREE_FOLDS = RollingFolds(disjoint=True, validation_months=1)
@@ -261,7 +261,7 @@ def percentile_band_backtest(
     Nominal prices inside that band stay. Outputs go to `nyc_percentile_band`.
     """
     extracts, spec = Extracts.of(spark, data_dir), nyc.SPEC
-    decoded = materialize(nyc.read_workbooks(extracts))
+    decoded = store(nyc.read_workbooks(extracts), "workbooks")
     lots = nyc.read_lots(extracts, *spec.numerics, *spec.categoricals)
     prices = nyc.matched_prices(nyc.residential_sales(decoded), lots)
     band = percentile_band(prices, spec.price, low, high)

@@ -9,7 +9,7 @@ from parcelworth.sources import ragged_csv, workbooks
 from parcelworth.sources.csv_tables import cast_columns, column_types, read_csv, write_csv
 from parcelworth.sources.extracts import Extracts, Input
 from parcelworth.sources.files import skipped_files
-from parcelworth.sources.storage import materialize, output_folder
+from parcelworth.sources.storage import output_folder, store
 from parcelworth.sources.tables import write_table
 
 EXPORT_CHECK_COLUMNS = ("objectid", "propdesc", "totsalprice", "year_built", "pin_num")
@@ -22,7 +22,7 @@ def read_workbook_rows(
 
     Damaged workbooks give no rows and are named in `nyc/skipped_files`.
     """
-    decoded = materialize(nyc.read_workbooks(Extracts.of(spark, data_dir)))
+    decoded = store(nyc.read_workbooks(Extracts.of(spark, data_dir)), "workbooks")
     damaged = skipped_files(decoded).where(f"status = '{workbooks.UNREADABLE}'")
     report(damaged, output_folder(spark, output_dir, "nyc", SKIPPED_FILES))
     return workbooks.sheet_rows(decoded)
@@ -42,7 +42,7 @@ def stack_workbook_sales(
     `other_columns`. Files that cannot be used are named in `nyc/skipped_files`.
     """
     folder = output_folder(spark, output_dir, "nyc")
-    decoded = materialize(nyc.read_workbooks(Extracts.of(spark, data_dir)))
+    decoded = store(nyc.read_workbooks(Extracts.of(spark, data_dir)), "workbooks")
     report(skipped_files(decoded), f"{folder}/{SKIPPED_FILES}")
     stored = write_table(workbooks.stack_all_columns(decoded, nyc.COLUMNS), f"{folder}/raw_sales")
     return stored.select("file_path", "row_no", *nyc.COLUMNS.values())
@@ -56,7 +56,7 @@ def load_state_sale_files(
     Files that are empty or have another header are named in `nys/skipped_files`.
     """
     folder = output_folder(spark, output_dir, "nys")
-    decoded = materialize(nys.read_files(Extracts.of(spark, data_dir)))
+    decoded = store(nys.read_files(Extracts.of(spark, data_dir)), "state-files")
     report(skipped_files(decoded), f"{folder}/{SKIPPED_FILES}")
     return write_table(ragged_csv.named_records(decoded, nys.HEADER), f"{folder}/raw_sales")
 

@@ -16,7 +16,7 @@ from parcelworth.operators.unions import stack
 from parcelworth.regions.base import REJECTED_ROWS, SKIPPED_FILES, Prepared, Region
 from parcelworth.sources.extracts import Extracts
 from parcelworth.sources.files import Delivery, skipped_files
-from parcelworth.sources.storage import materialize
+from parcelworth.sources.storage import materialize, store
 from parcelworth.sources.workbooks import (
     decode_workbooks,
     flag_missing_headers,
@@ -110,7 +110,7 @@ def matched_prices(sales: DataFrame, lots: DataFrame) -> DataFrame:
 
 def prepare(extracts: Extracts, band: PriceBand = MARKET_BAND) -> Prepared:
     lots = read_lots(extracts, *SPEC.numerics, *SPEC.categoricals)
-    return prepare_tables(materialize(read_workbooks(extracts)), lots, band)
+    return prepare_tables(store(read_workbooks(extracts), "workbooks"), lots, band)
 
 
 def prepare_tables(decoded: DataFrame, lots: DataFrame, band: PriceBand = MARKET_BAND) -> Prepared:

@@ -21,7 +21,7 @@ from parcelworth.regions.base import REJECTED_ROWS, SKIPPED_FILES, Prepared, Reg
 from parcelworth.sources.extracts import Extracts
 from parcelworth.sources.files import Delivery, skipped_files
 from parcelworth.sources.ragged_csv import decode_csv_files, named_records
-from parcelworth.sources.storage import materialize
+from parcelworth.sources.storage import store
 
 # How the publisher names, encodes and heads its sales files.
 SALE_FILES = Delivery("nys", ".CSV")
@@ -78,7 +78,7 @@ def geocode(sales: DataFrame, places: Partner, keep_unmatched: bool = False) ->
 def prepare(extracts: Extracts) -> Prepared:
     """All sales that match an address point, still as text and at any price."""
     places = read_places(extracts)
-    decoded = materialize(read_files(extracts))
+    decoded = store(read_files(extracts), "state-files")
     return Prepared(geocode(keyed_sales(decoded), places), {SKIPPED_FILES: skipped_files(decoded)})
 
 

@@ -8,6 +8,8 @@ from parcelworth.operators.joins import (
     with_match_count,
     without_match,
 )
+from parcelworth.regions import dc
+from parcelworth.sources.extracts import Extracts
 from parcelworth.sources.tables import small_table
 from tests.support.rows import assert_same_rows, final_plan
 
@@ -86,3 +88,15 @@ def test_even_keys_and_small_partners_are_not_salted(spark):
 def test_joins_that_salting_would_falsify_are_refused(spark):
     with pytest.raises(ValueError, match="outer"):
         join_on(spark.range(1), spark.range(1), on="id", how="outer")
+
+
+def test_condos_are_joined_to_their_units_once(spark, small, like_a_cluster, monkeypatch):
+    sketched = []
+
+    def recording(rows, keys):
+        sketched.extend(rows.inputFiles())
+        return count_keys(rows, keys)
+
+    monkeypatch.setattr("parcelworth.operators.joins.count_keys", recording)
+    sales = dc.prepare(Extracts(spark, small.path)).sales
+    assert sum("dc_residential_units" in file for file in [*sketched, *sales.inputFiles()]) == 1

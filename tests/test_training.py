@@ -12,7 +12,7 @@ from parcelworth.models import histograms, passes, store, training
 from parcelworth.models.binning import Binning, find_cuts
 from parcelworth.models.estimator import TweedieTreesRegressor
 from parcelworth.models.exact_splits import boost_exactly
-from parcelworth.models.settings import BoostingSettings
+from parcelworth.models.settings import FULL_SIZE, BoostingSettings
 from parcelworth.models.training import Fit, train_models
 from parcelworth.operators.encoding import CategoryEncoder
 from parcelworth.operators.features import FeatureSpec
@@ -200,6 +200,16 @@ class Stopped(Exception):
     pass
 
 
+def test_nine_full_size_models_of_two_thousand_bins_share_their_passes(homes, binning, monkeypatch):
+    def stop(rows, steps):
+        raise Stopped(len(steps))
+
+    monkeypatch.setattr(passes.TrainingRows, "run_pass", stop)
+    fine = Binning(dict.fromkeys(binning.cuts, list(range(700))), binning.levels)
+    with pytest.raises(Stopped, match="9"):
+        train_models(homes, SPEC, dict.fromkeys(range(9), Fit(FULL_SIZE, fine, F.lit(True))))
+
+
 @pytest.mark.parametrize("pipelines, rounds, all_passes", [(0, 8, 17), (1, 15, 17), (6, 9, 26)])
 def test_a_stopped_run_ends_with_the_trees_of_an_unbroken_one(
     spark, homes, binning, tmp_path, monkeypatch, pipelines, rounds, all_passes
