@@ -208,7 +208,7 @@ def drop_exact_duplicates(
 ) -> DataFrame:
     """One row per distinct text, that with the largest id, with all its columns."""
     groups = TextIndex(docs.sparkSession).add(docs, id_column, text_column)
-    return keep_once(docs, groups.where("kept"), id_column, text_column)
+    return keep_once(docs, groups, id_column, text_column)
 
 
 def _prefix(depth: int) -> Column:

@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelworth.operators.columns import column
+from parcelworth.sources.storage import store
+
+BROADCAST_IDENTITIES = 500_000
 
 
 def identity(id_column: str, text_column: str) -> Column:
@@ -12,11 +15,24 @@ def identity(id_column: str, text_column: str) -> Column:
     return F.struct(column(id_column).alias("id"), text_hash).alias("identity")
 
 
-def keep_once(docs: DataFrame, kept: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """The rows whose `identity` is in `kept`, with all their columns. A repeated row stays once."""
+def keep_once(docs: DataFrame, verdicts: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """The rows that are `kept`, with all their columns. A repeated row stays once.
+
+    `verdicts` has one row for each of `docs`, with its `identity`. If few rows are dropped or
+    repeated, their identities are broadcast and no text moves. Otherwise texts are shuffled once.
+    """
+    counted = verdicts.groupBy("identity", "kept").count()
+    exceptions = store(counted.where("NOT kept OR count > 1"), "rows-to-drop")
+    size, any_repeated = exceptions.agg(F.count("*"), F.bool_or("kept")).first()
+    if size <= BROADCAST_IDENTITIES:
+        exceptions = F.broadcast(exceptions)
+
     rows = docs.select(identity(id_column, text_column), F.struct("*").alias("row"))
-    once = rows.dropDuplicates(["identity"])
-    return once.join(kept.select("identity").distinct(), "identity", "left_semi").select("row.*")
+    kept = rows.join(exceptions, "identity", "left_anti")
+    if any_repeated:
+        repeated = rows.join(exceptions.where("kept"), "identity", "left_semi")
+        kept = kept.union(repeated.dropDuplicates(["identity"]))
+    return kept.select("row.*")
 
 
 def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:

@@ -79,7 +79,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that `find_near_duplicates` keeps, with all columns. A repeated row stays once."""
     groups = find_near_duplicates(docs, shingle_words, max_distance, id_column, text_column)
-    return keep_once(docs, groups.where("kept"), id_column, text_column)
+    return keep_once(docs, groups, id_column, text_column)
 
 
 def link_fingerprints(

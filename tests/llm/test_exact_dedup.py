@@ -51,6 +51,14 @@ def test_the_directory_doubles_and_only_touched_buckets_are_rewritten(spark, tmp
     assert entries.agg(F.sum("group_size")).first()[0] == 441
 
 
+def test_a_huge_group_leaves_a_task_as_one_entry(monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_COMBINED_BYTES", 50_000)
+    keys = [number % 3 and number for number in range(9_000)]
+    entries = (dict(key=key, text=b"%d" % key, keep_id=key, group_size=1) for key in keys)
+    sizes = [entry["group_size"] for entry in exact_dedup._combine_copies(entries)]
+    assert sorted(sizes) == [1] * 6_000 + [3_000]
+
+
 def test_a_stop_before_publishing_leaves_the_index_as_it_was(spark, tmp_path, monkeypatch):
     TextIndex(spark, str(tmp_path)).add(documents(spark, [(1, "a")]))
     monkeypatch.setattr(exact_dedup, "publish_bytes", None)
@@ -60,7 +68,11 @@ def test_a_stop_before_publishing_leaves_the_index_as_it_was(spark, tmp_path, mo
     assert_same_rows(entries.select("keep_id", "group_size"), [(1, 1)])
 
 
-def test_one_row_of_each_text_stays_with_all_its_columns(spark):
+@pytest.mark.parametrize("most_to_broadcast", [0, 100])
+def test_one_row_of_each_text_stays_with_all_its_columns(
+    spark, like_a_cluster, monkeypatch, most_to_broadcast
+):
+    monkeypatch.setattr("parcelworth.llm.rows.BROADCAST_IDENTITIES", most_to_broadcast)
     rows = [(1, "a"), (2, "a"), (2, "a"), (3, "A"), (4, ""), (5, None), (None, "b")]
     docs = documents(spark, rows)
     kept = docs.where("doc_id IN (2, 3, 5) OR doc_id IS NULL").distinct()
