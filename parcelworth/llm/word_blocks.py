@@ -3,23 +3,26 @@
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from parcelworth.llm.arrays import list_array, offsets_of
 from parcelworth.llm.packets import REPLIES, REQUESTS, Tally
 from parcelworth.llm.texts import Words, portions, use_small_batches, whole_text
-from parcelworth.session import freeing_shuffles
+from parcelworth.session import freeing_shuffles, shuffle_tasks
 from parcelworth.sources.storage import ScratchTable
 
 BLOCK_BYTES = 6 << 20
 _BYTES_PER_SHARD_KEY = 8
+_GROUPS_PER_TASK, _MOST_TASKS = 2, 100_000
+# A block's number holds the partition that made it, its place there, and whether it is apart.
+_PARTITION, _PLACE = "shiftright(block, 34)", f"shiftright(block, 1) % {2**33}"
 # Small row groups let readers share out a file whose rows take megabytes each.
 _LARGE_ROWS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
 
@@ -67,7 +70,6 @@ class WordBlocks:
             "codes binary, apart int"
         )
         blocks = rows.mapInArrow(to_blocks, schema)
-        # Odd numbers mark the blocks that are apart, and so also the replies to them.
         numbered = blocks.withColumn("block", 2 * F.monotonically_increasing_id() + F.col("apart"))
         self._blocks = ScratchTable(numbered, "word-blocks", _LARGE_ROWS)
         self._replies: dict[str, ScratchTable] = {}
@@ -97,7 +99,8 @@ class WordBlocks:
     ) -> None:
         """Combine the keys and values that `entries` finds in each block, and store the replies."""
         requests = self.map(lambda b: tally.request(b.number, *entries(b)), REQUESTS, using)
-        replies = requests.groupBy("shard").applyInArrow(lambda rows: tally.reply(rows), REPLIES)
+        by_shard = _dealt_evenly(requests, F.col("shard"), tally.shards)
+        replies = by_shard.applyInArrow(lambda rows: tally.reply(rows), REPLIES)
         with freeing_shuffles(replies.sparkSession):
             self._replies[tally.name] = ScratchTable(replies, tally.name, {"compression": "zstd"})
 
@@ -128,7 +131,8 @@ class WordBlocks:
             DataFrame.union,
             (self._replies[each.name].rows.withColumn("tally", F.lit(each.name)) for each in using),
         )
-        paired = blocks.groupBy("block").cogroup(replies.where(chosen).groupBy("block"))
+        by_block = (_dealt_evenly(rows, *self._slots) for rows in (blocks, replies.where(chosen)))
+        paired = GroupedData.cogroup(*by_block)
         return paired.applyInArrow(lambda row, own: function(_read_block(row, own)), schema)
 
     def result(
@@ -139,6 +143,21 @@ class WordBlocks:
         with freeing_shuffles(rows.sparkSession):
             return ScratchTable(rows, "result", {"compression": "zstd"}).rows
 
+    @cached_property
+    def _slots(self) -> tuple[Column, int]:
+        """A nearly gapless numbering of the blocks, and how far it goes."""
+        extent = self._blocks.rows.selectExpr(f"max({_PARTITION}) + 1", f"max({_PLACE}) + 1")
+        partitions, places = (size or 1 for size in extent.first())
+        return F.expr(f"{_PARTITION} * {places} + {_PLACE}"), partitions * places
+
+
+def _dealt_evenly(rows: DataFrame, number: Column, groups: int) -> GroupedData:
+    """Deal large groups to tasks in turn. Hashing would give some tasks several times as many."""
+    needed = min(math.ceil(groups / _GROUPS_PER_TASK), _MOST_TASKS)
+    tasks = max(shuffle_tasks(rows.sparkSession), needed)
+    numbered = rows.withColumn("group", number.cast("int"))
+    return numbered.repartitionById(tasks, "group").groupBy("group")
+
 
 def _fill_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Regroup documents into full blocks, whatever the size of the batches that bring them."""

@@ -4,7 +4,7 @@ import pytest
 
 from parcelworth.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import documents, odd_rows, prose, words_of
-from tests.support.rows import assert_same_rows
+from tests.support.rows import assert_same_rows, final_plan
 
 
 def expected(rows, window: int) -> list[tuple]:
@@ -37,8 +37,9 @@ def test_matches_brute_force_whatever_the_size_of_the_sketch(spark, window, coun
 
 def test_removed_ranges_join_only_within_a_document(spark):
     rows = [(1, "a b c d"), (2, "a b c d x a b"), (3, "c d a b y"), (4, "b")]
-    kept = remove_repeated_passages(documents(spark, rows).coalesce(1), window=2).collect()
-    removed = {row.doc_id: list(map(tuple, row.removed)) for row in kept}
+    kept = remove_repeated_passages(documents(spark, rows).coalesce(1), window=2)
+    assert "hashpartitioning" not in final_plan(kept)
+    removed = {row.doc_id: list(map(tuple, row.removed)) for row in kept.collect()}
     assert removed == {1: [], 2: [(0, 4), (5, 7)], 3: [(0, 4)], 4: []}
 
 
