@@ -5,6 +5,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+# The lowest 0 to 8 bytes of a 64-bit number.
+BYTE_MASKS = np.array([(1 << 8 * width) - 1 for width in range(9)], np.uint64)
+_NUMBERS_IN_CACHE = 1 << 14
+
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each list starts, followed by where the last one ends."""
@@ -41,14 +45,62 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit keys in ascending order, and the positions that they came from.
+
+    Sorting numbers is several times faster than `argsort`, so each key carries its position, if
+    need be in place of its lowest bits. Keys that only those bits tell apart are put right later.
+    """
+    position_bits = len(keys).bit_length()
+    dropped_bits = max(int(keys.max(initial=0)).bit_length() + position_bits - 64, 0)
+    packed = keys >> dropped_bits
+    packed <<= position_bits
+    packed |= np.arange(len(keys), dtype=np.uint32)
+    packed.sort()
+    order = (packed & (1 << position_bits) - 1).view(np.int64)
+    if not dropped_bits:
+        return np.right_shift(packed, position_bits, out=packed), order
+    ordered = keys.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        return ordered.take(mended), order.take(mended)
+    return ordered, order
+
+
+def narrowed(numbers: np.ndarray) -> np.ndarray:
+    """Integers in the smallest signed type that holds them, which is faster to move about."""
+    largest = max(int(numbers.max(initial=0)), -int(numbers.min(initial=0)) - 1)
+    return numbers.astype(np.min_scalar_type(-largest - 1), copy=False)
+
+
 def mix(first: np.ndarray, second: np.ndarray | np.uint64) -> np.ndarray:
     """A 64-bit hash of each ordered pair of 64-bit hashes."""
-    mixed = first * np.uint64(0x9E3779B97F4A7C15)
-    mixed += second
-    mixed ^= mixed >> np.uint64(32)
-    mixed *= np.uint64(0xBF58476D1CE4E5B9)
-    mixed ^= mixed >> np.uint64(29)
-    return mixed
+    result, second = np.empty_like(first), np.broadcast_to(second, first.shape)
+    for start in range(0, len(first), _NUMBERS_IN_CACHE):
+        some = slice(start, start + _NUMBERS_IN_CACHE)
+        mixed = np.multiply(first[some], np.uint64(0x9E3779B97F4A7C15), out=result[some])
+        mixed += second[some]
+        mixed ^= mixed >> 32
+        mixed *= np.uint64(0xBF58476D1CE4E5B9)
+        mixed ^= mixed >> 29
+    return result
+
+
+def numbers_at_every_byte(data: np.ndarray) -> np.ndarray:
+    """The little-endian 64-bit number that starts at each byte, with zeros beyond the end."""
+    return np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+
+
+def hash_values(values: pa.Array, seed: int) -> np.ndarray:
+    """A 64-bit hash of each non-empty binary value: the sum of those of its eight-byte parts."""
+    data, offsets = bytes_of(values)
+    part_counts = (np.diff(offsets) + 7) // 8
+    skipped = 8 * ranges(np.zeros_like(part_counts), part_counts)
+    remaining = np.repeat(np.diff(offsets), part_counts) - skipped
+    parts = numbers_at_every_byte(data)[np.repeat(offsets[:-1], part_counts) + skipped]
+    parts &= BYTE_MASKS.take(np.minimum(remaining, 8))
+    salts = mix(remaining.view(np.uint64), np.uint64(seed))
+    return np.add.reduceat(mix(mix(salts, parts), salts), offsets_of(part_counts)[:-1])
 
 
 def bytes_of(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

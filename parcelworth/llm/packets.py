@@ -11,34 +11,46 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from parcelworth.llm.arrays import binary_array, bytes_of, offsets_of, run_starts
+from parcelworth.llm.arrays import (
+    BYTE_MASKS,
+    binary_array,
+    bytes_of,
+    narrowed,
+    numbers_at_every_byte,
+    offsets_of,
+    run_starts,
+    sort_with_order,
+)
 
 REQUESTS = "shard long, block long, size long, keys binary, values binary"
 REPLIES = "block long, size long, values binary, nonzero_keys long, shard long"
-_BYTE_MASKS = np.array([(1 << 8 * width) - 1 for width in range(9)], np.uint64)
 
 
 class KeyGroups:
     """The rows of a matrix of 64-bit keys, grouped by equality, groups in ascending order."""
 
     def __init__(self, keys: np.ndarray):
-        self._order = np.argsort(keys[:, 0])
-        ordered = keys.take(self._order, axis=0)
-        if keys.shape[1] > 1 and (run_starts(ordered) != run_starts(ordered[:, 0])).any():
+        leading, self._order = sort_with_order(keys[:, 0])
+        ordered = leading[:, None] if keys.shape[1] == 1 else keys.take(self._order, axis=0)
+        if keys.shape[1] > 1 and (run_starts(ordered) != run_starts(leading)).any():
             self._order = np.lexsort(keys.T[::-1])
             ordered = keys.take(self._order, axis=0)
-        self._is_first = run_starts(ordered)
-        self.distinct = ordered.compress(self._is_first, axis=0)
+        self._starts = np.flatnonzero(run_starts(ordered))
+        self.distinct = ordered.take(self._starts, axis=0)
 
     def combine(self, values: np.ndarray, function: np.ufunc) -> np.ndarray:
         """One row of values per group."""
-        return function.reduceat(values.take(self._order, axis=0), np.flatnonzero(self._is_first))
+        ordered = narrowed(values).take(self._order, axis=0)
+        columns = [function.reduceat(each, self._starts, dtype=np.int64) for each in ordered.T]
+        return np.column_stack(columns)
 
     def spread(self, per_group: np.ndarray) -> np.ndarray:
-        """For each key, the row of its group."""
-        groups = np.empty(len(self._order), np.int64)
-        groups[self._order] = np.cumsum(self._is_first) - 1
-        return per_group.take(groups, axis=0)
+        """For each key, the row of its group, in a narrow type."""
+        sizes, columns = np.diff(self._starts, append=len(self._order)), narrowed(per_group).T
+        by_key = np.empty((len(columns), len(self._order)), columns.dtype)
+        for unsorted, values in zip(by_key, columns):
+            unsorted[self._order] = np.repeat(values, sizes)
+        return by_key.T
 
 
 @dataclass(frozen=True)
@@ -61,12 +73,13 @@ class Tally:
         groups = KeyGroups(keys.reshape(-1, self.key_columns))
         totals = groups.combine(values.reshape(-1, self.value_columns), self.function)
         shard_width = min(-(-self.key_space // self.shards), 2**64 - 1)
-        shards, within = np.divmod(groups.distinct[:, 0], np.uint64(shard_width))
+        leading = groups.distinct[:, 0]
+        shards = leading // np.uint64(shard_width)
         starts = np.flatnonzero(run_starts(shards))
         offsets = np.append(starts, len(shards))
         gaps = groups.distinct.copy()
-        gaps[1:, 0] = np.diff(within)
-        gaps[starts, 0] = within[starts]
+        gaps[1:, 0] -= leading[:-1]
+        gaps[starts, 0] = leading[starts] % np.uint64(shard_width)
         return pa.table(
             {
                 "shard": shards[starts].astype(np.int64),
@@ -82,8 +95,9 @@ class Tally:
         sizes = requests["size"].to_numpy()
         offsets = offsets_of(sizes)
         keys = _unpack(requests["keys"], sizes, self.key_columns)
-        reached = np.cumsum(keys[:, 0])
-        keys[:, 0] = reached - np.repeat((reached - keys[:, 0])[offsets[:-1]], sizes)
+        # Taking off the sum of the packet before starts each packet's running sum from zero.
+        keys[offsets[1:-1], 0] -= np.add.reduceat(keys[:, 0], offsets[:-1])[:-1]
+        np.cumsum(keys[:, 0], out=keys[:, 0])
         values = _unpack(requests["values"], sizes, self.value_columns).view(np.int64)
         groups = KeyGroups(keys)
         totals = groups.combine(values, self.function)
@@ -110,15 +124,17 @@ class Tally:
 
 def _pack(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Runs of rows of 64-bit numbers as bytes, without the high bytes that are zero in all."""
-    flat = np.ascontiguousarray(numbers).view(np.uint64).ravel()
+    flat = numbers.astype(np.uint64, order="C", copy=False).ravel()
     width = max((int(flat.max(initial=0)).bit_length() + 7) // 8, 1)
-    data = flat.view(np.uint8).reshape(-1, 8)[:, :width].ravel()
-    return binary_array(data, offsets * numbers.shape[1] * width).cast(pa.binary())
+    low_bytes = np.ndarray(len(flat), f"V{width}", flat, strides=8).copy().view(np.uint8)
+    return binary_array(low_bytes, offsets * numbers.shape[1] * width).cast(pa.binary())
 
 
 def _unpack(packets: pa.ChunkedArray, sizes: np.ndarray, columns: int) -> np.ndarray:
+    """Read eight bytes at the start of each number, and mask those that belong to the next."""
     data, offsets = bytes_of(packets)
-    widths = np.repeat(np.diff(offsets) // (sizes * columns), sizes * columns)
-    padded = np.append(data, np.zeros(8, np.uint8))
-    at_every_byte = np.ndarray(len(data), "<u8", padded, strides=1)
-    return (at_every_byte[offsets_of(widths)[:-1]] & _BYTE_MASKS[widths]).reshape(-1, columns)
+    numbers, widths = numbers_at_every_byte(data), np.diff(offsets) // (sizes * columns)
+    if (widths == widths[0]).all():
+        return (numbers[:: widths[0]] & BYTE_MASKS[widths[0]]).reshape(-1, columns)
+    widths = np.repeat(widths, sizes * columns)
+    return (numbers[offsets_of(widths)[:-1]] & BYTE_MASKS.take(widths)).reshape(-1, columns)

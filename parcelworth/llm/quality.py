@@ -180,7 +180,7 @@ def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (found & FEATURES - 1).astype(np.int32), offsets
 
 
-def _shapes(vocabulary: list[bytes]) -> np.ndarray:
+def _shapes(vocabulary: pa.Array) -> np.ndarray:
     """A hash of the classes of characters in each word, and of those that open and close it.
 
     Capitals, digits and each punctuation mark are classes, and all else is one more.
@@ -188,7 +188,7 @@ def _shapes(vocabulary: list[bytes]) -> np.ndarray:
     class_bits = np.ones(256, np.uint64)
     for bit, members in enumerate([string.ascii_uppercase, string.digits, *string.punctuation], 1):
         class_bits[list(members.encode())] = 1 << bit
-    data, offsets = bytes_of(pa.array(vocabulary, pa.large_binary()))
+    data, offsets = bytes_of(vocabulary)
     bits = class_bits.take(data)
     present = np.bitwise_or.reduceat(bits, offsets[:-1])
     return mix(mix(present, bits[offsets[:-1]]), bits[offsets[1:] - 1])

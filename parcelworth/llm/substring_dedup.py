@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelworth.llm.arrays import list_array, mix, offsets_of, owners_of, ranges
+from parcelworth.llm.arrays import list_array, mix, offsets_of, ranges
 from parcelworth.llm.packets import Tally
 from parcelworth.llm.word_blocks import BLOCK_BYTES, Block, WordBlocks
 from parcelworth.operators.columns import column
@@ -82,7 +82,7 @@ class _Search:
     def increments(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """The block's own sketch: each window adds one to a counter in every row."""
         counters = self._counters(self._digests(block, self._starts(block), seed=0))
-        return counters, np.ones(len(counters), np.int64)
+        return counters, np.ones(len(counters), np.int8)
 
     def suspects(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, digest and document id of the windows estimated to occur more than once."""
@@ -93,7 +93,7 @@ class _Search:
         starts = starts[repeated]
         keys = np.column_stack([digests[repeated], self._digests(block, starts, seed=1)])
         ids = block.documents.field("id").fill_null(_LAST_ID).to_numpy()
-        return starts, keys, ids[owners_of(block.words.offsets)[starts]]
+        return starts, keys, ids[np.searchsorted(block.words.offsets, starts, "right") - 1]
 
     def _starts(self, block: Block) -> np.ndarray:
         offsets = block.words.offsets
@@ -123,7 +123,7 @@ def _cut(search: _Search, block: Block) -> pa.Table:
     is_kept = np.cumsum(opened[:-1]) == 0
 
     kept_offsets = offsets_of(is_kept)[offsets]
-    kept_words = pa.array(words.vocabulary, pa.string()).take(words.codes[is_kept])
+    kept_words = words.vocabulary.take(words.codes[is_kept])
     return pa.table(
         {
             "id": block.documents.field("id"),

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworth.llm.arrays import mix, offsets_of, slabs
+from parcelworth.llm.arrays import hash_values, mix, offsets_of, slabs
 
 WORD = r"[^\x20\x09-\x0D]+"
 PORTION_BYTES = 2 << 20
@@ -61,7 +61,7 @@ def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, kind
 class Words:
     """The words of several texts: text `i` is `codes[offsets[i] : offsets[i + 1]]`."""
 
-    vocabulary: list[bytes]
+    vocabulary: pa.Array
     codes: np.ndarray
     offsets: np.ndarray
 
@@ -72,14 +72,12 @@ class Words:
         # White space at either end of a text leaves an empty part.
         is_word = pc.binary_length(flat).to_numpy() > 0
         offsets = offsets_of(is_word)[offsets_of(parts.value_lengths().to_numpy())]
-        coded = flat.filter(is_word).cast(pa.large_binary()).dictionary_encode()
-        vocabulary = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return cls(vocabulary, coded.indices.to_numpy(), offsets)
+        coded = flat.filter(is_word).dictionary_encode()
+        return cls(coded.dictionary, coded.indices.to_numpy(), offsets)
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of every word. Different seeds give independent hashes."""
-        digests = [xxhash.xxh3_64_intdigest(word, seed) for word in self.vocabulary]
-        return np.array(digests, np.uint64)[self.codes]
+        return hash_values(self.vocabulary, seed).take(self.codes)
 
 
 def preceding(values: np.ndarray, offsets: np.ndarray, at_start) -> np.ndarray:

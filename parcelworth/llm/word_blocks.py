@@ -12,7 +12,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from parcelworth.llm.arrays import list_array, offsets_of
+from parcelworth.llm.arrays import binary_array, bytes_of, list_array, offsets_of
 from parcelworth.llm.packets import REPLIES, REQUESTS, Tally
 from parcelworth.llm.texts import Words, portions, use_small_batches, whole_text
 from parcelworth.session import freeing_shuffles, shuffle_tasks
@@ -66,8 +66,8 @@ class WordBlocks:
         rows = docs.select(F.struct(*carried), whole_text(text), F.lit(apart))
         rows = rows.toDF("document", "text", "apart")
         schema = (
-            f"documents array<{rows.dtypes[0][1]}>, sizes array<long>, vocabulary binary, "
-            "codes binary, apart int"
+            f"documents array<{rows.dtypes[0][1]}>, sizes array<long>, spellings binary, "
+            "word_lengths binary, codes binary, apart int"
         )
         blocks = rows.mapInArrow(to_blocks, schema)
         numbered = blocks.withColumn("block", 2 * F.monotonically_increasing_id() + F.col("apart"))
@@ -173,25 +173,37 @@ def _fill_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterato
 
 def _block_row(rows: pa.RecordBatch, lower_case: bool) -> pa.RecordBatch:
     words = Words.of(pc.ascii_lower(rows["text"]) if lower_case else rows["text"])
-    # Codes compress best with their bytes of equal rank side by side.
-    byte_planes = words.codes.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    spellings, word_offsets = bytes_of(words.vocabulary)
     whole = np.array([0, len(rows)])
     return pa.record_batch(
         {
             "documents": list_array(rows["document"], whole),
             "sizes": list_array(np.diff(words.offsets), whole),
-            "vocabulary": [zstandard.compress(b" ".join(words.vocabulary), 1)],
-            "codes": [zstandard.compress(byte_planes, 1)],
+            "spellings": [zstandard.compress(spellings.tobytes(), 1)],
+            "word_lengths": [_compress(np.diff(word_offsets))],
+            "codes": [_compress(words.codes)],
             "apart": rows["apart"][:1].cast(pa.int32()),
         }
     )
 
 
 def _read_block(row: pa.Table | pa.RecordBatch, replies: pa.Table | None) -> Block:
-    byte_planes = np.frombuffer(zstandard.decompress(row["codes"][0].as_py()), np.uint8)
+    spellings = np.frombuffer(zstandard.decompress(row["spellings"][0].as_py()), np.uint8)
+    word_offsets = offsets_of(_decompress(row["word_lengths"][0].as_py()))
     words = Words(
-        zstandard.decompress(row["vocabulary"][0].as_py()).split(),
-        byte_planes.reshape(4, -1).T.ravel().view("<i4"),
+        binary_array(spellings, word_offsets).cast(pa.string()),
+        _decompress(row["codes"][0].as_py()),
         offsets_of(row["sizes"][0].values.to_numpy()),
     )
     return Block(row["block"][0].as_py(), row["documents"][0].values, words, replies)
+
+
+def _compress(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, which compress best with their bytes of equal rank side by side."""
+    planes = numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T
+    return zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
+
+
+def _decompress(content: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(content), np.uint8).reshape(4, -1)
+    return np.column_stack(list(planes)).view("<i4").ravel()

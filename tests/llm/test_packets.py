@@ -5,6 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
+from parcelworth.llm.arrays import hash_values, sort_with_order
 from parcelworth.llm.packets import Tally
 
 
@@ -32,3 +33,19 @@ def test_blocks_get_the_totals_of_their_keys(shards, function):
     for number, (keys, _) in enumerate(blocks):
         totals = tally.totals(replies.filter(pc.field("block") == number), keys)
         assert totals[:, 0].tolist() == [function.reduce(by_key[tuple(k)]) for k in keys.tolist()]
+
+
+@pytest.mark.parametrize("low, high", [(0, 2**64), (0, 50), (2**64 - 50, 2**64)])
+def test_keys_are_ordered_even_if_only_their_lowest_bits_differ(low, high):
+    keys = np.random.default_rng(0).integers(low, high, 1_000, np.uint64)
+    ordered, order = sort_with_order(keys)
+    assert (order == np.argsort(keys, kind="stable")).all() and (ordered == keys[order]).all()
+
+
+def test_similar_values_get_different_and_evenly_spread_hashes():
+    values = [b"\0" * size for size in range(1, 40)] + [b"a" * 8 + b"b" * 8, b"b" * 8 + b"a" * 8]
+    values += [b"%08d%08d" % (first, second) for first in range(500) for second in range(500)]
+    hashes = np.concatenate([hash_values(pa.array(values), seed) for seed in (0, 1)])
+    assert len(np.unique(hashes)) == 2 * len(values)
+    assert np.bincount((hashes >> 56).astype(int)).max() < 1.2 * len(hashes) / 256
+    assert (hash_values(pa.array(values)[7:50], 0) == hashes[7:50]).all()
