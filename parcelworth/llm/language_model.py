@@ -1,14 +1,16 @@
 """Scoring texts with an n-gram model smoothed by deleted interpolation (Jelinek and Mercer, 1980).
 
-A token's probability mixes a uniform distribution with the maximum-likelihood estimates of every
-order. The weights depend on the token's bucket: how long its longest known context is, and how
-frequent. They are learned by expectation-maximisation on a share of the training documents, whose
-own counts are deleted from the model meanwhile. Scoring then uses the counts of all of them.
+At each order, a token's maximum-likelihood estimate is mixed with its probability at the order
+below, down to a uniform distribution. The weight of the estimate depends on a bucket: the number of
+binary digits in the count of its context. Weights are learned order by order, by
+expectation-maximisation on a share of the training documents whose own counts are deleted from the
+model meanwhile. Scoring then uses the counts of all of them.
 
 No vocabulary or n-gram table is pruned, collected or broadcast. Counts are summed in shards and
 sent back to the blocks of text that asked for them. N-grams are told apart by 64-bit hashes.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -24,14 +26,12 @@ from parcelworth.llm.texts import ngram_hashes, preceding
 from parcelworth.llm.word_blocks import BLOCK_BYTES, Block, WordBlocks
 from parcelworth.operators.columns import column
 
-MAX_ORDER = 6
 _TEXT_END = np.uint64(xxhash.xxh3_64_intdigest(b" end"))
-_FREQUENCY_LEVELS = 64
-# To learn the weights, tokens are counted by their estimates, rounded to this many steps per
-# doubling. That bounds the table of counts whatever the size of the corpus.
-_STEPS_PER_DOUBLING = 4
-_ZERO_STEP = 255
-_MAX_ITERATIONS = 200
+_BUCKETS = 64
+# A weight depends on the tokens only through the ratio of their two probabilities. They are counted
+# by that ratio, rounded to a fine logarithmic scale, in a table whose size the corpus cannot raise.
+_STEPS_PER_DOUBLING, _MOST_STEPS = 16, 1_024
+_MAX_ITERATIONS = 500
 
 
 class CorpusSize(NamedTuple):
@@ -60,8 +60,8 @@ def score_documents(
     are, and other columns are ignored. With nothing to learn from, every token is the one unknown
     token and scores are 0. An empty table gives no rows.
     """
-    if not 1 <= order <= MAX_ORDER:
-        raise ValueError(f"The order must lie between 1 and {MAX_ORDER}.")
+    if order < 1:
+        raise ValueError("The order must be at least 1.")
     text, training = column(text_column), F.coalesce(learn_from, F.lit(False))
     # Drawing by text keeps copies together, which would otherwise predict each other.
     deleted = training & (F.pmod(F.xxhash64(text), F.lit(1000)) < 1000 * deleted_share)
@@ -103,12 +103,13 @@ class NgramCounts:
         """The probability of each known token, and of the unknown one, at order zero."""
         return 1 / (self.vocabulary_size + 1)
 
-    def look_up(self, block: Block, without_deleted: bool) -> list[np.ndarray]:
-        """For each order, the count of the n-gram that ends at each token of the block."""
+    def look_up(self, block: Block, order: int, without_deleted: bool) -> list[np.ndarray]:
+        """For n up to `order`, the count of the n-gram that ends at each token of the block."""
         counts = []
-        for tally, keys in zip(self.tallies, ngram_hashes(*_tokens(block), len(self.tallies))):
+        for tally, keys in zip(self.tallies, ngram_hashes(*_tokens(block), order)):
             in_training, in_deleted = block.totals(tally, keys).T
-            counts.append(in_training - in_deleted if without_deleted else in_training.copy())
+            in_training = in_training.astype(np.int64)
+            counts.append(in_training - in_deleted if without_deleted else in_training)
         return counts
 
 
@@ -130,28 +131,24 @@ def count_ngrams(blocks: WordBlocks, order: int) -> NgramCounts:
 
 
 def fit_weights(blocks: WordBlocks, counts: NgramCounts) -> np.ndarray:
-    """Mixture weights by bucket and order, where order 0 is the uniform distribution.
+    """The weight of the maximum-likelihood estimate, by order and bucket.
 
-    A bucket without deleted tokens takes the weights of the next rarer contexts, or equal ones.
+    It is 0 for a context never seen. Any other bucket without deleted tokens takes the weight of
+    the next rarer contexts, or else one half.
     """
-    order = len(counts.tallies)
-    cells = "bucket long, steps long, tokens long"
-    events = blocks.map(partial(_deleted_events, counts), cells, counts.tallies, only_apart=True)
-    fitted = (
-        events.groupBy("bucket", "steps")
-        .agg(F.sum("tokens").alias("tokens"))
-        .groupBy("bucket")
-        .applyInArrow(
-            lambda rows: _fit_bucket(rows, counts.uniform), "bucket long, weights array<double>"
-        )
-    )
-    by_bucket = dict(fitted.collect())
-
-    weights = np.zeros(((order + 1) * _FREQUENCY_LEVELS, order + 1))
-    for known in range(order + 1):
-        latest = [1 / (known + 1)] * (known + 1)
-        for bucket in range(known * _FREQUENCY_LEVELS, (known + 1) * _FREQUENCY_LEVELS):
-            weights[bucket, : known + 1] = latest = by_bucket.get(bucket, latest)
+    weights = np.zeros((len(counts.tallies), _BUCKETS))
+    for n in range(1, len(weights) + 1):
+        count_events = partial(_deleted_events, counts, weights[: n - 1])
+        schema = "bucket long, step long, tokens long"
+        events = blocks.map(count_events, schema, counts.tallies[:n], only_apart=True)
+        table = events.groupBy("bucket", "step").sum("tokens").toArrow().sort_by("step")
+        buckets, steps, tokens = (values.to_numpy() for values in table.columns)
+        ratios = np.column_stack([np.exp2(steps / _STEPS_PER_DOUBLING), np.ones(len(steps))])
+        weight = 0.5
+        for bucket in range(1, _BUCKETS):
+            if (own := buckets == bucket).any():
+                weight = mixture_weights(ratios[own], tokens[own])[0]
+            weights[n - 1, bucket] = weight
     return weights
 
 
@@ -188,54 +185,43 @@ def _occurrences(n: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Every n-gram asks for its count, but only those of training texts add to it."""
     *_, keys = ngram_hashes(*_tokens(block), n)
     flags = [_flag_per_token(block, name) for name in ("training", "deleted")]
-    return keys, np.column_stack(flags).astype(np.int64)
+    return keys, np.column_stack(flags).view(np.int8)
 
 
 def _estimates(
-    counts: list[np.ndarray], offsets: np.ndarray, size: CorpusSize
-) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Each token's bucket, and its maximum-likelihood estimate at each order."""
-    buckets = np.full(offsets[-1], _FREQUENCY_LEVELS if size.tokens else 0)
-    estimates = [counts[0] / max(size.tokens, 1)]
-    for n in range(2, len(counts) + 1):
+    found: list[np.ndarray], offsets: np.ndarray, size: CorpusSize
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each order, every token's bucket and its maximum-likelihood estimate."""
+    contexts = np.full(offsets[-1], size.tokens)
+    for counts in found:
+        yield np.frexp(contexts)[1], counts / np.maximum(contexts, 1)
         # Every word is followed by a token, so a context is as frequent as the n-gram that it is.
-        contexts = preceding(counts[n - 2], offsets, size.documents)
-        estimates.append(counts[n - 1] / np.maximum(contexts, 1))
-        doublings = np.frexp(contexts)[1] - 1
-        buckets = np.where(contexts > 0, n * _FREQUENCY_LEVELS + doublings, buckets)
-    return buckets, estimates
-
-
-def _deleted_events(counts: NgramCounts, block: Block) -> pa.Table:
-    """A deleted block's tokens, counted by bucket and by rounded estimates, a byte per order."""
-    retained = counts.look_up(block, without_deleted=True)
-    buckets, estimates = _estimates(retained, _token_offsets(block), counts.retained)
-    cells = buckets << 8 * MAX_ORDER
-    for n, estimate in enumerate(estimates):
-        with np.errstate(divide="ignore"):
-            steps = np.rint(-_STEPS_PER_DOUBLING * np.log2(estimate))
-        cells |= np.minimum(steps, _ZERO_STEP).astype(np.int64) << 8 * n
-    cells, tokens = np.unique(cells, return_counts=True)
-    buckets, steps = np.divmod(cells, 1 << 8 * MAX_ORDER)
-    return pa.table({"bucket": buckets, "steps": steps, "tokens": tokens})
-
-
-def _fit_bucket(events: pa.Table, uniform: float) -> pa.Table:
-    bucket, events = events["bucket"][0].as_py(), events.sort_by("steps")
-    shifts = 8 * np.arange(bucket // _FREQUENCY_LEVELS)
-    steps = events["steps"].to_numpy()[:, None] >> shifts & 255
-    estimates = np.where(steps == _ZERO_STEP, 0, np.exp2(-steps / _STEPS_PER_DOUBLING))
-    probabilities = np.column_stack([np.full(len(events), uniform), estimates])
-    weights = mixture_weights(probabilities, events["tokens"].to_numpy())
-    return pa.table({"bucket": [bucket], "weights": [weights]})
+        contexts = preceding(counts, offsets, size.documents)
+
+
+def _interpolate(uniform: float, weights: np.ndarray, estimates: Iterable[tuple]) -> np.ndarray:
+    """Each token's probability at the highest order that has weights."""
+    mixed = uniform
+    for by_bucket, (buckets, estimate) in zip(weights, estimates):
+        mixed = mixed + by_bucket.take(buckets) * (estimate - mixed)
+    return mixed
+
+
+def _deleted_events(counts: NgramCounts, lower_weights: np.ndarray, block: Block) -> pa.Table:
+    """A deleted block's tokens by bucket, and by how much likelier the next order finds them."""
+    retained = counts.look_up(block, len(lower_weights) + 1, without_deleted=True)
+    *lower, (buckets, estimate) = _estimates(retained, _token_offsets(block), counts.retained)
+    with np.errstate(divide="ignore"):
+        doublings = np.log2(estimate / _interpolate(counts.uniform, lower_weights, lower))
+    steps = np.rint(_STEPS_PER_DOUBLING * doublings).clip(-_MOST_STEPS, _MOST_STEPS)
+    cells, tokens = np.unique(steps.astype(np.int64) * _BUCKETS + buckets, return_counts=True)
+    return pa.table({"bucket": cells % _BUCKETS, "step": cells // _BUCKETS, "tokens": tokens})
 
 
 def _score_block(counts: NgramCounts, weights: np.ndarray, block: Block) -> pa.Table:
-    found, offsets = counts.look_up(block, without_deleted=False), _token_offsets(block)
-    buckets, estimates = _estimates(found, offsets, counts.training)
-    mixed = weights[:, 0].take(buckets) * counts.uniform
-    for n, estimate in enumerate(estimates, 1):
-        mixed += weights[:, n].take(buckets) * estimate
+    found = counts.look_up(block, len(weights), without_deleted=False)
+    offsets = _token_offsets(block)
+    mixed = _interpolate(counts.uniform, weights, _estimates(found, offsets, counts.training))
     add_one = (found[0] + 1) / (counts.training.tokens + counts.vocabulary_size + 1)
     return pa.table(
         {

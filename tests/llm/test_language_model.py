@@ -32,10 +32,11 @@ def expected_scores(rows, order: int, weights: np.ndarray) -> list[tuple]:
     total, distinct = contexts[()], sum(len(ngram) == 1 for ngram in ngrams)
 
     def probability(event: tuple) -> float:
-        known = max(n for n in range(1, order + 1) if contexts[event[-n:-1]])
-        level = contexts[event[-known:-1]].bit_length() - 1 if known > 1 else 0
-        estimates = [ngrams[event[-n:]] / contexts[event[-n:-1]] for n in range(1, known + 1)]
-        return weights[64 * known + level, : known + 1] @ [1 / (distinct + 1), *estimates]
+        if not event:
+            return 1 / (distinct + 1)
+        seen = contexts[event[:-1]]
+        weight = weights[len(event) - 1, seen.bit_length()]
+        return weight * ngrams[event] / max(seen, 1) + (1 - weight) * probability(event[1:])
 
     def scored(doc_id, text) -> tuple:
         counts = [ngrams[event[-1:]] for event in events(text, order)]
@@ -64,7 +65,7 @@ def test_scores_match_plain_counting_across_many_blocks(spark, fitted_weights, o
     rows = odd_rows() + [(100 + n, prose(n, 5 * n)) for n in range(80)]
     scores = score_documents(documents(spark, rows), F.expr(LEARNED), order, block_bytes=20_000)
     (weights,) = fitted_weights
-    assert np.allclose(weights.sum(axis=1), 1)
+    assert not weights[:, 0].any() and (weights[:, 1:] > 0).all() and (weights < 1).all()
     assert_same_rows(scores.drop("perplexity"), expected_scores(rows, order, weights))
 
 
@@ -80,10 +81,8 @@ def test_weights_follow_the_order_that_predicts_deleted_texts(spark, fitted_weig
     scores = score_documents(documents(spark, rows), F.expr(LEARNED)).where("held_out")
     model, base = scores.agg(F.sum("score"), F.sum("base_score")).first()
     assert model > base / 8
-    # Each pair of words occurs 128 to 255 times. The start of a text is more frequent than that,
-    # and says little about the first word.
-    after_a_pair, at_the_start = fitted_weights[0][3 * 64 + 7 : 3 * 64 + 9, 3]
-    assert after_a_pair > 0.9 and at_the_start < 0.5
+    # Each pair of words occurs about 150 times.
+    assert fitted_weights[0][2, (150).bit_length()] > 0.9
 
 
 def test_expectation_maximisation_recovers_a_mixture():
