@@ -8,7 +8,7 @@ Neither direction shuffles anything.
 
 import base64
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,13 @@ from parcelworth.llm.texts import map_texts
 from parcelworth.session import broadcast_object
 from parcelworth.sources.storage import read_bytes
 
-CACHED_PIECES = 300_000
+ENCODING_FIELDS = {
+    "ids": "array<int>",
+    "offsets": "array<int>",  # the byte of the text at which each token starts
+    "packed": "binary",  # the ids as little-endian 32-bit integers, the layout that trainers map
+    "decoded": "binary",  # what `decode` gives for the ids, without a second Python worker
+}
+CACHED_PIECES = 200_000
 # Pieces up to this length merge side by side in arrays, one pair each per round. For longer ones
 # that would take quadratic time, so they use a heap. The tokens are the same.
 _SHORT_PIECE = 48
@@ -51,14 +57,26 @@ class BytePairTokenizer:
         lines = [line.split() for line in read_bytes(spark, path).splitlines() if line]
         return cls(spark, {base64.b64decode(token): int(rank) for token, rank in lines})
 
-    def encode(self, text: Column | str) -> Column:
-        """A struct of a whole text's token `ids`, and the `offsets` in bytes at which they start.
+    def encode(self, text: Column | str, fields: Sequence[str] = ("ids", "offsets")) -> Column:
+        """A struct of some `ENCODING_FIELDS` of a whole text, without special tokens.
 
-        There are no special tokens. A null or empty text has no tokens. As with any column
-        function, each row stands alone, so repeated rows, other columns and empty tables are fine.
+        A null or empty text has no tokens. As with any column function, each row stands alone, so
+        repeated rows, other columns and empty tables are fine.
         """
-        shared, kind = self._shared, "struct<ids: array<int>, offsets: array<int>>"
-        return map_texts(lambda texts: shared.value.encode(texts), text, kind)
+        shared = self._shared
+
+        def encode(texts: pa.Array) -> pa.StructArray:
+            ids, offsets = shared.value.encode(texts)
+            makers = {
+                "ids": lambda: ids,
+                "offsets": lambda: offsets,
+                "packed": lambda: _packed(*elements_of(ids)).cast(pa.binary()),
+                "decoded": lambda: shared.value.decode(ids),
+            }
+            return pa.StructArray.from_arrays([makers[name]() for name in fields], list(fields))
+
+        kinds = ", ".join(f"{name}: {ENCODING_FIELDS[name]}" for name in fields)
+        return map_texts(encode, text, f"struct<{kinds}>")
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that token ids stand for. Null gives no bytes, and an unknown id fails.
@@ -69,23 +87,14 @@ class BytePairTokenizer:
 
         @F.arrow_udf("binary")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for lists in _token_portions(batches):
-                yield shared.value.decode(lists)
+            for lists in batches:
+                sizes = lists.value_lengths().fill_null(0).to_numpy()
+                for start, stop in slabs(sizes, _TOKENS_AT_ONCE):
+                    yield shared.value.decode(lists[start:stop])
 
         return decode(ids)
 
 
-def packed_ids(ids: Column | str) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the layout that trainers map."""
-
-    @F.arrow_udf("binary")
-    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in _token_portions(batches):
-            yield _packed(*elements_of(lists)).cast(pa.binary())
-
-    return pack(ids)
-
-
 class Vocabulary:
     """The ranks in the forms that a task needs, with the cache of merged pieces."""
 
@@ -108,7 +117,8 @@ class Vocabulary:
         self._pairs, self._pair_ranks = np.array([*pairs, (2**63 - 1, _NO_RANK)]).T.copy()
         self._cache: dict[bytes, bytes] = {}
 
-    def encode(self, texts: pa.Array) -> pa.StructArray:
+    def encode(self, texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
+        """Each text's token ids, and the bytes at which those tokens start."""
         data, text_offsets = bytes_of(texts)
         starts = self._pretokenizer.piece_starts(data, text_offsets)
         pieces = binary_array(data, np.append(starts, len(data))).dictionary_encode()
@@ -118,8 +128,7 @@ class Vocabulary:
         positions = offsets_of(self._token_sizes.take(ids))
         bounds = np.searchsorted(positions, text_offsets)
         within_text = positions[:-1] - np.repeat(text_offsets[:-1], np.diff(bounds))
-        lists = [list_array(ids, bounds), list_array(within_text.astype(np.int32), bounds)]
-        return pa.StructArray.from_arrays(lists, ["ids", "offsets"])
+        return list_array(ids, bounds), list_array(within_text.astype(np.int32), bounds)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids, bounds = elements_of(lists)
@@ -205,9 +214,3 @@ class Vocabulary:
 
 def _packed(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return binary_array(ids.astype("<u4").view(np.uint8), offsets * 4)
-
-
-def _token_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for lists in batches:
-        for start, stop in slabs(lists.value_lengths().fill_null(0).to_numpy(), _TOKENS_AT_ONCE):
-            yield lists[start:stop]

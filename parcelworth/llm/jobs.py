@@ -13,7 +13,7 @@ from urllib.parse import urlparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworth.llm.byte_pairs import BytePairTokenizer, packed_ids
+from parcelworth.llm.byte_pairs import BytePairTokenizer
 from parcelworth.llm.embedding_dedup import find_similar_vectors
 from parcelworth.llm.exact_dedup import TextIndex
 from parcelworth.llm.language_model import score_documents
@@ -39,13 +39,13 @@ def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the bytes."""
-    tokenizer = load_tokenizer(spark, tokenizer_dir)
-    docs = read(spark, data_dir, "documents")
-    return docs.select("doc_id", tokenizer.encode("text").ids.alias("ids")).select(
+    tokens = load_tokenizer(spark, tokenizer_dir).encode("text", ["packed", "decoded"])
+    encoded = read(spark, data_dir, "documents").select("doc_id", tokens.alias("tokens"))
+    return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.expr("octet_length(tokens.packed) DIV 4").alias("n_tokens"),
+        F.sha2("tokens.packed", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

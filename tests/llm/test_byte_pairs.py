@@ -10,10 +10,9 @@ import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from parcelworth.llm.arrays import bytes_of
-from parcelworth.llm.byte_pairs import Vocabulary, packed_ids
+from parcelworth.llm.byte_pairs import ENCODING_FIELDS, Vocabulary
 from parcelworth.llm.jobs import RANK_FILE, load_tokenizer
 from parcelworth.llm.pretokenizer import Pretokenizer
 from tests.llm.support import documents, odd_rows
@@ -50,7 +49,7 @@ def pretokenizer() -> Pretokenizer:
 
 
 def ids_of(vocabulary: Vocabulary, texts: list[str]) -> list[list[int]]:
-    return vocabulary.encode(pa.array(texts, pa.string())).field("ids").to_pylist()
+    return vocabulary.encode(pa.array(texts, pa.string()))[0].to_pylist()
 
 
 @thorough
@@ -82,12 +81,12 @@ def test_ranks_need_not_follow_the_order_of_merges():
 
 def test_odd_rows_round_trip_with_their_offsets(spark, ranks, encode):
     tokenizer, sizes = load_tokenizer(spark), {rank: len(token) for token, rank in ranks.items()}
-    encoded = documents(spark, odd_rows()).withColumn("tokens", tokenizer.encode("text"))
-    ids = F.col("tokens.ids")
-    results = encoded.select("text", "tokens.*", tokenizer.decode(ids), packed_ids(ids)).collect()
+    tokens = tokenizer.encode("text", list(ENCODING_FIELDS))
+    encoded = documents(spark, odd_rows()).withColumn("tokens", tokens)
+    results = encoded.select("text", "tokens.*", tokenizer.decode("tokens.ids")).collect()
     assert len(results) == len(odd_rows())
-    for text, ids, offsets, decoded, packed in results:
-        assert ids == encode(text or "") and decoded == (text or "").encode()
+    for text, ids, offsets, packed, decoded, decoded_apart in results:
+        assert ids == encode(text or "") and decoded == decoded_apart == (text or "").encode()
         assert offsets == [0, *accumulate(sizes[token] for token in ids)][:-1]
         assert packed == struct.pack(f"<{len(ids)}I", *ids)
     assert documents(spark, []).select(tokenizer.encode("text")).collect() == []

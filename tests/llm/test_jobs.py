@@ -1,3 +1,4 @@
+import struct
 import zlib
 from hashlib import sha256
 
@@ -61,8 +62,13 @@ def test_fingerprints_are_reported_in_hex(spark, small, texts):
 
 
 def test_decoding_gives_back_every_text(spark, small, texts):
-    decoded = jobs.token_round_trip(spark, small.path).select("doc_id", "decoded_sha256")
-    assert_same_rows(decoded, [(n, digest(text)) for n, text in texts.items()])
+    docs = jobs.read(spark, small.path, "documents")
+    encoded = docs.select("doc_id", jobs.load_tokenizer(spark).encode("text").ids).collect()
+    expected = [
+        (n, len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest(), digest(texts[n]))
+        for n, ids in encoded
+    ]
+    assert_same_rows(jobs.token_round_trip(spark, small.path), expected)
 
 
 def test_the_language_model_beats_unigrams_on_held_out_documents(spark, medium):
