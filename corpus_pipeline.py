@@ -48,20 +48,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each row, and record whether its ids decode to its text. A null text has no tokens."""
-    tokenizer = jobs.load_tokenizer(spark)
-    encoded = docs.select(
+    tokens = jobs.load_tokenizer(spark).encode("text", ["ids", "decoded"]).alias("tokens")
+    return docs.select("doc_id", "source", "text", tokens).select(
         "doc_id",
         "source",
-        F.sha2(whole_text("text"), 256).alias("text_sha256"),
-        tokenizer.encode("text").ids.alias("token_ids"),
-    )
-    decoded_sha256 = F.sha2(tokenizer.decode("token_ids"), 256)
-    return encoded.select(
-        "doc_id",
-        "source",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (decoded_sha256 == F.col("text_sha256")).alias("round_trips"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.col("tokens.ids").alias("token_ids"),
+        (F.col("tokens.decoded") == whole_text("text").cast("binary")).alias("round_trips"),
     )
 
 
