@@ -23,10 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworth.llm.rows import identity, keep_once
-from parcelworth.llm.texts import use_small_batches
 from parcelworth.operators.columns import column
 from parcelworth.operators.joins import join_on
-from parcelworth.session import shuffle_tasks
+from parcelworth.session import shuffle_tasks, use_small_batches
 from parcelworth.sources.storage import new_folder, publish_bytes, read_text, store
 
 BUCKET_BYTES = 4 << 20

@@ -11,11 +11,11 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworth.llm.arrays import hash_values, mix, offsets_of, slabs
+from parcelworth.session import use_small_batches
 
 WORD = r"[^\x20\x09-\x0D]+"
 PORTION_BYTES = 2 << 20
 _ROW_BYTES = 32
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _TEXT_START = np.uint64(xxhash.xxh3_64_intdigest(b" start"))
 
 
@@ -28,15 +28,6 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Unless the session says otherwise, let 8 MB pass to Python at a time instead of 64.
-
-    A task holds several copies of a batch, all outside the memory that Spark manages.
-    """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "8m")
-
-
 def portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
     """Runs of whole texts of at most `limit` bytes. A longer text is a run of its own."""
     for start, stop in slabs(pc.binary_length(texts).to_numpy() + _ROW_BYTES, limit):

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from parcelworth.llm.arrays import binary_array, bytes_of, list_array, offsets_of
 from parcelworth.llm.packets import REPLIES, REQUESTS, Tally
-from parcelworth.llm.texts import Words, portions, use_small_batches, whole_text
-from parcelworth.session import freeing_shuffles, shuffle_tasks
+from parcelworth.llm.texts import Words, portions, whole_text
+from parcelworth.session import freeing_shuffles, shuffle_tasks, use_small_batches
 from parcelworth.sources.storage import ScratchTable
 
 BLOCK_BYTES = 6 << 20

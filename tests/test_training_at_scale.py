@@ -4,7 +4,9 @@ from contextlib import closing
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from parcelworth.models import passes
@@ -56,3 +58,21 @@ def test_models_with_different_bins_grow_the_same_trees_together_as_alone(spark,
     for number in (1, 2):
         alone = train_models(sales(spark, 2_000), SPEC, {0: fits[number]})[0]
         assert np.array_equal(np.concatenate(alone.trees), np.concatenate(together[number].trees))
+
+
+@pytest.fixture
+def default_batches(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+
+
+def largest_batch(rows) -> int:
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    return rows.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0]
+
+
+def test_python_gets_a_few_megabytes_of_a_long_task_at_a_time(spark, default_batches, monkeypatch):
+    monkeypatch.setattr(passes, "_task_count", lambda *_: 2)
+    with training_rows(spark, 600_000, [binning()] * 9) as rows:
+        assert largest_batch(rows._blocks) < 13e6
