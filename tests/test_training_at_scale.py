@@ -1,6 +1,7 @@
 """What training holds in memory, and shortcuts that must change no tree."""
 
 from contextlib import closing
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from parcelworth.models import passes
+from parcelworth.models import passes, trees
 from parcelworth.models.binning import Binning
 from parcelworth.models.model import ValuationModel
 from parcelworth.models.settings import BoostingSettings
@@ -76,3 +77,24 @@ def test_python_gets_a_few_megabytes_of_a_long_task_at_a_time(spark, default_bat
     monkeypatch.setattr(passes, "_task_count", lambda *_: 2)
     with training_rows(spark, 600_000, [binning()] * 9) as rows:
         assert largest_batch(rows._blocks) < 13e6
+
+
+def fitted_nodes(spark, count: int, settings: BoostingSettings) -> list[np.ndarray]:
+    fits = {0: Fit(settings, binning(), F.col("rooms") != 5, F.col("rooms") > 4)}
+    return train_models(sales(spark, count), SPEC, fits)[0].trees
+
+
+@pytest.mark.parametrize("depth", [5, 9])
+def test_the_first_five_levels_are_passed_without_a_look_up_per_row(spark, monkeypatch, depth):
+    tree = fitted_nodes(spark, 3_000, replace(SETTINGS, max_depth=depth, max_rounds=1))[0]
+    bins = binning().apply(sales(spark, 9_000).drop("price").toArrow().combine_chunks().columns)
+    *_, expected = trees.paths(tree, bins)
+    if depth == 5:
+        monkeypatch.delattr(trees, "_descend")
+    assert tree["depth"].max() == depth and np.array_equal(trees.route(tree, bins), expected)
+
+
+def test_the_length_of_blocks_changes_no_tree(spark, monkeypatch):
+    expected = np.concatenate(fitted_nodes(spark, 50_000, SETTINGS))
+    monkeypatch.setattr(passes, "_BLOCK_ROWS", 170)
+    assert np.array_equal(np.concatenate(fitted_nodes(spark, 50_000, SETTINGS)), expected)
