@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from parcelworth.models import passes, trees
+from parcelworth.models import histograms, passes, trees
 from parcelworth.models.binning import Binning
 from parcelworth.models.model import ValuationModel
 from parcelworth.models.settings import BoostingSettings
@@ -98,3 +98,17 @@ def test_the_length_of_blocks_changes_no_tree(spark, monkeypatch):
     expected = np.concatenate(fitted_nodes(spark, 50_000, SETTINGS))
     monkeypatch.setattr(passes, "_BLOCK_ROWS", 170)
     assert np.array_equal(np.concatenate(fitted_nodes(spark, 50_000, SETTINGS)), expected)
+
+
+@pytest.mark.parametrize("most_cells, additions", [(1, 6), (4_000, 3), (2**23, 1)])
+def test_predictors_of_few_bins_share_their_additions(most_cells, additions):
+    chance, sizes = np.random.default_rng(1), [5, 256, 3, 60, 9, 2]
+    bins = np.array([chance.integers(size, size=900) for size in sizes], np.uint16)
+    lines, amounts = chance.integers(2, size=900), chance.integers(-99, 99, 900) + 1j
+    expected = [np.zeros((2, size), complex) for size in sizes]
+    for table, of_predictor in zip(expected, bins):
+        np.add.at(table, (lines, of_predictor), amounts)
+
+    sums = histograms._DenseSums(2, dict(enumerate(sizes)), most_cells)
+    sums.add(lines, bins, amounts)
+    assert len(sums.tables) == additions and np.array_equal(sums.by_leaf(), np.hstack(expected))
