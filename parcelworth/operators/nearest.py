@@ -1,12 +1,16 @@
 """Exact nearest neighbours on a plane, at a cost that does not grow with the density of points.
 
-Targets are counted in square cells whose side halves from level to level. A cell around a site that
-holds enough targets bounds how far the site has to look, which is its `reach`. Crowded cells within
-reach are opened into smaller ones, which tightens the reach, until only sparse cells are left. Only
-their targets are paired with the site.
+Targets are counted in square cells whose side halves from level to level. The smallest cell around
+a site that holds enough targets bounds how far the site has to look, which is its `reach`. Most
+sites find all they need in that cell and the eight around it, in one list that they share.
+
+The other sites, such as those beside a crowd, search cell by cell. Crowded cells within reach are
+opened into smaller ones, which tightens the reach, until only sparse cells are left. Only their
+targets are paired with the site.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,15 +45,88 @@ def nearest_targets(
     # Of many targets on one spot, only the first few can ever be among the nearest.
     targets = store(top_per_group(targets, SITE, [tie_break], count).drop("place"), "targets")
     filled = store(_filled_cells(grid.in_own_cells(targets, _FINEST_LEVEL), count), "cells")
-    crowded = (F.col("targets") > crowded_above) & (F.col("level") < _FINEST_LEVEL)
-    finest, any_crowded = filled.agg(F.zeroifnull(F.max("level")), F.bool_or(crowded)).first()
+    finest, fullest = filled.agg(*(F.zeroifnull(F.max(of)) for of in ("level", "targets"))).first()
+    placed = rename_columns(grid.in_own_cells(targets, finest + 1), {"x": "to_x", "y": "to_y"})
+    search = _Search(grid, placed, filled, finest, tie_break, count)
 
     own_cells = grid.in_own_cells(sites.select(*SITE), finest)
     reaches = (
         join_on(own_cells, filled, on=_CELL, how="left", few_matches=True)
+        .where(F.col("targets").isNotNull() | (F.col("level") == 0))
         .groupBy(*SITE)
-        .agg(F.least(F.min(_farthest_target()), F.lit(float(radius))).alias("reach"))
+        .agg(
+            F.least(F.min(_farthest_target()), F.lit(float(radius))).alias("reach"),
+            F.max("level").alias("level"),
+        )
+    )
+    crowded = F.col("targets") > crowded_above
+    tried = store(_from_shared_lists(store(reaches, "reaches"), search, crowded), "nearest")
+    found = [tried.select(*SITE, F.inline("nearest"))]
+    unsettled = tried.where(~F.col("settled")).select(*SITE, "reach")
+    if not unsettled.isEmpty():
+        unsettled = store(unsettled, "unsettled")
+        found.append(_cell_by_cell(unsettled, search, crowded, fullest > crowded_above))
+    return stack([each.select(*targets.columns, _distance().alias("distance")) for each in found])
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The targets `placed` in their cells, the `filled` cells, and what each site asks for."""
+
+    grid: "_Grid"
+    placed: DataFrame
+    filled: DataFrame
+    finest: int
+    tie_break: str
+    count: int
+
+
+def _from_shared_lists(reaches: DataFrame, search: _Search, crowded: Column) -> DataFrame:
+    """Each site with whether the nine cells around it have `settled` it, and then its `nearest`.
+
+    A site stays one row throughout, so its candidates are neither shuffled nor spilled. Cells next
+    to a crowded one get no list, which keeps all lists short.
+    """
+    grid, placed = search.grid, search.placed
+    sites = grid.in_own_cell(reaches)
+    beside_crowds = grid.in_cells_around(search.filled.where(crowded).select(*_CELL))
+    centres = sites.select(*_CELL).distinct().join(beside_crowds, _CELL, "left_anti")
+    target = F.struct(*(name for name in placed.columns if name not in _CELL))
+    lists = (
+        grid.in_cells_around(centres.withColumn("_centre", F.struct(*_CELL)))
+        .join(placed, _CELL)
+        .groupBy(*(F.col("_centre")[name].alias(name) for name in _CELL))
+        .agg(F.collect_list(target).alias("listed"))
+    )
+
+    # Every target this near is on the list. The margin makes up for rounding in distances.
+    covered = F.least("reach", grid.side() * (1 - 1e-9))
+    near = F.filter("listed", lambda target: _distance(target.getField) <= covered)
+    ranks = F.transform(
+        "near",
+        lambda target, position: F.struct(
+            _distance(target.getField).alias("distance"),
+            target[search.tie_break].alias("tie_break"),
+            position.alias("position"),
+        ),
+    )
+    first = F.slice(F.sort_array(ranks), 1, search.count)
+    nearest = F.transform(first, lambda rank: F.get("near", rank["position"]))
+    has_all = (F.size("near") >= search.count) | (covered == F.col("reach"))
+    return (
+        join_on(sites, lists, on=_CELL, how="left", few_matches=True)
+        .withColumn("near", near)
+        .withColumn("settled", F.col("near").isNotNull() & has_all)
+        .select(*SITE, "reach", "settled", F.when(F.col("settled"), nearest).alias("nearest"))
     )
+
+
+def _cell_by_cell(
+    reaches: DataFrame, search: _Search, crowded: Column, any_crowded: bool
+) -> DataFrame:
+    """One row for each of the sites' nearest targets, however unevenly the targets lie."""
+    grid, filled, finest = search.grid, search.filled, search.finest
+    crowded &= F.col("level") < _FINEST_LEVEL
     in_reach = _drop_out_of_reach(grid.in_cells_within_reach(reaches, finest), filled)
     sparse_cells = []
     while any_crowded:
@@ -60,14 +137,12 @@ def nearest_targets(
             in_reach = _drop_out_of_reach(quarters, filled)
     to_pair = stack([*sparse_cells, in_reach]).drop("targets")
 
-    placed = rename_columns(grid.in_own_cells(targets, finest + 1), {"x": "to_x", "y": "to_y"})
     candidates = (
-        join_on(to_pair, placed, on=_CELL, compute_once=True)
-        .withColumn("distance", _length(F.col("x") - F.col("to_x"), F.col("y") - F.col("to_y")))
+        join_on(to_pair, search.placed, on=_CELL, compute_once=True)
+        .withColumn("distance", _distance())
         .where(F.col("distance") <= F.col("reach"))
-        .select(*targets.columns, "distance")
     )
-    return top_per_group(candidates, SITE, ["distance", tie_break], count).drop("place")
+    return top_per_group(candidates, SITE, ["distance", search.tie_break], search.count)
 
 
 def _filled_cells(placed: DataFrame, count: int) -> DataFrame:
@@ -107,6 +182,10 @@ def _offsets_from_box(axis: str) -> tuple[Column, Column]:
     return F.col(f"min_{axis}") - F.col(axis), F.col(axis) - F.col(f"max_{axis}")
 
 
+def _distance(of_target: Callable[[str], Column] = F.col) -> Column:
+    return _length(F.col("x") - of_target("to_x"), F.col("y") - of_target("to_y"))
+
+
 def _length(dx: Column, dy: Column) -> Column:
     return F.sqrt(dx * dx + dy * dy)
 
@@ -115,15 +194,28 @@ def _length(dx: Column, dy: Column) -> Column:
 class _Grid:
     """Cells whose side is `widest` at level 0. It is a power of two, so that cells nest exactly.
 
-    Each method repeats its rows, once per cell.
+    Methods that take rows repeat them, once per cell.
     """
 
     widest: float
 
+    def side(self) -> Column:
+        """The side of the cells of a row's `level`."""
+        return self.widest / F.expr("shiftleft(1L, level)")
+
+    def in_own_cell(self, points: DataFrame) -> DataFrame:
+        """The cell that contains a point at the point's `level`."""
+        return points.withColumns({f"cell_{axis}": self._index(F.col(axis)) for axis in "xy"})
+
     def in_own_cells(self, points: DataFrame, finest: int) -> DataFrame:
         """The cells that contain a point, at every level down to `finest`."""
-        by_level = points.withColumn("level", _each(F.lit(0), F.lit(finest)))
-        return by_level.withColumns({f"cell_{axis}": self._index(F.col(axis)) for axis in "xy"})
+        return self.in_own_cell(points.withColumn("level", _each(F.lit(0), F.lit(finest))))
+
+    def in_cells_around(self, cells: DataFrame) -> DataFrame:
+        """A cell and the eight that touch it."""
+        for name in ("cell_x", "cell_y"):
+            cells = cells.withColumn(name, _each(F.col(name) - 1, F.col(name) + 1))
+        return cells
 
     def in_cells_within_reach(self, sites: DataFrame, finest: int) -> DataFrame:
         """About three by three cells that cover everything within a site's reach."""

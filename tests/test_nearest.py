@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+from parcelworth.operators import nearest
 from parcelworth.operators.nearest import nearest_targets
 from parcelworth.sources.tables import small_table
 from tests.support.rows import assert_same_rows
@@ -60,3 +61,18 @@ def test_ties_the_exact_radius_and_absurd_coordinates(spark):
 
 def test_fewer_targets_than_asked_for(spark):
     check(spark, [(0.0, 0.0, 0)], [(-3.0, 4.0, 0)])
+
+
+def test_sites_among_evenly_spread_targets_are_not_paired_with_them(
+    spark, like_a_cluster, monkeypatch
+):
+    monkeypatch.delattr(nearest, "_drop_out_of_reach")
+    chance = random.Random(4)
+    targets = [(x * 3.0, y * 3.0, 0) for x in range(-10, 11) for y in range(-10, 11)]
+    sites = [(chance.uniform(-25, 25), chance.uniform(-25, 25), 0) for _ in range(200)]
+    check(spark, sites + sites[:9] + targets[200:210], targets)
+
+
+def test_a_nearer_target_lies_beyond_the_cells_around_a_site(spark):
+    in_the_far_corner = [(7.9, 7.9, 0), (7.9, 3.9, 0), (3.9, 7.9, 0)]
+    check(spark, [(0.1, 0.1, 0), (7.0, 7.0, 0)], [*in_the_far_corner, (-8.1, 0.1, 0)])
