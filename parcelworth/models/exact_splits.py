@@ -12,15 +12,16 @@ from parcelworth.models.training import Fit, train_models
 from parcelworth.operators.columns import column, one_row_each
 from parcelworth.operators.features import FeatureSpec
 from parcelworth.operators.ranking import running_totals, top_per_group
-from parcelworth.sources.storage import materialize
+from parcelworth.sources.storage import materialize, store
 
 _SUMS = ("rows", "gradient", "hessian")
 
 
 def best_first_splits(rows: DataFrame, spec: FeatureSpec, settings: BoostingSettings) -> DataFrame:
     """Each numeric predictor's best split of all rows, when they are predicted at their mean."""
-    rows, unit = _start_at_mean(materialize(rows), spec, settings)
-    return _best_splits(_at_root(rows, spec, settings, unit), spec, settings, unit).drop("node")
+    rows, row_count, unit = _start_at_mean(store(rows, "rows-to-split"), spec, settings)
+    at_root = _at_root(rows, spec, settings, unit)
+    return _best_splits(at_root, row_count, spec, settings, unit).drop("node")
 
 
 def boost_exactly(rows: DataFrame, spec: FeatureSpec, settings: BoostingSettings) -> DataFrame:
@@ -36,11 +37,11 @@ def boost_exactly(rows: DataFrame, spec: FeatureSpec, settings: BoostingSettings
 
 def _start_at_mean(
     rows: DataFrame, spec: FeatureSpec, settings: BoostingSettings
-) -> tuple[DataFrame, float]:
+) -> tuple[DataFrame, int, float]:
     count, total = rows.agg(F.count("*"), F.sum(exact_amount(column(spec.price)))).first()
     mean = float(total / count) if count else 1.0
     unit = gradient_unit(max(count, 1), mean, settings.variance_power)
-    return rows.withColumn("predictions", F.lit(mean)), unit
+    return rows.withColumn("predictions", F.lit(mean)), count, unit
 
 
 def _at_root(
@@ -60,7 +61,7 @@ def _at_root(
 
 
 def _best_splits(
-    rows: DataFrame, spec: FeatureSpec, settings: BoostingSettings, unit: float
+    rows: DataFrame, row_count: int, spec: FeatureSpec, settings: BoostingSettings, unit: float
 ) -> DataFrame:
     """The split of highest positive gain for each node and predictor."""
     groups = ["node", "predictor"]
@@ -82,8 +83,9 @@ def _best_splits(
     def score(side: dict[str, Column]) -> Column:
         return F.try_divide(F.pow(side["gradient"] * unit, 2), side["hessian"] * unit + settings.l2)
 
+    most_values = row_count * len(spec.numeric_values())
     candidates = (
-        running_totals(per_value, groups, "threshold", amounts)
+        running_totals(per_value, groups, "threshold", amounts, most_values, few_groups=True)
         .withColumn("missing_left", F.explode(F.lit([False, True])))
         .where(F.col("threshold").isNotNull() & (left["rows"] > 0))
         .where(F.least(left["hessian"], right["hessian"]) * unit >= settings.min_child_weight)
@@ -97,5 +99,7 @@ def _best_splits(
         )
         .where(F.col("gain") > 0)
     )
-    preference = [F.desc("gain"), "threshold", "missing_left"]
-    return top_per_group(candidates, groups, preference, 1).drop("place")
+    # A maximum takes no memory, where ranking would sort all candidates. Only ties are ranked.
+    highest = candidates.groupBy(*groups).agg(F.max("gain").alias("gain"))
+    best = candidates.join(F.broadcast(highest), [*groups, "gain"], "left_semi")
+    return top_per_group(best, groups, ["threshold", "missing_left"], 1).select(candidates.columns)

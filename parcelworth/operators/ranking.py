@@ -4,6 +4,7 @@ A window over a group, like Spark's exact `percentile`, handles the whole group
 operators cut each group into ranges of values instead, and combine only one total per range.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
@@ -13,16 +14,27 @@ from pyspark.sql import functions as F
 from parcelworth.session import shuffle_tasks
 from parcelworth.sources.storage import materialize
 
+_MOST_ROWS_PER_RANGE = 2_000_000
+
 
 def running_totals(
-    rows: DataFrame, groups: Sequence[str], order_by: str, amounts: Sequence[str]
+    rows: DataFrame,
+    groups: Sequence[str],
+    order_by: str,
+    amounts: Sequence[str],
+    most_rows: int = 0,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Add `<amount>_before`, its sum over the group's earlier rows, and `<amount>_total`.
 
-    `rows` has one row per group and value of `order_by`, so no single value can be hot.
+    `rows` has one row per group and value of `order_by`, so no single value can be hot. With
+    `most_rows`, a bound on their number, ranges stay short even if the session has few shuffle
+    partitions. `few_groups` spares the rows a shuffle by broadcasting the totals of the ranges.
     """
+    tasks, needed = shuffle_tasks(rows.sparkSession), math.ceil(most_rows / _MOST_ROWS_PER_RANGE)
+    range_count = [needed] if needed > tasks else []
     # Range boundaries come from a sample. Materializing fixes them for both uses below.
-    by_range = rows.repartitionByRange(*groups, order_by)
+    by_range = rows.repartitionByRange(*range_count, *groups, order_by)
     ranged = materialize(by_range.withColumn("_range", F.spark_partition_id()))
     # Inside a struct, a null group equals itself.
     piece = F.struct("_range", *groups).alias("_piece")
@@ -43,9 +55,9 @@ def running_totals(
     within = {f"_{name}_within": _sum_over(name, earlier_rows) for name in amounts}
     before = {f"{name}_before": F.expr(f"{name}_before + _{name}_within") for name in amounts}
     return (
-        ranged.repartitionById(shuffle_tasks(rows.sparkSession), "_range")
+        ranged.repartitionById(max(tasks, needed), "_range")
         .withColumns({**within, "_piece": piece})
-        .join(offsets, "_piece")
+        .join(F.broadcast(offsets) if few_groups else offsets, "_piece")
         .withColumns(before)
         .drop("_piece", "_range", *within)
     )

@@ -10,11 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from parcelworth.models import histograms, passes, trees
+from parcelworth.models import exact_splits, histograms, passes, trees
 from parcelworth.models.binning import Binning
 from parcelworth.models.model import ValuationModel
 from parcelworth.models.settings import BoostingSettings
 from parcelworth.models.training import Fit, train_models
+from parcelworth.operators import ranking
 from parcelworth.operators.features import FeatureSpec
 from parcelworth.sources.storage import shared_folder
 
@@ -112,3 +113,24 @@ def test_predictors_of_few_bins_share_their_additions(most_cells, additions):
     sums = histograms._DenseSums(2, dict(enumerate(sizes)), most_cells)
     sums.add(lines, bins, amounts)
     assert len(sums.tables) == additions and np.array_equal(sums.by_leaf(), np.hstack(expected))
+
+
+def test_screening_sums_in_short_ranges_and_ranks_only_the_best_splits(spark, monkeypatch):
+    rows, spec = sales(spark, 3_000), replace(SPEC, categoricals=[])
+    expected = sorted(exact_splits.best_first_splits(rows, spec, SETTINGS).collect())
+    ranked, ranges, materialize = [], [], ranking.materialize
+
+    def counting_candidates(candidates, *order):
+        ranked.append(candidates.count())
+        return ranking.top_per_group(candidates, *order)
+
+    def counting_ranges(ranged):
+        ranged = materialize(ranged)
+        ranges.extend(size for _, size in ranged.groupBy("_range").count().collect())
+        return ranged
+
+    monkeypatch.setattr(exact_splits, "top_per_group", counting_candidates)
+    monkeypatch.setattr(ranking, "materialize", counting_ranges)
+    monkeypatch.setattr(ranking, "_MOST_ROWS_PER_RANGE", 300)
+    assert sorted(exact_splits.best_first_splits(rows, spec, SETTINGS).collect()) == expected
+    assert ranked == [3] and len(ranges) == 20 and max(ranges) <= 300
