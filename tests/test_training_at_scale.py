@@ -17,7 +17,9 @@ from parcelworth.models.settings import BoostingSettings
 from parcelworth.models.training import Fit, train_models
 from parcelworth.operators import ranking
 from parcelworth.operators.features import FeatureSpec
+from parcelworth.sources.ragged_csv import decode_csv_files
 from parcelworth.sources.storage import shared_folder
+from parcelworth.sources.workbooks import decode_workbooks
 
 SPEC = FeatureSpec("price", None, ["area", "rooms"], ["style"])
 SETTINGS = BoostingSettings(max_depth=3, learning_rate=0.3, max_rounds=3)
@@ -134,3 +136,13 @@ def test_screening_sums_in_short_ranges_and_ranks_only_the_best_splits(spark, mo
     monkeypatch.setattr(ranking, "_MOST_ROWS_PER_RANGE", 300)
     assert sorted(exact_splits.best_first_splits(rows, spec, SETTINGS).collect()) == expected
     assert ranked == [3] and len(ranges) == 20 and max(ranges) <= 300
+
+
+@pytest.mark.parametrize(
+    "decode, layout", [(decode_workbooks, ["BOROUGH"]), (decode_csv_files, [["price"], "latin-1"])]
+)
+def test_python_gets_a_few_megabytes_of_files_at_a_time(spark, default_batches, decode, layout):
+    made_up = ["string(id) AS file_path", "binary(repeat(string(id % 10), 100000)) AS file_bytes"]
+    files = spark.range(0, 300, 1, 1).selectExpr(*made_up)
+    decode(files, *layout)
+    assert largest_batch(files) < 13e6
