@@ -15,7 +15,7 @@ from parcelworth.models.binning import Binning
 from parcelworth.models.model import ValuationModel
 from parcelworth.models.settings import BoostingSettings
 from parcelworth.models.training import Fit, train_models
-from parcelworth.operators import ranking
+from parcelworth.operators import ranking, value_grids
 from parcelworth.operators.features import FeatureSpec
 from parcelworth.sources.ragged_csv import decode_csv_files
 from parcelworth.sources.storage import shared_folder
@@ -146,3 +146,10 @@ def test_python_gets_a_few_megabytes_of_files_at_a_time(spark, default_batches,
     files = spark.range(0, 300, 1, 1).selectExpr(*made_up)
     decode(files, *layout)
     assert largest_batch(files) < 13e6
+
+
+def test_short_batches_are_gathered_before_their_values_are_merged():
+    batches = [pa.record_batch({"area": [float(number), 7.0, None]}) for number in range(50)]
+    ((_, grid),) = value_grids._single_values(iter(batches))
+    assert grid.lowest.tolist() == list(range(50))
+    assert grid.counts.tolist() == [1] * 7 + [51] + [1] * 42
