@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from parcelworth.models import exact_splits, histograms, passes, trees
 from parcelworth.models.binning import Binning
 from parcelworth.models.model import ValuationModel
-from parcelworth.models.settings import BoostingSettings
+from parcelworth.models.settings import FULL_SIZE, FULL_SIZE_OVERLAPPED, BoostingSettings
 from parcelworth.models.training import Fit, train_models
 from parcelworth.operators import ranking, value_grids
 from parcelworth.operators.features import FeatureSpec
@@ -153,3 +153,15 @@ def test_short_batches_are_gathered_before_their_values_are_merged():
     ((_, grid),) = value_grids._single_values(iter(batches))
     assert grid.lowest.tolist() == list(range(50))
     assert grid.counts.tolist() == [1] * 7 + [51] + [1] * 42
+
+
+@pytest.mark.parametrize(
+    "settings, count, tasks",
+    [(FULL_SIZE, 2**19, 12), (FULL_SIZE_OVERLAPPED, 2**19, 6), (FULL_SIZE_OVERLAPPED, 2**24, 12)],
+)
+def test_overlapping_passes_over_few_rows_send_fewer_histograms(
+    spark, monkeypatch, settings, count, tasks
+):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    with training_rows(spark, count, [binning()], settings) as rows:
+        assert rows._tasks == tasks
