@@ -165,3 +165,13 @@ def test_overlapping_passes_over_few_rows_send_fewer_histograms(
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
     with training_rows(spark, count, [binning()], settings) as rows:
         assert rows._tasks == tasks
+
+
+def test_the_histograms_of_many_tasks_are_merged_without_sorting(monkeypatch):
+    merged = histograms._CellSums()
+    for task in range(4):
+        merged.add(np.array([1, 3, 5 + task]), np.array([1j, 2 + 1j, -task + 2j]))
+    monkeypatch.delattr(np, "argsort")
+    cells, sums = merged.totals()
+    assert cells.tolist() == [1, 3, 5, 6, 7, 8]
+    assert sums.tolist() == [4j, 8 + 4j, 2j, -1 + 2j, -2 + 2j, -3 + 2j]
