@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from parcelworth.models import exact_splits, histograms, passes, trees
+from parcelworth.models import exact_splits, histograms, passes, splits, trees
 from parcelworth.models.binning import Binning
 from parcelworth.models.model import ValuationModel
 from parcelworth.models.settings import FULL_SIZE, FULL_SIZE_OVERLAPPED, BoostingSettings
@@ -175,3 +175,84 @@ def test_the_histograms_of_many_tasks_are_merged_without_sorting(monkeypatch):
     cells, sums = merged.totals()
     assert cells.tolist() == [1, 3, 5, 6, 7, 8]
     assert sums.tolist() == [4j, 8 + 4j, 2j, -1 + 2j, -2 + 2j, -3 + 2j]
+
+
+def test_rows_are_cached_without_a_starting_margin_each(spark):
+    with training_rows(spark, 40_000, [binning()] * 9) as rows:
+        lengths = rows._blocks.select(F.length("margins")).distinct().collect()
+    assert lengths == [(9 * 8,)]
+
+
+def test_long_tasks_are_dealt_whole_blocks_and_grow_the_same_trees(spark, monkeypatch):
+    expected = np.concatenate(fitted_nodes(spark, 20_000, SETTINGS))
+    shuffled, repartition = [], type(spark.range(0)).repartition
+
+    def noting_columns(rows, tasks):
+        shuffled.append(rows.columns)
+        return repartition(rows, tasks)
+
+    monkeypatch.setattr(type(spark.range(0)), "repartition", noting_columns)
+    monkeypatch.setattr(passes, "_BLOCK_ROWS", 900)
+    assert np.array_equal(np.concatenate(fitted_nodes(spark, 20_000, SETTINGS)), expected)
+    assert shuffled == [histograms.BLOCKS.names]
+
+
+@pytest.mark.parametrize("rounds, writes", [(4, 0), (5, 1)])
+def test_margins_are_not_stored_just_before_the_last_tree(spark, monkeypatch, rounds, writes):
+    stored, store_margins = [], passes.TrainingRows.store_margins
+    monkeypatch.setattr(passes, "_margin_period", lambda rows_per_task: 2)
+    monkeypatch.setattr(
+        passes.TrainingRows, "store_margins", lambda *given: stored.append(store_margins(*given))
+    )
+    assert len(fitted_nodes(spark, 500, replace(SETTINGS, max_rounds=rounds))) == rounds
+    assert len(stored) == writes
+
+
+def random_tree(chance: np.random.Generator, steps: int, share_split: float = 1.0) -> np.ndarray:
+    tree = trees.new_tree()
+    for _ in range(steps):
+        found = np.zeros(len(trees.leaf_nodes(tree)), splits.SPLIT)
+        found["gain"] = chance.random(len(found)) < share_split
+        for field, end in (("feature", 3), ("low", 2), ("width", 9)):
+            found[field] = chance.integers(end, size=len(found))
+        tree = trees.grow(tree, found, SETTINGS)
+    return tree
+
+
+def test_rows_reach_their_leaves_in_lopsided_trees_whose_upper_leaves_split_late(monkeypatch):
+    monkeypatch.setattr(trees, "_MOST_KEPT_COMPARISONS", 7)
+    chance = np.random.default_rng(2)
+    router = trees.Router(chance.integers(9, size=(3, 5_003), dtype=np.uint8))
+    for steps in [*range(14)] * 5:
+        tree = random_tree(chance, steps, share_split=0.5)
+        *_, expected = np.zeros(5_003), *trees.paths(tree, router.bins)
+        assert np.array_equal(router.route(tree), expected)
+
+
+def test_a_split_that_nine_models_share_is_compared_once(monkeypatch):
+    chance, compared, packbits = np.random.default_rng(3), [], np.packbits
+    tree, bins = random_tree(chance, 5), chance.integers(9, size=(3, 5_000), dtype=np.uint8)
+    block = histograms.Block(bins, np.ones(5_000), np.ones((9, 5_000), np.uint8), np.zeros(45_000))
+    learners = [histograms.Learner(0.0, 2.0**-30, SETTINGS, np.arange(4) * 9, 3, {})] * 9
+    steps = dict.fromkeys(range(9), histograms.Step([tree], [(tree, True)]))
+    monkeypatch.setattr(np, "packbits", lambda flags: compared.append(1) or packbits(flags))
+    list(histograms.tally(iter([block.to_batch()]), steps, learners, bins.dtype, searchers=1))
+    distinct = set(tree[~trees.is_leaf(tree)][["feature", "low", "width"]].tolist())
+    assert len(compared) == len(distinct)
+
+
+@pytest.mark.parametrize("power", [1.2, 1.5])
+def test_gradients_moved_leaf_by_leaf_are_those_at_the_new_margins(power):
+    chance = np.random.default_rng(4)
+    prices, margins = chance.uniform(1e5, 2e6, 500), chance.uniform(12, 14, 500)
+    unit = splits.gradient_unit(len(prices), prices.mean(), power)
+    values, leaves, counted = chance.normal(size=7), chance.integers(7, size=500), prices > 3e5
+    gradients = splits.Gradients(prices, margins, counted, power, unit)
+    gradients.move(values, leaves)
+
+    predicted = np.exp(margins + values[leaves])
+    gradient = (predicted - prices) * predicted ** (1 - power)
+    hessian = ((power - 1) * prices + (2 - power) * predicted) * predicted ** (1 - power)
+    amounts = gradients.amounts()
+    assert np.abs(amounts - (gradient + 1j * hessian) / unit)[counted].max() < 1
+    assert np.array_equal(amounts, np.rint(amounts)) and not amounts[~counted].any()
